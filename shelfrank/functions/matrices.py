@@ -29,6 +29,17 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as the bytes of its doubles, which Spark moves far faster than an array."""
+    values = np.ascontiguousarray(matrix, dtype=np.float64)
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * (8 * values.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, *map(pa.py_buffer, (offsets, values))])
+
+
+def from_packed(packed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False))).reshape(len(packed), -1)
+
+
 def true_columns(mask: np.ndarray) -> pa.ListArray:
     """For each row of a boolean matrix, the list of columns in which it is true."""
     offsets = np.concatenate([[0], mask.sum(axis=1).cumsum()]).astype(np.int32)

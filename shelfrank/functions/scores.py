@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Scores are compared at nine decimals, so the order of a sum's terms cannot change a ranking.
 RANK_SCALE = 1e9
+SUM_BITS = 36
 
 
 def rank_key(score: str) -> Column:
@@ -23,7 +24,7 @@ def sigmoid(logit: str) -> Column:
     return F.expr(f"1D / (1D + exp(-({logit})))")
 
 
-def repeatable_sum(term: str, bits: int = 36) -> str:
+def repeatable_sum(term: str, bits: int = SUM_BITS) -> str:
     """SQL for a sum that comes out the same in any order of the rows.
 
     Terms are snapped to multiples of 2**-bits. Doubles add those exactly while the total stays

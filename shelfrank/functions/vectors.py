@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
+
+from shelfrank.functions.matrices import from_packed, to_lists, to_matrix, to_packed
 
 
 def constant_vector(values: Iterable[float]) -> str:
@@ -27,6 +33,41 @@ def unit(vector: str) -> Column:
     )
 
 
+def cosine(left: str, right: str) -> Column:
+    """The cosine of two equally long vectors: 0 with a zero vector, null with a null one.
+
+    Spark interprets array lambdas value by value. That will do once per id, but for a table of
+    pairs, batches in NumPy are several times faster.
+    """
+
+    def of_batch(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        has_both = pc.and_(lefts.is_valid(), rights.is_valid()).to_numpy(zero_copy_only=False)
+        cosines = np.zeros(len(lefts))
+        if has_both.any():
+            a, b = to_matrix(lefts.filter(has_both)), to_matrix(rights.filter(has_both))
+            lengths = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+            cosines[has_both] = np.vecdot(a, b) / np.where(lengths > 0, lengths, 1.0)
+        return pa.array(cosines, mask=~has_both)
+
+    return F.arrow_udf(of_batch, DoubleType())(left, right)
+
+
+def pack(vector: str) -> Column:
+    """An array as the bytes of its doubles."""
+
+    def of_batch(vectors: pa.Array) -> pa.Array:
+        return to_packed(to_matrix(vectors))
+
+    return F.arrow_udf(of_batch, BinaryType())(vector)
+
+
+def unpack(packed: str) -> Column:
+    def of_batch(vectors: pa.Array) -> pa.Array:
+        return to_lists(from_packed(vectors))
+
+    return F.arrow_udf(of_batch, ArrayType(DoubleType()))(packed)
+
+
 def is_usable(vector: str, size: int) -> Column:
     """Whether ``vector`` has exactly ``size`` values, all of them finite. Never null."""
     return F.expr(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED, random_places
 from shelfrank.functions.scores import best_first
-from shelfrank.operators.joins import broadcast_if_small, lookup
+from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import first_rows
 from shelfrank.operators.users import ANCHOR
 from shelfrank.session import spread
@@ -31,8 +31,9 @@ class Pool:
     products: DataFrame
     size: int
 
-    def joinable(self, *columns: str) -> DataFrame:
-        return broadcast_if_small(self.products.select("place", *columns), self.size)
+    def join(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` with the pool on 'place' or on 'product_id'."""
+        return lookup(rows, self.products, on, how, self.size)
 
 
 def best_rated(catalogue: DataFrame, count: int = POOL_SIZE) -> DataFrame:
@@ -55,7 +56,7 @@ def draw_places(
     more_users: DataFrame | None = None,
 ) -> DataFrame:
     """Per user: ``anchor_product_id``, the pool places ``drawn``, and those that are ``unseen``."""
-    placed = lookup(reviews, pool.joinable("product_id"), "product_id", "left")
+    placed = pool.join(reviews.select("user_id", "product_id", "rating"), "product_id", "left")
     users = placed.groupBy("user_id").agg(F.expr(ANCHOR), F.expr("collect_set(place) AS seen"))
     if more_users is not None:
         users = users.join(more_users.select("user_id").distinct(), "user_id", "full")
@@ -79,7 +80,7 @@ def generate_candidates(
     drawn = users.selectExpr("user_id", "seen", "explode_outer(drawn) AS place").selectExpr(
         "user_id", "size(seen) AS n_seen_in_pool", "place", "array_contains(seen, place) AS is_seen"
     )
-    named = lookup(drawn, pool.joinable("product_id"), "place", "left")
+    named = pool.join(drawn, "place", "left")
     return named.groupBy("user_id").agg(
         F.expr("int(count(product_id)) AS n_drawn"),
         F.expr("max(n_seen_in_pool) AS n_seen_in_pool"),
@@ -94,7 +95,7 @@ def drawn_pairs(
     """``(user_id, product_id)`` for each user's whole draw, reviewed products included."""
     users = spread(reviews.select("user_id").distinct(), "user_id")
     places = users.withColumn("place", F.explode(random_places(seed, "user_id", draw_size, pool.size)))
-    return lookup(places, pool.joinable("product_id"), "place").select("user_id", "product_id")
+    return pool.join(places, "place").select("user_id", "product_id")
 
 
 def candidates_with_history(

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import large_group_positions
 
-# Turns a row with both ids into two rows (kind, id).
-BOTH_IDS = "stack(2, 'user', user_id, 'product', product_id) AS (kind, id)"
 
-
-def distinct_ids(reviews: DataFrame) -> DataFrame:
-    """Every user and every product once, as ``(kind, id)``."""
-    return reviews.selectExpr(BOTH_IDS).distinct()
+def _distinct_ids(reviews: DataFrame) -> DataFrame:
+    both = "stack(2, 'user', user_id, 'product', product_id) AS (kind, id)"
+    return reviews.selectExpr(both).distinct()
 
 
 def _numbered(ids: DataFrame) -> DataFrame:
@@ -24,13 +21,13 @@ def _numbered(ids: DataFrame) -> DataFrame:
 
 def id_codes(reviews: DataFrame) -> DataFrame:
     """``(kind, id, code)``: the ids of each kind, numbered from 0 in sorted order."""
-    return _numbered(distinct_ids(reviews))
+    return _numbered(_distinct_ids(reviews))
 
 
 def next_codes(codes: DataFrame, reviews: DataFrame) -> DataFrame:
     """Codes for the ids of ``reviews`` that ``codes`` lacks, continuing its numbering."""
     taken = codes.groupBy("kind").agg(F.expr("max(code) + 1 AS n_taken"))
-    fresh = _numbered(distinct_ids(reviews).join(codes, ["kind", "id"], "left_anti"))
+    fresh = _numbered(_distinct_ids(reviews).join(codes, ["kind", "id"], "left_anti"))
     return lookup(fresh, taken, "kind", "left").selectExpr(
         "kind", "id", "code + coalesce(n_taken, 0) AS code"
     )

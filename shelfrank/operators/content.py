@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import dot, is_usable, unit
+from shelfrank.functions.vectors import cosine, is_usable
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.nearest import VectorIndex, build_index
 from shelfrank.operators.ordering import list_heads
@@ -77,8 +77,8 @@ def with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
     It is null where either has no vector or the two are the same product.
     """
-    units = materialize(vectors.select("product_id", unit("embedding").alias("_own")))
-    targets = units.selectExpr("product_id AS target_product_id", "_own AS _target")
-    both = lookup(lookup(pairs, units, "product_id", "left"), targets, "target_product_id", "left")
-    cosine = F.when(F.expr("product_id <> target_product_id"), dot("_own", "_target"))
-    return both.withColumn("cb_score", cosine).drop("_own", "_target")
+    own = vectors.selectExpr("product_id", "embedding AS _own")
+    targets = vectors.selectExpr("product_id AS target_product_id", "embedding AS _target")
+    both = lookup(lookup(pairs, own, "product_id", "left"), targets, "target_product_id", "left")
+    similarity = F.when(F.expr("product_id <> target_product_id"), cosine("_own", "_target"))
+    return both.withColumn("cb_score", similarity).drop("_own", "_target")

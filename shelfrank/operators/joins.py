@@ -14,23 +14,25 @@ _NARROW_ROW_BYTES = 256
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be heavily skewed, with ``table``.
 
-    Spark broadcasts ``table`` if its size allows. Otherwise adaptive execution splits the hot
-    partitions over many tasks, but only in a join that shares its shuffles with no aggregate or
-    window before or after it. Joining on a hash of the key as well gives it shuffles of its own.
+    A narrow table that is known to have at most ``table_rows`` rows is broadcast if that many fit.
+    Otherwise Spark decides by its size, and if it shuffles, adaptive execution splits each hot
+    partition over many tasks. It does so only in a join that shares its shuffles with no aggregate
+    or window before or after it; joining on a hash of the key as well makes sure of that.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    room = max_broadcast_bytes(rows.sparkSession) // _NARROW_ROW_BYTES
+    if table_rows is not None and table_rows <= room:
+        return rows.join(F.broadcast(table), keys, how)
     key_hash = f"hash(cast({keys[0]} AS string)) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(
         table.selectExpr("*", key_hash), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
-
-
-def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
-    """Ask for a narrow table of at most ``most_rows`` rows to be broadcast, if that many fit."""
-    fits = most_rows * _NARROW_ROW_BYTES <= max_broadcast_bytes(table.sparkSession)
-    return F.broadcast(table) if fits else table

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import broadcast_if_small, lookup
+from shelfrank.operators.joins import lookup
 from shelfrank.session import max_group_rows, spread
 from shelfrank.sources.scratch import materialize, measure
 
@@ -64,8 +64,8 @@ def _split_hot(
     hot, found = measure(sizes.where(f"_rows > {limit}").select(*keys), n_keys="count(*)")
     if not found["n_keys"]:
         return rows, None
-    hot = broadcast_if_small(hot, found["n_keys"])
-    return lookup(rows, hot, keys, "left_anti"), lookup(rows, hot, keys, "left_semi")
+    ordinary = lookup(rows, hot, keys, "left_anti", found["n_keys"])
+    return ordinary, lookup(rows, hot, keys, "left_semi", found["n_keys"])
 
 
 def large_group_positions(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -157,8 +157,8 @@ def shared_list_heads(
     places = readers.where(f"depth BETWEEN 1 AND {reach}").selectExpr(
         "*", "explode(sequence(1L, depth)) AS position"
     )
-    top = broadcast_if_small(first_rows(entries, order, reach), reach)
-    heads = lookup(places.drop("depth"), top, "position")
+    top = first_rows(entries, order, reach)
+    heads = lookup(places.drop("depth"), top, "position", table_rows=reach)
     if deepest == reach:
         return heads
     deep = list_heads(readers.where(f"depth > {reach}"), sorted_positions(entries, order), [])

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.cleaning import clean_reviews
-from shelfrank.operators.codes import distinct_ids
 from shelfrank.operators.rating_model import RatingModel, RatingScale
 from shelfrank.operators.training import (
     Examples,
@@ -17,7 +16,6 @@ from shelfrank.operators.training import (
     TrainingState,
     random_embeddings,
     run_epoch,
-    with_zero_moments,
 )
 from shelfrank.sources.scratch import measure
 from shelfrank.sources.store import Store
@@ -25,7 +23,31 @@ from shelfrank.streaming.sink import start_commits
 
 # A model that is already trained gets a few gentle passes over each batch.
 ONLINE_OPTIONS = TrainingOptions(epochs=3, learning_rate=0.01)
-_ID = ["kind", "id"]
+_LOSS_SCHEMA = pa.schema(
+    dict.fromkeys(["checkpoint", "n_rows", "n_new_ids"], pa.int64())
+    | {"pass_no": pa.int32(), "loss": pa.float64()}
+)
+
+
+def _learn_from(examples: Examples, store: Store, options: TrainingOptions) -> list[dict]:
+    """Update the stored model's rows for the ids in ``examples``; return a record of each pass."""
+    whole, ids = TrainingState.load(store), examples.keys()
+    unknown = ids.join(whole.embeddings, "key", "left_anti")
+    newcomers = random_embeddings(unknown, whole.size, options.seed)
+    known = whole.embeddings.join(ids, "key", "left_semi").selectExpr("*", "false AS is_new")
+    active, found = measure(
+        known.unionByName(newcomers.selectExpr("*", "true AS is_new")),
+        n_ids="count(*)",
+        n_new="count_if(is_new)",
+    )
+    state = replace(whole, embeddings=active.drop("is_new"), n_ids=found["n_ids"], losses=())
+    for _ in range(options.epochs):
+        state = run_epoch(state, examples, options)
+
+    store.upsert("embeddings", state.embeddings, "key")
+    store.notes.update(replace(state, n_ids=whole.n_ids + found["n_new"]).notes())
+    batch = {"checkpoint": store.version + 1, "n_rows": examples.n_rows, "n_new_ids": found["n_new"]}
+    return [{**batch, "pass_no": no, "loss": loss} for no, loss in enumerate(state.losses, 1)]
 
 
 def start_online_training(
@@ -49,23 +71,9 @@ def start_online_training(
             store.replace("embeddings", first.embeddings)
             store.notes.update(first.notes())
         examples = Examples.of(batch)
-        if not examples.n_rows:
-            return
-        whole, ids = TrainingState.load(store), distinct_ids(examples.cells)
-        unknown, added = measure(ids.join(whole.embeddings, _ID, "left_anti"), n_ids="count(*)")
-        newcomers = with_zero_moments(random_embeddings(unknown, whole.size, options.seed))
-        active, found = measure(
-            whole.embeddings.join(ids, _ID, "left_semi").unionByName(newcomers), n_ids="count(*)"
-        )
-        state = replace(whole, embeddings=active, n_ids=found["n_ids"], losses=())
-        for _ in range(options.epochs):
-            state = run_epoch(state, examples, options)
-
-        store.upsert("embeddings", state.embeddings, _ID)
-        store.notes.update(replace(state, n_ids=whole.n_ids + added["n_ids"]).notes())
-        about = {"checkpoint": store.version + 1, "n_rows": examples.n_rows, "n_new_ids": added["n_ids"]}
-        log = [{**about, "pass_no": no, "loss": loss} for no, loss in enumerate(state.losses, 1)]
-        store.append("batch_losses", store.spark.createDataFrame(pa.Table.from_pylist(log)))
+        passes = _learn_from(examples, store, options) if examples.n_rows else []
+        losses = store.spark.createDataFrame(pa.Table.from_pylist(passes, _LOSS_SCHEMA))
+        store.append("batch_losses", losses)
 
     rows = scale.with_targets(clean_reviews(raw)).select("user_id", "product_id", "target")
     return start_commits(rows, output, write, interval=interval)

@@ -78,17 +78,16 @@ def ratings(spark: SparkSession, triples: list[tuple[str, str, float]]) -> DataF
 
 
 def write_tables(folder: Path, tables: Mapping[str, list]) -> str:
-    """Write a folder of input tables; those not given are empty."""
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
     return str(folder)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
