@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
 from functools import partial
@@ -18,14 +18,15 @@ from shelfrank.operators.hybrid import HybridOptions
 from shelfrank.operators.rating_model import RatingModel, RatingScale
 from shelfrank.operators.rerank import BlendWeights
 from shelfrank.operators.training import TrainingOptions
-from shelfrank.plans import collaborative, content, hybrid, prepare, rating
+from shelfrank.plans import collaborative, content, hybrid, prepare, rating, upkeep
 from shelfrank.queries.dataset import Dataset
+from shelfrank.queries.listing import all_queries
 from shelfrank.session import build_session
 from shelfrank.sources.inputs import read_reviews, read_table, stream_table
 from shelfrank.sources.store import Store
 from shelfrank.streaming import aggregates, ingest, requests, training
 
-Arguments = argparse.Namespace
+_TABLES = "a folder of input tables"
 _REVIEW_STREAMS = {
     "reviews": ingest.start_review_ingest,
     "catalogue": aggregates.start_catalogue,
@@ -38,60 +39,60 @@ _MODEL_STREAMS = {
 }
 
 
-def _reviews(spark: SparkSession, args: Arguments) -> DataFrame:
+def _reviews(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_reviews(spark, args.input, multi_line=not args.single_line)
 
 
-def _encoder(spark: SparkSession, args: Arguments) -> TextEncoder:
+def _encoder(spark: SparkSession, args: Namespace) -> TextEncoder:
     return spark.read.parquet(args.vocabulary) if args.vocabulary else onnx_encoder(*args.transformer)
 
 
-def _hybrid_options(args: Arguments) -> HybridOptions:
+def _hybrid_options(args: Namespace) -> HybridOptions:
     weights = BlendWeights(*args.weights)
     return HybridOptions(args.pool_size, args.draw_size, args.top_n, weights, args.seed)
 
 
-def _training_options(args: Arguments) -> TrainingOptions:
+def _training_options(args: Namespace) -> TrainingOptions:
     return TrainingOptions(
         args.epochs, args.learning_rate, args.batch_size, args.embedding_size, seed=args.seed
     )
 
 
-def _ingest(spark: SparkSession, args: Arguments) -> Store:
+def _ingest(spark: SparkSession, args: Namespace) -> Store:
     """Load the new CSV files of a folder, each by its own header."""
     ingest.start_file_ingest(spark, args.input, args.output, args.files_per_batch).awaitTermination()
     return Store(spark, args.output)
 
 
-def _prepare(spark: SparkSession, args: Arguments) -> Store:
+def _prepare(spark: SparkSession, args: Namespace) -> Store:
     """Clean and split reviews; write the catalogue, product texts and rating matrix."""
     return prepare.prepare_reviews(_reviews(spark, args), args.output, args.seed)
 
 
-def _content(spark: SparkSession, args: Arguments) -> Store:
+def _content(spark: SparkSession, args: Namespace) -> Store:
     """List the products whose text is most similar to each product's."""
     raw, encoder = _reviews(spark, args), _encoder(spark, args)
     return content.recommend_similar_products(raw, encoder, args.output, args.top_n)
 
 
-def _collaborative(spark: SparkSession, args: Arguments) -> Store:
+def _collaborative(spark: SparkSession, args: Namespace) -> Store:
     """Recommend what each user's most similar users rate highly."""
     raw = _reviews(spark, args)
     return collaborative.recommend_collaboratively(raw, args.output, args.factors, args.top_n)
 
 
-def _neural(spark: SparkSession, args: Arguments) -> Store:
+def _neural(spark: SparkSession, args: Namespace) -> Store:
     """Train the neural rating model and list its best-scored products."""
     raw, options = _reviews(spark, args), _training_options(args)
     return rating.recommend_by_rating_model(raw, args.output, options, args.top_n)
 
 
-def _rating_only(spark: SparkSession, args: Arguments) -> Store:
+def _rating_only(spark: SparkSession, args: Namespace) -> Store:
     """Draw candidates from the best-rated products and rank them by rating alone."""
     return hybrid.recommend_by_rating_alone(_reviews(spark, args), args.output, _hybrid_options(args))
 
 
-def _hybrid(spark: SparkSession, args: Arguments) -> Store:
+def _hybrid(spark: SparkSession, args: Namespace) -> Store:
     """Fit the text and rating models, recommend to every user and write the report."""
     raw, encoder = _reviews(spark, args), _encoder(spark, args)
     return hybrid.recommend_from_reviews(
@@ -99,7 +100,7 @@ def _hybrid(spark: SparkSession, args: Arguments) -> Store:
     )
 
 
-def _serve(spark: SparkSession, args: Arguments) -> Store:
+def _serve(spark: SparkSession, args: Namespace) -> Store:
     """Recommend to every user from saved product vectors and model weights."""
     saved = Store(spark, args.models)
     read = saved.read if saved.version else partial(read_table, spark, args.models)
@@ -110,7 +111,7 @@ def _serve(spark: SparkSession, args: Arguments) -> Store:
     )
 
 
-def _start_stream(data: Dataset, args: Arguments) -> StreamingQuery:
+def _start_stream(data: Dataset, args: Namespace) -> StreamingQuery:
     arriving = partial(stream_table, data.spark, data.data_dir, files_per_batch=args.files_per_batch)
     sink = {"output": args.output, "interval": args.interval}
     if args.name in _REVIEW_STREAMS:
@@ -124,19 +125,55 @@ def _start_stream(data: Dataset, args: Arguments) -> StreamingQuery:
     return requests.start_reranking(arriving("rec_requests"), data.catalogue, index, data.model, **sink)
 
 
-def _stream(spark: SparkSession, args: Arguments) -> Store:
+def _stream(spark: SparkSession, args: Namespace) -> Store:
     """Keep a table current as files arrive in a folder of input tables."""
     _start_stream(Dataset(spark, args.input), args).awaitTermination()
     return Store(spark, args.output)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> Store:
+    """Apply review edits to the stored reviews and the tables derived from them."""
+    data = Dataset(spark, args.input)
+    edits, vocabulary = data.table("review_edits"), data.table("token_vectors")
+    return upkeep.keep_up_to_date(data.raw_reviews, edits, vocabulary, args.output)
+
+
+def _query(spark: SparkSession, args: Namespace) -> Store:
+    """Write the result of a ready-made query as a table of the same name."""
+    store = Store(spark, args.output)
+    store.replace(args.name, all_queries()[args.name](spark, args.input))
+    store.commit()
+    return store
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
+        raise ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
     return int(text)
 
 
-def _add_encoder(job: argparse.ArgumentParser) -> None:
+def _add_job(commands, name: str, run: Callable, reads: str | None = None) -> ArgumentParser:
+    """A job with an input and an output. Unless it ``reads`` something else, that is reviews."""
+    job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    job.set_defaults(run=run)
+    job.add_argument("input", help=reads or "reviews: a CSV or Parquet path, or table:NAME")
+    job.add_argument("output", help="folder for the job's tables")
+    if not reads:
+        job.add_argument(
+            "--single-line", action="store_true", help="no field has a line break, so split the CSV"
+        )
+    return job
+
+
+def _add_seed(job: ArgumentParser) -> None:
+    job.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+
+def _add_length(job: ArgumentParser, default: int) -> None:
+    job.add_argument("--top-n", type=_positive, default=default, help="length of each list")
+
+
+def _add_encoder(job: ArgumentParser) -> None:
     encoder = job.add_mutually_exclusive_group(required=True)
     encoder.add_argument("--vocabulary", help="Parquet table of (token, embedding)")
     encoder.add_argument(
@@ -144,7 +181,16 @@ def _add_encoder(job: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_draw(job: argparse.ArgumentParser, defaults: HybridOptions) -> None:
+def _add_training(job: ArgumentParser) -> None:
+    job.add_argument("--epochs", type=_positive, default=TrainingOptions.epochs)
+    job.add_argument("--learning-rate", type=float, default=TrainingOptions.learning_rate)
+    job.add_argument("--batch-size", type=_positive, help="rows per step; all by default")
+    job.add_argument("--embedding-size", type=_positive, default=TrainingOptions.embedding_size)
+
+
+def _add_draw(job: ArgumentParser, defaults: HybridOptions) -> None:
+    _add_seed(job)
+    _add_length(job, defaults.top_n)
     job.add_argument("--pool-size", type=_positive, default=defaults.pool_size)
     job.add_argument("--draw-size", type=_positive, default=defaults.draw_size)
     job.add_argument(
@@ -156,59 +202,57 @@ def _add_draw(job: argparse.ArgumentParser, defaults: HybridOptions) -> None:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfrank", description="Recommend products from reviews.")
-    commands = parser.add_subparsers(title="jobs", dest="job", required=True)
+def _add_recommenders(commands) -> None:
+    job = _add_job(commands, "hybrid", _hybrid)
+    _add_encoder(job)
+    _add_draw(job, HybridOptions())
+    _add_training(job)
 
-    def add_job(name: str, run: Callable, input_help: str | None = None) -> argparse.ArgumentParser:
-        job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        job.set_defaults(run=run)
-        job.add_argument("input", help=input_help or "reviews: CSV or Parquet path, or table:NAME")
-        job.add_argument("output", help="folder for the job's tables")
-        if input_help:
-            job.add_argument("--files-per-batch", type=_positive)
-        else:
-            job.add_argument(
-                "--single-line", action="store_true", help="split CSV files: no field has a line break"
-            )
-        return job
-
-    add_job("ingest", _ingest, "folder of CSV files")
-    preparing = add_job("prepare", _prepare)
-    by_content = add_job("content", _content)
-    by_neighbours = add_job("collaborative", _collaborative)
-    by_model = add_job("neural", _neural)
-    by_rating = add_job("rating-only", _rating_only)
-    by_blend = add_job("hybrid", _hybrid)
-    serving = add_job("serve", _serve)
-    streaming = add_job("stream", _stream, "folder of input tables")
-
-    for job in (preparing, by_model, by_rating, by_blend, serving):
-        job.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for job in (by_content, by_neighbours):
-        job.add_argument("--top-n", type=_positive, default=5, help="length of each list")
-    for job in (by_model, by_rating, by_blend, serving):
-        job.add_argument("--top-n", type=_positive, default=10, help="length of each list")
-    for job in (by_content, by_blend):
-        _add_encoder(job)
-    for job in (by_model, by_blend):
-        job.add_argument("--epochs", type=_positive, default=TrainingOptions.epochs)
-        job.add_argument("--learning-rate", type=float, default=TrainingOptions.learning_rate)
-        job.add_argument("--batch-size", type=_positive, help="rows per step; all by default")
-        job.add_argument("--embedding-size", type=_positive, default=TrainingOptions.embedding_size)
-    _add_draw(by_rating, hybrid.RATING_ONLY_OPTIONS)
-    _add_draw(by_blend, HybridOptions())
-    _add_draw(serving, HybridOptions())
-    by_neighbours.add_argument("--factors", type=_positive, default=N_FACTORS)
-    serving.add_argument(
-        "--models", required=True, help="output of the hybrid job, or a folder of input tables"
-    )
-    serving.add_argument("--vector-size", type=_positive, help="the commonest size by default")
-    streaming.add_argument("name", choices=[*_REVIEW_STREAMS, *_MODEL_STREAMS, "outcomes", "rerank"])
-    streaming.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
-    streaming.add_argument(
+    job = _add_job(commands, "serve", _serve)
+    job.add_argument("--models", required=True, help=f"output of the hybrid job, or {_TABLES}")
+    job.add_argument("--vector-size", type=_positive, help="the commonest size by default")
+    _add_draw(job, HybridOptions())
+
+    _add_draw(_add_job(commands, "rating-only", _rating_only), hybrid.RATING_ONLY_OPTIONS)
+
+    job = _add_job(commands, "content", _content)
+    _add_encoder(job)
+    _add_length(job, 5)
+
+    job = _add_job(commands, "collaborative", _collaborative)
+    job.add_argument("--factors", type=_positive, default=N_FACTORS)
+    _add_length(job, 5)
+
+    job = _add_job(commands, "neural", _neural)
+    _add_training(job)
+    _add_seed(job)
+    _add_length(job, 10)
+
+
+def _add_data_jobs(commands) -> None:
+    job = _add_job(commands, "ingest", _ingest, "a folder of CSV files")
+    job.add_argument("--files-per-batch", type=_positive)
+
+    _add_seed(_add_job(commands, "prepare", _prepare))
+    _add_job(commands, "refresh", _refresh, _TABLES)
+
+    job = _add_job(commands, "stream", _stream, _TABLES)
+    job.add_argument("name", choices=[*_REVIEW_STREAMS, *_MODEL_STREAMS, "outcomes", "rerank"])
+    job.add_argument("--files-per-batch", type=_positive)
+    job.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
+    job.add_argument(
         "--rating-range", type=float, nargs=2, default=(1.0, 5.0), metavar=("LOW", "HIGH")
     )
+
+    job = _add_job(commands, "query", _query, _TABLES)
+    job.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("shelfrank", description="Recommend products from reviews.")
+    commands = parser.add_subparsers(title="jobs", dest="job", required=True)
+    _add_recommenders(commands)
+    _add_data_jobs(commands)
     return parser
 
 

@@ -21,14 +21,19 @@ def seeded_hash(seed: int, purpose: str, *keys: str) -> Column:
 
 
 def random_places(seed: int, key: str, count: int, out_of: int) -> Column:
-    """``count`` distinct numbers from 1 to ``out_of``, drawn uniformly and afresh for each key."""
+    """``count`` distinct numbers from 1 to ``out_of``, drawn uniformly and afresh for each key.
+
+    Floyd's sampling (Bentley and Floyd 1987) takes one hash per number drawn.
+    """
     if count >= out_of:
         return F.expr(f"slice(sequence(0, {out_of}), 2, {out_of})")
-    # Each number rides in the low bits of its own hash, so a plain sort of longs shuffles them.
-    low_bits = 2 ** out_of.bit_length() - 1
-    ticket = f"({_hash(seed, 'draw', key, 'place')} & ~{low_bits}L) | place"
-    tickets = f"sort_array(transform(sequence(1, {out_of}), place -> {ticket}))"
-    return F.expr(f"transform(slice({tickets}, 1, {count}), ticket -> int(ticket & {low_bits}))")
+    pick = f"int(pmod({_hash(seed, 'draw', key, 'top')}, top)) + 1"
+    return F.expr(
+        f"""aggregate(
+            slice(sequence({out_of - count}, {out_of}), 2, {count}),
+            cast(array() AS array<int>),
+            (drawn, top) -> concat(drawn, array(if(array_contains(drawn, {pick}), top, {pick}))))"""
+    )
 
 
 def random_vector(seed: int, size: int, bound: float, *keys: str) -> Column:

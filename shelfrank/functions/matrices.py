@@ -14,8 +14,9 @@ from shelfrank.functions.scores import RANK_SCALE
 NO_FLOOR = -2.0
 # Unit vectors that agree to this many decimals are copies of one another.
 COPY_DECIMALS = 13
-_SCORES_AT_ONCE = 2**20
+SCORES_AT_ONCE = 2**20
 _MIN_QUERIES_AT_ONCE = 64
+_PAIRS_AT_ONCE = 512
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,7 +58,8 @@ def match_batches(
     """Yield ``(query_id, id, similarity, rank)`` for the ``depth`` best items of each query.
 
     The items are the unit vectors ``units`` with their sorted ``ids``. If the queries have a
-    ``floor``, worse matches are left out. Only a thin strip of the scores exists at any time.
+    ``floor``, worse matches are left out. A thin strip of scores in single precision rules out
+    nearly all items; the few that could be on a list are then scored in double precision.
     """
     vectors, depth = unit_rows(to_matrix(queries["vector"])), queries["depth"].to_numpy()
     has_floor = "floor" in queries.schema.names
@@ -66,35 +68,41 @@ def match_batches(
     if skip_own_id:
         own = pc.index_in(queries["query_id"], ids).fill_null(-1).to_numpy()
 
+    rough_units = units.astype(np.float32)
+    # Twice the most that single precision can be off in a cosine, and two steps of the rank key.
+    margin = (units.shape[1] + 4) * 2.0**-23 + 2 / RANK_SCALE
     by_depth = np.argsort(depth, kind="stable")
-    step = max(_MIN_QUERIES_AT_ONCE, _SCORES_AT_ONCE // len(ids))
-    buffer = np.empty((min(step, len(queries)), len(ids)))
+    step = max(_MIN_QUERIES_AT_ONCE, SCORES_AT_ONCE // len(ids))
+    buffer = np.empty((min(step, len(queries)), len(ids)), np.float32)
     for start in range(0, len(queries), step):
         strip = by_depth[start : start + step]
-        scores = np.matmul(vectors[strip], units.T, out=buffer[: len(strip)])
+        rough = np.matmul(vectors[strip].astype(np.float32), rough_units.T, out=buffer[: len(strip)])
         is_item = own[strip] >= 0
-        scores[is_item, own[strip][is_item]] = -np.inf
-        row, item, rank = _best_per_row(scores, depth[strip], floor[strip])
+        rough[is_item, own[strip][is_item]] = -np.inf
+        cut = np.maximum(_reached_by(rough, int(depth[strip].max())), floor[strip]) - margin
+        row, item = np.divmod(np.flatnonzero(rough >= cut.astype(np.float32)[:, None]), len(ids))
+
+        cosine = _dot_products(vectors[strip], row, units, item)
+        order = np.lexsort((-np.rint(cosine * RANK_SCALE), row))
+        rank = np.arange(len(row)) - np.searchsorted(row, np.arange(len(strip)))[row] + 1
+        listed = rank <= depth[strip][row]
         yield pa.record_batch(
             {
-                "query_id": queries["query_id"].take(strip[row]),
-                "id": ids.take(item),
-                "similarity": scores[row, item],
-                "rank": rank.astype(np.int32),
+                "query_id": queries["query_id"].take(strip[row[listed]]),
+                "id": ids.take(item[order[listed]]),
+                "similarity": cosine[order[listed]],
+                "rank": rank[listed].astype(np.int32),
             }
         )
 
 
-def _best_per_row(
-    scores: np.ndarray, depth: np.ndarray, floor: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rank of each row's best scores. Ties go to the earlier column."""
-    cut = np.maximum(_reached_by(scores, int(depth.max())), floor) - 2 / RANK_SCALE
-    row, column = np.divmod(np.flatnonzero(scores >= cut[:, None]), scores.shape[1])
-    column = column[np.lexsort((-np.rint(scores[row, column] * RANK_SCALE), row))]
-    rank = np.arange(len(row)) - np.searchsorted(row, np.arange(len(scores)))[row] + 1
-    keep = rank <= depth[row]
-    return row[keep], column[keep], rank[keep]
+def _dot_products(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """The dot product of each listed pair of rows, a few hundred pairs at a time."""
+    parts = len(left_rows) // _PAIRS_AT_ONCE + 1
+    pairs = zip(np.array_split(left_rows, parts), np.array_split(right_rows, parts))
+    return np.concatenate([np.vecdot(left[a], right[b]) for a, b in pairs])
 
 
 def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:

@@ -10,11 +10,12 @@ _DECIMAL = r"\A *[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]++)? *\z"
 _COUNT = r"\A[0-9]++([.][0-9]++)?K?\z"
 
 
-def parse_rating(text: str) -> Column:
-    """The finite decimal number in ``text``, which may be padded with spaces."""
-    number = f"try_cast({text} AS double)"
+def is_number(text: str) -> Column:
+    """Whether ``text`` is a finite decimal number, which may be padded with spaces."""
+    # Most ratings are one digit, and those skip the pattern.
     return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf') THEN {number} END"
+        f"octet_length({text}) = 1 AND {text} BETWEEN '0' AND '9' "
+        f"OR {text} RLIKE r'{_DECIMAL}' AND abs(try_cast({text} AS double)) < double('inf')"
     )
 
 

@@ -43,10 +43,13 @@ def cosine(left: str, right: str) -> Column:
     def of_batch(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         has_both = pc.and_(lefts.is_valid(), rights.is_valid()).to_numpy(zero_copy_only=False)
         cosines = np.zeros(len(lefts))
-        if has_both.any():
-            a, b = to_matrix(lefts.filter(has_both)), to_matrix(rights.filter(has_both))
-            lengths = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
-            cosines[has_both] = np.vecdot(a, b) / np.where(lengths > 0, lengths, 1.0)
+        if count := has_both.sum():
+            a, b = (side.filter(has_both).flatten().to_numpy() for side in (lefts, rights))
+            ab, aa, bb = (
+                np.einsum("ij,ij->i", x.reshape(count, -1), y.reshape(count, -1), dtype=float)
+                for x, y in ((a, b), (a, a), (b, b))
+            )
+            cosines[has_both] = ab / np.sqrt(np.where(aa * bb > 0, aa * bb, 1.0))
         return pa.array(cosines, mask=~has_both)
 
     return F.arrow_udf(of_batch, DoubleType())(left, right)

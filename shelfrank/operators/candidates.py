@@ -53,13 +53,19 @@ def draw_places(
     pool: Pool,
     seed: int = DEFAULT_SEED,
     draw_size: int = DRAW_SIZE,
-    more_users: DataFrame | None = None,
+    audience: DataFrame | None = None,
 ) -> DataFrame:
-    """Per user: ``anchor_product_id``, the pool places ``drawn``, and those that are ``unseen``."""
+    """Per user: ``anchor_product_id``, the pool places ``drawn``, and those that are ``unseen``.
+
+    The users are those of ``audience``, or else of ``reviews``. One without reviews keeps the
+    whole draw and has the best-rated product as anchor.
+    """
     placed = pool.join(reviews.select("user_id", "product_id", "rating"), "product_id", "left")
     users = placed.groupBy("user_id").agg(F.expr(ANCHOR), F.expr("collect_set(place) AS seen"))
-    if more_users is not None:
-        users = users.join(more_users.select("user_id").distinct(), "user_id", "full")
+    if audience is not None:
+        users = audience.select("user_id").distinct().join(users, "user_id", "left")
+        if best := pool.products.where("place = 1").first():
+            users = users.fillna({"anchor_product_id": best.product_id})
     drawn = spread(users, "user_id").withColumn(
         "drawn", random_places(seed, "user_id", draw_size, pool.size)
     )
@@ -73,10 +79,10 @@ def generate_candidates(
     pool: Pool,
     seed: int = DEFAULT_SEED,
     draw_size: int = DRAW_SIZE,
-    more_users: DataFrame | None = None,
+    audience: DataFrame | None = None,
 ) -> DataFrame:
     """Per user: the ``drawn_ids``, and the ``candidate_ids`` left once reviewed ones are gone."""
-    users = draw_places(reviews, pool, seed, draw_size, more_users)
+    users = draw_places(reviews, pool, seed, draw_size, audience)
     drawn = users.selectExpr("user_id", "seen", "explode_outer(drawn) AS place").selectExpr(
         "user_id", "size(seen) AS n_seen_in_pool", "place", "array_contains(seen, place) AS is_seen"
     )

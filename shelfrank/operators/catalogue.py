@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import ordered_lists, ordered_parts
 
+_LAST_PART = 2**31 - 1
+
 
 def product_catalogue(reviews: DataFrame) -> DataFrame:
     """Per product: name and category of its first review, mean rating and number of reviews.
@@ -36,31 +38,27 @@ def with_details(rows: DataFrame, catalogue: DataFrame, *more: str) -> DataFrame
     return lookup(rows, catalogue.select(*details), "product_id").select(*columns)
 
 
-def text_pieces(reviews: DataFrame) -> DataFrame:
-    """What a product's text is made of, in the order ``place``: its reviews, then its category."""
-    contents = reviews.selectExpr(
-        "product_id", "struct(false AS is_last, review_id) AS place", "review_content AS piece"
-    )
-    categories = reviews.groupBy("product_id").agg(
-        F.expr("struct(true AS is_last, min(review_id) AS review_id) AS place"),
-        F.expr("min_by(category, review_id) AS piece"),
-    )
-    return contents.unionByName(categories)
-
-
 def product_texts(reviews: DataFrame) -> DataFrame:
-    """Each product's whole ``text`` as one value: its pieces joined by single spaces."""
-    lists = ordered_lists(text_pieces(reviews), "product_id", "place", "piece")
-    return lists.selectExpr("product_id", "array_join(items, ' ') AS text")
+    """Each product's whole ``text``: its reviews in order, then its category, joined by spaces."""
+    lists = ordered_lists(reviews, "product_id", "review_id", "review_content", ["category"])
+    return lists.selectExpr("product_id", "concat_ws(' ', items, category) AS text")
 
 
 def product_text_parts(reviews: DataFrame) -> DataFrame:
-    """``product_texts`` in numbered parts, which joined by single spaces give the whole text.
+    """``product_texts`` in parts, which joined by spaces in the order of ``part`` give the whole.
 
-    Jobs store this form, since a best seller's text can outgrow any single value.
+    Jobs store this form, since a best seller's text can outgrow any single value. Most products
+    have one part. Where there are several, the category makes a last one of its own.
     """
-    parts = ordered_parts(text_pieces(reviews), "product_id", "place", "piece")
-    return parts.selectExpr("product_id", "part", "array_join(items, ' ') AS text")
+    parts = ordered_parts(reviews, "product_id", "review_id", "review_content", ["category"])
+    return parts.selectExpr(
+        "product_id",
+        f"""explode(CASE
+            WHEN part IS NULL THEN map(0L, concat_ws(' ', items, category))
+            WHEN part = 0 THEN map(part, array_join(items, ' '), {_LAST_PART}L, category)
+            ELSE map(part, array_join(items, ' '))
+        END) AS (part, text)""",
+    )
 
 
 def catalogue_conflicts(reviews: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.parsing import parse_count, parse_rating
+from shelfrank.functions.parsing import is_number, parse_count
 from shelfrank.operators.ordering import sorted_positions
 
 # The columns that every review export must have.
@@ -39,7 +39,7 @@ def rejection_reason() -> Column:
             WHEN coalesce(trim(string(rating)), '') = '' THEN 'missing_rating'
         END"""
     )
-    return F.coalesce(plain_faults, F.when(F.isnull(parse_rating("string(rating)")), "bad_rating"))
+    return F.coalesce(plain_faults, F.when(~is_number("string(rating)"), "bad_rating"))
 
 
 def clean_reviews(raw: DataFrame, literal_k: bool = False) -> DataFrame:
@@ -62,7 +62,7 @@ def clean_reviews(raw: DataFrame, literal_k: bool = False) -> DataFrame:
         typed["rating_count"] = F.expr("try_cast(rating_count AS double)")
     # Unlike ``rejection_reason``, a plain conjunction is pushed down into the scan.
     has_ids = "string(user_id) <> '' AND string(product_id) <> '' AND string(user_id) NOT LIKE '%,%'"
-    return raw.where(has_ids).where(F.isnotnull(parse_rating("string(rating)"))).withColumns(typed)
+    return raw.where(has_ids).where(is_number("string(rating)")).withColumns(typed)
 
 
 def rejected_reviews(raw: DataFrame) -> DataFrame:

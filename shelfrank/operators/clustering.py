@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.hashing import DEFAULT_SEED
-from shelfrank.functions.matrices import to_lists, to_matrix, unit_rows
+from shelfrank.functions.matrices import SCORES_AT_ONCE, to_lists, to_matrix, unit_rows
 from shelfrank.operators.dense import sample_vectors, sum_over_batches
 from shelfrank.session import task_count
 from shelfrank.sources.scratch import measure
@@ -30,15 +30,19 @@ class Clustering:
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
+    lengths = np.vecdot(points, points)[:, None] + np.vecdot(centres, centres)
     return np.maximum(lengths - 2 * points @ centres.T, 0.0)
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    strips = np.array_split(points, len(points) * len(centres) // SCORES_AT_ONCE + 1)
+    return np.concatenate([_squared_distances(strip, centres).argmin(axis=1) for strip in strips])
+
+
 def _tally(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre: the sum of the points nearest to it, and in the last column their number."""
     tally = np.zeros((len(centres), points.shape[1] + 1))
-    nearest = _squared_distances(points, centres).argmin(axis=1)
-    np.add.at(tally, nearest, np.column_stack([points, np.ones(len(points))]))
+    np.add.at(tally, _nearest(points, centres), np.column_stack([points, np.ones(len(points))]))
     return tally
 
 
@@ -96,7 +100,7 @@ def cluster_vectors(vectors: DataFrame, count: int, seed: int = DEFAULT_SEED) ->
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = unit_rows(to_matrix(batch["vector"]))
-            cluster = _squared_distances(points, centres).argmin(axis=1).astype(np.int32)
+            cluster = _nearest(points, centres).astype(np.int32)
             distance = ((points - means[cluster]) ** 2).sum(axis=1)
             yield pa.record_batch({"id": batch["id"], "cluster": cluster, "distance": distance})
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.scores import best_first
 from shelfrank.functions.vectors import dot
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.nearest import build_index
+from shelfrank.operators.nearest import VectorIndex, build_index
 from shelfrank.operators.ordering import group_positions, list_heads, shared_list_heads, top_rows
 from shelfrank.session import max_group_rows, spread
 from shelfrank.sources.scratch import materialize, measure
@@ -23,25 +23,29 @@ N_NEIGHBOURS = 10
 _NEGLIGIBLE_LENGTH = 1e-6
 
 
-def user_neighbours(
-    users: DataFrame, vector: str, count: int = N_NEIGHBOURS, recall: float | None = None
-) -> DataFrame:
-    """``(user_id, rank, neighbour_id, similarity)``: each user's nearest others by cosine."""
-    matches = build_index(users, "user_id", vector, recall).neighbours(count)
-    return matches.selectExpr("query_id AS user_id", "rank", "id AS neighbour_id", "similarity")
-
-
-def neighbours_among(embeddings: DataFrame, reviews: DataFrame, count: int = N_NEIGHBOURS) -> DataFrame:
-    """``user_neighbours`` by supplied ``embedding``, among the users who also occur in ``reviews``."""
+def supplied_index(embeddings: DataFrame, reviews: DataFrame) -> VectorIndex:
+    """Index the supplied ``embedding`` of the users who also occur in ``reviews``."""
     active = embeddings.join(reviews.select("user_id").distinct(), "user_id", "left_semi")
-    return user_neighbours(active, "embedding", count)
+    return build_index(active, "user_id", "embedding")
 
 
-def factor_neighbours(factors: DataFrame, count: int = N_NEIGHBOURS) -> DataFrame:
-    """``user_neighbours`` by ``factors``. Negligible ones are noise and count as a zero vector."""
+def factor_index(factors: DataFrame) -> VectorIndex:
+    """Index users by their ``factors``. Negligible ones are noise and count as a zero vector."""
     is_real = dot("factors", "factors") >= _NEGLIGIBLE_LENGTH**2
     cleaned = F.when(is_real, F.col("factors")).otherwise(F.expr("array_repeat(0D, size(factors))"))
-    return user_neighbours(factors.withColumn("factors", cleaned), "factors", count)
+    return build_index(factors.withColumn("factors", cleaned), "user_id", "factors")
+
+
+def user_neighbours(
+    index: VectorIndex, count: int = N_NEIGHBOURS, audience: DataFrame | None = None
+) -> DataFrame:
+    """``(user_id, rank, neighbour_id, similarity)`` for all users, or the known of ``audience``."""
+    if audience is None:
+        matches = index.neighbours(count)
+    else:
+        wanted = audience.selectExpr("user_id AS id", f"{count} AS depth").distinct()
+        matches = index.neighbours_of(wanted)
+    return matches.selectExpr("query_id AS user_id", "rank", "id AS neighbour_id", "similarity")
 
 
 def _as_neighbours(matrix: DataFrame) -> DataFrame:

@@ -31,8 +31,12 @@ def lookup(
     room = max_broadcast_bytes(rows.sparkSession) // _NARROW_ROW_BYTES
     if table_rows is not None and table_rows <= room:
         return rows.join(F.broadcast(table), keys, how)
-    key_hash = f"hash(cast({keys[0]} AS string)) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(
-        table.selectExpr("*", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    key_hash = f"hash(cast({keys[0]} AS string))"
+    rows = rows.selectExpr("*", f"{key_hash} AS _hash")
+    table = table.selectExpr("*", f"{key_hash} AS _hash", f"{key_hash} AS _matched")
+    if how != "inner":
+        return rows.join(table, [*keys, "_hash"], how).drop("_hash", "_matched")
+    # Spark takes exploded rows to be as few as before the explosion, and in an inner join it might
+    # broadcast them. A filter that reads both sides keeps this an outer join, where it cannot.
+    joined = rows.join(table, [*keys, "_hash"], "left").where("_matched <=> _hash")
+    return joined.drop("_hash", "_matched")

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cached_property
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import COPY_DECIMALS, match_batches, to_matrix, unit_rows
 from shelfrank.operators.nearest.base import MATCH_SCHEMA, VectorIndex
-from shelfrank.session import spread
+from shelfrank.session import task_count
 
 
 class BroadcastIndex(VectorIndex):
@@ -38,4 +38,5 @@ class BroadcastIndex(VectorIndex):
                 items = units if listable.all() else units[listable]
                 yield from match_batches(batch, ids.filter(listable), items, skip_own_id)
 
-        return spread(queries, "query_id").mapInArrow(answer, MATCH_SCHEMA)
+        shares = queries.repartition(task_count(self.spark), F.xxhash64("query_id"))
+        return shares.mapInArrow(answer, MATCH_SCHEMA)

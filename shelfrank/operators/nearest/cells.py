@@ -23,6 +23,7 @@ from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.matrices import (
     COPY_DECIMALS,
     NO_FLOOR,
+    SCORES_AT_ONCE,
     match_batches,
     to_matrix,
     true_columns,
@@ -37,7 +38,7 @@ from shelfrank.session import max_block_vectors, spread
 from shelfrank.sources.scratch import materialize, measure
 
 # These bound everything that is collected: the centres, their sample and the per-cell figures.
-MAX_CELLS = 2048
+MAX_CELLS = 4096
 _SAMPLE_VALUES = 2**22
 _TRIAL_QUERIES = 256
 _TRIAL_DEPTH = 100
@@ -87,7 +88,7 @@ class CellIndex(VectorIndex):
         centres = self._centres
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _strips(batches, len(centres.value)):
                 units = unit_rows(to_matrix(batch["vector"]))
                 cosines = units @ centres.value.T
                 cell = np.where(units.any(axis=1), cosines.argmax(axis=1), _ZERO_CELL)
@@ -185,7 +186,7 @@ class CellIndex(VectorIndex):
         centres = self._centres
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _strips(batches, len(centres.value)):
                 units = unit_rows(to_matrix(batch["vector"]))
                 cosines = np.pad(units @ centres.value.T, ((0, 0), (0, 2)))
                 cosines[:, _SMALLEST_IDS_CELL] = NO_FLOOR
@@ -206,7 +207,7 @@ class CellIndex(VectorIndex):
         centres = self._centres
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _strips(batches, len(centres.value)):
                 units = unit_rows(to_matrix(batch["vector"]))
                 bounds = _cosine_bounds(units @ centres.value.T, centres.value, radii[:-2])
                 bounds = np.pad(bounds, ((0, 0), (0, 2)), constant_values=_BOUND_SLACK)
@@ -258,6 +259,14 @@ class CellIndex(VectorIndex):
         return groups[0].cogroup(groups[1]).applyInArrow(match, _BLOCK_MATCH_SCHEMA)
 
 
+def _strips(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces whose cosines to all the centres take little memory."""
+    step = SCORES_AT_ONCE // n_cells
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
 def _match_block(queries: pa.RecordBatch, block: pa.RecordBatch, skip_own_id: bool) -> pa.Table:
     block = block.sort_by("id")
     strips = match_batches(queries, block["id"], unit_rows(to_matrix(block["vector"])), skip_own_id)

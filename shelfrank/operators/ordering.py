@@ -165,39 +165,49 @@ def shared_list_heads(
     return heads.unionByName(deep)
 
 
-def _gather(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+def _gather(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, firsts: Sequence[str]
+) -> DataFrame:
     ordered = f"sort_array(collect_list(struct({order} AS place, {value} AS item)))"
-    return rows.groupBy(*keys).agg(F.expr(f"{ordered}.item AS items"))
+    return rows.groupBy(*keys).agg(
+        F.expr(f"{ordered}.item AS items"),
+        *(F.expr(f"min_by({name}, {order}) AS {name}") for name in firsts),
+    )
 
 
 def _whole_and_split_lists(
-    rows: DataFrame, key: str, order: str, value: str
+    rows: DataFrame, key: str, order: str, value: str, firsts: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    ordinary, hot = _split_hot(rows.select(*dict.fromkeys([key, order, value])), [key], None)
-    whole = _gather(ordinary, [key], order, value)
+    needed = rows.selectExpr(*dict.fromkeys([key, order, value, *firsts]))
+    ordinary, hot = _split_hot(needed, [key], None)
+    whole = _gather(ordinary, [key], order, value, firsts)
     if hot is None:
         return whole, None
     numbered = large_group_positions(hot, [key], [order]).selectExpr(
         "*", f"(position - 1) DIV {max_group_rows(rows.sparkSession)} AS part"
     )
-    return whole, _gather(numbered, [key, "part"], "position", value)
-
-
-def ordered_parts(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    """Each key's values in order, as arrays ``items`` of bounded length, numbered by ``part``."""
-    whole, parts = _whole_and_split_lists(rows, key, order, value)
-    whole = whole.selectExpr(key, "0L AS part", "items")
-    return whole if parts is None else whole.unionByName(parts)
+    return whole, _gather(numbered, [key, "part"], "position", value, firsts)
 
 
-def ordered_lists(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    """Each key's values in order, as one array ``items``.
+def ordered_lists(
+    rows: DataFrame, key: str, order: str, value: str, firsts: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's values in order, as one array ``items``, and its first row's columns ``firsts``.
 
     A hot key is sorted by many tasks and only strung together by one. Its list must still fit in
     a Spark value (2 GB); ``ordered_parts`` has no such limit.
     """
-    whole, parts = _whole_and_split_lists(rows, key, order, value)
+    whole, parts = _whole_and_split_lists(rows, key, order, value, firsts)
     if parts is None:
         return whole
-    joined = _gather(parts, [key], "part", "items").selectExpr(key, "flatten(items) AS items")
-    return whole.unionByName(joined)
+    joined = _gather(parts, [key], "part", "items", firsts)
+    return whole.unionByName(joined.withColumn("items", F.flatten("items")))
+
+
+def ordered_parts(
+    rows: DataFrame, key: str, order: str, value: str, firsts: Sequence[str] = ()
+) -> DataFrame:
+    """``ordered_lists`` in parts of bounded length. ``part`` counts from 0, or is null if whole."""
+    whole, parts = _whole_and_split_lists(rows, key, order, value, firsts)
+    whole = whole.selectExpr(key, "bigint(NULL) AS part", "items", *firsts)
+    return whole if parts is None else whole.unionByName(parts)

@@ -52,6 +52,8 @@ def approximate_counts(reviews: DataFrame) -> DataFrame:
         ),
     )
     periods = months.selectExpr("*", "explode(array(left(string(month), 7), 'all')) AS period")
+    at_least_all = reviews.sparkSession.sql("SELECT 'all' AS period, 0L AS n_reviews")
+    periods = periods.unionByName(at_least_all, allowMissingColumns=True)
     return periods.groupBy("period").agg(
         F.expr("sum(n_reviews) AS n_reviews"),
         *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted),

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 
 from shelfrank.operators.catalogue import product_catalogue, with_details
 from shelfrank.operators.cleaning import clean_reviews, with_review_ids
-from shelfrank.operators.collaborative import N_FACTORS, factor_neighbours, recommend_from_neighbours
+from shelfrank.operators.collaborative import (
+    N_FACTORS,
+    factor_index,
+    recommend_from_neighbours,
+    user_neighbours,
+)
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.matrix import rating_matrix
 from shelfrank.operators.svd import Decomposition, truncated_svd
@@ -54,7 +59,7 @@ def recommend_collaboratively(
     reviews = clean_reviews(with_review_ids(raw))
     matrix = materialize(rating_matrix(reviews))
     store = Store(raw.sparkSession, output)
-    neighbours = factor_neighbours(write_factor_space(matrix, store, n_factors))
+    neighbours = user_neighbours(factor_index(write_factor_space(matrix, store, n_factors)))
     lists = recommend_from_neighbours(neighbours, matrix, top_n)
     store.replace("recommendations", with_details(lists, product_catalogue(reviews), "avg_rating"))
     store.commit()

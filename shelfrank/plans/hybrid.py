@@ -32,11 +32,13 @@ def hybrid_lists(
     vector_size: int,
     model: RatingModel,
     options: HybridOptions = HybridOptions(),
+    audience: DataFrame | None = None,
 ) -> DataFrame:
-    """Every user's hybrid list with product details, from supplied vectors and a saved model."""
+    """``recommend_from_pool`` with product details, from supplied vectors and a saved model."""
     catalogue = materialize(product_catalogue(reviews))
     index = product_index(usable_vectors(vectors, catalogue, vector_size))
-    return with_details(recommend_from_pool(reviews, catalogue, index, model, options), catalogue)
+    lists = recommend_from_pool(reviews, catalogue, index, model, options, audience)
+    return with_details(lists, catalogue)
 
 
 def serve_from_saved_models(

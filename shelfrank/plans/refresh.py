@@ -1,7 +1,7 @@
 """Bring stored tables up to date after review edits, writing only what differs.
 
-Every refresh ends in a single commit, or in none if nothing differs, so readers see the old table
-or the new one and running it again changes nothing.
+The caller commits, so several tables can change together and readers see the old state or the new
+one. A refresh that finds no difference writes nothing, so running it again is harmless.
 """
 
 from __future__ import annotations
@@ -47,7 +47,6 @@ def _sync(store: Store, name: str, fresh: DataFrame, touched: DataFrame, differs
     if any_change:
         rows, gone = changes.where("new IS NOT NULL").select("new.*"), changes.where("new IS NULL")
         store.upsert(name, rows, key, delete=gone)
-        store.commit()
     return changes
 
 
@@ -79,15 +78,12 @@ def merge_edits(store: Store, edits: DataFrame) -> DataFrame:
     unknown = unknown_edits(edits)
     if "unknown_edits" in store:
         unknown = unknown.join(store.read("unknown_edits"), "edit_id", "left_anti")
-    has_unknown = not unknown.isEmpty()
-    if has_unknown:
+    if not unknown.isEmpty():
         store.append("unknown_edits", unknown)
     if found["n_pending"]:
         pending = winners.where("NOT is_in_force")
         rows = pending.where("NOT is_delete").select(*STORED_COLUMNS)
         store.upsert("reviews", rows, ["review_id"], delete=pending.where("is_delete"))
-    if has_unknown or found["n_pending"]:
-        store.commit()
     return winners.where("NOT is_delete").select("review_id", "change")
 
 
@@ -128,7 +124,6 @@ def refresh_product_vectors(store: Store, edited: EditedReviews, vocabulary: Dat
     if any_change:
         encoded = embed_tokens(changes.where("new IS NOT NULL").select("new.*"), vocabulary)
         store.upsert("product_vectors", encoded, ["product_id"], delete=changes.where("new IS NULL"))
-        store.commit()
     return changes.select("product_id", "change")
 
 
@@ -139,7 +134,6 @@ def extend_id_codes(store: Store, edited: EditedReviews) -> DataFrame:
     )
     if found["n_ids"]:
         store.append("id_codes", fresh)
-        store.commit()
     return fresh
 
 
@@ -155,7 +149,6 @@ def republish_lists(store: Store, name: str, lists: DataFrame, owner: str) -> Da
     if any_change:
         owners = changes.select(owner).distinct()
         store.upsert(name, lists.join(owners, owner, "left_semi"), [owner], delete=owners)
-        store.commit()
     return changes.selectExpr(
         *entry,
         "old.rank AS old_rank",

@@ -9,14 +9,10 @@ from shelfrank.operators.catalogue import mean_ratings, product_catalogue
 from shelfrank.queries.dataset import WHOLE_POOL, Dataset
 
 
-def _requesting_users(data: Dataset) -> DataFrame:
-    return data.table("rec_requests").where("user_id <> ''")
-
-
 def anchor_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product that each user's candidates are compared with: their favourite, or the best."""
     data = Dataset(spark, data_dir)
-    return users.anchor_products(data.reviews, mean_ratings(data.reviews), _requesting_users(data))
+    return users.anchor_products(data.reviews, mean_ratings(data.reviews), data.requesting_users)
 
 
 def popular_pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +25,8 @@ def generate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's draw of 50 from the pool, before and after their reviewed products are removed."""
     data = Dataset(spark, data_dir)
     pool = candidates.popular_pool(mean_ratings(data.reviews))
-    return candidates.generate_candidates(data.reviews, pool, more_users=_requesting_users(data))
+    audience = data.reviews.select("user_id").union(data.requesting_users)
+    return candidates.generate_candidates(data.reviews, pool, audience=audience)
 
 
 def candidates_with_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,3 +5,6 @@ from shelfrank.queries.shared_sql import CATALOGUE, GIVEN, MATRIX, NEIGHBOUR_LIS
 NEIGHBOUR_RECOMMENDATIONS = f"""
 WITH {GIVEN}, {CATALOGUE}, {MATRIX}, {NEIGHBOUR_LISTS}
 SELECT * FROM neighbour_lists JOIN circles USING (user_id) WHERE rank <= 5"""
+
+NEIGHBOURS_FOR_REQUESTING_USERS = f"""
+SELECT * FROM ({NEIGHBOUR_RECOMMENDATIONS}) SEMI JOIN rec_requests USING (user_id)"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.catalogue import product_catalogue
 from shelfrank.operators.cleaning import clean_reviews
+from shelfrank.operators.collaborative import supplied_index, user_neighbours
 from shelfrank.operators.content import product_index, usable_vectors
 from shelfrank.operators.edits import EditedReviews
 from shelfrank.operators.hybrid import HybridOptions
@@ -85,6 +86,15 @@ class Dataset:
     def model(self) -> RatingModel:
         return RatingModel.from_tables(self.table)
 
+    @property
+    def requesting_users(self) -> DataFrame:
+        return self.table("rec_requests").where("user_id <> ''").select("user_id")
+
+    def neighbours_in(self, reviews: DataFrame, audience: DataFrame | None = None) -> DataFrame:
+        """The nearest users by the supplied weights, among the users of ``reviews``."""
+        index = supplied_index(self.table("user_weights"), reviews)
+        return user_neighbours(index, audience=audience)
+
     def vectors_of(self, products: DataFrame) -> DataFrame:
         """The usable supplied vectors of ``products``."""
         return usable_vectors(self.table("product_vectors"), products, VECTOR_SIZE)

@@ -14,6 +14,7 @@ from shelfrank.queries.shared_sql import (
     TERMS,
     WITH_TERMS,
     WITHIN_A_WEEK,
+    cosine,
     rank,
 )
 
@@ -110,11 +111,10 @@ FROM counts"""
 
 LIST_DIVERSITY = f"""
 WITH {GIVEN}, {HYBRID_LISTS},
+listed AS (SELECT user_id, rank, v FROM hybrid_lists JOIN vectors USING (product_id)),
 pairs AS (
-    SELECT user_id, count(*)::INT AS n_pairs, avg(cosines.cb_score) AS mean_similarity
-    FROM hybrid_lists a JOIN hybrid_lists b USING (user_id)
-    JOIN cosines ON cosines.target_product_id = a.product_id AND cosines.product_id = b.product_id
-    WHERE a.rank < b.rank GROUP BY user_id)
+    SELECT user_id, count(*)::INT AS n_pairs, avg({cosine("a.v", "b.v")}) AS mean_similarity
+    FROM listed a JOIN listed b USING (user_id) WHERE a.rank < b.rank GROUP BY user_id)
 SELECT user_id, count(*)::INT AS n_products, count(DISTINCT category)::INT AS n_categories,
     count(*) FILTER (cb_score <> 0)::INT AS n_with_content,
     coalesce(n_pairs, 0) AS n_pairs, mean_similarity

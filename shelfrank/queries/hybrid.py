@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.candidates import drawn_pairs, popular_pool
 from shelfrank.operators.catalogue import with_details
-from shelfrank.operators.collaborative import neighbours_among, recommend_from_neighbours
+from shelfrank.operators.collaborative import recommend_from_neighbours
 from shelfrank.operators.content import recommend_by_content, with_cosines
 from shelfrank.operators.hybrid import recommend_from_sources
 from shelfrank.operators.matrix import rating_matrix
@@ -21,10 +21,10 @@ from shelfrank.operators.rerank import (
     score_requests,
     with_rank,
 )
+from shelfrank.operators.users import sample_users
 from shelfrank.plans import hybrid
 from shelfrank.queries.dataset import VECTOR_SIZE, WHOLE_POOL, Dataset
-from shelfrank.session import in_parallel
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, materialize_all
 
 
 def scored_by_nearest(data: Dataset, recall: float | None = None) -> DataFrame:
@@ -40,10 +40,10 @@ def scored_by_cosine(data: Dataset) -> DataFrame:
     return score_requests(data.table("rec_requests"), data.catalogue, content, data.model.score)
 
 
-def served_lists(data: Dataset, reviews: DataFrame) -> DataFrame:
+def served_lists(data: Dataset, reviews: DataFrame, audience: DataFrame | None = None) -> DataFrame:
     """The hybrid lists that the supplied vectors and the saved model give for ``reviews``."""
     vectors = data.table("product_vectors")
-    return hybrid.hybrid_lists(reviews, vectors, VECTOR_SIZE, data.model, WHOLE_POOL)
+    return hybrid.hybrid_lists(reviews, vectors, VECTOR_SIZE, data.model, WHOLE_POOL, audience)
 
 
 def hybrid_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,18 @@ def hybrid_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("recommendations")
 
 
+def hybrid_for_requesting_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommendations for each user who made a request, also if they have no review yet."""
+    data = Dataset(spark, data_dir)
+    return served_lists(data, data.reviews, data.requesting_users)
+
+
+def spot_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report blocks of five randomly drawn users, for a person to read before a release."""
+    data = Dataset(spark, data_dir)
+    return report_blocks(served_lists(data, data.reviews, sample_users(data.reviews)))
+
+
 def write_recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of the readable report, one per user, which are also written as text."""
     data = Dataset(spark, data_dir)
@@ -102,12 +114,12 @@ def hybrid_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for each user out of the pool, similar products and similar users."""
     data = Dataset(spark, data_dir)
     matrix, catalogue = materialize(rating_matrix(data.reviews)), data.catalogue
-    by_neighbours, by_content, from_pool = in_parallel(
+    by_neighbours, by_content = materialize_all(
         spark,
-        lambda: recommend_from_neighbours(neighbours_among(data.table("user_weights"), matrix), matrix),
+        lambda: recommend_from_neighbours(data.neighbours_in(matrix), matrix),
         lambda: recommend_by_content(data.index_of(catalogue), data.reviews),
-        lambda: drawn_pairs(matrix, popular_pool(catalogue, WHOLE_POOL.pool_size)),
     )
+    from_pool = drawn_pairs(matrix, popular_pool(catalogue, WHOLE_POOL.pool_size))
     sources = {"collaborative": by_neighbours, "content": by_content, "pool": from_pool}
     vectors = data.vectors_of(catalogue)
     return recommend_from_sources(sources, data.reviews, catalogue, vectors, data.model)

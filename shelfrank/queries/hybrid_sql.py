@@ -11,10 +11,19 @@ from shelfrank.queries.shared_sql import (
     NEIGHBOUR_LISTS,
     SCORES,
     blended,
+    hybrid_lists,
 )
 
 HYBRID_RECOMMENDATIONS = f"WITH {GIVEN}, {HYBRID_LISTS} SELECT * FROM hybrid_lists"
 
+_REQUESTING_USERS = """(
+    SELECT DISTINCT user_id,
+        coalesce(anchor_product_id, (SELECT product_id FROM best_rated WHERE rank = 1))
+        AS anchor_product_id
+    FROM rec_requests LEFT JOIN anchors USING (user_id) WHERE user_id <> '')"""
+HYBRID_FOR_REQUESTING_USERS = f"""
+WITH {GIVEN}, {hybrid_lists(_REQUESTING_USERS)} SELECT * FROM hybrid_lists"""
+
 _BREAKS = "chr(9) || chr(13) || chr(10), '   '"
 REPORT_BLOCKS = f"""
 WITH {GIVEN}, {HYBRID_LISTS},

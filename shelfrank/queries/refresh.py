@@ -22,6 +22,7 @@ def merge_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.publish(reviews=data.raw_reviews.select(*STORED_COLUMNS))
     changes = refresh.merge_edits(store, data.table("review_edits"))
+    store.commit()
     return lookup(store.read("reviews"), changes, "review_id", "left").fillna({"change": "kept"})
 
 
@@ -30,6 +31,7 @@ def refresh_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.publish(catalogue=product_catalogue(data.reviews))
     changes = refresh.refresh_catalogue(store, data.edited)
+    store.commit()
     compared = store.read("catalogue").join(changes, "product_id", "full")
     return compared.fillna({"n_reviews": 0, "change": "same"})
 
@@ -38,7 +40,9 @@ def refresh_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the rating matrix that the edits add, remove or change."""
     data = Dataset(spark, data_dir)
     store = data.publish(rating_matrix=rating_matrix(data.reviews))
-    return refresh.refresh_rating_matrix(store, data.edited)
+    changes = refresh.refresh_rating_matrix(store, data.edited)
+    store.commit()
+    return changes
 
 
 def refresh_product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +51,7 @@ def refresh_product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = data.table("token_vectors")
     store = data.publish(product_vectors=embed_products(data.reviews, vocabulary))
     changes = refresh.refresh_product_vectors(store, data.edited, vocabulary)
+    store.commit()
     compared = store.read("product_vectors").join(changes, "product_id", "left")
     return compared.selectExpr("product_id", "coalesce(change, 'same') AS change", "embedding")
 
@@ -56,6 +61,7 @@ def refresh_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.publish(similar_products=similar_products(data.index_of(data.reviews)))
     changes = refresh.refresh_similar_products(store, data.vectors_of(data.edited.after()))
+    store.commit()
     compared = store.read("similar_products").join(changes, ["target_product_id", "product_id"], "left")
     return compared.selectExpr(
         "target_product_id",
@@ -71,6 +77,7 @@ def extend_id_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.publish(id_codes=id_codes(data.reviews))
     fresh = refresh.extend_id_codes(store, data.edited).selectExpr("kind", "id", "true AS is_new")
+    store.commit()
     return store.read("id_codes").join(fresh, ["kind", "id"], "left").fillna({"is_new": False})
 
 
@@ -87,4 +94,6 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: data.publish(recommendations=served_lists(data, edited.before()).select(*entry)),
         lambda: served_lists(data, edited.after()).select(*entry),
     )
-    return refresh.republish_lists(store, "recommendations", lists, "user_id")
+    changes = refresh.republish_lists(store, "recommendations", lists, "user_id")
+    store.commit()
+    return changes

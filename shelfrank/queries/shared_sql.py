@@ -217,14 +217,20 @@ MODELS = f"{CATALOGUE}, {VECTORS}, {NEAREST}, {TERMS}"
 BY_NEAREST = f"{GIVEN}, {MODELS}, {REQUEST_OFFERS}, {blended('near.rank <= n_listed')}"
 BY_COSINE = f"{GIVEN}, {MODELS}, {REQUEST_OFFERS}, {blended('true')}"
 
-HYBRID_LISTS = f"""{MODELS},
-offers AS (
-    SELECT user_id AS list_id, user_id, anchor_product_id AS target_product_id, product_id,
-        count(*) OVER (PARTITION BY user_id) AS n_listed
-    FROM anchors CROSS JOIN (SELECT product_id FROM best_rated WHERE rank <= 50)
-    ANTI JOIN seen USING (user_id, product_id)),
-{blended("near.rank <= n_listed")},
-hybrid_lists AS (
-    SELECT user_id, target_product_id AS anchor_product_id, rank, product_id, product_name, category,
-        {SCORES}
-    FROM blended WHERE rank <= 10)"""
+
+def hybrid_lists(served: str) -> str:
+    """``hybrid_lists`` for the table ``served(user_id, anchor_product_id)``."""
+    return f"""{MODELS},
+    offers AS (
+        SELECT user_id AS list_id, user_id, anchor_product_id AS target_product_id, product_id,
+            count(*) OVER (PARTITION BY user_id) AS n_listed
+        FROM {served} CROSS JOIN (SELECT product_id FROM best_rated WHERE rank <= 50)
+        ANTI JOIN seen USING (user_id, product_id)),
+    {blended("near.rank <= n_listed")},
+    hybrid_lists AS (
+        SELECT user_id, target_product_id AS anchor_product_id, rank, product_id,
+            product_name, category, {SCORES}
+        FROM blended WHERE rank <= 10)"""
+
+
+HYBRID_LISTS = hybrid_lists("anchors")

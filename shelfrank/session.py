@@ -63,12 +63,12 @@ def task_count(spark: SparkSession, rows: int | None = None, rows_per_task: int
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use the full shuffle width before a step that costs far more than its input's size.
+    """Use many tasks for rows that are about to be multiplied.
 
-    Adaptive execution sizes partitions by their bytes, so it would give few tasks to rows that
-    are about to be exploded or multiplied with a matrix.
+    Adaptive execution sizes partitions by their bytes, so it would give such rows few tasks. The
+    count differs from the shuffle width, or Spark would drop the step after a grouping by ``keys``.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(2 * task_count(rows.sparkSession), *keys)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

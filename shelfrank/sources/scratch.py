@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.session import in_parallel
 from shelfrank.sources.files import OwnFolder
 
 _run_folders: dict[str, str] = {}
@@ -43,9 +44,13 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[shared]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _run_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the application, or the current scope, ends."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -60,12 +65,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _write_and_scan(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the result (in session ``reader``)."""
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_path(spark, "table"), spark)
+
+
+def materialize_all(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and materialize independent tables side by side."""
+    return in_parallel(spark, *(lambda build=build: materialize(build()) for build in builders))
 
 
 def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -73,3 +86,19 @@ def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, An
     observation = Observation()
     metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
     return materialize(rows.observe(observation, *metrics)), observation.get
+
+
+class Relay:
+    """``materialize`` for the states of a loop: each is dropped once the next one is written."""
+
+    def __init__(self) -> None:
+        self._previous: OwnFolder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _current_folder(spark))
+        stored = _write_and_scan(rows, f"{folder.path}/table", spark)
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+        return stored

@@ -40,6 +40,7 @@ class Store:
         state = json.loads(self._folder.read_text(_commit_file(self.version))) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
         self.notes: dict[str, Any] = state.get("notes", {})
+        self._committed = self._state()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -116,11 +117,15 @@ class Store:
         self.replace(name, self.read(name), table["partition_by"], table["format"])
 
     def commit(self, **notes: Any) -> None:
-        """Publish every write since the last commit, together with ``notes``."""
+        """Publish every write since the last commit, with ``notes``, unless nothing is new."""
         self.notes.update(notes)
-        state = json.dumps({"tables": self._tables, "notes": self.notes})
-        self._folder.create_text(_commit_file(self.version + 1), state)
-        self.version += 1
+        state = self._state()
+        if state != self._committed:
+            self._folder.create_text(_commit_file(self.version + 1), state)
+            self.version, self._committed = self.version + 1, state
+
+    def _state(self) -> str:
+        return json.dumps({"tables": self._tables, "notes": self.notes})
 
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self:

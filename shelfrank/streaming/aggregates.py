@@ -18,6 +18,7 @@ from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.ordering import ordered_lists
 from shelfrank.operators.rating_model import RatingModel, RatingScale
 from shelfrank.operators.users import ANCHOR
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store
 from shelfrank.streaming.sink import start_commits
 
@@ -34,7 +35,7 @@ def start_catalogue(
         rated = store.read("catalogue").select("product_id", "avg_rating")
         store.replace("pool", best_rated(rated, pool_size))
 
-    return start_commits(product_catalogue(clean_reviews(raw)), output, write, "update", interval)
+    return start_commits(product_catalogue(clean_reviews(raw)), output, write, interval, "update")
 
 
 def start_user_state(raw: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -55,7 +56,7 @@ def start_user_state(raw: DataFrame, output: str, interval: str | None = None) -
         store.upsert("seen", seen, ["user_id", "product_id"])
         store.upsert("users", changed.where("seen_id IS NULL").drop("seen_id"), ["user_id"])
 
-    return start_commits(states, output, write, "update", interval)
+    return start_commits(states, output, write, interval, "update")
 
 
 def read_user_state(store: Store) -> DataFrame:
@@ -64,13 +65,15 @@ def read_user_state(store: Store) -> DataFrame:
     return seen.withColumnRenamed("items", "seen_ids").join(store.read("users"), "user_id")
 
 
-def _add_to(store: Store, name: str, amounts: DataFrame, key: list[str]) -> None:
+def _add_to(store: Store, table: str, amounts: DataFrame, key: list[str]) -> None:
     """Add every other column of ``amounts`` to the running sums that are stored per ``key``."""
-    if name in store:
-        stored = store.read(name).join(amounts.select(*key).distinct(), key, "left_semi")
-        amounts = amounts.unionByName(stored)
-    sums = [F.expr(f"sum({column}) AS {column}") for column in amounts.columns if column not in key]
-    store.upsert(name, amounts.groupBy(*key).agg(*sums), key)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in amounts.columns if name not in key]
+    totals = amounts.groupBy(*key).agg(*sums)
+    if table in store:
+        added = materialize(totals)
+        stored = store.read(table).join(added, key, "left_semi")
+        totals = added.unionByName(stored).groupBy(*key).agg(*sums)
+    store.upsert(table, totals, key)
 
 
 def start_daily_ratings(
@@ -98,7 +101,7 @@ def start_daily_ratings(
         store.append("set_aside", aside)
         _add_to(store, "daily_ratings", amounts, ["product_id", "review_date"])
 
-    return start_commits(clean_reviews(raw), output, write, interval=interval)
+    return start_commits(clean_reviews(raw), output, write, interval)
 
 
 def read_daily_ratings(store: Store) -> DataFrame:
@@ -133,7 +136,7 @@ def start_model_error(
     rows = scale.with_targets(clean_reviews(raw)).select(
         "user_id", "product_id", "target", utc_date("loaded_at").alias("load_date")
     )
-    return start_commits(rows, output, write, interval=interval)
+    return start_commits(rows, output, write, interval)
 
 
 def read_model_error(store: Store) -> DataFrame:

@@ -11,19 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.functions.parsing import utc_date
 from shelfrank.operators.cleaning import clean_reviews, rejected_reviews
 from shelfrank.plans.ingest import append_review_files
-from shelfrank.session import in_parallel
+from shelfrank.session import in_parallel, task_count
 from shelfrank.sources.inputs import stream_review_files
 from shelfrank.sources.store import Store
 from shelfrank.streaming.sink import start_commits
 
 
 def _append_unseen(store: Store, name: str, rows: DataFrame, partition_by: list[str]) -> None:
-    fresh = rows.dropDuplicates(["review_id"])
+    fresh = rows.distinct()
     if name in store:
         days = [day for (day,) in rows.select("load_date").distinct().collect()]
         stored = store.read(name).where(F.col("load_date").isin(days))
         fresh = fresh.join(stored.select("review_id"), "review_id", "left_anti")
-    store.append(name, fresh.hint("rebalance", "load_date"), partition_by)
+    if partition_by:
+        # Ranges give each day few files, yet share a large day among many tasks.
+        fresh = fresh.repartitionByRange(task_count(store.spark), *partition_by, "review_id")
+    store.append(name, fresh, partition_by)
 
 
 def start_review_ingest(raw: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -41,7 +44,7 @@ def start_review_ingest(raw: DataFrame, output: str, interval: str | None = None
             partial(_append_unseen, store, "rejected", rejected_reviews(dated), []),
         )
 
-    return start_commits(raw, output, write, interval=interval)
+    return start_commits(raw, output, write, interval)
 
 
 def start_file_ingest(
@@ -53,4 +56,4 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Load the CSV files of ``folder``, each by its own header. A rerun reads only new ones."""
     files = stream_review_files(spark, folder, files_per_batch)
-    return start_commits(files, output, append_review_files, interval=interval)
+    return start_commits(files, output, append_review_files, interval)

@@ -39,7 +39,7 @@ def start_reranking(
         answers = best_per_request(scored).select("request_id", "rank", "product_id", *SCORE_COLUMNS)
         store.append("answers", answers)
 
-    return start_commits(distinct_requests(requests), output, write, interval=interval)
+    return start_commits(distinct_requests(requests), output, write, interval, "append")
 
 
 def start_outcome_matching(
@@ -91,4 +91,4 @@ def start_outcome_matching(
     def write(batch: DataFrame, store: Store) -> None:
         store.append("matches", batch)
 
-    return start_commits(matches, output, write, interval=interval)
+    return start_commits(matches, output, write, interval, "append")

@@ -15,21 +15,22 @@ def start_commits(
     stream: DataFrame,
     output: str,
     write: Callable[[DataFrame, Store], None],
-    mode: str = "append",
     interval: str | None = None,
+    state_mode: str | None = None,
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and commit its writes together with the batch's number.
 
     After a stop, Spark replays the batch that it was working on; if the store has it already, it is
     not written again. Without an ``interval``, such as '1 minute', the stream takes all that has
-    arrived and ends, and the next start goes on from there.
+    arrived and ends, and the next start goes on from there. A stream that keeps state gives its
+    output mode as ``state_mode``.
     """
     spark = stream.sparkSession
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            # A replayed batch is computed too, since that is what moves Spark's state forward.
-            rows = materialize(batch, reader=spark)
+            # State moves forward when a batch is computed, so that happens once, even in a replay.
+            rows = materialize(batch, reader=spark) if state_mode else batch
             store = Store(spark, output)
             if batch_id > store.notes.get("batch_id", -1):
                 write(rows, store)
@@ -37,4 +38,4 @@ def start_commits(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
-    return writer.start(outputMode=mode, checkpointLocation=f"{output}/_stream")
+    return writer.start(outputMode=state_mode or "append", checkpointLocation=f"{output}/_stream")

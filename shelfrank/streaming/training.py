@@ -76,4 +76,4 @@ def start_online_training(
         store.append("batch_losses", losses)
 
     rows = scale.with_targets(clean_reviews(raw)).select("user_id", "product_id", "target")
-    return start_commits(rows, output, write, interval=interval)
+    return start_commits(rows, output, write, interval)

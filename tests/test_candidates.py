@@ -44,9 +44,9 @@ def test_a_draw_depends_on_the_seed_and_on_nothing_else(spark, any_limits):
 
 def test_the_whole_pool_seen_and_none_of_it(spark):
     reviews = ratings(spark, [("all", "a", 5), ("all", "b", 0)])
-    visitors = frame(spark, "user_id string", [("none",), ("none",)])
+    visitors = frame(spark, "user_id string", [("all",), ("none",), ("none",)])
     assert_same_rows(
-        generate_candidates(reviews, popular_pool(mean_ratings(reviews)), more_users=visitors),
+        generate_candidates(reviews, popular_pool(mean_ratings(reviews)), audience=visitors),
         [("all", 2, 2, ["a", "b"], []), ("none", 2, 0, ["a", "b"], ["a", "b"])],
     )
 

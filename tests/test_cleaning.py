@@ -2,15 +2,15 @@
 
 import pytest
 
-from shelfrank.functions.parsing import parse_count, parse_rating
+from shelfrank.functions.parsing import parse_count
 from shelfrank.operators.cleaning import (
     MissingColumnsError,
     clean_reviews,
     rejected_reviews,
     with_review_ids,
 )
-from shelfrank.sources.inputs import read_reviews, read_table
-from tests.support import assert_same_rows, frame
+from shelfrank.sources.inputs import SCHEMAS, read_reviews, read_table
+from tests.support import assert_same_rows, frame, raw_review
 
 DIRTY_CSV = '''user_id,product_id,rating,review_content,product_name,category,rating_count
 u1,007,4.5,"says ""fine"", then
@@ -58,11 +58,11 @@ def test_the_other_rows_are_rejected_with_a_reason(dirty):
 
 
 def test_only_finite_decimal_numbers_are_ratings(spark):
-    good = {" 4 ": 4.0, "+5": 5.0, "3e0": 3.0, "-1": -1.0, ".5": 0.5, "4.": 4.0, "04": 4.0}
-    bad = dict.fromkeys(["nan", "inf", "4d", "4f", "4,5", "４", "1e999", "4\n", "0x4", ".", None])
-    cases = list((good | bad).items())
-    texts = frame(spark, "text string, wanted double", cases)
-    assert_same_rows(texts.select("text", parse_rating("text")), cases)
+    good = {" 4 ": 4.0, "+5": 5.0, "3e0": 3.0, "-1": -1.0, ".5": 0.5, "4.": 4.0, "04": 4.0, "9": 9.0}
+    bad = ["nan", "inf", "4d", "4f", "4,5", "４", "1e999", "4\n", "0x4", ".", ":", "/", None]
+    rows = [raw_review(1, "u", "p", text, product_name=text) for text in [*good, *bad]]
+    cleaned = clean_reviews(frame(spark, SCHEMAS["reviews"], rows))
+    assert_same_rows(cleaned.select("product_name", "rating"), list(good.items()))
 
 
 def test_counts_have_two_readings_of_k(spark):

@@ -63,7 +63,11 @@ def test_ordered_parts_are_bounded(spark, rows):
         parts = ordering.ordered_parts(rows, "key", "value", "value")
     assert_same_rows(
         parts,
-        [(k, at // 20, values[at : at + 20]) for k, values in GROUPS.items() for at in range(0, len(values), 20)],
+        [
+            (key, at // 20 if len(values) > 20 else None, values[at : at + 20])
+            for key, values in GROUPS.items()
+            for at in range(0, len(values), 20)
+        ],
     )
 
 
@@ -77,7 +81,8 @@ def test_readers_get_the_head_of_a_shared_list_to_any_depth(spark, any_limits):
     )
 
 
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, capsys):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, capsys, how):
     skew_at_small_sizes = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -86,13 +91,23 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, capsy
     }
     facts = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     with settings(spark, skew_at_small_sizes):
-        joined = lookup(facts, facts.groupBy("key").count(), "key", "left")
+        joined = lookup(facts, facts.groupBy("key").count(), "key", how)
         totals = joined.groupBy("key").agg(F.max("value"), F.max("count"))
         assert len(totals.collect()) == 40_001
         totals.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_exploded_rows_are_never_broadcast(spark, capsys):
+    exploded = spark.range(1).selectExpr("explode(sequence(id - 2, id + 5000)) AS key")
+    table = spark.range(1000).selectExpr("id AS key", "id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = lookup(exploded, table, "key")
+        joined.explain()
+        assert_same_rows(joined, table)
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_broadcast_is_asked_for_only_within_the_limit(spark, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for most_rows, is_broadcast in ((1000, True), (10**9, False)):

@@ -1,16 +1,20 @@
 """A refreshed table equals a full rebuild, and refreshing it again changes nothing."""
 
+from functools import partial
+
 import pytest
 
+from shelfrank.cli import main
 from shelfrank.operators.catalogue import product_catalogue
+from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.codes import id_codes
 from shelfrank.operators.content import similar_products
 from shelfrank.operators.embedding import embed_products
 from shelfrank.operators.matrix import rating_matrix
 from shelfrank.plans import refresh
 from shelfrank.queries.dataset import Dataset
-from shelfrank.sources.store import Store
-from tests.support import assert_same_rows
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_same_rows, write_tables
 
 
 @pytest.fixture
@@ -21,28 +25,37 @@ def data(spark, awkward_dir):
 def refreshed_twice(data, name, old, update):
     data.publish(**{name: old})
     for _ in range(2):
-        update(data.store())
+        store = data.store()
+        update(store)
+        store.commit()
         assert data.store().version == 2
     return data.store().read(name)
 
 
 def test_reviews(data):
     edits = data.table("review_edits")
-    merged = refreshed_twice(data, "reviews", data.edited.raw, lambda store: refresh.merge_edits(store, edits))
+    merged = refreshed_twice(data, "reviews", data.edited.raw, partial(refresh.merge_edits, edits=edits))
     assert_same_rows(merged, data.edited.merged())
     unknown = edits.where("edit_kind IS NULL OR edit_kind = 'DELETE'").distinct()
     assert_same_rows(data.store().read("unknown_edits"), unknown)
 
 
-def test_a_merge_that_stops_leaves_the_old_reviews(data, monkeypatch):
+def test_the_upkeep_job_changes_all_its_tables_or_none(data, tmp_path, monkeypatch):
     def stop(*_):
         raise ConnectionError("stopped for the test")
 
-    data.publish(reviews=data.edited.raw)
-    monkeypatch.setattr(Store, "commit", stop)
-    with pytest.raises(ConnectionError):
-        refresh.merge_edits(data.store(), data.table("review_edits"))
-    assert_same_rows(data.store().read("reviews"), data.edited.raw)
+    def assert_in_step_with(raw):
+        assert_same_rows(data.store().read("reviews"), raw)
+        assert_same_rows(data.store().read("catalogue"), product_catalogue(clean_reviews(raw)))
+
+    unedited = write_tables(tmp_path, {**awkward_tables(), "review_edits": []})
+    main(["refresh", unedited, data.output])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(refresh, "merge_edits", stop)
+        main(["refresh", data.data_dir, data.output])
+    assert_in_step_with(data.edited.raw)
+    main(["refresh", data.data_dir, data.output])
+    assert_in_step_with(data.edited.merged())
 
 
 @pytest.mark.parametrize(

@@ -73,7 +73,7 @@ def test_absent_signals_and_ratings_that_are_not_positive(spark):
 
 
 def test_report_numbers_ignore_float_noise(spark):
-    cases = [(0.25, "0.250000"), (0.1234564999999, "0.123457"), (-1e-8, "0.000000"), (-0.0000005, "-0.000001")]
+    cases = [(0.25, "0.250000"), (0.1234564999999, "0.123457"), (-1e-8, "0.000000"), (-5e-7, "-0.000001")]
     numbers = frame(spark, "number double, text string", cases)
     assert_same_rows(numbers.select("number", six_decimals("number")), cases)
 

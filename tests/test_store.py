@@ -61,9 +61,9 @@ def test_the_latest_of_many_commits_is_found(spark, tmp_path):
 
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    first.commit()
+    first.commit(writer=1)
     with pytest.raises(FileExistsError):
-        second.commit()
+        second.commit(writer=2)
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

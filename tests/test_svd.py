@@ -31,8 +31,8 @@ def dense(reviews):
 @pytest.fixture(scope="module")
 def sample():
     matrix = dense(valid_reviews(data_dir("sf0.01")))
-    _, values, right = np.linalg.svd(matrix, full_matrices=False)
-    return matrix, values, right[:20].T
+    squares, right = np.linalg.eigh(matrix.to_numpy().T @ matrix.to_numpy())
+    return matrix, np.sqrt(squares[::-1].clip(0)), right[:, :-21:-1]
 
 
 def test_a_matrix_with_a_full_row_and_a_full_column(spark, any_limits):

@@ -136,7 +136,8 @@ def test_tuning_saves_the_trial_with_the_least_held_out_error(spark, awkward_dir
     assert store.notes["best_options"]["epochs"] == best.epochs
     held = RatingModel.from_tables(store.read).score(RatingScale.of(data.train).with_targets(data.test))
     held = held.toPandas().dropna()
-    assert (len(held), ((held.ncf_score - held.target) ** 2).mean()) == pytest.approx((best.n_test, best.test_mse))
+    assert best.n_test == len(held)
+    assert best.test_mse == pytest.approx(((held.ncf_score - held.target) ** 2).mean())
 
 
 def test_the_trained_model_beats_the_mean_on_both_sides(spark):
