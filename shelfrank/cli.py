@@ -22,6 +22,7 @@ from shelfrank.plans import collaborative, content, hybrid, prepare, rating, upk
 from shelfrank.queries.dataset import Dataset
 from shelfrank.queries.listing import all_queries
 from shelfrank.session import build_session
+from shelfrank.sources.files import require_path
 from shelfrank.sources.inputs import read_reviews, read_table, stream_table
 from shelfrank.sources.store import Store
 from shelfrank.streaming import aggregates, ingest, requests, training
@@ -44,7 +45,9 @@ def _reviews(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _encoder(spark: SparkSession, args: Namespace) -> TextEncoder:
-    return spark.read.parquet(args.vocabulary) if args.vocabulary else onnx_encoder(*args.transformer)
+    if args.transformer:
+        return onnx_encoder(*args.transformer)
+    return spark.read.parquet(require_path(spark, args.vocabulary).path)
 
 
 def _hybrid_options(args: Namespace) -> HybridOptions:
@@ -156,7 +159,7 @@ def _add_job(commands, name: str, run: Callable, reads: str | None = None) -> Ar
     """A job with an input and an output. Unless it ``reads`` something else, that is reviews."""
     job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     job.set_defaults(run=run)
-    job.add_argument("input", help=reads or "reviews: a CSV or Parquet path, or table:NAME")
+    job.add_argument("input", help=reads or "reviews: CSV, Parquet, a job's output or table:NAME")
     job.add_argument("output", help="folder for the job's tables")
     if not reads:
         job.add_argument(

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 
 MATCH_SCHEMA = "query_id string, id string, similarity double, rank int"
+# Longer lists are searched apart, so that the rare deep query does not slow down all the others.
+SHORT_LIST = 1000
 
 
 class VectorIndex(ABC):

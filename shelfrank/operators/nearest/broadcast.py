@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cached_property
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import COPY_DECIMALS, match_batches, to_matrix, unit_rows
-from shelfrank.operators.nearest.base import MATCH_SCHEMA, VectorIndex
+from shelfrank.operators.nearest.base import MATCH_SCHEMA, SHORT_LIST, VectorIndex
 from shelfrank.session import task_count
 
 
@@ -33,10 +34,12 @@ class BroadcastIndex(VectorIndex):
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, units, earlier_copies = shared.value
             for batch in batches:
-                # Ties go to the smallest id, so the later copies of a vector cannot be listed.
-                listable = earlier_copies <= batch["depth"].to_numpy().max()
-                items = units if listable.all() else units[listable]
-                yield from match_batches(batch, ids.filter(listable), items, skip_own_id)
+                depth = batch["depth"].to_numpy()
+                for alike in filter(np.any, (depth <= SHORT_LIST, depth > SHORT_LIST)):
+                    # Ties go to the smallest id, so the later copies of a vector cannot be listed.
+                    listable = earlier_copies <= depth[alike].max()
+                    items = units if listable.all() else units[listable]
+                    yield from match_batches(batch.filter(alike), ids.filter(listable), items, skip_own_id)
 
         shares = queries.repartition(task_count(self.spark), F.xxhash64("query_id"))
         return shares.mapInArrow(answer, MATCH_SCHEMA)

@@ -32,7 +32,7 @@ from shelfrank.functions.matrices import (
 from shelfrank.functions.scores import best_first
 from shelfrank.operators.clustering import sample_centres
 from shelfrank.operators.dense import sample_rows, sample_vectors
-from shelfrank.operators.nearest.base import MATCH_SCHEMA, VectorIndex
+from shelfrank.operators.nearest.base import MATCH_SCHEMA, SHORT_LIST, VectorIndex
 from shelfrank.operators.ordering import first_rows, top_rows
 from shelfrank.session import max_block_vectors, spread
 from shelfrank.sources.scratch import materialize, measure
@@ -110,15 +110,23 @@ class CellIndex(VectorIndex):
         queries, asked = measure(
             queries,
             size="count(*)",
+            shallowest="min(depth)",
             deepest="max(depth)",
             has_zero="bool_or(array_min(vector) = 0 AND array_max(vector) = 0)",
         )
         if not asked["size"]:
             return self.spark.createDataFrame([], MATCH_SCHEMA)
-        deepest = asked["deepest"]
+        if asked["shallowest"] <= SHORT_LIST < asked["deepest"]:
+            short = self._search(queries.where(f"depth <= {SHORT_LIST}"), skip_own_id)
+            return short.union(self._search(queries.where(f"depth > {SHORT_LIST}"), skip_own_id))
+        return self._answer(queries, asked["size"], asked["deepest"], asked["has_zero"], skip_own_id)
+
+    def _answer(
+        self, queries: DataFrame, n_queries: int, deepest: int, has_zero: bool, skip_own_id: bool
+    ) -> DataFrame:
         members, sizes, radii = self._listable(deepest)
-        probes = self._probes_for_recall(queries, asked["size"], members, skip_own_id)
-        if asked["has_zero"]:
+        probes = self._probes_for_recall(queries, n_queries, members, skip_own_id)
+        if has_zero:
             smallest = first_rows(members, ["id"], deepest + 1).drop("position")
             members = members.unionByName(smallest.withColumn("cell", F.lit(_SMALLEST_IDS_CELL)))
             sizes[_SMALLEST_IDS_CELL] = deepest + 1

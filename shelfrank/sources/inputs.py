@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import require_path
+from shelfrank.sources.store import COMMITS, Store
 
 _REVIEW_FIELDS = (
     "user_id string, product_id string, rating string, review_content string, "
@@ -61,13 +62,15 @@ def read_review_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
 
 
 def read_reviews(spark: SparkSession, source: str, multi_line: bool = True) -> DataFrame:
-    """Read raw reviews from ``table:<catalog name>``, or from a Parquet or CSV file or folder."""
+    """Read reviews from ``table:<catalog name>``, a Parquet or CSV path, or a job's output."""
     if source.startswith(_TABLE_PREFIX):
         name = source.removeprefix(_TABLE_PREFIX)
         if not spark.catalog.tableExists(name):
             raise FileNotFoundError(f"Input not found: {source}")
         return spark.table(name)
     folder = require_path(spark, source)
+    if folder.exists(COMMITS):
+        return Store(spark, source).read("reviews")
     if folder.path.endswith(".parquet") or folder.has_match("{*.parquet,*=*}"):
         return spark.read.parquet(source)
     return read_review_csv(spark, source, multi_line)
@@ -76,7 +79,10 @@ def read_reviews(spark: SparkSession, source: str, multi_line: bool = True) -> D
 def stream_review_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The UTF-8 files that arrive in ``folder``, in the shape of the ``review_files`` table."""
+    """The UTF-8 files that arrive in ``folder``, in the shape of the ``review_files`` table.
+
+    Spark passes over files of zero bytes and refuses those beyond 2 GB.
+    """
     require_path(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:

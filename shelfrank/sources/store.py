@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from shelfrank.session import in_parallel
 from shelfrank.sources.files import Folder
 
+COMMITS = "_commits"
 # Upserts are merged in on reading; after this many the table is written out afresh.
 MAX_PENDING_UPSERTS = 16
 
@@ -155,4 +156,4 @@ class Store:
 
 
 def _commit_file(version: int) -> str:
-    return f"_commits/{version:06d}.json"
+    return f"{COMMITS}/{version:06d}.json"

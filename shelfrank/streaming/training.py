@@ -44,7 +44,7 @@ def _learn_from(examples: Examples, store: Store, options: TrainingOptions) -> l
     for _ in range(options.epochs):
         state = run_epoch(state, examples, options)
 
-    store.upsert("embeddings", state.embeddings, "key")
+    store.upsert("embeddings", state.embeddings, ["key"])
     store.notes.update(replace(state, n_ids=whole.n_ids + found["n_new"]).notes())
     batch = {"checkpoint": store.version + 1, "n_rows": examples.n_rows, "n_new_ids": found["n_new"]}
     return [{**batch, "pass_no": no, "loss": loss} for no, loss in enumerate(state.losses, 1)]

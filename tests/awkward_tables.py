@@ -98,6 +98,7 @@ def awkward_tables() -> dict[str, list]:
     layer = [[pick.uniform(-0.2, 0.2) for _ in range(32)] for _ in range(2)]
     return {
         "reviews": reviews,
+        "review_files": [(1, "null.csv", None), (2, "headless.csv", "u1,p1,4")],
         "review_edits": _edits(pick, reviews),
         "rec_requests": _requests(pick, reviews),
         "product_vectors": list(vectors.items()),

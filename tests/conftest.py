@@ -9,7 +9,7 @@ from tests.support import TINY_LIMITS, raw_review, settings, write_tables
 def spark(tmp_path_factory):
     session = build_session(
         "shelfrank tests",
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

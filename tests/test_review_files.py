@@ -11,8 +11,7 @@ from shelfrank.functions.csv_text import csv_fields, csv_records
 from shelfrank.operators.cleaning import REQUIRED_COLUMNS
 from shelfrank.plans.ingest import load_review_files
 from shelfrank.queries import preparation
-from shelfrank.sources.inputs import SCHEMAS, read_table
-from shelfrank.sources.store import Store
+from shelfrank.sources.inputs import SCHEMAS, read_reviews, read_table
 from shelfrank.streaming.ingest import start_file_ingest
 from tests.support import assert_same_rows, data_dir, frame
 
@@ -72,7 +71,7 @@ def test_a_folder_is_loaded_as_it_grows(spark, tmp_path):
     for name, total in ((1, 1), (2, 3)):
         (inbox / f"{name}.csv").write_bytes(FILES[name].encode())
         start_file_ingest(spark, str(inbox), output).awaitTermination()
-        assert Store(spark, output).read("reviews").count() == total
+        assert read_reviews(spark, output).count() == total
     with pytest.raises(FileNotFoundError, match="nowhere"):
         start_file_ingest(spark, str(tmp_path / "nowhere"), output)
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shelfrank.sources import store as store_module
-from shelfrank.sources.scratch import materialize, measure, scratch_scope
+from shelfrank.sources.scratch import Relay, materialize, measure, scratch_scope
 from shelfrank.sources.store import Store
 from tests.support import assert_same_rows, frame
 
@@ -79,3 +79,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     outer_file, inner_file = (rows.inputFiles()[0].removeprefix("file://") for rows in (outer, inner))
     assert outer_file.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert os.path.exists(outer_file) and not os.path.exists(inner_file)
+
+
+def test_a_relay_keeps_only_the_latest_state(table):
+    relay = Relay()
+    first = relay(table(("a", 1)))
+    first_file = first.inputFiles()[0].removeprefix("file://")
+    second = relay(first.selectExpr("key", "value + 1 AS value"))
+    assert not os.path.exists(first_file)
+    assert_same_rows(second, [("a", 2)])

@@ -5,13 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from shelfrank.operators import training
 from shelfrank.operators.rating_model import Layer, RatingModel, RatingScale
-from shelfrank.operators.training import Examples, TrainingOptions, train
+from shelfrank.operators.training import Examples, TrainingOptions, TrainingState, train
 from shelfrank.plans.rating import recommend_by_rating_model, tune_rating_model
 from shelfrank.queries import rating_model
 from shelfrank.queries.dataset import Dataset
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store
 from tests.support import assert_same_rows, data_dir, frame, ratings, rows_of, valid_reviews
 
@@ -98,6 +100,21 @@ def test_a_half_written_epoch_is_ignored_and_finished_ones_are_kept(spark, examp
     assert len(epochs) == 4
 
 
+def test_a_retried_task_adds_to_the_gradient_once(examples):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("stopped for the test")
+
+    def unsteady_write(rows):
+        return materialize(rows.mapInArrow(fail_once, rows.schema))
+
+    start = TrainingState.random(examples, QUICK)
+    steady = training.run_epoch(start, examples, QUICK)
+    retried = training.run_epoch(start, examples, QUICK, unsteady_write)
+    assert retried.losses == steady.losses and np.array_equal(retried.layer, steady.layer)
+
+
 def test_mini_batches_cover_every_row_once(examples):
     still = replace(QUICK, epochs=1, learning_rate=0.0)
     batched = train(examples, replace(still, batch_size=200))
