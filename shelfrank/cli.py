@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
 from functools import partial
@@ -19,7 +20,7 @@ from shelfrank.operators.rating_model import RatingModel, RatingScale
 from shelfrank.operators.rerank import BlendWeights
 from shelfrank.operators.training import TrainingOptions
 from shelfrank.plans import collaborative, content, hybrid, prepare, rating, upkeep
-from shelfrank.queries.dataset import Dataset
+from shelfrank.queries.dataset import VECTOR_SIZE, Dataset
 from shelfrank.queries.listing import all_queries
 from shelfrank.session import build_session
 from shelfrank.sources.files import require_path
@@ -63,7 +64,8 @@ def _training_options(args: Namespace) -> TrainingOptions:
 
 def _ingest(spark: SparkSession, args: Namespace) -> Store:
     """Load the new CSV files of a folder, each by its own header."""
-    ingest.start_file_ingest(spark, args.input, args.output, args.files_per_batch).awaitTermination()
+    loading = ingest.start_file_ingest(spark, args.input, args.output, args.files_per_batch, args.interval)
+    loading.awaitTermination()
     return Store(spark, args.output)
 
 
@@ -130,7 +132,7 @@ def _start_stream(data: Dataset, args: Namespace) -> StreamingQuery:
 
 def _stream(spark: SparkSession, args: Namespace) -> Store:
     """Keep a table current as files arrive in a folder of input tables."""
-    _start_stream(Dataset(spark, args.input), args).awaitTermination()
+    _start_stream(Dataset(spark, args.input, args.vector_size), args).awaitTermination()
     return Store(spark, args.output)
 
 
@@ -205,6 +207,11 @@ def _add_draw(job: ArgumentParser, defaults: HybridOptions) -> None:
     )
 
 
+def _add_pace(job: ArgumentParser) -> None:
+    job.add_argument("--files-per-batch", type=_positive)
+    job.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
+
+
 def _add_recommenders(commands) -> None:
     job = _add_job(commands, "hybrid", _hybrid)
     _add_encoder(job)
@@ -233,22 +240,24 @@ def _add_recommenders(commands) -> None:
 
 
 def _add_data_jobs(commands) -> None:
-    job = _add_job(commands, "ingest", _ingest, "a folder of CSV files")
-    job.add_argument("--files-per-batch", type=_positive)
-
+    _add_pace(_add_job(commands, "ingest", _ingest, "a folder of CSV files"))
     _add_seed(_add_job(commands, "prepare", _prepare))
     _add_job(commands, "refresh", _refresh, _TABLES)
 
     job = _add_job(commands, "stream", _stream, _TABLES)
     job.add_argument("name", choices=[*_REVIEW_STREAMS, *_MODEL_STREAMS, "outcomes", "rerank"])
-    job.add_argument("--files-per-batch", type=_positive)
-    job.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
+    _add_pace(job)
+    job.add_argument("--vector-size", type=_positive, default=VECTOR_SIZE)
     job.add_argument(
         "--rating-range", type=float, nargs=2, default=(1.0, 5.0), metavar=("LOW", "HIGH")
     )
 
     job = _add_job(commands, "query", _query, _TABLES)
-    job.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    job.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    job.formatter_class = RawDescriptionHelpFormatter
+    job.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()
+    )
 
 
 def build_parser() -> ArgumentParser:
@@ -262,6 +271,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print where each of its tables lies."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shelfrank").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"shelfrank {args.job}")
     try:
         store = args.run(spark, args)

@@ -26,7 +26,7 @@ POOL_SIZE = 500
 
 @dataclass(frozen=True)
 class Pool:
-    """The best-rated products, ``(place, product_id, avg_rating)``, and how many there are."""
+    """The catalogue rows of the best-rated products, each with its ``place``, and their number."""
 
     products: DataFrame
     size: int
@@ -43,8 +43,8 @@ def best_rated(catalogue: DataFrame, count: int = POOL_SIZE) -> DataFrame:
 
 
 def popular_pool(catalogue: DataFrame, size: int = POOL_SIZE) -> Pool:
-    best = best_rated(catalogue.select("product_id", "avg_rating"), size)
-    products, found = measure(best.withColumnRenamed("rank", "place"), size="count(*)")
+    best = best_rated(catalogue, size).withColumnRenamed("rank", "place")
+    products, found = measure(best, size="count(*)")
     return Pool(products, found["size"])
 
 
@@ -60,10 +60,14 @@ def draw_places(
     The users are those of ``audience``, or else of ``reviews``. One without reviews keeps the
     whole draw and has the best-rated product as anchor.
     """
-    placed = pool.join(reviews.select("user_id", "product_id", "rating"), "product_id", "left")
+    ratings = reviews.select("user_id", "product_id", "rating")
+    if audience is not None:
+        audience = audience.select("user_id").distinct()
+        ratings = lookup(ratings, audience, "user_id", "left_semi")
+    placed = pool.join(ratings, "product_id", "left")
     users = placed.groupBy("user_id").agg(F.expr(ANCHOR), F.expr("collect_set(place) AS seen"))
     if audience is not None:
-        users = audience.select("user_id").distinct().join(users, "user_id", "left")
+        users = audience.join(users, "user_id", "left")
         if best := pool.products.where("place = 1").first():
             users = users.fillna({"anchor_product_id": best.product_id})
     drawn = spread(users, "user_id").withColumn(

@@ -15,7 +15,7 @@ def _distinct_ids(reviews: DataFrame) -> DataFrame:
 
 
 def _numbered(ids: DataFrame) -> DataFrame:
-    placed = large_group_positions(ids, ["kind"], ["id"])
+    placed = large_group_positions(ids, ["kind"], ["id"], n_groups=2)
     return placed.selectExpr("kind", "id", "position - 1 AS code")
 
 
@@ -28,7 +28,7 @@ def next_codes(codes: DataFrame, reviews: DataFrame) -> DataFrame:
     """Codes for the ids of ``reviews`` that ``codes`` lacks, continuing its numbering."""
     taken = codes.groupBy("kind").agg(F.expr("max(code) + 1 AS n_taken"))
     fresh = _numbered(_distinct_ids(reviews).join(codes, ["kind", "id"], "left_anti"))
-    return lookup(fresh, taken, "kind", "left").selectExpr(
+    return lookup(fresh, taken, "kind", "left", table_rows=2).selectExpr(
         "kind", "id", "code + coalesce(n_taken, 0) AS code"
     )
 

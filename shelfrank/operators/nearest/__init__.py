@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from shelfrank.operators.nearest.base import VectorIndex
@@ -10,6 +12,8 @@ from shelfrank.operators.nearest.cells import CellIndex
 from shelfrank.session import max_broadcast_bytes
 from shelfrank.sources.scratch import measure
 
+log = logging.getLogger(__name__)
+
 APPROXIMATE_RECALL = 0.98
 
 
@@ -25,6 +29,7 @@ def build_index(vectors: DataFrame, key: str, vector: str, recall: float | None
         width="max(size(vector))",
         bytes="sum(8L * size(vector) + octet_length(id))",
     )
-    if not found["size"] or (not recall and found["bytes"] <= max_broadcast_bytes(stored.sparkSession)):
-        return BroadcastIndex(stored, found["size"])
-    return CellIndex(stored, found["size"], found["width"], recall)
+    size = found["size"]
+    fits = not size or (not recall and found["bytes"] <= max_broadcast_bytes(stored.sparkSession))
+    log.info("Indexing %d vectors by %s", size, "broadcast" if fits else "cells")
+    return BroadcastIndex(stored, size) if fits else CellIndex(stored, size, found["width"], recall)

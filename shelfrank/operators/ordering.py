@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -12,6 +13,8 @@ from shelfrank.operators.joins import lookup
 from shelfrank.session import max_group_rows, spread
 from shelfrank.sources.scratch import materialize, measure
 
+log = logging.getLogger(__name__)
+
 Order = Sequence[Column | str]
 _PAGE_ROWS = 1024
 
@@ -53,29 +56,33 @@ def running_total(rows: DataFrame, order: Order, count: str) -> tuple[DataFrame,
     return summed.drop("_run", "_serial"), sum(totals.values())
 
 
+def large_group_positions(
+    rows: DataFrame, keys: Sequence[str], order: Order, n_groups: int
+) -> DataFrame:
+    """``group_positions`` by one range sort, for a table of at most ``n_groups`` large groups."""
+    placed = sorted_positions(rows, [*keys, *order])
+    groups = placed.groupBy(*keys).agg(
+        F.expr("min(position) AS _start"), F.expr("count(*) AS group_rows")
+    )
+    joined = lookup(placed, groups, keys, table_rows=n_groups)
+    return joined.withColumn("position", F.expr("position - _start + 1")).drop("_start")
+
+
 def _split_hot(
-    rows: DataFrame, keys: Sequence[str], largest: int | None
+    rows: DataFrame, keys: Sequence[str], order: Order, largest: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of keys too large for one task, if there are any."""
+    """The rows of ordinary keys; and, numbered, those of keys too large for one task, if any."""
     limit = max_group_rows(rows.sparkSession)
     if largest is not None and largest <= limit:
         return rows, None
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    hot, found = measure(sizes.where(f"_rows > {limit}").select(*keys), n_keys="count(*)")
+    hot_keys, found = measure(sizes.where(f"_rows > {limit}").select(*keys), n_keys="count(*)")
     if not found["n_keys"]:
         return rows, None
-    ordinary = lookup(rows, hot, keys, "left_anti", found["n_keys"])
-    return ordinary, lookup(rows, hot, keys, "left_semi", found["n_keys"])
-
-
-def large_group_positions(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """``group_positions`` by one range sort, for a table whose groups are all large."""
-    placed = sorted_positions(rows, [*keys, *order])
-    groups = placed.groupBy(*keys).agg(
-        F.expr("min(position) AS _start"), F.expr("count(*) AS group_rows")
-    )
-    shifted = lookup(placed, groups, keys).withColumn("position", F.expr("position - _start + 1"))
-    return shifted.drop("_start")
+    log.info("Range-sorting %d groups by %s that exceed %d rows", found["n_keys"], keys, limit)
+    ordinary = lookup(rows, hot_keys, keys, "left_anti", found["n_keys"])
+    hot = lookup(rows, hot_keys, keys, "left_semi", found["n_keys"])
+    return ordinary, large_group_positions(hot, keys, order, found["n_keys"])
 
 
 def group_positions(
@@ -91,7 +98,7 @@ def group_positions(
     saves the pass that looks for hot ones. ``per_key``, a table with a row for every key, is
     joined in without shuffling the rows a second time.
     """
-    ordinary, hot = _split_hot(rows, keys, largest)
+    ordinary, hot = _split_hot(rows, keys, order, largest)
     if per_key is not None:
         ordinary = ordinary.join(per_key, list(keys))
     group = Window.partitionBy(*keys)
@@ -103,7 +110,6 @@ def group_positions(
     )
     if hot is None:
         return placed
-    hot = large_group_positions(hot, keys, order)
     return placed.unionByName(hot if per_key is None else lookup(hot, per_key, keys))
 
 
@@ -179,13 +185,11 @@ def _whole_and_split_lists(
     rows: DataFrame, key: str, order: str, value: str, firsts: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     needed = rows.selectExpr(*dict.fromkeys([key, order, value, *firsts]))
-    ordinary, hot = _split_hot(needed, [key], None)
+    ordinary, hot = _split_hot(needed, [key], [order])
     whole = _gather(ordinary, [key], order, value, firsts)
     if hot is None:
         return whole, None
-    numbered = large_group_positions(hot, [key], [order]).selectExpr(
-        "*", f"(position - 1) DIV {max_group_rows(rows.sparkSession)} AS part"
-    )
+    numbered = hot.selectExpr("*", f"(position - 1) DIV {max_group_rows(rows.sparkSession)} AS part")
     return whole, _gather(numbered, [key, "part"], "position", value, firsts)
 
 

@@ -11,7 +11,7 @@ from shelfrank.operators.cleaning import rejection_reason, require_columns
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.splitting import STRATIFY_ABOVE_USERS
 
-# Sketches of 2**14 registers estimate a distinct count to about 0.8%.
+# The 2**14 smallest hashes estimate a distinct count to about 0.8%, in any order of the rows.
 _SKETCH_BITS = 14
 
 
@@ -47,7 +47,7 @@ def approximate_counts(reviews: DataFrame) -> DataFrame:
     months = reviews.groupBy(F.trunc(utc_date("loaded_at"), "month").alias("month")).agg(
         F.expr("count(*) AS n_reviews"),
         *(
-            F.expr(f"hll_sketch_agg(xxhash64({ids}), {_SKETCH_BITS}) AS {name}")
+            F.expr(f"theta_sketch_agg(xxhash64({ids}), {_SKETCH_BITS}) AS {name}")
             for name, ids in counted.items()
         ),
     )
@@ -56,7 +56,10 @@ def approximate_counts(reviews: DataFrame) -> DataFrame:
     periods = periods.unionByName(at_least_all, allowMissingColumns=True)
     return periods.groupBy("period").agg(
         F.expr("sum(n_reviews) AS n_reviews"),
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted),
+        *(
+            F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS {name}")
+            for name in counted
+        ),
     )
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.hashing import content_digest
-from shelfrank.operators.catalogue import product_catalogue, with_details
+from shelfrank.operators.catalogue import product_catalogue
 from shelfrank.operators.cleaning import clean_reviews, require_columns, with_review_ids
 from shelfrank.operators.content import product_index, usable_vectors
 from shelfrank.operators.embedding import TextEncoder, product_embeddings
@@ -19,28 +20,14 @@ from shelfrank.operators.report import report_blocks
 from shelfrank.operators.training import TrainingOptions
 from shelfrank.plans.prepare import read_split, write_splits
 from shelfrank.plans.rating import write_rating_model
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # Without models, candidates come from the 100 best-rated products.
 RATING_ONLY_OPTIONS = HybridOptions(pool_size=100)
 
 
-def hybrid_lists(
-    reviews: DataFrame,
-    vectors: DataFrame,
-    vector_size: int,
-    model: RatingModel,
-    options: HybridOptions = HybridOptions(),
-    audience: DataFrame | None = None,
-) -> DataFrame:
-    """``recommend_from_pool`` with product details, from supplied vectors and a saved model."""
-    catalogue = materialize(product_catalogue(reviews))
-    index = product_index(usable_vectors(vectors, catalogue, vector_size))
-    lists = recommend_from_pool(reviews, catalogue, index, model, options, audience)
-    return with_details(lists, catalogue)
-
-
 def serve_from_saved_models(
     raw: DataFrame,
     vectors: DataFrame,
@@ -49,10 +36,12 @@ def serve_from_saved_models(
     output: str,
     options: HybridOptions = HybridOptions(),
 ) -> Store:
-    """Replace the table ``recommendations`` with the ``hybrid_lists`` of raw reviews."""
+    """Replace the table ``recommendations`` with lists from supplied vectors and a saved model."""
     reviews = clean_reviews(with_review_ids(raw))
+    index = product_index(usable_vectors(vectors, reviews, vector_size))
+    lists = recommend_from_pool(reviews, product_catalogue(reviews), index, model, options)
     store = Store(raw.sparkSession, output)
-    store.replace("recommendations", hybrid_lists(reviews, vectors, vector_size, model, options))
+    store.replace("recommendations", lists)
     store.commit()
     return store
 
@@ -62,10 +51,9 @@ def recommend_by_rating_alone(
 ) -> Store:
     """Replace the table ``recommendations`` with lists that need no model at all."""
     reviews = clean_reviews(with_review_ids(raw))
-    catalogue = materialize(product_catalogue(reviews))
-    lists = recommend_from_pool(reviews, catalogue, options=options).drop("anchor_product_id")
+    lists = recommend_from_pool(reviews, product_catalogue(reviews), options=options)
     store = Store(raw.sparkSession, output)
-    store.replace("recommendations", with_details(lists, catalogue))
+    store.replace("recommendations", lists.drop("anchor_product_id"))
     store.commit()
     return store
 
@@ -84,7 +72,10 @@ def _fingerprint(source: TextEncoder) -> str:
 def _stage(store: Store, work: Callable[[], None], *inputs: object) -> str:
     """Do and commit ``work`` unless the store holds its result for the same ``inputs``."""
     stamp = hashlib.sha256(repr(inputs).encode()).hexdigest()
-    if store.notes.get(work.__name__) != stamp:
+    if store.notes.get(work.__name__) == stamp:
+        log.info("Stage %s is up to date", work.__name__)
+    else:
+        log.info("Running stage %s", work.__name__)
         work()
         store.commit(**{work.__name__: stamp})
     return stamp
@@ -119,14 +110,15 @@ def recommend_from_reviews(
         store.notes["has_rating_model"] = not train.isEmpty()
         if store.notes["has_rating_model"]:
             write_rating_model(train, store, training)
+        else:
+            log.warning("The train set holds no rating, so the rating model is skipped")
 
     def recommend() -> None:
         catalogue = store.read("catalogue")
         index = product_index(store.read("product_vectors"))
         model = RatingModel.from_tables(store.read) if store.notes["has_rating_model"] else None
         lists = recommend_from_pool(read_split(store, "train"), catalogue, index, model, options)
-        published = store.replace("recommendations", with_details(lists, catalogue))
-        write_report(report_blocks(published), store)
+        write_report(report_blocks(store.replace("recommendations", lists)), store)
 
     prepared = _stage(store, prepare, _fingerprint(raw), options.seed)
     embedded = _stage(store, embed, prepared, _fingerprint(encoder))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shelfrank.operators.review_files import file_records, file_report, kept_reviews, skipped_records
 from shelfrank.session import in_parallel
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def append_review_files(files: DataFrame, store: Store) -> None:
     """Add the files that ``store`` does not know yet to its three tables, without committing.
@@ -22,12 +26,16 @@ def append_review_files(files: DataFrame, store: Store) -> None:
     if "files" in store:
         files = files.join(store.read("files").select("file_id"), "file_id", "left_anti")
     records = materialize(file_records(files))
+    refused = Observation()
+    report = file_report(files, records).observe(refused, F.expr("count_if(status <> 'ok') AS n"))
     in_parallel(
         store.spark,
         partial(store.append, "reviews", kept_reviews(records)),
         partial(store.append, "skipped_records", skipped_records(records)),
-        partial(store.append, "files", file_report(files, records)),
+        partial(store.append, "files", report),
     )
+    if refused.get["n"]:
+        log.warning("Refused %d files; the table 'files' names what each lacks", refused.get["n"])
 
 
 def load_review_files(files: DataFrame, output: str) -> Store:

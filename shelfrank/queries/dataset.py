@@ -29,9 +29,10 @@ WHOLE_POOL = HybridOptions(pool_size=50)
 class Dataset:
     """The tables ``<data_dir>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, vector_size: int = VECTOR_SIZE):
         self.spark = spark
         self.data_dir = data_dir
+        self.vector_size = vector_size
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -97,7 +98,7 @@ class Dataset:
 
     def vectors_of(self, products: DataFrame) -> DataFrame:
         """The usable supplied vectors of ``products``."""
-        return usable_vectors(self.table("product_vectors"), products, VECTOR_SIZE)
+        return usable_vectors(self.table("product_vectors"), products, self.vector_size)
 
     def index_of(self, products: DataFrame, recall: float | None = None) -> VectorIndex:
         return product_index(self.vectors_of(products), recall)

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.candidates import drawn_pairs, popular_pool
-from shelfrank.operators.catalogue import with_details
+from shelfrank.operators.catalogue import product_catalogue, with_details
 from shelfrank.operators.collaborative import recommend_from_neighbours
 from shelfrank.operators.content import recommend_by_content, with_cosines
-from shelfrank.operators.hybrid import recommend_from_sources
+from shelfrank.operators.hybrid import recommend_from_pool, recommend_from_sources
 from shelfrank.operators.matrix import rating_matrix
 from shelfrank.operators.nearest import APPROXIMATE_RECALL
 from shelfrank.operators.report import report_blocks
@@ -42,8 +42,8 @@ def scored_by_cosine(data: Dataset) -> DataFrame:
 
 def served_lists(data: Dataset, reviews: DataFrame, audience: DataFrame | None = None) -> DataFrame:
     """The hybrid lists that the supplied vectors and the saved model give for ``reviews``."""
-    vectors = data.table("product_vectors")
-    return hybrid.hybrid_lists(reviews, vectors, VECTOR_SIZE, data.model, WHOLE_POOL, audience)
+    catalogue, index = product_catalogue(reviews), data.index_of(reviews)
+    return recommend_from_pool(reviews, catalogue, index, data.model, WHOLE_POOL, audience)
 
 
 def hybrid_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
