@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import astuple
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.hashing import DEFAULT_SEED
@@ -28,6 +28,7 @@ from shelfrank.sources.inputs import read_reviews, read_table, stream_table
 from shelfrank.sources.store import Store
 from shelfrank.streaming import aggregates, ingest, requests, training
 
+_REVIEWS = "reviews: CSV, Parquet, a job's output or table:NAME"
 _TABLES = "a folder of input tables"
 _REVIEW_STREAMS = {
     "reviews": ingest.start_review_ingest,
@@ -41,10 +42,6 @@ _MODEL_STREAMS = {
 }
 
 
-def _reviews(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_reviews(spark, args.input, multi_line=not args.single_line)
-
-
 def _encoder(spark: SparkSession, args: Namespace) -> TextEncoder:
     if args.transformer:
         return onnx_encoder(*args.transformer)
@@ -71,35 +68,36 @@ def _ingest(spark: SparkSession, args: Namespace) -> Store:
 
 def _prepare(spark: SparkSession, args: Namespace) -> Store:
     """Clean and split reviews; write the catalogue, product texts and rating matrix."""
-    return prepare.prepare_reviews(_reviews(spark, args), args.output, args.seed)
+    return prepare.prepare_reviews(read_reviews(spark, args.input), args.output, args.seed)
 
 
 def _content(spark: SparkSession, args: Namespace) -> Store:
     """List the products whose text is most similar to each product's."""
-    raw, encoder = _reviews(spark, args), _encoder(spark, args)
+    raw, encoder = read_reviews(spark, args.input), _encoder(spark, args)
     return content.recommend_similar_products(raw, encoder, args.output, args.top_n)
 
 
 def _collaborative(spark: SparkSession, args: Namespace) -> Store:
     """Recommend what each user's most similar users rate highly."""
-    raw = _reviews(spark, args)
+    raw = read_reviews(spark, args.input)
     return collaborative.recommend_collaboratively(raw, args.output, args.factors, args.top_n)
 
 
 def _neural(spark: SparkSession, args: Namespace) -> Store:
     """Train the neural rating model and list its best-scored products."""
-    raw, options = _reviews(spark, args), _training_options(args)
+    raw, options = read_reviews(spark, args.input), _training_options(args)
     return rating.recommend_by_rating_model(raw, args.output, options, args.top_n)
 
 
 def _rating_only(spark: SparkSession, args: Namespace) -> Store:
     """Draw candidates from the best-rated products and rank them by rating alone."""
-    return hybrid.recommend_by_rating_alone(_reviews(spark, args), args.output, _hybrid_options(args))
+    raw = read_reviews(spark, args.input)
+    return hybrid.recommend_by_rating_alone(raw, args.output, _hybrid_options(args))
 
 
 def _hybrid(spark: SparkSession, args: Namespace) -> Store:
     """Fit the text and rating models, recommend to every user and write the report."""
-    raw, encoder = _reviews(spark, args), _encoder(spark, args)
+    raw, encoder = read_reviews(spark, args.input), _encoder(spark, args)
     return hybrid.recommend_from_reviews(
         raw, encoder, args.output, _hybrid_options(args), _training_options(args)
     )
@@ -112,7 +110,7 @@ def _serve(spark: SparkSession, args: Namespace) -> Store:
     vectors, model = read("product_vectors"), RatingModel.from_tables(read)
     size = args.vector_size or vectors.selectExpr("mode(size(embedding))").first()[0] or 0
     return hybrid.serve_from_saved_models(
-        _reviews(spark, args), vectors, size, model, args.output, _hybrid_options(args)
+        read_reviews(spark, args.input), vectors, size, model, args.output, _hybrid_options(args)
     )
 
 
@@ -157,16 +155,11 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-def _add_job(commands, name: str, run: Callable, reads: str | None = None) -> ArgumentParser:
-    """A job with an input and an output. Unless it ``reads`` something else, that is reviews."""
+def _add_job(commands, name: str, run: Callable, reads: str = _REVIEWS) -> ArgumentParser:
     job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     job.set_defaults(run=run)
-    job.add_argument("input", help=reads or "reviews: CSV, Parquet, a job's output or table:NAME")
+    job.add_argument("input", help=reads)
     job.add_argument("output", help="folder for the job's tables")
-    if not reads:
-        job.add_argument(
-            "--single-line", action="store_true", help="no field has a line break, so split the CSV"
-        )
     return job
 
 

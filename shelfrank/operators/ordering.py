@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
-from shelfrank.session import max_group_rows, spread
+from shelfrank.session import max_group_rows, spread, task_count
 from shelfrank.sources.scratch import materialize, measure
 
 log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
 _PAGE_ROWS = 1024
+_SALTS = 256
+# A task that keeps only the best of its rows may see this many times more than one that keeps all.
+_MERGE_ALLOWANCE = 10
 
 
 def _sorted_runs(rows: DataFrame, order: Order) -> DataFrame:
@@ -69,20 +72,18 @@ def large_group_positions(
 
 
 def _split_hot(
-    rows: DataFrame, keys: Sequence[str], order: Order, largest: int | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys; and, numbered, those of keys too large for one task, if any."""
+    rows: DataFrame, keys: Sequence[str], largest: int | None = None
+) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of ordinary keys, those of keys too large for one task, and how many such keys."""
     limit = max_group_rows(rows.sparkSession)
-    if largest is not None and largest <= limit:
-        return rows, None
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    hot_keys, found = measure(sizes.where(f"_rows > {limit}").select(*keys), n_keys="count(*)")
-    if not found["n_keys"]:
-        return rows, None
-    log.info("Range-sorting %d groups by %s that exceed %d rows", found["n_keys"], keys, limit)
-    ordinary = lookup(rows, hot_keys, keys, "left_anti", found["n_keys"])
-    hot = lookup(rows, hot_keys, keys, "left_semi", found["n_keys"])
-    return ordinary, large_group_positions(hot, keys, order, found["n_keys"])
+    if largest is None or largest > limit:
+        sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+        hot_keys, found = measure(sizes.where(f"_rows > {limit}").select(*keys), n_hot="count(*)")
+        if n_hot := found["n_hot"]:
+            log.info("Splitting %d groups by %s that exceed %d rows", n_hot, keys, limit)
+            ordinary = lookup(rows, hot_keys, keys, "left_anti", n_hot)
+            return ordinary, lookup(rows, hot_keys, keys, "left_semi", n_hot), n_hot
+    return rows, rows.limit(0), 0
 
 
 def group_positions(
@@ -98,7 +99,7 @@ def group_positions(
     saves the pass that looks for hot ones. ``per_key``, a table with a row for every key, is
     joined in without shuffling the rows a second time.
     """
-    ordinary, hot = _split_hot(rows, keys, order, largest)
+    ordinary, hot, n_hot = _split_hot(rows, keys, largest)
     if per_key is not None:
         ordinary = ordinary.join(per_key, list(keys))
     group = Window.partitionBy(*keys)
@@ -108,25 +109,43 @@ def group_positions(
             "group_rows": F.count("*").over(group),
         }
     )
-    if hot is None:
+    if not n_hot:
         return placed
+    hot = large_group_positions(hot, keys, order, n_hot)
     return placed.unionByName(hot if per_key is None else lookup(hot, per_key, keys))
 
 
+def _one_task_can_merge(rows: DataFrame, count: int) -> bool:
+    """Whether one task can take ``count`` rows from every task of a stage and keep the best."""
+    limit = max_group_rows(rows.sparkSession)
+    return count <= limit and count * task_count(rows.sparkSession) <= _MERGE_ALLOWANCE * limit
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(window)).where(f"rank <= {count}")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``rank``."""
-    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if count <= int(threshold):
-        # Up to this count Spark cuts each group before the shuffle, so hot keys do no harm.
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumn("rank", F.row_number().over(window)).where(f"rank <= {count}")
-    placed = group_positions(materialize(rows), keys, order).where(f"position <= {count}")
-    return placed.withColumn("rank", F.expr("int(position)")).drop("position", "group_rows")
+    """The first ``count`` rows of each group, with their ``rank``.
+
+    For a modest ``count`` Spark cuts each group before the shuffle. On a wide cluster even those
+    pieces add up for a hot key, so there it is first cut within a few salted subgroups.
+    """
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        placed = group_positions(materialize(rows), keys, order).where(f"position <= {count}")
+        return placed.withColumn("rank", F.expr("int(position)")).drop("position", "group_rows")
+    if not _one_task_can_merge(rows, count):
+        ordinary, hot, _ = _split_hot(rows, keys)
+        salted = hot.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+        rows = ordinary.unionByName(_cut(salted, [*keys, "_salt"], order, count).drop("_salt", "rank"))
+    return _cut(rows, keys, order, count)
 
 
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of the whole table, with their ``position``."""
-    if count > max_group_rows(rows.sparkSession):
+    if not _one_task_can_merge(rows, count):
         return sorted_positions(rows, order).where(f"position <= {count}")
     # The window has no partition, but the limit before it has left only a bounded number of rows.
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
@@ -185,10 +204,11 @@ def _whole_and_split_lists(
     rows: DataFrame, key: str, order: str, value: str, firsts: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     needed = rows.selectExpr(*dict.fromkeys([key, order, value, *firsts]))
-    ordinary, hot = _split_hot(needed, [key], [order])
+    ordinary, hot, n_hot = _split_hot(needed, [key])
     whole = _gather(ordinary, [key], order, value, firsts)
-    if hot is None:
+    if not n_hot:
         return whole, None
+    hot = large_group_positions(hot, [key], [order], n_hot)
     numbered = hot.selectExpr("*", f"(position - 1) DIV {max_group_rows(rows.sparkSession)} AS part")
     return whole, _gather(numbered, [key, "part"], "position", value, firsts)
 

@@ -13,6 +13,8 @@ from shelfrank.operators.splitting import STRATIFY_ABOVE_USERS
 
 # The 2**14 smallest hashes estimate a distinct count to about 0.8%, in any order of the rows.
 _SKETCH_BITS = 14
+# Sketches are merged in two steps, so that no task gets those of a whole month.
+_SKETCHES_PER_MONTH = 256
 
 
 def review_summary(raw: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def approximate_counts(reviews: DataFrame) -> DataFrame:
     The reviews are read once: the row for 'all' comes from merging the monthly sketches.
     """
     counted = {"n_users": "user_id", "n_products": "product_id", "n_cells": "user_id, product_id"}
-    months = reviews.groupBy(F.trunc(utc_date("loaded_at"), "month").alias("month")).agg(
+    salted = reviews.selectExpr("*", f"spark_partition_id() % {_SKETCHES_PER_MONTH} AS salt")
+    months = salted.groupBy(F.trunc(utc_date("loaded_at"), "month").alias("month"), "salt").agg(
         F.expr("count(*) AS n_reviews"),
         *(
             F.expr(f"theta_sketch_agg(xxhash64({ids}), {_SKETCH_BITS}) AS {name}")

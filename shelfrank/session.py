@@ -29,6 +29,7 @@ SESSION_DEFAULTS = {
 MAX_GROUP_ROWS = "spark.shelfrank.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.shelfrank.maxBroadcastBytes"
 MAX_BLOCK_VECTORS = "spark.shelfrank.maxBlockVectors"
+MAX_WHOLE_FILE_BYTES = "spark.shelfrank.maxWholeFileBytes"
 
 
 def build_session(
@@ -54,6 +55,11 @@ def max_block_vectors(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BLOCK_VECTORS, "16384"))
 
 
+def max_whole_file_bytes(spark: SparkSession) -> int:
+    """The largest CSV file that a single task may read."""
+    return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(128 * 2**20)))
+
+
 def task_count(spark: SparkSession, rows: int | None = None, rows_per_task: int = 1) -> int:
     """The session's shuffle width, or fewer tasks where ``rows`` would not keep them busy."""
     width = int(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import require_path
+from shelfrank.sources.review_csv import read_review_csv
 from shelfrank.sources.store import COMMITS, Store
 
 _REVIEW_FIELDS = (
@@ -51,17 +52,7 @@ def stream_table(
     return reader.parquet(path)
 
 
-def read_review_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV files that share one header. Every field stays text, so ids keep leading zeros.
-
-    Quoted line breaks need ``multi_line``, which gives each file to one task. Turn it off for
-    large files that have none, and Spark splits them.
-    """
-    require_path(spark, path)
-    return spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-
-
-def read_reviews(spark: SparkSession, source: str, multi_line: bool = True) -> DataFrame:
+def read_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Read reviews from ``table:<catalog name>``, a Parquet or CSV path, or a job's output."""
     if source.startswith(_TABLE_PREFIX):
         name = source.removeprefix(_TABLE_PREFIX)
@@ -73,7 +64,7 @@ def read_reviews(spark: SparkSession, source: str, multi_line: bool = True) -> D
         return Store(spark, source).read("reviews")
     if folder.path.endswith(".parquet") or folder.has_match("{*.parquet,*=*}"):
         return spark.read.parquet(source)
-    return read_review_csv(spark, source, multi_line)
+    return read_review_csv(spark, source)
 
 
 def stream_review_files(

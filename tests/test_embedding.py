@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from shelfrank.operators.catalogue import product_text_parts, product_texts
-from shelfrank.operators.embedding import embed_products, embed_with_transformer, onnx_encoder
+from shelfrank.operators.embedding import embed_products, embed_with_transformer, encode_texts, onnx_encoder
 from shelfrank.queries.dataset import Dataset
 from tests.support import TINY_LIMITS, assert_same_rows, frame, settings
 
@@ -31,6 +31,8 @@ def test_long_reviews_push_the_category_out(spark):
         embed_products(reviews, vocabulary, max_tokens=4).drop("text_digest"),
         [("long", 4, 4, [0.5, 0.5, 0.0]), ("late", 3, 2, [0.0, 0.5, 0.5]), ("wordless", 0, 0, [0.0] * 3)],
     )
+    described = frame(spark, "product_id string, blurb string", [("a", "Good home"), ("b", None)])
+    assert_same_rows(encode_texts(described, vocabulary, "blurb"), [("a", [0.5, 0.0, 0.5]), ("b", [0.0] * 3)])
 
 
 def test_text_parts_join_to_the_whole_text(spark, awkward_dir):

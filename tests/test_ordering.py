@@ -41,7 +41,7 @@ def test_group_positions(rows, any_limits):
     )
 
 
-@pytest.mark.parametrize("count", [3, 1001])
+@pytest.mark.parametrize("count", [3, 30, 1001])
 def test_top_rows(rows, any_limits, count):
     assert_same_rows(
         ordering.top_rows(rows, ["key"], ["value"], count),
