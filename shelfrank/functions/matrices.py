@@ -52,6 +52,15 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
+def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right, dtype=np.float64)
+
+
+def row_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    squares = row_dots(left, left) * row_dots(right, right)
+    return row_dots(left, right) / np.sqrt(np.where(squares > 0, squares, 1.0))
+
+
 def match_batches(
     queries: pa.RecordBatch, ids: pa.Array, units: np.ndarray, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:

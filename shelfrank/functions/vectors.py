@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
-from shelfrank.functions.matrices import from_packed, to_lists, to_matrix, to_packed
+from shelfrank.functions.matrices import from_packed, row_cosines, row_dots, to_lists, to_matrix, to_packed
 
 
 def constant_vector(values: Iterable[float]) -> str:
@@ -33,26 +33,30 @@ def unit(vector: str) -> Column:
     )
 
 
-def cosine(left: str, right: str) -> Column:
-    """The cosine of two equally long vectors: 0 with a zero vector, null with a null one.
-
-    Spark interprets array lambdas value by value. That will do once per id, but for a table of
-    pairs, batches in NumPy are several times faster.
-    """
-
+def _in_batches(measure: Callable[[np.ndarray, np.ndarray], np.ndarray], *vectors: str) -> Column:
     def of_batch(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         has_both = pc.and_(lefts.is_valid(), rights.is_valid()).to_numpy(zero_copy_only=False)
-        cosines = np.zeros(len(lefts))
+        values = np.zeros(len(lefts))
         if count := has_both.sum():
-            a, b = (side.filter(has_both).flatten().to_numpy() for side in (lefts, rights))
-            ab, aa, bb = (
-                np.einsum("ij,ij->i", x.reshape(count, -1), y.reshape(count, -1), dtype=float)
-                for x, y in ((a, b), (a, a), (b, b))
-            )
-            cosines[has_both] = ab / np.sqrt(np.where(aa * bb > 0, aa * bb, 1.0))
-        return pa.array(cosines, mask=~has_both)
+            sides = (side.filter(has_both).flatten().to_numpy() for side in (lefts, rights))
+            values[has_both] = measure(*(side.reshape(count, -1) for side in sides))
+        return pa.array(values, mask=~has_both)
+
+    return F.arrow_udf(of_batch, DoubleType())(*vectors)
+
 
-    return F.arrow_udf(of_batch, DoubleType())(left, right)
+def pair_dot(left: str, right: str) -> Column:
+    """``dot`` for a table of pairs; null with a null vector.
+
+    Spark interprets array lambdas value by value. That will do once per id, but batches in NumPy
+    are several times faster.
+    """
+    return _in_batches(row_dots, left, right)
+
+
+def cosine(left: str, right: str) -> Column:
+    """The cosine of two equally long vectors: 0 with a zero vector, null with a null one."""
+    return _in_batches(row_cosines, left, right)
 
 
 def pack(vector: str) -> Column:
@@ -73,10 +77,12 @@ def unpack(packed: str) -> Column:
 
 def is_usable(vector: str, size: int) -> Column:
     """Whether ``vector`` has exactly ``size`` values, all of them finite. Never null."""
+    # A search for NaN that meets a null value answers null, so it rules out both.
     return F.expr(
-        f"coalesce(size({vector}) = {size} AND forall({vector}, x -> abs(x) < double('inf')), false)"
+        f"""(size({vector}) = {size} AND NOT array_contains({vector}, float('nan'))
+        AND array_min({vector}) > float('-inf') AND array_max({vector}) < float('inf')) IS TRUE"""
     )
 
 
 def is_zero(vector: str) -> Column:
-    return F.expr(f"forall({vector}, x -> x = 0)")
+    return F.expr(f"array_min({vector}) = 0 AND array_max({vector}) = 0")

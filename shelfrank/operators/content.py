@@ -79,6 +79,7 @@ def with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     own = vectors.selectExpr("product_id", "embedding AS _own")
     targets = vectors.selectExpr("product_id AS target_product_id", "embedding AS _target")
-    both = lookup(lookup(pairs, own, "product_id", "left"), targets, "target_product_id", "left")
+    # Targets are the more skewed key, so they are joined while the rows are still narrow.
+    both = lookup(lookup(pairs, targets, "target_product_id", "left"), own, "product_id", "left")
     similarity = F.when(F.expr("product_id <> target_product_id"), cosine("_own", "_target"))
     return both.withColumn("cb_score", similarity).drop("_own", "_target")

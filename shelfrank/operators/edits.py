@@ -43,10 +43,6 @@ class EditedReviews:
     def upserts(self) -> DataFrame:
         return self.winners.where("NOT is_delete").drop("is_delete")
 
-    def replaced(self) -> DataFrame:
-        """The raw rows that an edit replaces or deletes."""
-        return lookup(self.raw, self.winners.select("review_id"), "review_id", "left_semi")
-
     def merged(self) -> DataFrame:
         """The raw rows once the edits are applied."""
         kept = lookup(self.raw, self.winners.select("review_id"), "review_id", "left_anti")
@@ -61,8 +57,10 @@ class EditedReviews:
 
     def touched(self, *keys: str) -> DataFrame:
         """The distinct ``keys`` that lose or gain a valid review: all that a refresh must redo."""
-        rows = clean_reviews(self.replaced().unionByName(self.upserts()))
+        replaced = lookup(self.raw, self.winners.select("review_id"), "review_id", "left_semi")
+        rows = clean_reviews(replaced.unionByName(self.upserts()))
         return materialize(rows.select(*keys).distinct())
 
     def after_for(self, touched: DataFrame) -> DataFrame:
+        """The rows of ``after`` that belong to the keys in ``touched``."""
         return lookup(self.after(), touched, touched.columns, "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.scores import repeatable_sum
-from shelfrank.functions.vectors import dot
+from shelfrank.functions.vectors import dot, pair_dot
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.matrix import rating_matrix
 from shelfrank.operators.nearest import build_index
@@ -109,7 +109,7 @@ class InteractionModel:
         users = self.users.selectExpr("user_id", "struct(bias, factors) AS _user")
         products = self.products.selectExpr("product_id", "struct(bias, factors) AS _product")
         both = lookup(lookup(pairs, users, "user_id", "left"), products, "product_id", "left")
-        prediction = F.expr("_user.bias + _product.bias") + dot("_user.factors", "_product.factors")
+        prediction = F.expr("_user.bias + _product.bias") + pair_dot("_user.factors", "_product.factors")
         return both.withColumn("prediction", prediction).drop("_user", "_product")
 
 

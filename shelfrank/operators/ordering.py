@@ -25,11 +25,13 @@ _MERGE_ALLOWANCE = 10
 def _sorted_runs(rows: DataFrame, order: Order) -> DataFrame:
     """Range-sort ``rows`` into numbered runs; ``_serial`` counts up within each run.
 
-    The input partition breaks ties, so even identical rows are shared among several runs.
+    The input partition breaks ties, so even identical rows are shared among several runs. Their
+    number is fixed, or adaptive execution would merge them again for compressing so well.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     return materialize(
-        ranged.sortWithinPartitions(*order)
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(task_count(rows.sparkSession), *order, "_origin")
+        .sortWithinPartitions(*order)
         .drop("_origin")
         .selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _serial")
     )

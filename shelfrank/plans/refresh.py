@@ -16,7 +16,7 @@ from shelfrank.operators.catalogue import product_catalogue
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.codes import next_codes
 from shelfrank.operators.content import SIMILAR_PRODUCTS, as_similar_products, product_index
-from shelfrank.operators.edits import STORED_COLUMNS, EditedReviews, unknown_edits
+from shelfrank.operators.edits import STORED_COLUMNS, EditedReviews, unknown_edits, winning_edits
 from shelfrank.operators.embedding import embed_tokens, product_tokens
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.matrix import rating_matrix
@@ -54,37 +54,42 @@ def _mean_differs(column: str) -> Column:
     return rank_key(f"old.{column}") != rank_key(f"new.{column}")
 
 
+def _quarantine_unknown_edits(store: Store, edits: DataFrame) -> None:
+    unknown = unknown_edits(edits)
+    if "unknown_edits" in store:
+        unknown = unknown.join(store.read("unknown_edits"), "edit_id", "left_anti")
+    if not unknown.isEmpty():
+        store.append("unknown_edits", unknown)
+
+
 def merge_edits(store: Store, edits: DataFrame) -> DataFrame:
     """Merge ``edits`` into the raw table ``reviews``; return ``(review_id, change)`` per upsert.
 
-    Edits of an unknown kind go to ``unknown_edits``.
+    An updated review keeps the columns that edits do not have, such as its times. Edits of an
+    unknown kind go to ``unknown_edits``.
     """
-    edited = EditedReviews.of(store.read("reviews"), edits)
-    version = f"struct({', '.join(STORED_COLUMNS)})"
+    _quarantine_unknown_edits(store, edits)
+    reviews, winners = store.read("reviews"), materialize(winning_edits(edits))
     stored = (
-        edited.replaced()
+        lookup(reviews, winners.select("review_id"), "review_id", "left_semi")
         .groupBy("review_id")
-        .agg(F.expr("count(*) AS n_stored"), F.expr(f"any_value({version}) AS stored"))
+        .agg(F.expr("count(*) AS n_stored"), F.expr("any_value(struct(*)) AS stored"))
     )
-    winners, found = measure(
-        edited.winners.join(stored, "review_id", "left").selectExpr(
-            *STORED_COLUMNS,
-            "is_delete",
-            "if(n_stored IS NULL, 'inserted', 'updated') AS change",
-            f"if(is_delete, n_stored IS NULL, n_stored = 1 AND stored <=> {version}) AS is_in_force",
+    is_equal = " AND ".join(f"stored.{name} <=> {name}" for name in STORED_COLUMNS)
+    judged, found = measure(
+        winners.join(stored, "review_id", "left").selectExpr(
+            "*", f"if(is_delete, n_stored IS NULL, n_stored <=> 1 AND {is_equal}) AS is_in_force"
         ),
         n_pending="count_if(NOT is_in_force)",
     )
-    unknown = unknown_edits(edits)
-    if "unknown_edits" in store:
-        unknown = unknown.join(store.read("unknown_edits"), "edit_id", "left_anti")
-    if not unknown.isEmpty():
-        store.append("unknown_edits", unknown)
     if found["n_pending"]:
-        pending = winners.where("NOT is_in_force")
-        rows = pending.where("NOT is_delete").select(*STORED_COLUMNS)
+        pending = judged.where("NOT is_in_force")
+        others = [F.col("stored")[name].alias(name) for name in reviews.drop(*STORED_COLUMNS).columns]
+        rows = pending.where("NOT is_delete").select(*STORED_COLUMNS, *others)
         store.upsert("reviews", rows, ["review_id"], delete=pending.where("is_delete"))
-    return winners.where("NOT is_delete").select("review_id", "change")
+    return judged.where("NOT is_delete").selectExpr(
+        "review_id", "if(n_stored IS NULL, 'inserted', 'updated') AS change"
+    )
 
 
 def refresh_catalogue(store: Store, edited: EditedReviews) -> DataFrame:

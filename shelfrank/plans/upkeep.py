@@ -25,7 +25,7 @@ def keep_up_to_date(raw: DataFrame, edits: DataFrame, vocabulary: DataFrame, out
         require_columns(raw, STORED_COLUMNS)
         reviews = clean_reviews(raw)
         store.replace_all(
-            reviews=raw.select(*STORED_COLUMNS),
+            reviews=raw,
             catalogue=product_catalogue(reviews),
             rating_matrix=rating_matrix(reviews),
             id_codes=id_codes(reviews),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +19,6 @@ from shelfrank.operators.rerank import (
     SCORE_COLUMNS,
     BlendWeights,
     best_per_request,
-    distinct_requests,
     nearest_signal,
     score_requests,
 )
@@ -23,6 +26,19 @@ from shelfrank.sources.store import Store
 from shelfrank.streaming.sink import start_commits
 
 
+def _first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, however much later a copy with the same ``key`` comes.
+
+    A stream's ``dropDuplicates`` shuffles every copy to one task, so most are dropped before that.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def start_reranking(
     requests: DataFrame,
     catalogue: DataFrame,
@@ -39,7 +55,7 @@ def start_reranking(
         answers = best_per_request(scored).select("request_id", "rank", "product_id", *SCORE_COLUMNS)
         store.append("answers", answers)
 
-    return start_commits(distinct_requests(requests), output, write, interval, "append")
+    return start_commits(_first_deliveries(requests, "request_id"), output, write, interval, "append")
 
 
 def start_outcome_matching(
@@ -55,8 +71,10 @@ def start_outcome_matching(
     key includes the product and a period of ``days``, which keeps even a shared guest account's
     rows in small groups. A review is filed under its own period and the one before.
     """
+    dated = clean_reviews(raw_reviews).where("reviewed_at IS NOT NULL")
+    ratings = dated.select("review_id", "user_id", "product_id", "rating", "reviewed_at")
     offers = (
-        distinct_requests(requests.where("user_id <> '' AND requested_at IS NOT NULL"))
+        _first_deliveries(requests.where("user_id <> '' AND requested_at IS NOT NULL"), "request_id")
         .withColumn("period", period_number("requested_at", days))
         .selectExpr(
             "request_id",
@@ -67,10 +85,7 @@ def start_outcome_matching(
         )
     )
     reviews = (
-        clean_reviews(raw_reviews)
-        .where("reviewed_at IS NOT NULL")
-        .select("review_id", "user_id", "product_id", "rating", "reviewed_at")
-        .dropDuplicates(["review_id"])
+        _first_deliveries(ratings, "review_id")
         .withColumn("own", period_number("reviewed_at", days))
         .selectExpr("*", "explode(array(own, own - 1)) AS period")
     )

@@ -45,7 +45,7 @@ def test_the_upkeep_job_changes_all_its_tables_or_none(data, tmp_path, monkeypat
         raise ConnectionError("stopped for the test")
 
     def assert_in_step_with(raw):
-        assert_same_rows(data.store().read("reviews"), raw)
+        assert_same_rows(data.store().read("reviews").select(*raw.columns), raw)
         assert_same_rows(data.store().read("catalogue"), product_catalogue(clean_reviews(raw)))
 
     unedited = write_tables(tmp_path, {**awkward_tables(), "review_edits": []})
@@ -56,6 +56,8 @@ def test_the_upkeep_job_changes_all_its_tables_or_none(data, tmp_path, monkeypat
     assert_in_step_with(data.edited.raw)
     main(["refresh", data.data_dir, data.output])
     assert_in_step_with(data.edited.merged())
+    undated = data.store().read("reviews").where("loaded_at IS NULL")
+    assert undated.join(data.raw_reviews, "review_id", "left_semi").isEmpty()
 
 
 @pytest.mark.parametrize(
