@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.operators.cleaning import MissingColumnsError
 from shelfrank.operators.collaborative import N_FACTORS
-from shelfrank.operators.embedding import TextEncoder, onnx_encoder
+from shelfrank.operators.embedding import OnnxEncoder, TextEncoder
 from shelfrank.operators.hybrid import HybridOptions
 from shelfrank.operators.rating_model import RatingModel, RatingScale
 from shelfrank.operators.rerank import BlendWeights
@@ -44,7 +44,7 @@ _MODEL_STREAMS = {
 
 def _encoder(spark: SparkSession, args: Namespace) -> TextEncoder:
     if args.transformer:
-        return onnx_encoder(*args.transformer)
+        return OnnxEncoder(*args.transformer)
     return spark.read.parquet(require_path(spark, args.vocabulary).path)
 
 

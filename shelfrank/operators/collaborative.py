@@ -74,9 +74,8 @@ def _circles(neighbours: DataFrame, matrix: DataFrame, top_n: int) -> DataFrame:
     )
     followed = neighbours.groupBy("neighbour_id").agg(F.expr("count(*) AS n_followers"))
     traits = followed.join(sizes.withColumnRenamed("user_id", "neighbour_id"), "neighbour_id")
-    traits = traits.selectExpr(
-        "neighbour_id", "n_negative", f"least(n_followers, n_cells) > {limit} / n_cells AS is_hub"
-    )
+    is_hub = f"n_cells > sqrt({limit}) AND n_cells * n_followers > {limit} AS is_hub"
+    traits = traits.selectExpr("neighbour_id", "n_negative", is_hub)
     circles = (
         lookup(neighbours, traits, "neighbour_id", "left")
         .groupBy("user_id")
@@ -133,7 +132,7 @@ def recommend_from_neighbours(neighbours: DataFrame, matrix: DataFrame, top_n: i
         has_hubs="bool_or(size(hubs) > 0)",
         deepest="coalesce(max(depth), 0)",
     )
-    readers = circles.select("user_id", "n_neighbours", "hub_set", "depth")
+    readers = circles.select("user_id", "hub_set", "depth")
     if found["has_hubs"]:
         hub_lists = _hub_lists(circles, matrix, products)
         heads = list_heads(readers, hub_lists, ["hub_set"])

@@ -6,14 +6,13 @@ import hashlib
 import logging
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.hashing import content_digest
 from shelfrank.operators.catalogue import product_catalogue
 from shelfrank.operators.cleaning import clean_reviews, require_columns, with_review_ids
 from shelfrank.operators.content import product_index, usable_vectors
-from shelfrank.operators.embedding import TextEncoder, product_embeddings
+from shelfrank.operators.embedding import EncoderLoader, TextEncoder, product_embeddings
 from shelfrank.operators.hybrid import HybridOptions, recommend_from_pool
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.report import report_blocks
@@ -63,10 +62,11 @@ def write_report(blocks: DataFrame, store: Store) -> None:
     store.replace("report", blocks.selectExpr("block AS value"), form="text")
 
 
-def _fingerprint(source: TextEncoder) -> str:
+def _fingerprint(source: DataFrame | EncoderLoader) -> str:
+    """What tells an input from another: the content of a table, or the settings of an encoder."""
     if isinstance(source, DataFrame):
         return source.selectExpr(content_digest("to_json(struct(*))")).first()[0]
-    return hashlib.sha256(cloudpickle.dumps(source)).hexdigest()
+    return repr(source)
 
 
 def _stage(store: Store, work: Callable[[], None], *inputs: object) -> str:

@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from shelfrank.operators.catalogue import product_text_parts, product_texts
-from shelfrank.operators.embedding import embed_products, embed_with_transformer, encode_texts, onnx_encoder
+from shelfrank.operators.embedding import OnnxEncoder, embed_products, embed_with_transformer, encode_texts
 from shelfrank.queries.dataset import Dataset
 from tests.support import TINY_LIMITS, assert_same_rows, frame, settings
 
@@ -98,7 +98,7 @@ def test_a_transformer_sees_what_it_would_see_of_the_whole_text(spark, awkward_d
     (tmp_path / "model.onnx").write_bytes(summing_model(table))
 
     reviews = Dataset(spark, awkward_dir).reviews
-    encoder = onnx_encoder(str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"))
+    encoder = OnnxEncoder(str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"))
     vectors = dict(embed_with_transformer(reviews, encoder, batch_size=7).collect())
 
     tokenizer.enable_truncation(512)

@@ -51,11 +51,13 @@ def test_the_search_is_exact_at_every_depth(spark, vectors, any_limits):
     assert_same_rows(index.neighbours_of(wanted), brute_force(vectors, depths))
 
 
-def test_the_search_is_exact_among_thousands(spark):
+def test_the_search_is_exact_among_thousands_with_one_deep_query(spark):
     many = {f"v{n}": row for n, row in enumerate(np.random.default_rng(1).integers(-2, 3, (2500, 6)))}
-    expected = brute_force(many, dict.fromkeys(many, 3))
-    assert_same_rows(BroadcastIndex(table(spark, many), len(many)).neighbours(3), expected)
-    assert_same_rows(CellIndex(table(spark, many), len(many), 6).neighbours(3), expected)
+    depths = dict.fromkeys(many, 3) | {"v0": 1500}
+    expected = brute_force(many, depths)
+    wanted = frame(spark, "id string, depth int", list(depths.items()))
+    assert_same_rows(BroadcastIndex(table(spark, many), len(many)).neighbours_of(wanted), expected)
+    assert_same_rows(CellIndex(table(spark, many), len(many), 6).neighbours_of(wanted), expected)
 
 
 @pytest.mark.parametrize("recall", [None, 0.98])
