@@ -31,6 +31,7 @@ MAX_GROUP_ROWS = "spark.shelfrank.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.shelfrank.maxBroadcastBytes"
 MAX_BLOCK_VECTORS = "spark.shelfrank.maxBlockVectors"
 MAX_WHOLE_FILE_BYTES = "spark.shelfrank.maxWholeFileBytes"
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -61,11 +62,16 @@ def max_whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(128 * 2**20)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession, rows: int | None = None, rows_per_task: int = 1) -> int:
     """The session's shuffle width, or fewer tasks where ``rows`` would not keep them busy."""
-    width = int(
-        spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    )
+    width = int(spark.conf.get(_SHUFFLE_WIDTH))
+    if is_local(spark) and spark.conf.get(_SHUFFLE_WIDTH, None) is None:
+        width = spark.sparkContext.defaultParallelism
     return width if rows is None else max(1, min(width, math.ceil(rows / rows_per_task)))
 
 

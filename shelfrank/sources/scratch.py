@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.session import in_parallel
+from shelfrank.session import in_parallel, is_local
 from shelfrank.sources.files import OwnFolder
 
 _run_folders: dict[str, str] = {}
@@ -29,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
     return context.getCheckpointDir()

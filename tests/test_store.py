@@ -1,11 +1,12 @@
 """Output folders and the scratch area."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from shelfrank.sources import store as store_module
-from shelfrank.sources.scratch import Relay, materialize, measure, scratch_scope
+from shelfrank.sources.scratch import Relay, materialize, measure, scratch_path, scratch_scope
 from shelfrank.sources.store import Store
 from tests.support import assert_same_rows, frame
 
@@ -88,3 +89,9 @@ def test_a_relay_keeps_only_the_latest_state(table):
     second = relay(first.selectExpr("key", "value + 1 AS value"))
     assert not os.path.exists(first_file)
     assert_same_rows(second, [("a", 2)])
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
