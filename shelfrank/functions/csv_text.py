@@ -18,6 +18,8 @@ _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AND_COMMA = rf'\G((?:{_OPENED}"|(?!")){_PLAIN}),'
 _ENCLOSED = r'\A"((?:[^"]++|"")*+)"'
 _CUT_OFF = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
+_RUNAWAY_FIELD = r'"(?:[^"\n]++|"")*+\n(?:[^"]++|"")*+"[^,]'
+_RUNAWAY = rf"\A(?:(?!{_RUNAWAY_FIELD}){_FIELD},)*+{_RUNAWAY_FIELD}"
 
 
 def csv_records(text: str) -> Column:
@@ -44,3 +46,11 @@ def csv_fields(record: str) -> Column:
 
 def has_unclosed_quote(record: str) -> Column:
     return F.expr(f"{record} RLIKE r'{_CUT_OFF}'")
+
+
+def has_runaway_quote(record: str) -> Column:
+    """Whether a quote stays open over a line break and ends in the middle of a field.
+
+    That is what an unclosed quote looks like if a later record has a quoted field.
+    """
+    return F.expr(f"{record} RLIKE r'{_RUNAWAY}'")

@@ -72,10 +72,15 @@ def rejected_reviews(raw: DataFrame) -> DataFrame:
 
 
 def with_review_ids(raw: DataFrame) -> DataFrame:
-    """Number rows that have no ``review_id`` by their content, so any row order gives the same."""
+    """Make ``review_id`` a number. Reading an id that is null or not a whole number fails.
+
+    Rows without that column are numbered by their content, so any row order gives the same ids.
+    """
     require_columns(raw)
-    if "review_id" in raw.columns:
-        return raw
+    if id_type := dict(raw.dtypes).get("review_id"):
+        number = "review_id" if id_type == "bigint" else "try_cast(string(review_id) AS bigint)"
+        refusal = "raise_error('review_id must be a whole number: ' || coalesce(string(review_id), 'null'))"
+        return raw.withColumn("review_id", F.expr(f"coalesce({number}, {refusal})"))
     packed = raw.selectExpr("struct(*) AS review", "md5(to_json(struct(*))) AS digest")
     return sorted_positions(packed, ["digest"]).selectExpr("position AS review_id", "review.*")
 

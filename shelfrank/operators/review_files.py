@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.csv_text import csv_fields, csv_header, csv_records, has_unclosed_quote
 from shelfrank.operators.cleaning import REQUIRED_COLUMNS, clean_reviews, rejection_reason
+from shelfrank.operators.joins import lookup
 from shelfrank.session import spread
 
 REVIEW_COLUMNS = (*REQUIRED_COLUMNS, "rating_count")
@@ -33,9 +34,20 @@ def file_records(files: DataFrame) -> DataFrame:
         F.expr("size(missing_columns) > 0 AS is_refused"),
         F.posexplode(csv_records("csv_text")).alias("record_no", "record"),
     )
-    split = spread(records.where("record_no > 0"), "file_id", "record_no").withColumn(
-        "fields", csv_fields("record")
-    )
+    return _judged(spread(records.where("record_no > 0"), "file_id", "record_no"))
+
+
+def judge_records(headers: DataFrame, records: DataFrame, n_files: int) -> DataFrame:
+    """``file_records`` for files that are already cut into ``records(file_id, record_no, record)``.
+
+    ``headers`` holds at most ``n_files`` files, of whose ``csv_text`` the first record is enough.
+    """
+    layouts = _with_header(headers).selectExpr("file_id", "header", "size(missing_columns) > 0 AS is_refused")
+    return _judged(lookup(records.where("record_no > 0"), layouts, "file_id", table_rows=n_files))
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    split = records.withColumns({"fields": csv_fields("record"), "record_no": F.expr("bigint(record_no)")})
     named = [
         f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}"
         for name in REVIEW_COLUMNS
@@ -56,7 +68,9 @@ def kept_reviews(records: DataFrame) -> DataFrame:
 
 
 def skipped_records(records: DataFrame) -> DataFrame:
-    return records.where("reason IS NOT NULL").select("file_id", "record_no", "record", "reason")
+    """The records with a ``reason``. One that is cut off loses the line breaks that end its file."""
+    record = F.rtrim("record", F.lit("\r\n")).alias("record")
+    return records.where("reason IS NOT NULL").select("file_id", "record_no", record, "reason")
 
 
 def file_report(files: DataFrame, records: DataFrame) -> DataFrame:

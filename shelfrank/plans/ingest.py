@@ -8,8 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfrank.operators.review_files import file_records, file_report, kept_reviews, skipped_records
+from shelfrank.operators.review_files import (
+    file_records,
+    file_report,
+    judge_records,
+    kept_reviews,
+    skipped_records,
+)
 from shelfrank.session import in_parallel
+from shelfrank.sources.inputs import empty_files
+from shelfrank.sources.review_csv import read_records
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store
 
@@ -23,9 +31,34 @@ def append_review_files(files: DataFrame, store: Store) -> None:
     ``files`` one row per file with its status and missing columns. That last table is also the
     record of what has been loaded.
     """
-    if "files" in store:
-        files = files.join(store.read("files").select("file_id"), "file_id", "left_anti")
-    records = materialize(file_records(files))
+    files = _unloaded(files, store)
+    _append(files, file_records(files), store)
+
+
+def append_folder_files(folder: str, arrived: DataFrame, store: Store) -> None:
+    """``append_review_files`` for the files of ``folder`` that ``arrived(file)`` names, of any size.
+
+    The folder's files of zero bytes are reported as well.
+    """
+    spark, name = store.spark, "url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS file_name"
+    empty = empty_files(spark, folder).selectExpr("xxhash64(file) AS file_id", name)
+    new = _unloaded(materialize(arrived.selectExpr("xxhash64(file) AS file_id", name, "file"), spark), store)
+    # The stream has listed these names on the driver already.
+    addresses = [row.file for row in new.select("file").collect()]
+    records = materialize(read_records(spark, folder, addresses).withColumn("file_id", F.xxhash64("file")))
+    first_records = records.where("record_no = 0").selectExpr("file_id", "record AS csv_text")
+    headers = new.drop("file").union(_unloaded(empty, store)).join(first_records, "file_id", "left")
+    _append(headers, judge_records(first_records, records, len(addresses)), store)
+
+
+def _unloaded(files: DataFrame, store: Store) -> DataFrame:
+    if "files" not in store:
+        return files
+    return files.join(store.read("files").select("file_id"), "file_id", "left_anti")
+
+
+def _append(files: DataFrame, records: DataFrame, store: Store) -> None:
+    records = materialize(records)
     refused = Observation()
     report = file_report(files, records).observe(refused, F.expr("count_if(status <> 'ok') AS n"))
     in_parallel(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import require_path
@@ -53,7 +54,7 @@ def stream_table(
 
 
 def read_reviews(spark: SparkSession, source: str) -> DataFrame:
-    """Read reviews from ``table:<catalog name>``, a Parquet or CSV path, or a job's output."""
+    """Read reviews or other rows from ``table:<catalog name>``, a Parquet or CSV path, or a job's output."""
     if source.startswith(_TABLE_PREFIX):
         name = source.removeprefix(_TABLE_PREFIX)
         if not spark.catalog.tableExists(name):
@@ -67,19 +68,21 @@ def read_reviews(spark: SparkSession, source: str) -> DataFrame:
     return read_review_csv(spark, source)
 
 
-def stream_review_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The UTF-8 files that arrive in ``folder``, in the shape of the ``review_files`` table.
+def stream_file_names(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The address ``file`` of each file that arrives in ``folder``. None is opened.
 
-    Spark passes over files of zero bytes and refuses those beyond 2 GB.
+    A file of zero bytes starts a batch but has no row in it; see ``empty_files``.
     """
     require_path(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder).selectExpr(
-        "xxhash64(path) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "cast(content AS string) AS csv_text",
-    )
+    return reader.load(folder).selectExpr("_metadata.file_path AS file")
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The address ``file`` of each file of zero bytes: those that Spark lists but never scans."""
+    scan = spark.read.format("binaryFile").load(folder)
+    listed = spark.createDataFrame(pa.table({"file": pa.array(scan.inputFiles(), pa.string())}))
+    scanned = scan.selectExpr("replace(_metadata.file_path, ':///', ':/')")
+    return listed.selectExpr("replace(file, ':///', ':/') AS file").subtract(scanned)

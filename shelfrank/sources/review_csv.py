@@ -12,10 +12,11 @@ summaries tells every block how it begins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.csv_text import csv_records, has_unclosed_quote
+from shelfrank.functions.csv_text import csv_fields, csv_records, has_runaway_quote, has_unclosed_quote
+from shelfrank.operators.ordering import group_positions
 from shelfrank.session import max_whole_file_bytes
 from shelfrank.sources.files import require_path
 from shelfrank.sources.scratch import materialize
@@ -25,28 +26,44 @@ _IN_FILE = "OVER (PARTITION BY file ORDER BY place)"
 
 
 def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header. Every field stays text, so ids keep leading zeros."""
+    """Read CSV files that share one header. Every field stays text, so ids keep leading zeros.
+
+    Reading fails, naming the file and record, on another header, an unclosed quote or a wrong number
+    of fields. To set such records aside instead, load the folder with ``streaming.ingest`` first.
+    """
     require_path(spark, path)
     first_row = spark.read.csv(path, escape='"', multiLine=True).first()
     header = [name or "" for name in first_row or [""]]
-    (largest,) = spark.read.format("binaryFile").load(path).selectExpr("max(length)").first()
-    read = _records_by_file if (largest or 0) <= max_whole_file_bytes(spark) else _records_by_block
-
-    schema = ", ".join(f"_c{place} string" for place in range(len(header)))
-    parsed = read(spark, path).withColumn("row", F.from_csv("text", schema, {"escape": '"'}))
-    names = F.transform(F.array("row.*"), lambda name: F.coalesce(name, F.lit("")))
-    refusal = F.raise_error(F.expr("'The header differs from that of the other files: ' || file"))
-    is_data = F.when(~F.col("is_header"), True).when(names == F.lit(header), False).otherwise(refusal)
-    rows = parsed.where(is_data).select("row.*")
-    return rows.toDF(*(name or default for name, default in zip(header, rows.columns)))
-
-
-def _records_by_file(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, text, is_header)`` for every record of the files, without the empty lines."""
-    records = spark.read.text(path, wholetext=True).select(
-        F.expr("_metadata.file_path AS file"), F.posexplode(csv_records("value"))
+    records = read_records(spark, path).select("*", F.explode(F.array(csv_fields("record"))).alias("fields"))
+    fault = (
+        F.when((F.col("record_no") == 0) & (F.col("fields") != F.lit(header)), "The header differs")
+        .when(has_unclosed_quote("record") | has_runaway_quote("record"), "A quote is not closed")
+        .when(F.size("fields") != len(header), f"There are not {len(header)} fields")
     )
-    return records.selectExpr("file", "col AS text", "pos = 0 AS is_header")
+    refusal = F.raise_error(F.concat(fault, F.expr("' in record ' || record_no || ' of ' || file")))
+    rows = records.where(F.when(fault.isNull(), F.col("record_no") > 0).otherwise(refusal))
+    values = rows.selectExpr(*(f"nullif(get(fields, {place}), '')" for place in range(len(header))))
+    return values.toDF(*(name or f"_c{place}" for place, name in enumerate(header)))
+
+
+def read_records(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
+    """``(file, record_no, record)`` for all files at ``path``, or for the listed ones among them.
+
+    The header is record 0, and empty lines are left out. A file's size decides only whether one task
+    reads it or many.
+    """
+    wanted = F.lit(True) if files is None else F.col("_metadata.file_path").isin(files)
+    is_large = F.col("_metadata.file_size") > max_whole_file_bytes(spark)
+    records = _records_by_file(spark, path, wanted & ~is_large)
+    if not spark.read.format("binaryFile").load(path).where(wanted & is_large).isEmpty():
+        records = records.unionByName(_records_by_block(spark, path, wanted & is_large))
+    return records
+
+
+def _records_by_file(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    files = spark.read.text(path, wholetext=True).where(wanted)
+    records = files.select(F.expr("_metadata.file_path AS file"), F.posexplode(csv_records("value")))
+    return records.selectExpr("file", "bigint(pos) AS record_no", "col AS record")
 
 
 def _composed(rules: DataFrame, window: str) -> DataFrame:
@@ -69,9 +86,9 @@ def _glued(pieces: DataFrame, window: str, *group: str) -> DataFrame:
     )
 
 
-def _records_by_block(spark: SparkSession, path: str) -> DataFrame:
+def _records_by_block(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
     """The rows of ``_records_by_file``, with no task reading more than one block of a file."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    lines = spark.read.text(path, lineSep="\n").where(wanted).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "array(_metadata.file_block_start, monotonically_increasing_id()) AS place",
@@ -102,6 +119,5 @@ def _records_by_block(spark: SparkSession, path: str) -> DataFrame:
         .selectExpr("file", "place", r"regexp_replace(text, r'\r\z', '') AS text")
         .where("text <> ''")
     )
-    headers = records.groupBy("file").agg(F.expr("min(place) AS place"))
-    marked = records.join(headers.selectExpr("*", "true AS is_header"), ["file", "place"], "left")
-    return marked.selectExpr("file", "text", "is_header IS NOT NULL AS is_header")
+    numbered = group_positions(records, ["file"], ["place"])
+    return numbered.selectExpr("file", "position - 1 AS record_no", "text AS record")

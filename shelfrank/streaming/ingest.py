@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.parsing import utc_date
 from shelfrank.operators.cleaning import clean_reviews, rejected_reviews
-from shelfrank.plans.ingest import append_review_files
+from shelfrank.plans.ingest import append_folder_files
 from shelfrank.session import in_parallel, task_count
-from shelfrank.sources.inputs import stream_review_files
+from shelfrank.sources.inputs import stream_file_names
 from shelfrank.sources.store import Store
 from shelfrank.streaming.sink import start_commits
 
@@ -55,5 +55,5 @@ def start_file_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load the CSV files of ``folder``, each by its own header. A rerun reads only new ones."""
-    files = stream_review_files(spark, folder, files_per_batch)
-    return start_commits(files, output, append_review_files, interval)
+    files = stream_file_names(spark, folder, files_per_batch)
+    return start_commits(files, output, partial(append_folder_files, folder), interval)

@@ -45,3 +45,19 @@ def test_an_unnamed_column_and_an_empty_file(spark, tmp_path):
     assert read_review_csv(spark, str(tmp_path)).first().asDict() == {"_c0": "0", "text": "first"}
     with pytest.raises(MissingColumnsError):
         clean_reviews(read_review_csv(spark, str(tmp_path / "empty.csv")))
+
+
+@pytest.mark.parametrize("conf", [{}, IN_SMALL_BLOCKS], ids=["whole", "in blocks"])
+@pytest.mark.parametrize(
+    ("records", "fault"),
+    [
+        ("2,good, sturdy,Lamp\n3,x,y\n", "not 3 fields"),
+        ("2,short\n", "not 3 fields"),
+        ('2,"cut off,Lamp\n3,x,y\n4,x,y\n', "not closed"),
+        ('2,"cut off,Lamp\n3,"quoted",y\n', "not closed"),
+    ],
+)
+def test_a_malformed_record_is_named(spark, tmp_path, conf, records, fault):
+    (tmp_path / "a.csv").write_text(f"id,text,name\n1,fine,Lamp\n{records}")
+    with settings(spark, conf), pytest.raises(SparkRuntimeException, match=f"{fault} in record 2 of .*a.csv"):
+        read_review_csv(spark, str(tmp_path)).select("id").collect()

@@ -11,9 +11,11 @@ from shelfrank.functions.csv_text import csv_fields, csv_records
 from shelfrank.operators.cleaning import REQUIRED_COLUMNS
 from shelfrank.plans.ingest import load_review_files
 from shelfrank.queries import preparation
+from shelfrank.session import MAX_WHOLE_FILE_BYTES
 from shelfrank.sources.inputs import SCHEMAS, read_reviews, read_table
+from shelfrank.sources.store import Store
 from shelfrank.streaming.ingest import start_file_ingest
-from tests.support import assert_same_rows, data_dir, frame
+from tests.support import assert_same_rows, data_dir, frame, settings
 
 HEADER = ",".join(REQUIRED_COLUMNS)
 FILES = {
@@ -76,6 +78,20 @@ def test_a_folder_is_loaded_as_it_grows(spark, tmp_path):
         start_file_ingest(spark, str(tmp_path / "nowhere"), output)
 
 
+@pytest.mark.parametrize("whole_bytes", ["1000000", "100"], ids=["whole", "some in blocks"])
+def test_a_folder_gives_what_a_table_of_its_files_gives(spark, files, tmp_path, whole_bytes):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    for name, text in FILES.items():
+        (inbox / f"{name}.csv").write_bytes((text or "").encode())
+    with settings(spark, {MAX_WHOLE_FILE_BYTES: whole_bytes, "spark.sql.files.maxPartitionBytes": "50"}):
+        start_file_ingest(spark, str(inbox), str(tmp_path / "folder")).awaitTermination()
+    stores = Store(spark, str(tmp_path / "folder")), load_review_files(files, str(tmp_path / "table"))
+    for table in ("files", "reviews", "skipped_records"):
+        found, expected = (store.read(table).drop("file_id").toArrow() for store in stores)
+        assert_same_rows(found, expected)
+
+
 def test_whatever_a_csv_writer_writes_comes_back(spark):
     pick = random.Random(1)
     pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", "$1", " ", "a", "é", "\U0001f600"]
