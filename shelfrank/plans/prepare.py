@@ -36,5 +36,5 @@ def prepare_reviews(raw: DataFrame, output: str, seed: int = DEFAULT_SEED) -> St
         product_texts=product_text_parts(train),
         rating_matrix=rating_matrix(train),
     )
-    store.commit()
+    store.publish()
     return store

@@ -51,7 +51,7 @@ class Dataset:
     def publish(self, **tables: DataFrame) -> Store:
         store = self.store()
         store.replace_all(**tables)
-        store.commit()
+        store.publish()
         return store
 
     @cached_property

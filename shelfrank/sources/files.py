@@ -28,6 +28,16 @@ class Folder:
     def has_match(self, pattern: str) -> bool:
         return bool(self._fs.globStatus(self._at(pattern)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The last part of the name of everything that matches."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._at(pattern)) or []]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename within the folder. Nothing is ever replaced."""
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not move {self.path}/{name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -44,8 +54,9 @@ class Folder:
 class OwnFolder(Folder):
     """A new, uniquely named folder under ``parent``: the only kind the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/shelfrank-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str = "shelfrank"):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._fs.mkdirs(self._at())
 
     def remove(self) -> None:

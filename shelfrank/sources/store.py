@@ -3,13 +3,16 @@
 Every write goes to a new subfolder, ``<root>/<table>/<version>-<token>``. ``commit`` then adds one
 small file, ``<root>/_commits/<version>.json``, that lists the subfolders of each table. Readers
 follow the latest such file, so a job that stops halfway leaves the previous tables in force.
-Nothing is overwritten or deleted. A folder has one writer at a time.
+A folder has one writer at a time.
+
+``publish`` also leaves each table's folder with its current version alone, for those who read it
+directly. Versions that the same run wrote are removed. Those of earlier runs are never deleted: they
+are kept under ``<root>/_history``.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from functools import partial
@@ -20,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.session import in_parallel
-from shelfrank.sources.files import Folder
+from shelfrank.sources.files import Folder, OwnFolder
 
 COMMITS = "_commits"
+HISTORY = "_history"
+_VERSIONS = "[0-9]" * 6 + "*-" + "[0-9a-f]" * 12 + "*"
 # Upserts are merged in on reading; after this many the table is written out afresh.
 MAX_PENDING_UPSERTS = 16
 
@@ -42,6 +47,7 @@ class Store:
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
         self.notes: dict[str, Any] = state.get("notes", {})
         self._committed = self._state()
+        self._written: dict[str, OwnFolder] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -125,6 +131,17 @@ class Store:
             self._folder.create_text(_commit_file(self.version + 1), state)
             self.version, self._committed = self.version + 1, state
 
+    def publish(self, **notes: Any) -> None:
+        """``commit``, and clear the tables' folders of other versions. Running scans of those fail."""
+        self.commit(**notes)
+        for name, table in self._tables.items():
+            versions = {f"{name}/{version}" for version in self._folder.matches(f"{name}/{_VERSIONS}")}
+            for folder in versions.difference(table["folders"], table["upserts"]):
+                if folder in self._written:
+                    self._written.pop(folder).remove()
+                else:
+                    self._folder.move(folder, f"{HISTORY}/{folder}")
+
     def _state(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes})
 
@@ -145,14 +162,16 @@ class Store:
     def _write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet"
     ) -> str:
-        folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self.root}/{folder}", form, partitionBy=list(partition_by) or None)
-        return folder
+        folder = OwnFolder(self.spark, f"{self.root}/{name}", f"{self.version + 1:06d}")
+        self._written[f"{name}/{folder.name}"] = folder
+        rows.write.save(folder.path, form, "append", partitionBy=list(partition_by) or None)
+        return f"{name}/{folder.name}"
 
     def _scan(self, folders: list[str], schema: StructType, form: str = "parquet") -> DataFrame:
         # Each subfolder is a partition root of its own, which Spark accepts only when told to.
         reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.load([f"{self.root}/{folder}" for folder in folders], form)
+        places = [folder if self._folder.exists(folder) else f"{HISTORY}/{folder}" for folder in folders]
+        return reader.load([f"{self.root}/{place}" for place in places], form)
 
 
 def _commit_file(version: int) -> str:

@@ -32,6 +32,20 @@ def test_readers_see_nothing_until_the_commit(spark, tmp_path, table):
     assert reader.notes == {"step": 2}
 
 
+def test_publishing_removes_only_this_runs_versions_and_keeps_earlier_ones(spark, tmp_path, table):
+    earlier = Store(spark, str(tmp_path))
+    earlier.replace("t", table(("a", 1)))
+    earlier.publish()
+    (tmp_path / "t" / "mine").mkdir()
+    store = Store(spark, str(tmp_path))
+    for value in (2, 3):
+        store.replace("t", table(("a", value)))
+        store.publish()
+    assert {str(path) for path in (tmp_path / "t").iterdir()} == {*store.folders("t"), f"{tmp_path}/t/mine"}
+    assert len(list((tmp_path / "_history" / "t").iterdir())) == 1
+    assert_same_rows(earlier.read("t").union(store.read("t")), [("a", 1), ("a", 3)])
+
+
 def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, table, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
     store = Store(spark, str(tmp_path))
