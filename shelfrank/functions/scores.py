@@ -25,9 +25,12 @@ def sigmoid(logit: str) -> Column:
 
 
 def repeatable_sum(term: str, bits: int = SUM_BITS) -> str:
-    """SQL for a sum that comes out the same in any order of the rows.
+    """SQL for a sum that comes out the same in any order of the rows, however many they are.
 
-    Terms are snapped to multiples of 2**-bits. Doubles add those exactly while the total stays
-    below 2**(53 - bits); beyond that it is an ordinary floating-point sum.
+    Terms are snapped to multiples of 2**-bits and added as decimals. Only a single term beyond
+    2**(63 - bits) is too large for that; such terms are added in floating point.
     """
-    return f"sum(rint(({term}) * {2**bits}D)) / {2**bits}D"
+    steps = f"rint(({term}) * {2**bits}D)"
+    fits = f"abs({steps}) < {2**63}D"
+    exact = f"sum(cast(bigint(if({fits}, {steps}, 0D)) AS decimal(28)))"
+    return f"(double({exact}) + sum(if({fits}, 0D, {steps}))) / {2**bits}D"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.ordering import ordered_lists, ordered_parts
+from shelfrank.operators.ordering import group_offsets, ordered_lists
 
-_LAST_PART = 2**31 - 1
+PART_SIZE = 4096
 
 
 def product_catalogue(reviews: DataFrame) -> DataFrame:
@@ -44,21 +46,30 @@ def product_texts(reviews: DataFrame) -> DataFrame:
     return lists.selectExpr("product_id", "concat_ws(' ', items, category) AS text")
 
 
-def product_text_parts(reviews: DataFrame) -> DataFrame:
-    """``product_texts`` in parts, which joined by spaces in the order of ``part`` give the whole.
+def product_text_parts(reviews: DataFrame, size: int = PART_SIZE) -> DataFrame:
+    """``product_texts`` cut every ``size`` code points: ``part_no`` from 1, ``part_text``, ``part_length``.
 
-    Jobs store this form, since a best seller's text can outgrow any single value. Most products
-    have one part. Where there are several, the category makes a last one of its own.
+    Jobs store this form, since a best seller's text can outgrow any single value. The whole is never
+    built: each review is told its offset and hands its characters to the parts that they fall into.
     """
-    parts = ordered_parts(reviews, "product_id", "review_id", "review_content", ["category"])
-    return parts.selectExpr(
-        "product_id",
-        f"""explode(CASE
-            WHEN part IS NULL THEN map(0L, concat_ws(' ', items, category))
-            WHEN part = 0 THEN map(part, array_join(items, ' '), {_LAST_PART}L, category)
-            ELSE map(part, array_join(items, ' '))
-        END) AS (part, text)""",
+    contents = reviews.selectExpr(
+        "product_id", "false AS is_last", "review_id", "review_content || ' ' AS text"
+    )
+    categories = reviews.groupBy("product_id").agg(F.expr("min_by(category, review_id) AS text"))
+    pieces = contents.union(categories.where("text <> ''").selectExpr("product_id", "true", "0L", "text"))
+    skipped = f"greatest((part_no - 1) * {size} - offset, 0)"
+    own = f"substring(text, int({skipped}) + 1, int(part_no * {size} - offset - {skipped}))"
+    in_order = f"sort_array(collect_list(struct(offset, {own} AS own))).own"
+
+    def cut(placed: DataFrame) -> DataFrame:
+        numbers = f"explode(sequence(offset DIV {size} + 1, (offset + length - 1) DIV {size} + 1)) AS part_no"
+        shares = placed.selectExpr("*", numbers).groupBy("product_id", "part_no")
+        return shares.agg(F.expr(f"array_join({in_order}, '') AS part_text"))
+
+    placed = group_offsets(
+        pieces.withColumn("length", F.length("text")), "product_id", ["is_last", "review_id"], "length"
     )
+    return reduce(DataFrame.union, map(cut, placed)).withColumn("part_length", F.length("part_text"))
 
 
 def catalogue_conflicts(reviews: DataFrame) -> DataFrame:

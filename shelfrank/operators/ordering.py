@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -10,14 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
-from shelfrank.session import max_group_rows, spread, task_count
+from shelfrank.session import max_group_rows, spread, stage_width, task_count
 from shelfrank.sources.scratch import materialize, measure
 
 log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
 _PAGE_ROWS = 1024
-_SALTS = 256
 # A task that keeps only the best of its rows may see this many times more than one that keeps all.
 _MERGE_ALLOWANCE = 10
 
@@ -117,10 +117,28 @@ def group_positions(
     return placed.unionByName(hot if per_key is None else lookup(hot, per_key, keys))
 
 
+def group_offsets(rows: DataFrame, key: str, order: Order, size: str) -> list[DataFrame]:
+    """Add ``offset``, the sum of the column ``size`` over the earlier rows of the same ``key``.
+
+    Gives the ordinary groups, partitioned by their key, and the hot ones apart, if there are any.
+    """
+    ordinary, hot, n_hot = _split_hot(rows, [key])
+    earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    tables = [ordinary.withColumn("offset", F.sum(size).over(earlier) - F.col(size))]
+    if n_hot:
+        totals = running_total(hot, [key, *order], size)[0].withColumn(
+            "offset", F.expr(f"running_total - {size}")
+        )
+        starts = totals.groupBy(key).agg(F.expr("min(offset) AS _start"))
+        placed = lookup(totals, starts, key, table_rows=n_hot).withColumn("offset", F.expr("offset - _start"))
+        tables.append(placed.select(*tables[0].columns))
+    return tables
+
+
 def _one_task_can_merge(rows: DataFrame, count: int) -> bool:
     """Whether one task can take ``count`` rows from every task of a stage and keep the best."""
     limit = max_group_rows(rows.sparkSession)
-    return count <= limit and count * task_count(rows.sparkSession) <= _MERGE_ALLOWANCE * limit
+    return count <= limit and count * stage_width(rows) <= _MERGE_ALLOWANCE * limit
 
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -131,8 +149,8 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> Data
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank``.
 
-    For a modest ``count`` Spark cuts each group before the shuffle. On a wide cluster even those
-    pieces add up for a hot key, so there it is first cut within a few salted subgroups.
+    For a modest ``count`` Spark cuts each group before the shuffle. From many tasks even those
+    pieces add up for a hot key, so then it is first cut within ever fewer salted subgroups.
     """
     spark = rows.sparkSession
     if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -140,8 +158,11 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) ->
         return placed.withColumn("rank", F.expr("int(position)")).drop("position", "group_rows")
     if not _one_task_can_merge(rows, count):
         ordinary, hot, _ = _split_hot(rows, keys)
-        salted = hot.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
-        rows = ordinary.unionByName(_cut(salted, [*keys, "_salt"], order, count).drop("_salt", "rank"))
+        fan_in, salts = max(8, _MERGE_ALLOWANCE * max_group_rows(spark) // count), stage_width(rows)
+        hot = hot.withColumn("_salt", F.spark_partition_id())
+        while (salts := math.ceil(salts / fan_in)) > 1:
+            hot = _cut(hot.withColumn("_salt", F.col("_salt") % salts), [*keys, "_salt"], order, count)
+        rows = ordinary.unionByName(hot.select(*rows.columns))
     return _cut(rows, keys, order, count)
 
 
@@ -221,19 +242,10 @@ def ordered_lists(
     """Each key's values in order, as one array ``items``, and its first row's columns ``firsts``.
 
     A hot key is sorted by many tasks and only strung together by one. Its list must still fit in
-    a Spark value (2 GB); ``ordered_parts`` has no such limit.
+    a Spark value (2 GB).
     """
     whole, parts = _whole_and_split_lists(rows, key, order, value, firsts)
     if parts is None:
         return whole
     joined = _gather(parts, [key], "part", "items", firsts)
     return whole.unionByName(joined.withColumn("items", F.flatten("items")))
-
-
-def ordered_parts(
-    rows: DataFrame, key: str, order: str, value: str, firsts: Sequence[str] = ()
-) -> DataFrame:
-    """``ordered_lists`` in parts of bounded length. ``part`` counts from 0, or is null if whole."""
-    whole, parts = _whole_and_split_lists(rows, key, order, value, firsts)
-    whole = whole.selectExpr(key, "bigint(NULL) AS part", "items", *firsts)
-    return whole if parts is None else whole.unionByName(parts)

@@ -24,6 +24,11 @@ def product_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.selectExpr("*", "bigint(length(text)) AS text_length")
 
 
+def product_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's whole text as numbered parts of 4,096 characters."""
+    return catalogue.product_text_parts(Dataset(spark, data_dir).reviews)
+
+
 def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose reviews disagree on the name or the category."""
     return catalogue.catalogue_conflicts(Dataset(spark, data_dir).reviews)

@@ -6,6 +6,12 @@ PRODUCT_CATALOGUE = f"WITH {GIVEN}, {CATALOGUE} SELECT * FROM catalogue"
 
 PRODUCT_TEXTS = f"WITH {GIVEN}, {TEXTS} SELECT *, length(text) AS text_length FROM texts"
 
+PRODUCT_TEXT_PARTS = f"""
+WITH {GIVEN}, {TEXTS}
+SELECT product_id, start // 4096 + 1 AS part_no, text[start + 1 : start + 4096] AS part_text,
+    length(part_text)::INT AS part_length
+FROM (SELECT *, unnest(range(0, length(text), 4096)) AS start FROM texts)"""
+
 CATALOGUE_CONFLICTS = f"""
 WITH {GIVEN},
 fields AS (

@@ -75,6 +75,16 @@ def task_count(spark: SparkSession, rows: int | None = None, rows_per_task: int
     return width if rows is None else max(1, min(width, math.ceil(rows / rows_per_task)))
 
 
+def stage_width(rows: DataFrame) -> int:
+    """About the most tasks that may hold ``rows``: the splits of their files, or a shuffle's width."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    relations = [scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation"]
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    splits = sum(relation.sizeInBytes() // split_bytes for relation in relations) + len(rows.inputFiles())
+    return max(task_count(spark), splits)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use many tasks for rows that are about to be multiplied.
 

@@ -1,12 +1,23 @@
 """Product vectors from text. The vocabulary and the transformer are made up for the tests."""
 
+import re
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from shelfrank.operators.catalogue import product_text_parts, product_texts
-from shelfrank.operators.embedding import OnnxEncoder, embed_products, embed_with_transformer, encode_texts
+from shelfrank.operators.embedding import (
+    OnnxEncoder,
+    embed_products,
+    embed_with_transformer,
+    encode_texts,
+    leading_reviews,
+)
+from shelfrank.operators.ordering import top_rows
 from shelfrank.queries.dataset import Dataset
+from shelfrank.session import MAX_GROUP_ROWS
 from tests.support import TINY_LIMITS, assert_same_rows, frame, settings
 
 REVIEWS = "review_id bigint, product_id string, review_content string, category string"
@@ -35,12 +46,31 @@ def test_long_reviews_push_the_category_out(spark):
     assert_same_rows(encode_texts(described, vocabulary, "blurb"), [("a", [0.5, 0.0, 0.5]), ("b", [0.0] * 3)])
 
 
+def test_a_best_seller_from_many_splits_never_fills_one_task(spark, tmp_path):
+    rows = spark.range(0, 6000, 1, 150).selectExpr(
+        "pmod(id * 7919, 6000) AS review_id", "'hit' AS product_id"
+    )
+    rows.write.parquet(str(tmp_path / "reviews"))
+    with settings(spark, {MAX_GROUP_ROWS: "20", "spark.sql.files.maxPartitionBytes": "2000"}):
+        reviews = spark.read.parquet(str(tmp_path / "reviews"))
+        first = top_rows(reviews, ["product_id"], ["review_id"], 20)
+        assert sorted(row.review_id for row in first.collect()) == list(range(20))
+        assert leading_reviews(reviews, 20).count() == 20
+    # From the 150 splits down to one group, no task merges the 20 best of more than ten others.
+    salts = re.findall(r"_salt#\d+ % (\d+)", first._jdf.queryExecution().optimizedPlan().toString())
+    assert all(wide <= 10 * narrow for narrow, wide in pairwise([1, *map(int, salts), 150]))
+
+
 def test_text_parts_join_to_the_whole_text(spark, awkward_dir):
     reviews = Dataset(spark, awkward_dir).reviews
     with settings(spark, TINY_LIMITS):
-        parts = product_text_parts(reviews).toPandas().sort_values("part")
-    assert parts.part.max() > 3
-    assert parts.groupby("product_id").text.agg(" ".join).to_dict() == dict(product_texts(reviews).collect())
+        parts = product_text_parts(reviews, 7).toPandas().sort_values("part_no")
+    assert parts.part_no.max() > 3
+    assert parts.groupby("product_id").part_text.agg("".join).to_dict() == dict(
+        product_texts(reviews).collect()
+    )
+    assert parts.part_no.equals(parts.groupby("product_id").cumcount() + 1)
+    assert (parts[parts.duplicated("product_id", keep="last")].part_length == 7).all()
 
 
 def message(*fields: tuple[int, int | str | bytes]) -> bytes:

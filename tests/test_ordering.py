@@ -1,14 +1,17 @@
 """Row numbers, top rows and lists, with a hot key and a hot group of copies among the rows."""
 
 import random
+from functools import reduce
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scores import repeatable_sum
 from shelfrank.operators import ordering
 from shelfrank.operators.joins import lookup
-from tests.support import TINY_LIMITS, assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, settings
 
 ROWS = [("hot", n) for n in range(90)] + [("copies", 5)] * 70 + [(f"k{n % 9}", n) for n in range(40)]
 GROUPS = {key: sorted(value for other, value in ROWS if other == key) for key, _ in ROWS}
@@ -58,19 +61,19 @@ def test_ordered_lists_are_whole(rows, any_limits):
     assert_same_rows(ordering.ordered_lists(rows, "key", "value", "value"), list(GROUPS.items()))
 
 
-def test_ordered_parts_are_bounded(spark, rows):
-    with settings(spark, TINY_LIMITS):
-        parts = ordering.ordered_parts(rows, "key", "value", "value")
+def test_offsets_start_anew_in_each_group(rows, any_limits):
+    found = reduce(DataFrame.union, ordering.group_offsets(rows, "key", ["value"], "value"))
     assert_same_rows(
-        parts,
-        [
-            (key, at // 20 if len(values) > 20 else None, values[at : at + 20])
-            for key, values in GROUPS.items()
-            for at in range(0, len(values), 20)
-        ],
+        found, [(k, v, sum(values[:n])) for k, values in GROUPS.items() for n, v in enumerate(values)]
     )
 
 
+def test_a_large_sum_is_the_same_in_any_order(spark):
+    terms = spark.range(200_000).selectExpr("id", "1e6 * sin(id) + 1e6 AS x")
+    layouts = (terms, terms.repartition(7), terms.orderBy("x").coalesce(1))
+    assert len({rows.selectExpr(repeatable_sum("x")).first()[0] for rows in layouts}) == 1
+
+
 def test_readers_get_the_head_of_a_shared_list_to_any_depth(spark, any_limits):
     depths = [("none", 0), ("negative", -1), ("short", 2), ("deep", 1500), ("beyond", 5000)]
     readers = frame(spark, "reader string, depth int", depths)
