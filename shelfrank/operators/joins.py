@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.session import max_broadcast_bytes
@@ -13,6 +13,11 @@ from shelfrank.session import max_broadcast_bytes
 _NARROW_ROW_BYTES = 256
 
 
+def can_broadcast(spark: SparkSession, narrow_rows: int) -> bool:
+    """Whether that many rows of an id and a few numbers fit in a broadcast."""
+    return narrow_rows <= max_broadcast_bytes(spark) // _NARROW_ROW_BYTES
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -28,8 +33,7 @@ def lookup(
     or window before or after it; joining on a hash of the key as well makes sure of that.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    room = max_broadcast_bytes(rows.sparkSession) // _NARROW_ROW_BYTES
-    if table_rows is not None and table_rows <= room:
+    if table_rows is not None and can_broadcast(rows.sparkSession, table_rows):
         return rows.join(F.broadcast(table), keys, how)
     key_hash = f"hash(cast({keys[0]} AS string))"
     rows = rows.selectExpr("*", f"{key_hash} AS _hash")

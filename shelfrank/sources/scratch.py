@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.session import in_parallel, is_local
+from shelfrank.session import in_parallel, is_local, task_count
 from shelfrank.sources.files import OwnFolder
 
 _run_folders: dict[str, str] = {}
@@ -70,6 +70,24 @@ def _write_and_scan(rows: DataFrame, path: str, reader: SparkSession) -> DataFra
     return reader.read.schema(rows.schema).parquet(path)
 
 
+def _write_buckets(rows: DataFrame, path: str, key: str, **options: str) -> DataFrame:
+    spark, name = rows.sparkSession, f"shelfrank_{uuid.uuid4().hex}"
+    buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, **options)
+    stored = spark.table(name)
+    # Only the catalog entry goes. The scan keeps the files and knows how they are bucketed.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def bucketed(rows: DataFrame, key: str, **options: str) -> DataFrame:
+    """``materialize`` such that joining or grouping by ``key`` shuffles only the other side.
+
+    The rows are not shuffled for this either, so each of their partitions should hold few buckets.
+    """
+    return _write_buckets(rows, scratch_path(rows.sparkSession, "buckets"), key, **options)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the result (in session ``reader``)."""
     spark = reader or rows.sparkSession
@@ -89,15 +107,17 @@ def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, An
 
 
 class Relay:
-    """``materialize`` for the states of a loop: each is dropped once the next one is written."""
+    """``materialize`` or ``bucketed`` for a loop's states: each is dropped once the next is written."""
 
-    def __init__(self) -> None:
+    def __init__(self, bucket_key: str | None = None) -> None:
+        self._bucket_key = bucket_key
         self._previous: OwnFolder | None = None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         folder = OwnFolder(spark, _current_folder(spark))
-        stored = _write_and_scan(rows, f"{folder.path}/table", spark)
+        path, key = f"{folder.path}/table", self._bucket_key
+        stored = _write_buckets(rows, path, key) if key else _write_and_scan(rows, path, spark)
         if self._previous:
             self._previous.remove()
         self._previous = folder

@@ -75,5 +75,5 @@ def start_online_training(
         losses = store.spark.createDataFrame(pa.Table.from_pylist(passes, _LOSS_SCHEMA))
         store.append("batch_losses", losses)
 
-    rows = scale.with_targets(clean_reviews(raw)).select("user_id", "product_id", "target")
+    rows = scale.with_targets(clean_reviews(raw)).select("review_id", "user_id", "product_id", "target")
     return start_commits(rows, output, write, interval)

@@ -1,5 +1,7 @@
 """Training of the rating model, against a plain NumPy loop."""
 
+import hashlib
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -10,17 +12,27 @@ from pyspark import TaskContext
 from shelfrank.operators import training
 from shelfrank.operators.rating_model import Layer, RatingModel, RatingScale
 from shelfrank.operators.training import Examples, TrainingOptions, TrainingState, train
-from shelfrank.plans.rating import recommend_by_rating_model, tune_rating_model
+from shelfrank.plans.rating import recommend_by_rating_model, train_further, tune_rating_model
 from shelfrank.queries import rating_model
 from shelfrank.queries.dataset import Dataset
-from shelfrank.sources.scratch import materialize
+from shelfrank.session import MAX_BROADCAST_BYTES
+from shelfrank.sources.scratch import bucketed, materialize
 from shelfrank.sources.store import Store
-from tests.support import assert_same_rows, data_dir, frame, ratings, rows_of, valid_reviews
+from tests.support import (
+    TINY_LIMITS,
+    assert_same_rows,
+    data_dir,
+    frame,
+    ratings,
+    rows_of,
+    settings,
+    valid_reviews,
+)
 
 QUICK = TrainingOptions(epochs=2, embedding_size=4)
 
 
-def plain_adam(folder, epochs, rate):
+def plain_adam(folder, epochs, rate, batch_size=None):
     """The losses and final weight rows of training from the saved model, one review at a time."""
     users, products = (
         pd.read_parquet(f"{folder}/{kind}_weights.parquet").set_index(f"{kind}_id").embedding
@@ -32,22 +44,27 @@ def plain_adam(folder, epochs, rate):
     reviews = valid_reviews(folder)
     target = ((reviews.rating - reviews.rating.min()) / np.ptp(reviews.rating)).to_numpy()
     u, p = users.index.get_indexer(reviews.user_id), products.index.get_indexer(reviews.product_id)
-    u, p, target = (values[(u >= 0) & (p >= 0)] for values in (u, p, target))
-
-    losses, first, second = [], [0.0] * 5, [0.0] * 5
-    for step in range(1, epochs + 1):
-        e_user, e_product, w_user, w_item, bias = weights
-        score = 1 / (1 + np.exp(-(e_user[u] @ w_user + e_product[p] @ w_item + bias)))
-        losses.append((step, float(np.mean((score - target) ** 2)), len(target)))
-        slope = 2 * (score - target) * score * (1 - score) / len(target)
-        gradients = [0 * e_user, 0 * e_product, slope @ e_user[u], slope @ e_product[p], slope.sum()]
-        np.add.at(gradients[0], u, np.outer(slope, w_user))
-        np.add.at(gradients[1], p, np.outer(slope, w_item))
-        for n, gradient in enumerate(gradients):
-            first[n] = 0.9 * first[n] + 0.1 * gradient
-            second[n] = 0.999 * second[n] + 0.001 * gradient**2
-            spread = np.sqrt(second[n] / (1 - 0.999**step)) + 1e-8
-            weights[n] = weights[n] - rate * first[n] / (1 - 0.9**step) / spread
+    rows = [row for row in zip(reviews.review_id, u, p, target) if min(row[1:3]) >= 0]
+
+    losses, first, second, step = [], [0.0] * 5, [0.0] * 5, 0
+    for epoch in range(1, epochs + 1):
+        rows.sort(key=lambda row: hashlib.md5(f"42:{epoch}:{row[0]}".encode()).hexdigest())
+        squares, size = 0.0, batch_size or len(rows)
+        for start in range(0, len(rows), size):
+            _, u, p, target = map(np.array, zip(*rows[start : start + size]))
+            e_user, e_product, w_user, w_item, bias = weights
+            score = 1 / (1 + np.exp(-(e_user[u] @ w_user + e_product[p] @ w_item + bias)))
+            squares, step = squares + float(np.sum((score - target) ** 2)), step + 1
+            slope = 2 * (score - target) * score * (1 - score) / len(target)
+            gradients = [0 * e_user, 0 * e_product, slope @ e_user[u], slope @ e_product[p], slope.sum()]
+            np.add.at(gradients[0], u, np.outer(slope, w_user))
+            np.add.at(gradients[1], p, np.outer(slope, w_item))
+            for n, gradient in enumerate(gradients):
+                first[n] = 0.9 * first[n] + 0.1 * gradient
+                second[n] = 0.999 * second[n] + 0.001 * gradient**2
+                spread = np.sqrt(second[n] / (1 - 0.999**step)) + 1e-8
+                weights[n] = weights[n] - rate * first[n] / (1 - 0.9**step) / spread
+        losses.append((epoch, squares / len(rows), len(rows)))
     ids = {"user": users.index, "product": products.index, "layer": ["w_user", "w_item", "bias"]}
     tables = zip(ids.items(), [weights[0], weights[1], weights[2:]])
     return losses, [(kind, i, row.tolist()) for (kind, names), rows in tables for i, row in zip(names, rows)]
@@ -122,6 +139,50 @@ def test_mini_batches_cover_every_row_once(examples):
     assert batched.losses == pytest.approx(train(examples, still).losses)
 
 
+def test_mini_batch_losses_match_the_plain_loop(spark):
+    losses, _ = plain_adam(data_dir("sf0.01"), 5, 0.001, 1024)
+    expected = [(*loss, -(-loss[2] // 1024)) for loss in losses]
+    assert_same_rows(rating_model.ncf_minibatch_losses(spark, data_dir("sf0.01")), expected)
+
+
+@pytest.mark.parametrize(("batch_size", "task_bytes"), [(50, 200_000), (300, 2000)])
+def test_mini_batches_are_the_same_in_stretches_and_over_many_tasks(
+    spark, awkward_dir, tmp_path, batch_size, task_bytes
+):
+    losses, weights = plain_adam(awkward_dir, 2, 0.01, batch_size)
+    data, options = Dataset(spark, awkward_dir), TrainingOptions(2, 0.01, batch_size, epsilon=1e-8)
+    with settings(spark, {MAX_BROADCAST_BYTES: str(task_bytes)}):
+        store = train_further(data.raw_reviews, data.model, str(tmp_path), options)
+    assert_same_rows(store.read("epoch_losses").drop("n_batches"), losses)
+    assert_same_rows(store.read("user_weights"), [row[1:] for row in weights if row[0] == "user"])
+
+
+def test_a_step_of_a_large_model_shuffles_neither_weights_nor_ratings(spark, examples):
+    plans = []
+
+    def recording_relay(rows):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return bucketed(rows, "key")
+
+    with settings(spark, TINY_LIMITS):
+        training.run_epoch(
+            replace(TrainingState.random(examples, QUICK), relay=recording_relay), examples, QUICK
+        )
+    shuffled = set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput.*", "\n".join(plans)))))
+    assert {"key", "term"} <= shuffled and shuffled.isdisjoint(["embedding", "moments", "total"])
+
+
+def test_other_starting_embeddings_start_a_new_run(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    covered = Examples.of(data.model.covered(RatingScale.of(data.reviews).with_targets(data.reviews)))
+    other = replace(
+        data.model, users=data.model.users.selectExpr("user_id", "reverse(embedding) AS embedding")
+    )
+    first = train(covered, QUICK, data.model, Store(spark, str(tmp_path)))
+    second = train(covered, QUICK, other, Store(spark, str(tmp_path)))
+    assert first.losses != second.losses == train(covered, QUICK, other).losses
+
+
 def test_equal_ratings_scale_to_a_half(spark):
     reviews = ratings(spark, [("u", "p", 4), ("v", "p", 4)])
     assert {row.target for row in RatingScale.of(reviews).with_targets(reviews).collect()} == {0.5}
@@ -166,7 +227,6 @@ def test_the_trained_model_beats_the_mean_on_both_sides(spark):
         assert error < 0.8 * ((fit.target.mean() - side.target) ** 2).mean()
 
 
-@pytest.mark.thorough
 def test_the_job_and_the_tuning_learn_from_the_sample(spark):
     reviews = valid_reviews(data_dir("sf0.01"))
     lists = rating_model.ncf_recommend_job(spark, data_dir("sf0.01")).toPandas()
