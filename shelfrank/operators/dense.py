@@ -14,10 +14,10 @@ from shelfrank.functions.matrices import to_matrix
 from shelfrank.session import max_broadcast_bytes
 
 
-def _add_slices(slices: pa.Table) -> pa.Table:
+def _add_slices(add: np.ufunc, slices: pa.Table) -> pa.Table:
     totals: dict[int, np.ndarray] = {}
     for number, packed in zip(slices["slice"].to_pylist(), slices["values"]):
-        totals[number] = totals.get(number, 0.0) + np.frombuffer(packed.as_buffer())
+        totals[number] = add(totals.get(number, 0.0), np.frombuffer(packed.as_buffer()))
     numbers = sorted(totals)
     return pa.table({"slice": numbers, "values": [totals[n].tobytes() for n in numbers]})
 
@@ -27,25 +27,27 @@ def sum_over_batches(
     term: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, int],
     tasks: int,
+    add: np.ufunc = np.add,
 ) -> np.ndarray:
     """Add up ``term(batch)``, a matrix of ``shape``, over all batches of a non-empty table.
 
     If the subtotals of all tasks would be too large to collect, a shuffle adds them slice by slice.
+    With ``add=np.maximum`` the result is the largest of the terms and 0.
     """
     n_slices = math.ceil(tasks * math.prod(shape) * 8 / max_broadcast_bytes(rows.sparkSession))
 
     def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            total += term(batch)
+            add(total, term(batch), out=total)
         slices = [piece.tobytes() for piece in np.array_split(total.ravel(), n_slices)]
         yield pa.record_batch({"slice": range(n_slices), "values": slices})
 
     schema = "slice bigint, values binary"
     subtotals = rows.coalesce(tasks).mapInArrow(subtotal, schema)
     if n_slices > 1:
-        subtotals = subtotals.groupBy("slice").applyInArrow(_add_slices, schema)
-    total = _add_slices(subtotals.toArrow())
+        subtotals = subtotals.groupBy("slice").applyInArrow(lambda own: _add_slices(add, own), schema)
+    total = _add_slices(add, subtotals.toArrow())
     return np.frombuffer(b"".join(total["values"].to_pylist())).reshape(shape)
 
 

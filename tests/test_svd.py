@@ -5,11 +5,22 @@ import pytest
 
 from shelfrank.functions.matrices import unit_rows
 from shelfrank.operators.svd import truncated_svd
+from shelfrank.operators.tiled_basis import TiledBasis
 from shelfrank.plans.collaborative import fold_in_users, write_factor_space
 from shelfrank.queries import collaborative
 from shelfrank.queries.shared_sql import GIVEN_AFTER_EDITS
+from shelfrank.session import MAX_BROADCAST_BYTES
 from shelfrank.sources.store import Store
-from tests.support import assert_same_rows, data_dir, ratings, rows_of, run_sql, valid_reviews
+from tests.support import (
+    TINY_LIMITS,
+    assert_same_rows,
+    data_dir,
+    ratings,
+    rows_of,
+    run_sql,
+    settings,
+    valid_reviews,
+)
 
 
 def cells_of(spark, matrix):
@@ -52,7 +63,7 @@ def test_a_matrix_with_a_full_row_and_a_full_column(spark, any_limits):
     [[[4]], [[0, 0], [0, 0]], [[1, 2, 3, 4]], [[1, 2, 0, 4], [2, 4, 0, 8], [0, 0, 1, 0]], np.eye(40)],
     ids=["one product", "all zero", "one user", "rank two", "equal values"],
 )
-def test_degenerate_matrices(spark, matrix):
+def test_degenerate_matrices(spark, matrix, any_limits):
     matrix = np.array(matrix, float)
     cells = cells_of(spark, matrix)
     fitted = truncated_svd(cells, 5)
@@ -63,6 +74,18 @@ def test_degenerate_matrices(spark, matrix):
     assert np.linalg.norm(factors, axis=0) == pytest.approx(values, abs=1e-9)
 
 
+def test_a_user_too_large_for_one_block(spark):
+    matrix = np.random.default_rng(1).integers(1, 6, (30, 400)).astype(float)
+    matrix[2:] *= np.random.default_rng(2).random((28, 400)) < 0.004
+    matrix[1, 12:] = 0
+    with settings(spark, {**TINY_LIMITS, MAX_BROADCAST_BYTES: "80000"}):
+        cells = cells_of(spark, matrix)
+        start = cells.select("product_id").distinct().selectExpr("*", "array(1D) AS vector")
+        basis = TiledBasis.start(cells, cells.count(), start, (400, 1))
+        found = [row.vector[1] for row in sorted(basis.with_images(1).table().collect())]
+    assert basis.n_hubs >= 1 and found == pytest.approx(matrix.T @ matrix.sum(axis=1))
+
+
 def test_user_factors_of_the_sample(spark, sample):
     matrix, values, _ = sample
     users = collaborative.svd_user_factors(spark, data_dir("sf0.01")).toPandas()
