@@ -1,4 +1,4 @@
-"""k-means on unit vectors: started on a bounded sample, finished by passes over the whole table."""
+"""k-means on unit vectors. A bounded sample proposes starts; all else is passes over the whole table."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from shelfrank.sources.scratch import measure
 
 _SAMPLE_PER_CLUSTER = 128
 _RESTARTS = 8
-_MAX_PASSES = 20
+_MAX_PASSES = 1000
 _SETTLED_SHIFT = 1e-3
 
 
@@ -67,10 +67,31 @@ def sample_centres(sample: np.ndarray, count: int, random: np.random.Generator)
     return centres
 
 
+def moved_centres(vectors: DataFrame, size: int, centres: np.ndarray) -> np.ndarray:
+    """One pass of k-means: per centre, the mean of the unit vectors nearest to it among all ``size``."""
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        return _tally(unit_rows(to_matrix(batch["vector"])), centres)
+
+    shape, tasks = (len(centres), centres.shape[1] + 1), task_count(vectors.sparkSession, size, 10_000)
+    return _means(sum_over_batches(vectors.select("vector"), tally, shape, tasks), centres)
+
+
+def _best_start(vectors: DataFrame, size: int, starts: list[np.ndarray]) -> np.ndarray:
+    def costs(batch: pa.RecordBatch) -> np.ndarray:
+        points = unit_rows(to_matrix(batch["vector"]))
+        return np.array([((points - start[_nearest(points, start)]) ** 2).sum() for start in starts])
+
+    tasks = task_count(vectors.sparkSession, size, 10_000)
+    means = sum_over_batches(vectors.select("vector"), costs, (1, len(starts)), tasks) / size
+    return starts[means.round(9).argmin()]
+
+
 def cluster_vectors(vectors: DataFrame, count: int, seed: int = DEFAULT_SEED) -> Clustering:
     """Group a table ``(id, vector)`` by direction into at most ``count`` clusters.
 
     ``distance`` is the squared distance from a member's unit vector to the mean of its cluster's.
+    The passes go on until the centres have settled; if they never do, that is an error.
     """
     spark = vectors.sparkSession
     vectors, found = measure(vectors, size="count(*)")
@@ -81,21 +102,15 @@ def cluster_vectors(vectors: DataFrame, count: int, seed: int = DEFAULT_SEED) ->
 
     sample = unit_rows(sample_vectors(vectors, found["size"], count * _SAMPLE_PER_CLUSTER, seed))
     random = np.random.default_rng(seed)
-    means = min(
-        (sample_centres(sample, count, random) for _ in range(_RESTARTS)),
-        key=lambda start: _squared_distances(sample, start).min(axis=1).sum(),
+    means = _best_start(
+        vectors, found["size"], [sample_centres(sample, count, random) for _ in range(_RESTARTS)]
     )
-
-    def tally(batch: pa.RecordBatch) -> np.ndarray:
-        return _tally(unit_rows(to_matrix(batch["vector"])), centres)
-
-    tasks = task_count(spark, found["size"], rows_per_task=10_000)
     for _ in range(_MAX_PASSES):
-        centres = means
-        shape = (len(centres), centres.shape[1] + 1)
-        means = _means(sum_over_batches(vectors.select("vector"), tally, shape, tasks), centres)
+        centres, means = means, moved_centres(vectors, found["size"], means)
         if ((means - centres) ** 2).sum(axis=1).max() < _SETTLED_SHIFT:
             break
+    else:
+        raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -23,6 +23,9 @@ class VectorIndex(ABC):
         self.size = size
         self.spark = vectors.sparkSession
 
+    def prepare(self) -> None:
+        """Build now what searches would build on demand, so that it outlasts a stream's batches."""
+
     def search(self, queries: DataFrame, skip_own_id: bool = True) -> DataFrame:
         """The ``depth`` best matches of each row of ``queries(query_id, vector, depth)``."""
         if not self.size:

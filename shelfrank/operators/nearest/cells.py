@@ -6,12 +6,15 @@ whose bound reaches the floor; the approximate search stops after the first visi
 
 Cells are cut into blocks and their visitors into lanes, both of bounded size, so a crowded or
 popular cell becomes many ordinary groups. Each group emits only its best matches.
+
+The cells are built when a search first needs them. A few queries are cheaper to answer by one scan.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +33,15 @@ from shelfrank.functions.matrices import (
     unit_rows,
 )
 from shelfrank.functions.scores import best_first
-from shelfrank.operators.clustering import sample_centres
-from shelfrank.operators.dense import sample_rows, sample_vectors
+from shelfrank.operators.clustering import moved_centres, sample_centres
+from shelfrank.operators.dense import sample_rows, sample_vectors, sum_over_batches
 from shelfrank.operators.nearest.base import MATCH_SCHEMA, SHORT_LIST, VectorIndex
 from shelfrank.operators.ordering import first_rows, top_rows
-from shelfrank.session import max_block_vectors, spread
+from shelfrank.session import max_block_vectors, max_broadcast_bytes, spread, task_count
 from shelfrank.sources.scratch import materialize, measure
 
-# These bound everything that is collected: the centres, their sample and the per-cell figures.
-MAX_CELLS = 4096
-_SAMPLE_VALUES = 2**22
+_FITTING_PASSES = 2
 _TRIAL_QUERIES = 256
-_TRIAL_DEPTH = 100
 
 # The first visit covers this many times as many vectors as the list is long.
 _COVER = 4
@@ -58,31 +58,77 @@ _BLOCK_MATCHES = pa.schema(
 )
 
 
-def _cosine_bounds(to_centres: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+def _cosine_bounds(
+    to_centres: np.ndarray, centres: np.ndarray, radii: np.ndarray, leads: np.ndarray
+) -> np.ndarray:
     """Per query and cell, a cosine that no member of the cell exceeds.
 
-    A member lies within the cell's radius, and on its centre's side of the plane halfway to the
-    query's nearest centre. Either fact gives a bound.
+    A member lies within the cell's radius. And take the plane halfway between the cell's centre and
+    the query's nearest landmark: the query is some angle before it, and by ``leads`` all members are
+    some angle behind it. Either fact gives a bound.
     """
-    by_radius = np.cos(np.maximum(np.arccos(to_centres.clip(-1, 1)) - radii, 0))
-    apart = np.sqrt(np.maximum(2 - 2 * centres[to_centres.argmax(axis=1)] @ centres.T, 1e-6))
-    to_plane = (to_centres.max(axis=1, keepdims=True) - to_centres) / apart
-    return np.minimum(by_radius, np.sqrt(np.maximum(1 - to_plane**2, 0))) + _BOUND_SLACK
+    by_radius = np.arccos(to_centres.clip(-1, 1)) - radii
+    to_landmarks = to_centres[:, : len(leads)]
+    landmark = to_landmarks.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[landmark] @ centres.T, 0))
+    scale = np.divide(1, apart, out=np.zeros_like(apart), where=apart > 1e-3)
+    before, behind = (to_landmarks.max(axis=1, keepdims=True) - to_centres) * scale, leads[landmark] * scale
+    by_plane = sum(np.arcsin((side - _BOUND_SLACK).clip(-1, 1)) for side in (before, behind))
+    return np.cos(np.maximum(np.maximum(by_radius, by_plane), 0)) + _BOUND_SLACK
 
 
 class CellIndex(VectorIndex):
-    """Exact if ``recall`` is None; else it is tuned to find that share of the true neighbours."""
+    """Exact if ``recall`` is None; else it is tuned to find that share of the true neighbours.
+
+    There are twice the square root of ``size`` cells, as far as their centres fit in a broadcast.
+    ``pairs_scored`` counts the pairs of query and member that the searches have compared.
+    """
 
     def __init__(self, vectors: DataFrame, size: int, width: int, recall: float | None = None):
         super().__init__(vectors, size)
-        self._recall = recall
-        count = min(MAX_CELLS, math.ceil(math.sqrt(size) / 2))
-        sample = sample_vectors(vectors, size, min(64 * count, _SAMPLE_VALUES // width), DEFAULT_SEED)
-        centres = sample_centres(unit_rows(sample), count, np.random.default_rng(DEFAULT_SEED))
+        self.pairs_scored = self.spark.sparkContext.accumulator(0)
+        self._recall, self._members, self._building = recall, None, Lock()
+        self._room = max(1, max_broadcast_bytes(self.spark) // (8 * width))
+        self._n_cells = min(self._room, math.ceil(2 * math.sqrt(size)))
+
+    def prepare(self) -> None:
+        with self._building:
+            if self._members is None:
+                self._centres = self.spark.sparkContext.broadcast(self._fitted_centres())
+                self._leads = None if self._recall else self.spark.sparkContext.broadcast(self._least_leads())
+                self._members = materialize(self._placed())
+
+    def _fitted_centres(self) -> np.ndarray:
+        """k-means over all vectors, from a sample; a large enough one is thinned by k-means++ first."""
+        count = self._n_cells
+        sample = unit_rows(sample_vectors(self.vectors, self.size, min(16 * count, self._room), DEFAULT_SEED))
+        centres = sample[:count]
+        if len(sample) * count <= 16 * SCORES_AT_ONCE:
+            centres = sample_centres(sample, count, np.random.default_rng(DEFAULT_SEED))
+        for _ in range(_FITTING_PASSES):
+            centres = moved_centres(self.vectors, self.size, centres)
         centres[~centres.any(axis=1), 0] = 1.0
-        self._n_cells = len(centres)
-        self._centres = self.spark.sparkContext.broadcast(unit_rows(centres))
-        self._members = materialize(self._placed())
+        return unit_rows(centres)
+
+    def _least_leads(self) -> np.ndarray:
+        """Per landmark and cell, by how much every member's cosine to its centre beats that to the landmark.
+
+        The landmarks are the first centres, as many as keep this matrix within a broadcast.
+        """
+        centres, n_cells = self._centres, len(self._centres.value)
+        shape = (n_cells, max(1, min(n_cells, max_broadcast_bytes(self.spark) // (8 * n_cells))))
+
+        def shortfalls(batch: pa.RecordBatch) -> np.ndarray:
+            largest = np.zeros(shape)
+            for strip in _strips([batch], n_cells):
+                cosines = unit_rows(to_matrix(strip["vector"])) @ centres.value.T
+                cosines = cosines[to_matrix(strip["vector"]).any(axis=1)]
+                leads = cosines.max(axis=1, keepdims=True) - cosines[:, : shape[1]]
+                np.maximum.at(largest, cosines.argmax(axis=1), 2 - leads)
+            return largest
+
+        tasks = task_count(self.spark, self.size, 10_000)
+        return 2 - sum_over_batches(self.vectors.select("vector"), shortfalls, shape, tasks, np.maximum).T
 
     def _placed(self) -> DataFrame:
         centres = self._centres
@@ -119,6 +165,11 @@ class CellIndex(VectorIndex):
         if asked["shallowest"] <= SHORT_LIST < asked["deepest"]:
             short = self._search(queries.where(f"depth <= {SHORT_LIST}"), skip_own_id)
             return short.union(self._search(queries.where(f"depth > {SHORT_LIST}"), skip_own_id))
+        # Placing the members compares each with every centre, so as many queries cost no more.
+        if self._members is None and not self._recall and asked["size"] <= self._n_cells:
+            scanned = self._scan(_one_batch(queries.toArrow()), self.vectors, skip_own_id)
+            return _best(scanned, asked["deepest"]).select("query_id", "id", "similarity", "rank")
+        self.prepare()
         return self._answer(queries, asked["size"], asked["deepest"], asked["has_zero"], skip_own_id)
 
     def _answer(
@@ -157,7 +208,8 @@ class CellIndex(VectorIndex):
             )
             .toArrow()
         )
-        sizes, radii = np.zeros(self._n_cells + 2, np.int64), np.zeros(self._n_cells + 2)
+        n_cells = len(self._centres.value) + 2
+        sizes, radii = np.zeros(n_cells, np.int64), np.zeros(n_cells)
         sizes[cells["cell"].to_numpy()] = cells["size"].to_numpy()
         radii[cells["cell"].to_numpy()] = cells["radius"].to_numpy()
         if sizes.sum() < self.size:
@@ -165,29 +217,33 @@ class CellIndex(VectorIndex):
             members = materialize(first)
         return members.select("id", "vector", "cell"), sizes, radii
 
+    def _scan(self, queries: pa.RecordBatch, members: DataFrame, skip_own_id: bool) -> DataFrame:
+        """The best matches of a few queries in every batch of ``members``."""
+        counter = self.pairs_scored
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counter.add(len(queries) * len(batch))
+                yield from _match_block(queries, batch, skip_own_id).to_batches()
+
+        return members.select("id", "vector").mapInArrow(scan, _BLOCK_MATCH_SCHEMA)
+
     def _probes_for_recall(
         self, queries: DataFrame, n_queries: int, members: DataFrame, skip_own_id: bool
     ) -> int:
-        """How many cells hold the wanted share of the true neighbours of a sample of queries."""
+        """How many cells hold the wanted share of the true neighbours of sampled queries, at their depth."""
         if not self._recall:
             return 1
-        shallow = queries.withColumn("depth", F.expr(f"least(depth, {_TRIAL_DEPTH})"))
-        trial = _one_batch(sample_rows(shallow, "query_id", n_queries, _TRIAL_QUERIES, seed=0))
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                matches = _match_block(trial, batch, skip_own_id)
-                cell = batch["cell"].take(pc.index_in(matches["id"], batch["id"]))
-                yield from matches.append_column("cell", cell).to_batches()
-
-        scanned = members.mapInArrow(scan, f"{_BLOCK_MATCH_SCHEMA}, cell int")
-        truth = _best(scanned, _TRIAL_DEPTH).where("similarity <> 0").toArrow()
-        if not len(truth):
+        trial = _one_batch(sample_rows(queries, "query_id", n_queries, _TRIAL_QUERIES, seed=0))
+        truth = _best(self._scan(trial, members, skip_own_id), pc.max(trial["depth"]).as_py())
+        placed = truth.where("similarity <> 0").join(members.select("id", "cell"), "id")
+        hits = placed.groupBy("query_id", "cell").count().toArrow()
+        if not len(hits):
             return 1
         cosines = unit_rows(to_matrix(trial["vector"])) @ self._centres.value.T
         turns = np.argsort(np.argsort(-cosines, axis=1), axis=1) + 1
-        query = pc.index_in(truth["query_id"], trial["query_id"]).to_numpy()
-        return int(np.quantile(turns[query, truth["cell"].to_numpy()], self._recall, method="higher"))
+        needed = turns[pc.index_in(hits["query_id"], trial["query_id"]).to_numpy(), hits["cell"].to_numpy()]
+        return int(np.quantile(needed, self._recall, weights=hits["count"].to_numpy(), method="inverted_cdf"))
 
     def _nearest_cells(self, queries: DataFrame, sizes: np.ndarray, probes: int) -> DataFrame:
         """Route each query to its ``probes`` nearest cells, and to more if they hold too little."""
@@ -212,12 +268,12 @@ class CellIndex(VectorIndex):
 
     def _promising_cells(self, routed: DataFrame, found: DataFrame, radii: np.ndarray) -> DataFrame:
         """Route each query to the unvisited cells that could improve on what it has ``found``."""
-        centres = self._centres
+        centres, leads = self._centres, self._leads
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _strips(batches, len(centres.value)):
                 units = unit_rows(to_matrix(batch["vector"]))
-                bounds = _cosine_bounds(units @ centres.value.T, centres.value, radii[:-2])
+                bounds = _cosine_bounds(units @ centres.value.T, centres.value, radii[:-2], leads.value)
                 bounds = np.pad(bounds, ((0, 0), (0, 2)), constant_values=_BOUND_SLACK)
                 visits = (bounds >= batch["floor"].to_numpy()[:, None]) & units.any(axis=1)[:, None]
                 visits[:, _SMALLEST_IDS_CELL] = False
@@ -235,11 +291,11 @@ class CellIndex(VectorIndex):
         self, routed: DataFrame, members: DataFrame, sizes: np.ndarray, skip_own_id: bool
     ) -> DataFrame:
         """Each query's best matches in every block of the cells that it is routed to."""
-        side = max_block_vectors(self.spark)
+        side, counter = max_block_vectors(self.spark), self.pairs_scored
         blocks = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "blocks": -(-sizes // side)})
         visits = routed.selectExpr("*", "explode(cells) AS cell").drop("cells")
         lanes = visits.groupBy("cell").agg(F.expr(f"ceil(count(*) / {side}) AS lanes"))
-        # One row per cell, so at most MAX_CELLS + 2.
+        # One row per cell, so smaller than the centres.
         grid = F.broadcast(lanes.join(self.spark.createDataFrame(blocks).where("blocks > 0"), "cell"))
 
         visitors = visits.join(grid, "cell").selectExpr(
@@ -260,6 +316,7 @@ class CellIndex(VectorIndex):
         def match(queries: pa.Table, block: pa.Table) -> pa.Table:
             if not len(queries) or not len(block):
                 return _BLOCK_MATCHES.empty_table()
+            counter.add(len(queries) * len(block))
             return _match_block(_one_batch(queries), _one_batch(block), skip_own_id)
 
         keys = ["cell", "block", "lane"]
@@ -269,7 +326,7 @@ class CellIndex(VectorIndex):
 
 def _strips(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
     """The batches in pieces whose cosines to all the centres take little memory."""
-    step = SCORES_AT_ONCE // n_cells
+    step = max(1, SCORES_AT_ONCE // n_cells)
     for batch in batches:
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from shelfrank.functions.matrices import unit_rows
+from shelfrank.operators import clustering
 from shelfrank.operators.clustering import cluster_vectors
 from shelfrank.operators.nearest import BroadcastIndex, CellIndex, build_index
 from shelfrank.queries import collaborative, content
 from shelfrank.queries.dataset import Dataset
+from shelfrank.session import MAX_BROADCAST_BYTES
 from tests.support import TINY_LIMITS, assert_same_rows, data_dir, frame, rows_of, settings
 
 
@@ -96,6 +98,44 @@ def test_recall_holds_without_any_cluster_structure(spark):
     assert_nearly_exact(rows_of(matches.select("query_id", "rank", "id", "similarity")), noise, 5)
 
 
+def test_recall_holds_for_long_lists(spark):
+    noise = {f"v{n}": row for n, row in enumerate(np.random.default_rng(3).normal(size=(2000, 48)))}
+    depths = dict.fromkeys(list(noise)[:150], 180)
+    index = build_index(table(spark, noise), "id", "vector", recall=0.98)
+    found = rows_of(index.neighbours_of(frame(spark, "id string, depth int", list(depths.items()))))
+    exact = {row[:2] for row in brute_force(noise, depths)}
+    assert len(found) == len(exact) and np.mean([row[:2] in exact for row in found]) >= 0.97
+
+
+@pytest.mark.parametrize("room", [2**26, 40_000], ids=["all centres are landmarks", "some are"])
+def test_a_larger_index_compares_a_smaller_share_of_the_pairs(spark, room):
+    random, shares = np.random.default_rng(4), []
+    topics = random.normal(size=(30, 16))
+    for size in (600, 3000):
+        rows = topics[random.integers(30, size=size)] + random.normal(0, 0.3, (size, 16))
+        vectors = {f"v{n}": row for n, row in enumerate(rows)}
+        with settings(spark, {MAX_BROADCAST_BYTES: str(room)}):
+            index = CellIndex(table(spark, vectors), size, 16)
+            assert_same_rows(index.neighbours(50), brute_force(vectors, dict.fromkeys(vectors, 50)))
+        shares.append(index.pairs_scored.value / size**2)
+    assert shares[1] < min(shares[0] / 2, 0.15)
+
+
+def test_a_few_queries_take_one_scan(spark, vectors):
+    depths = dict(zip(sorted(vectors)[::30], [1, 7, 60, 5000] * 3))
+    index = CellIndex(table(spark, vectors), len(vectors), 5)
+    found = index.neighbours_of(frame(spark, "id string, depth int", list(depths.items())))
+    assert_same_rows(found, brute_force(vectors, depths))
+    assert index.pairs_scored.value == len(depths) * len(vectors)
+
+
+def test_clusters_that_do_not_settle_are_refused(spark, vectors, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_PASSES", 2)
+    monkeypatch.setattr(clustering, "_SETTLED_SHIFT", 0.0)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        cluster_vectors(table(spark, vectors), 3)
+
+
 def test_product_clusters_are_tight_and_settled(spark):
     data = Dataset(spark, data_dir("sf0.01"))
     members = content.cluster_products(spark, data.data_dir)
