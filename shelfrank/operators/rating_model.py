@@ -98,6 +98,12 @@ class RatingModel:
         term = dot("embedding", constant_vector(self.layer.w_item))
         return self.products.select("product_id", term.alias("product_term"))
 
+    def reduced(self) -> RatingModel:
+        """A stored model with the same scores and one number per id, for scoring batch after batch."""
+        users = self.user_terms().selectExpr("user_id", "array(user_term) AS embedding")
+        products = self.product_terms().selectExpr("product_id", "array(product_term) AS embedding")
+        return RatingModel(materialize(users), materialize(products), Layer((1.0,), (1.0,), 0.0))
+
     def covered(self, pairs: DataFrame) -> DataFrame:
         """The rows whose user and product both have weights."""
         of_users = lookup(pairs, self.users.select("user_id"), "user_id", "left_semi")

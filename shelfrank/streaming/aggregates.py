@@ -121,6 +121,7 @@ def start_model_error(
 
     Each batch is scored as an ordinary DataFrame, where the joins can split a hot product.
     """
+    model = model.reduced()
 
     def write(batch: DataFrame, store: Store) -> None:
         days = model.score(batch).groupBy("load_date")

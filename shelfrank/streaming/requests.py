@@ -49,6 +49,8 @@ def start_reranking(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the ranked candidates of each request to ``answers``, once however often it comes."""
+    index.prepare()
+    model = model.reduced()
 
     def write(batch: DataFrame, store: Store) -> None:
         scored = score_requests(batch, catalogue, nearest_signal(index, batch), model.score, weights)
@@ -64,12 +66,17 @@ def start_outcome_matching(
     output: str,
     days: int = OUTCOME_DAYS,
     interval: str | None = None,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Append to ``matches`` every review of a candidate within ``days`` of the user's request.
 
     Either side may come first and any time later, so the join keeps both without a watermark. Its
     key includes the product and a period of ``days``, which keeps even a shared guest account's
     rows in small groups. A review is filed under its own period and the one before.
+
+    Adaptive execution cannot split a stream's hot key, such as the guest's week with the best seller.
+    So a key's reviews are dealt to ``salts`` tasks, and its requests are copied to each. The number must
+    stay the same across restarts.
     """
     dated = clean_reviews(raw_reviews).where("reviewed_at IS NOT NULL")
     ratings = dated.select("review_id", "user_id", "product_id", "rating", "reviewed_at")
@@ -83,14 +90,17 @@ def start_outcome_matching(
             "unix_micros(requested_at) AS asked",
             "explode(array_distinct(candidates)) AS product_id",
         )
+        .selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS salt")
     )
     reviews = (
         _first_deliveries(ratings, "review_id")
         .withColumn("own", period_number("reviewed_at", days))
-        .selectExpr("*", "explode(array(own, own - 1)) AS period")
+        .selectExpr(
+            "*", "explode(array(own, own - 1)) AS period", f"pmod(xxhash64(review_id), {salts}) AS salt"
+        )
     )
     matches = (
-        offers.join(reviews, ["user_id", "product_id", "period"])
+        offers.join(reviews, ["user_id", "product_id", "period", "salt"])
         .withColumn("delay", F.expr("unix_micros(reviewed_at) - asked"))
         .where(f"delay BETWEEN 0 AND {days_in_micros(days)}")
         .selectExpr(
