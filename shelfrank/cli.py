@@ -8,18 +8,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import astuple
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.hashing import DEFAULT_SEED
-from shelfrank.operators.cleaning import MissingColumnsError
+from shelfrank.operators.cleaning import MissingColumnsError, require_columns
 from shelfrank.operators.collaborative import N_FACTORS
 from shelfrank.operators.embedding import OnnxEncoder, TextEncoder
 from shelfrank.operators.hybrid import HybridOptions
 from shelfrank.operators.rating_model import RatingModel, RatingScale
 from shelfrank.operators.rerank import BlendWeights
 from shelfrank.operators.training import TrainingOptions
-from shelfrank.plans import collaborative, content, hybrid, prepare, rating, upkeep
+from shelfrank.plans import collaborative, content, hybrid, named_users, prepare, rating, upkeep
 from shelfrank.queries.dataset import VECTOR_SIZE, Dataset
 from shelfrank.queries.listing import all_queries
 from shelfrank.session import build_session
@@ -29,6 +30,7 @@ from shelfrank.sources.store import Store
 from shelfrank.streaming import aggregates, ingest, requests, training
 
 _REVIEWS = "reviews: CSV, Parquet, a job's output or table:NAME"
+_USERS = "a table with a column user_id, as CSV, Parquet or table:NAME"
 _TABLES = "a folder of input tables"
 _REVIEW_STREAMS = {
     "reviews": ingest.start_review_ingest,
@@ -48,9 +50,13 @@ def _encoder(spark: SparkSession, args: Namespace) -> TextEncoder:
     return spark.read.parquet(require_path(spark, args.vocabulary).path)
 
 
+def _users(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_reviews(spark, args.users) if args.users else None
+
+
 def _hybrid_options(args: Namespace) -> HybridOptions:
     weights = BlendWeights(*args.weights)
-    return HybridOptions(args.pool_size, args.draw_size, args.top_n, weights, args.seed)
+    return HybridOptions(args.pool_size, args.draw_size, args.top_n, weights, args.seed, args.recall)
 
 
 def _training_options(args: Namespace) -> TrainingOptions:
@@ -74,13 +80,20 @@ def _prepare(spark: SparkSession, args: Namespace) -> Store:
 def _content(spark: SparkSession, args: Namespace) -> Store:
     """List the products whose text is most similar to each product's."""
     raw, encoder = read_reviews(spark, args.input), _encoder(spark, args)
-    return content.recommend_similar_products(raw, encoder, args.output, args.top_n)
+    if args.text_column:
+        return content.recommend_by_column(
+            raw, args.text_column, encoder, args.output, args.top_n, args.recall
+        )
+    return content.recommend_similar_products(raw, encoder, args.output, args.top_n, args.recall)
 
 
 def _collaborative(spark: SparkSession, args: Namespace) -> Store:
     """Recommend what each user's most similar users rate highly."""
-    raw = read_reviews(spark, args.input)
-    return collaborative.recommend_collaboratively(raw, args.output, args.factors, args.top_n)
+    return collaborative.recommend_collaboratively(
+        read_reviews(
+            spark, args.input
+        ), args.output, args.factors, args.top_n, _users(spark, args), args.recall
+    )
 
 
 def _neural(spark: SparkSession, args: Namespace) -> Store:
@@ -92,14 +105,14 @@ def _neural(spark: SparkSession, args: Namespace) -> Store:
 def _rating_only(spark: SparkSession, args: Namespace) -> Store:
     """Draw candidates from the best-rated products and rank them by rating alone."""
     raw = read_reviews(spark, args.input)
-    return hybrid.recommend_by_rating_alone(raw, args.output, _hybrid_options(args))
+    return hybrid.recommend_by_rating_alone(raw, args.output, _hybrid_options(args), _users(spark, args))
 
 
 def _hybrid(spark: SparkSession, args: Namespace) -> Store:
     """Fit the text and rating models, recommend to every user and write the report."""
     raw, encoder = read_reviews(spark, args.input), _encoder(spark, args)
     return hybrid.recommend_from_reviews(
-        raw, encoder, args.output, _hybrid_options(args), _training_options(args)
+        raw, encoder, args.output, _hybrid_options(args), _training_options(args), _users(spark, args)
     )
 
 
@@ -109,11 +122,26 @@ def _serve(spark: SparkSession, args: Namespace) -> Store:
     read = saved.read if saved.version else partial(read_table, spark, args.models)
     vectors, model = read("product_vectors"), RatingModel.from_tables(read)
     size = args.vector_size or vectors.selectExpr("mode(size(embedding))").first()[0] or 0
+    raw, options = read_reviews(spark, args.input), _hybrid_options(args)
     return hybrid.serve_from_saved_models(
-        read_reviews(spark, args.input), vectors, size, model, args.output, _hybrid_options(args)
+        raw, vectors, size, model, args.output, options, _users(spark, args)
     )
 
 
+def _named_users(spark: SparkSession, args: Namespace) -> Store:
+    """Fit all models on everyone's reviews; give named users hybrid and collaborative lists."""
+    raw, users = read_reviews(spark, args.input), _users(spark, args)
+    require_columns(users, ["user_id"])
+    store = named_users.fit_recommenders(raw, _encoder(spark, args), args.output, _training_options(args))
+    return named_users.answer_users(store, users, _hybrid_options(args), args.collaborative_top_n)
+
+
+def _answer(spark: SparkSession, args: Namespace) -> Store:
+    """Answer a further table of users in the output folder of named-users, fitting nothing."""
+    store, users = Store(spark, args.output), read_reviews(spark, args.input)
+    return named_users.answer_users(store, users, _hybrid_options(args), args.collaborative_top_n)
+
+
 def _start_stream(data: Dataset, args: Namespace) -> StreamingQuery:
     arriving = partial(stream_table, data.spark, data.data_dir, files_per_batch=args.files_per_batch)
     sink = {"output": args.output, "interval": args.interval}
@@ -145,7 +173,7 @@ def _query(spark: SparkSession, args: Namespace) -> Store:
     """Write the result of a ready-made query as a table of the same name."""
     store = Store(spark, args.output)
     store.replace(args.name, all_queries()[args.name](spark, args.input))
-    store.commit()
+    store.publish()
     return store
 
 
@@ -155,9 +183,15 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _share(text: str) -> float:
+    if not 0 < float(text) <= 1:
+        raise ArgumentTypeError(f"{text!r} is not above 0 and at most 1")
+    return float(text)
+
+
 def _add_job(commands, name: str, run: Callable, reads: str = _REVIEWS) -> ArgumentParser:
     job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-    job.set_defaults(run=run)
+    job.set_defaults(run=run, recall=None)
     job.add_argument("input", help=reads)
     job.add_argument("output", help="folder for the job's tables")
     return job
@@ -171,6 +205,14 @@ def _add_length(job: ArgumentParser, default: int) -> None:
     job.add_argument("--top-n", type=_positive, default=default, help="length of each list")
 
 
+def _add_users(job: ArgumentParser, required: bool = False) -> None:
+    job.add_argument("--users", required=required, help=f"whom to serve: {_USERS}")
+
+
+def _add_recall(job: ArgumentParser) -> None:
+    job.add_argument("--recall", type=_share, help="find only this share of the nearest neighbours, faster")
+
+
 def _add_encoder(job: ArgumentParser) -> None:
     encoder = job.add_mutually_exclusive_group(required=True)
     encoder.add_argument("--vocabulary", help="Parquet table of (token, embedding)")
@@ -210,21 +252,40 @@ def _add_recommenders(commands) -> None:
     _add_encoder(job)
     _add_draw(job, HybridOptions())
     _add_training(job)
+    _add_users(job)
+    _add_recall(job)
+
+    fitting = _add_job(commands, "named-users", _named_users)
+    _add_encoder(fitting)
+    _add_training(fitting)
+    _add_users(fitting, required=True)
+    for job in (fitting, _add_job(commands, "answer", _answer, _USERS)):
+        _add_draw(job, HybridOptions())
+        job.add_argument("--collaborative-top-n", type=_positive, default=5)
+        _add_recall(job)
 
     job = _add_job(commands, "serve", _serve)
     job.add_argument("--models", required=True, help=f"output of the hybrid job, or {_TABLES}")
     job.add_argument("--vector-size", type=_positive, help="the commonest size by default")
     _add_draw(job, HybridOptions())
+    _add_users(job)
+    _add_recall(job)
 
-    _add_draw(_add_job(commands, "rating-only", _rating_only), hybrid.RATING_ONLY_OPTIONS)
+    job = _add_job(commands, "rating-only", _rating_only)
+    _add_draw(job, hybrid.RATING_ONLY_OPTIONS)
+    _add_users(job)
 
     job = _add_job(commands, "content", _content)
+    job.add_argument("--text-column", help="compare by this column of the catalogue or of a product table")
     _add_encoder(job)
     _add_length(job, 5)
+    _add_recall(job)
 
     job = _add_job(commands, "collaborative", _collaborative)
     job.add_argument("--factors", type=_positive, default=N_FACTORS)
     _add_length(job, 5)
+    _add_users(job)
+    _add_recall(job)
 
     job = _add_job(commands, "neural", _neural)
     _add_training(job)
@@ -271,5 +332,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         store = args.run(spark, args)
     except (FileNotFoundError, MissingColumnsError) as error:
         raise SystemExit(f"shelfrank: {error}") from error
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise SystemExit(f"shelfrank: {error.getMessageParameters()['errorMessage']}") from error
     for name in store.names():
         print(name, *store.folders(name), sep="\t")

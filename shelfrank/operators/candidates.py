@@ -15,7 +15,7 @@ from shelfrank.functions.hashing import DEFAULT_SEED, random_places
 from shelfrank.functions.scores import best_first
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import first_rows
-from shelfrank.operators.users import ANCHOR
+from shelfrank.operators.users import ANCHOR, named_users
 from shelfrank.session import spread
 from shelfrank.sources.scratch import measure
 
@@ -62,7 +62,7 @@ def draw_places(
     """
     ratings = reviews.select("user_id", "product_id", "rating")
     if audience is not None:
-        audience = audience.select("user_id").distinct()
+        audience = named_users(audience)
         ratings = lookup(ratings, audience, "user_id", "left_semi")
     placed = pool.join(ratings, "product_id", "left")
     users = placed.groupBy("user_id").agg(F.expr(ANCHOR), F.expr("collect_set(place) AS seen"))

@@ -14,6 +14,7 @@ from shelfrank.functions.vectors import dot
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.nearest import VectorIndex, build_index
 from shelfrank.operators.ordering import group_positions, list_heads, shared_list_heads, top_rows
+from shelfrank.operators.users import named_users
 from shelfrank.session import max_group_rows, spread
 from shelfrank.sources.scratch import materialize, measure
 
@@ -21,6 +22,8 @@ from shelfrank.sources.scratch import materialize, measure
 N_FACTORS = 20
 N_NEIGHBOURS = 10
 _NEGLIGIBLE_LENGTH = 1e-6
+# A rating that still ranks above 0 once it is divided among the neighbours.
+_CLEARLY_POSITIVE = 0.01
 
 
 def supplied_index(embeddings: DataFrame, reviews: DataFrame) -> VectorIndex:
@@ -29,11 +32,11 @@ def supplied_index(embeddings: DataFrame, reviews: DataFrame) -> VectorIndex:
     return build_index(active, "user_id", "embedding")
 
 
-def factor_index(factors: DataFrame) -> VectorIndex:
+def factor_index(factors: DataFrame, recall: float | None = None) -> VectorIndex:
     """Index users by their ``factors``. Negligible ones are noise and count as a zero vector."""
     is_real = dot("factors", "factors") >= _NEGLIGIBLE_LENGTH**2
     cleaned = F.when(is_real, F.col("factors")).otherwise(F.expr("array_repeat(0D, size(factors))"))
-    return build_index(factors.withColumn("factors", cleaned), "user_id", "factors")
+    return build_index(factors.withColumn("factors", cleaned), "user_id", "factors", recall)
 
 
 def user_neighbours(
@@ -43,7 +46,7 @@ def user_neighbours(
     if audience is None:
         matches = index.neighbours(count)
     else:
-        wanted = audience.selectExpr("user_id AS id", f"{count} AS depth").distinct()
+        wanted = named_users(audience).selectExpr("user_id AS id", f"{count} AS depth")
         matches = index.neighbours_of(wanted)
     return matches.selectExpr("query_id AS user_id", "rank", "id AS neighbour_id", "similarity")
 
@@ -64,18 +67,20 @@ def _circles(neighbours: DataFrame, matrix: DataFrame, top_n: int) -> DataFrame:
 
     A hub has so long a row, and is the neighbour of so many, that copying the row to each of them
     would swamp the job. ``depth`` leaves ``top_n`` entries standing after the user's seen products
-    are struck out and the other neighbours' negative ratings have pushed some down.
+    are struck out and the other neighbours' negative ratings have pushed some down. It is 0 for a user
+    without hubs if one neighbour alone likes that many products, for then the list needs no filling.
     """
     limit = max_group_rows(matrix.sparkSession)
     sizes = matrix.groupBy("user_id").agg(
         F.expr("count(*) AS n_cells"),
         F.expr("count_if(rating > 0) AS n_seen"),
+        F.expr(f"count_if(rating > {_CLEARLY_POSITIVE}) AS n_liked"),
         F.expr("count_if(rating < 0) AS n_negative"),
     )
     followed = neighbours.groupBy("neighbour_id").agg(F.expr("count(*) AS n_followers"))
     traits = followed.join(sizes.withColumnRenamed("user_id", "neighbour_id"), "neighbour_id")
     is_hub = f"n_cells > sqrt({limit}) AND n_cells * n_followers > {limit} AS is_hub"
-    traits = traits.selectExpr("neighbour_id", "n_negative", is_hub)
+    traits = traits.selectExpr("neighbour_id", "n_liked", "n_negative", is_hub)
     circles = (
         lookup(neighbours, traits, "neighbour_id", "left")
         .groupBy("user_id")
@@ -83,15 +88,17 @@ def _circles(neighbours: DataFrame, matrix: DataFrame, top_n: int) -> DataFrame:
             F.expr("sort_array(collect_list(struct(rank, neighbour_id AS id))).id AS neighbour_ids"),
             F.expr("sort_array(collect_list(neighbour_id) FILTER (WHERE is_hub)) AS hubs"),
             F.expr("sum(n_negative) FILTER (WHERE NOT is_hub) AS n_pushed"),
+            F.expr("max(n_liked) AS n_liked"),
         )
     )
+    needed = f"{top_n} + coalesce(n_seen, 0) + coalesce(n_pushed, 0)"
     return circles.join(sizes.select("user_id", "n_seen"), "user_id", "left").selectExpr(
         "user_id",
         "neighbour_ids",
         "hubs",
         "size(neighbour_ids) AS n_neighbours",
         "to_json(struct(hubs, size(neighbour_ids))) AS hub_set",
-        f"{top_n} + coalesce(n_seen, 0) + coalesce(n_pushed, 0) AS depth",
+        f"if(size(hubs) = 0 AND n_liked >= {needed}, 0, {needed}) AS depth",
     )
 
 

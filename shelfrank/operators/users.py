@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED, seeded_hash
 from shelfrank.functions.scores import best_first
+from shelfrank.operators.cleaning import require_columns
 from shelfrank.operators.ordering import Order, first_rows, ordered_lists, top_rows
 from shelfrank.sources.scratch import measure
 
@@ -14,6 +15,12 @@ from shelfrank.sources.scratch import measure
 ANCHOR = "min_by(product_id, struct(-rating, product_id)) AS anchor_product_id"
 
 
+def named_users(users: DataFrame) -> DataFrame:
+    """The distinct ``user_id`` values of any table, without the null and the empty one."""
+    require_columns(users, ["user_id"])
+    return users.selectExpr("string(user_id) AS user_id").where("user_id <> ''").distinct()
+
+
 def seen_pairs(reviews: DataFrame) -> DataFrame:
     """Each reviewed ``(user_id, product_id)`` once: the form of the history that joins use."""
     return reviews.select("user_id", "product_id").distinct()

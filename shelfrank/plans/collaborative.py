@@ -53,14 +53,22 @@ def fold_in_users(store: Store, reviews: DataFrame) -> DataFrame:
 
 
 def recommend_collaboratively(
-    raw: DataFrame, output: str, n_factors: int = N_FACTORS, top_n: int = 5
+    raw: DataFrame,
+    output: str,
+    n_factors: int = N_FACTORS,
+    top_n: int = 5,
+    users: DataFrame | None = None,
+    recall: float | None = None,
 ) -> Store:
-    """Write the factor space and each user's ``top_n`` ``recommendations`` from ten neighbours."""
+    """Write the factor space and each user's ``top_n`` ``recommendations`` from ten neighbours.
+
+    ``users`` limits whom to serve; ``recall`` makes the search for neighbours approximate.
+    """
     reviews = clean_reviews(with_review_ids(raw))
     matrix = materialize(rating_matrix(reviews))
     store = Store(raw.sparkSession, output)
-    neighbours = user_neighbours(factor_index(write_factor_space(matrix, store, n_factors)))
-    lists = recommend_from_neighbours(neighbours, matrix, top_n)
+    index = factor_index(write_factor_space(matrix, store, n_factors), recall)
+    lists = recommend_from_neighbours(user_neighbours(index, audience=users), matrix, top_n)
     store.replace("recommendations", with_details(lists, product_catalogue(reviews), "avg_rating"))
-    store.commit()
+    store.publish()
     return store

@@ -1,25 +1,63 @@
-"""The content-based recommender, from raw reviews to lists of similar products."""
+"""The content-based recommender, from raw reviews or a table of products to lists of similar products."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.operators.catalogue import product_catalogue, with_details
-from shelfrank.operators.cleaning import clean_reviews, with_review_ids
+from shelfrank.operators.cleaning import clean_reviews, require_columns, with_review_ids
 from shelfrank.operators.content import SIMILAR_PRODUCTS, product_index, similar_products
-from shelfrank.operators.embedding import TextEncoder, product_embeddings
+from shelfrank.operators.embedding import TextEncoder, encode_texts, product_embeddings
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store
 
+_DETAILS = {"product_name": "string", "category": "string", "avg_rating": "double"}
+
+
+def _write_lists(
+    vectors: DataFrame, products: DataFrame, output: str, top_n: int, recall: float | None
+) -> Store:
+    store = Store(vectors.sparkSession, output)
+    lists = similar_products(product_index(store.replace("product_vectors", vectors), recall), top_n)
+    store.replace("similar_products", with_details(lists, products, "avg_rating"))
+    store.publish()
+    return store
+
 
 def recommend_similar_products(
-    raw: DataFrame, encoder: TextEncoder, output: str, top_n: int = SIMILAR_PRODUCTS
+    raw: DataFrame, encoder: TextEncoder, output: str, top_n: int = SIMILAR_PRODUCTS, recall: float | None = None
 ) -> Store:
-    """Write ``product_vectors`` and each product's ``top_n`` ``similar_products``."""
+    """Write ``product_vectors`` from the reviews, and each product's ``top_n`` ``similar_products``.
+
+    The search is exact unless ``recall`` names the share of the true neighbours that will do.
+    """
     reviews = clean_reviews(with_review_ids(raw))
-    store = Store(raw.sparkSession, output)
-    vectors = store.replace("product_vectors", product_embeddings(reviews, encoder))
-    lists = similar_products(product_index(vectors), top_n)
-    detailed = with_details(lists, product_catalogue(reviews), "avg_rating")
-    store.replace("similar_products", detailed)
-    store.commit()
-    return store
+    return _write_lists(
+        product_embeddings(reviews, encoder), product_catalogue(reviews), output, top_n, recall
+    )
+
+
+def recommend_by_column(
+    rows: DataFrame,
+    text_column: str,
+    encoder: TextEncoder,
+    output: str,
+    top_n: int = SIMILAR_PRODUCTS,
+    recall: float | None = None,
+) -> Store:
+    """``recommend_similar_products`` by one column of a product table, such as a description.
+
+    ``rows`` with a ``user_id`` are taken for reviews, and their catalogue is the table. In a table of
+    one's own, rows without a ``product_id`` are left out, of several for one product the one with the
+    greatest text counts, and details that it lacks are null.
+    """
+    products = product_catalogue(clean_reviews(with_review_ids(rows))) if "user_id" in rows.columns else rows
+    require_columns(products, ["product_id", text_column])
+    details = [
+        name if name in products.columns else f"{kind}(NULL) AS {name}" for name, kind in _DETAILS.items()
+    ]
+    entry = F.expr(f"max(struct(`{text_column}` AS text, {', '.join(details)})) AS entry")
+    listed = products.where("product_id IS NOT NULL").groupBy(F.expr("string(product_id) AS product_id"))
+    products = materialize(listed.agg(entry).select("product_id", "entry.*"))
+    return _write_lists(encode_texts(products, encoder), products, output, top_n, recall)

@@ -1,24 +1,25 @@
-"""The hybrid recommender: the whole way from raw reviews, or serving from supplied models."""
+"""The hybrid recommender: the whole way from raw reviews, or serving from supplied models.
+
+Every job serves all reviewers, or just the ``user_id`` values of a table ``users``.
+"""
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelfrank.functions.hashing import content_digest
 from shelfrank.operators.catalogue import product_catalogue
 from shelfrank.operators.cleaning import clean_reviews, require_columns, with_review_ids
 from shelfrank.operators.content import product_index, usable_vectors
-from shelfrank.operators.embedding import EncoderLoader, TextEncoder, product_embeddings
+from shelfrank.operators.embedding import TextEncoder, product_embeddings
 from shelfrank.operators.hybrid import HybridOptions, recommend_from_pool
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.report import report_blocks
 from shelfrank.operators.training import TrainingOptions
 from shelfrank.plans.prepare import read_split, write_splits
 from shelfrank.plans.rating import write_rating_model
+from shelfrank.plans.stages import fingerprint, stage
 from shelfrank.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,26 +35,27 @@ def serve_from_saved_models(
     model: RatingModel,
     output: str,
     options: HybridOptions = HybridOptions(),
+    users: DataFrame | None = None,
 ) -> Store:
     """Replace the table ``recommendations`` with lists from supplied vectors and a saved model."""
     reviews = clean_reviews(with_review_ids(raw))
-    index = product_index(usable_vectors(vectors, reviews, vector_size))
-    lists = recommend_from_pool(reviews, product_catalogue(reviews), index, model, options)
+    index = product_index(usable_vectors(vectors, reviews, vector_size), options.recall)
+    lists = recommend_from_pool(reviews, product_catalogue(reviews), index, model, options, users)
     store = Store(raw.sparkSession, output)
     store.replace("recommendations", lists)
-    store.commit()
+    store.publish()
     return store
 
 
 def recommend_by_rating_alone(
-    raw: DataFrame, output: str, options: HybridOptions = RATING_ONLY_OPTIONS
+    raw: DataFrame, output: str, options: HybridOptions = RATING_ONLY_OPTIONS, users: DataFrame | None = None
 ) -> Store:
     """Replace the table ``recommendations`` with lists that need no model at all."""
     reviews = clean_reviews(with_review_ids(raw))
-    lists = recommend_from_pool(reviews, product_catalogue(reviews), options=options)
+    lists = recommend_from_pool(reviews, product_catalogue(reviews), options=options, audience=users)
     store = Store(raw.sparkSession, output)
     store.replace("recommendations", lists.drop("anchor_product_id"))
-    store.commit()
+    store.publish()
     return store
 
 
@@ -62,31 +64,13 @@ def write_report(blocks: DataFrame, store: Store) -> None:
     store.replace("report", blocks.selectExpr("block AS value"), form="text")
 
 
-def _fingerprint(source: DataFrame | EncoderLoader) -> str:
-    """What tells an input from another: the content of a table, or the settings of an encoder."""
-    if isinstance(source, DataFrame):
-        return source.selectExpr(content_digest("to_json(struct(*))")).first()[0]
-    return repr(source)
-
-
-def _stage(store: Store, work: Callable[[], None], *inputs: object) -> str:
-    """Do and commit ``work`` unless the store holds its result for the same ``inputs``."""
-    stamp = hashlib.sha256(repr(inputs).encode()).hexdigest()
-    if store.notes.get(work.__name__) == stamp:
-        log.info("Stage %s is up to date", work.__name__)
-    else:
-        log.info("Running stage %s", work.__name__)
-        work()
-        store.commit(**{work.__name__: stamp})
-    return stamp
-
-
 def recommend_from_reviews(
     raw: DataFrame,
     encoder: TextEncoder,
     output: str,
     options: HybridOptions = HybridOptions(),
     training: TrainingOptions | None = None,
+    users: DataFrame | None = None,
 ) -> Store:
     """Clean and split the reviews, fit both models on train, and recommend to its users.
 
@@ -115,13 +99,13 @@ def recommend_from_reviews(
 
     def recommend() -> None:
         catalogue = store.read("catalogue")
-        index = product_index(store.read("product_vectors"))
+        index = product_index(store.read("product_vectors"), options.recall)
         model = RatingModel.from_tables(store.read) if store.notes["has_rating_model"] else None
-        lists = recommend_from_pool(read_split(store, "train"), catalogue, index, model, options)
+        lists = recommend_from_pool(read_split(store, "train"), catalogue, index, model, options, users)
         write_report(report_blocks(store.replace("recommendations", lists)), store)
 
-    prepared = _stage(store, prepare, _fingerprint(raw), options.seed)
-    embedded = _stage(store, embed, prepared, _fingerprint(encoder))
-    fitted = _stage(store, fit, prepared, training)
-    _stage(store, recommend, embedded, fitted, options)
+    prepared = stage(store, prepare, fingerprint(raw), options.seed)
+    embedded = stage(store, embed, prepared, fingerprint(encoder))
+    fitted = stage(store, fit, prepared, training)
+    stage(store, recommend, embedded, fitted, options, users is not None and fingerprint(users))
     return store

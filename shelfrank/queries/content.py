@@ -9,7 +9,7 @@ from shelfrank.operators import content, embedding
 from shelfrank.operators.catalogue import with_details
 from shelfrank.operators.clustering import cluster_vectors
 from shelfrank.operators.nearest import APPROXIMATE_RECALL
-from shelfrank.plans.content import recommend_similar_products
+from shelfrank.plans.content import recommend_by_column, recommend_similar_products
 from shelfrank.queries.dataset import VECTOR_SIZE, Dataset
 
 _N_CLUSTERS = 20
@@ -29,6 +29,13 @@ def content_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("similar_products")
 
 
+def content_by_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most similar to each product, by their names alone."""
+    data = Dataset(spark, data_dir)
+    store = recommend_by_column(data.raw_reviews, "product_name", data.table("token_vectors"), data.output)
+    return store.read("similar_products")
+
+
 def similar_products_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most similar to each product, exactly, by the supplied vectors."""
     data = Dataset(spark, data_dir)

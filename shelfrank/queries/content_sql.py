@@ -4,6 +4,7 @@ from shelfrank.queries.shared_sql import (
     CATALOGUE,
     CONTENT_LISTS,
     EMBEDDED,
+    EMBEDDED_TEXTS,
     GIVEN,
     NEAREST,
     REQUESTS,
@@ -12,12 +13,17 @@ from shelfrank.queries.shared_sql import (
 
 PRODUCT_EMBEDDINGS = f"WITH {GIVEN}, {EMBEDDED} SELECT * EXCLUDE (tokens) FROM embedded"
 
-SIMILAR_BY_TEXT = f"""
-WITH {GIVEN}, {CATALOGUE}, {EMBEDDED},
+_FIVE_NEAREST = f"""
 vectors AS (SELECT product_id, embedding AS v FROM embedded), {NEAREST}
 SELECT target_product_id, rank, product_id, product_name, category, avg_rating, cb_score
 FROM nearest_products JOIN catalogue USING (product_id) WHERE rank <= 5"""
 
+SIMILAR_BY_TEXT = f"WITH {GIVEN}, {CATALOGUE}, {EMBEDDED}, {_FIVE_NEAREST}"
+
+SIMILAR_BY_NAME = f"""
+WITH {GIVEN}, {CATALOGUE}, texts AS (SELECT product_id, product_name AS text FROM catalogue),
+{EMBEDDED_TEXTS}, {_FIVE_NEAREST}"""
+
 SIMILAR_PRODUCTS = f"""
 WITH {GIVEN}, {VECTORS}, {NEAREST} SELECT * FROM nearest_products WHERE rank <= 5"""
 

@@ -23,6 +23,7 @@ from shelfrank.operators.rerank import (
 )
 from shelfrank.operators.users import sample_users
 from shelfrank.plans import hybrid
+from shelfrank.plans.named_users import answer_users, fit_recommenders
 from shelfrank.queries.dataset import VECTOR_SIZE, WHOLE_POOL, Dataset
 from shelfrank.sources.scratch import materialize, materialize_all
 
@@ -53,6 +54,13 @@ def hybrid_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("recommendations")
 
 
+def named_users_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid and collaborative lists for the users who made a request, from freshly fitted models."""
+    data = Dataset(spark, data_dir)
+    store = fit_recommenders(data.raw_reviews, data.table("token_vectors"), data.output)
+    return answer_users(store, data.requesting_users).read("recommendations")
+
+
 def rating_only_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for each user, drawn from the best-rated and ranked by rating alone."""
     data = Dataset(spark, data_dir)
@@ -70,13 +78,19 @@ def hybrid_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_for_requesting_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten recommendations for each user who made a request, also if they have no review yet."""
+    """The lists of ``hybrid_from_saved_models``, from its pool of 50, for the users who made a request.
+
+    Users without a review are served too. ``named_users_recommend_job`` draws from the pool of 500.
+    """
     data = Dataset(spark, data_dir)
     return served_lists(data, data.reviews, data.requesting_users)
 
 
 def spot_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report blocks of five randomly drawn users, for a person to read before a release."""
+    """Five random users' blocks of ``write_recommendation_report``, to read before it is released.
+
+    They come from the same pool of 50 as that report, so that they show just what it will.
+    """
     data = Dataset(spark, data_dir)
     return report_blocks(served_lists(data, data.reviews, sample_users(data.reviews)))
 
@@ -87,7 +101,7 @@ def write_recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame
     blocks = materialize(report_blocks(served_lists(data, data.reviews)))
     store = data.store()
     hybrid.write_report(blocks, store)
-    store.commit()
+    store.publish()
     return blocks
 
 

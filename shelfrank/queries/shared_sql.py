@@ -110,7 +110,7 @@ texts AS (
     FROM given GROUP BY product_id)"""
 
 # Unicode lower-cases a dotted capital I to two characters, which DuckDB's lower() does not.
-EMBEDDED = rf"""{TEXTS},
+EMBEDDED_TEXTS = r"""
 tokens AS (
     SELECT product_id, [
         lower(replace(word, 'İ', 'i' || chr(775)))
@@ -124,6 +124,7 @@ embedded AS (
     SELECT product_id, tokens, len(tokens)::INT AS n_tokens, coalesce(len(found), 0)::INT AS n_known,
         [coalesce(list_avg([v[i] FOR v IN found]), 0) FOR i IN range(1, 33)] AS embedding
     FROM tokens LEFT JOIN known USING (product_id))"""
+EMBEDDED = f"{TEXTS}, {EMBEDDED_TEXTS}"
 
 VECTORS = """
 vectors AS (

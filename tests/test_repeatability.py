@@ -37,7 +37,6 @@ def shuffled_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_another_layout_gives_the_same_rows(spark, shuffled_dir, query):
     expected = query(spark, data_dir("sf0.01")).toArrow()
