@@ -26,7 +26,11 @@ def _write_lists(
 
 
 def recommend_similar_products(
-    raw: DataFrame, encoder: TextEncoder, output: str, top_n: int = SIMILAR_PRODUCTS, recall: float | None = None
+    raw: DataFrame,
+    encoder: TextEncoder,
+    output: str,
+    top_n: int = SIMILAR_PRODUCTS,
+    recall: float | None = None,
 ) -> Store:
     """Write ``product_vectors`` from the reviews, and each product's ``top_n`` ``similar_products``.
 

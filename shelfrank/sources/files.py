@@ -19,6 +19,10 @@ class Folder:
     def _at(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The whole address. The catalog would take a relative path to lie in the warehouse."""
+        return self._fs.makeQualified(self._at()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

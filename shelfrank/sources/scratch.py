@@ -40,7 +40,7 @@ def _run_folder(spark: SparkSession) -> str:
     if shared not in _run_folders:
         folder = OwnFolder(spark, shared)
         folder.remove_at_exit()
-        _run_folders[shared] = folder.path
+        _run_folders[shared] = folder.address()
     return _run_folders[shared]
 
 
