@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Kinds of HTML element.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -33,13 +35,18 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name that starts with one of these describes the page's layout or topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
+# A title may follow a few lines, such as a category and a date, and precede as many.
+TITLE_REACH = 3
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, whose text is in the lines ``first`` to ``stop - 1``."""
+    """An element, whose text is in the lines ``first`` to ``stop - 1``.
+
+    ``article`` is what the page declares to be its article or main part, if the element lies in that.
+    """
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
@@ -48,6 +55,8 @@ class Element:
     is_silent: bool = False
     first: int = 0
     stop: int = 0
+    has_title: bool = False
+    article: Element | None = field(default=None, repr=False)
 
 
 @dataclass(slots=True)
@@ -66,7 +75,7 @@ def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     if not attributes or tag in ("html", "body", "main"):
         return False
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        words = [word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(name)]
         if words and words[0] not in _QUALIFIERS and not _FURNITURE_WORDS.isdisjoint(words):
             return True
     return False
@@ -88,6 +97,43 @@ class Page(HTMLParser):
         self._end_line()
         for element in self._open:
             element.stop = len(self.lines)
+        self._spread_marks()
+
+    def _spread_marks(self) -> None:
+        """Pass titles up the tree, and furniture and the declared article down.
+
+        An element around ``main``, around an article with a title, or around a title and most of the
+        text is a wrapper, whatever its name. An article within another is a reader's comment. Of several
+        articles without a title, such as teasers, none counts as declared.
+        """
+        sums, wrappers = list(accumulate((len(line.text) for line in self.lines), initial=0)), set()
+        for element in reversed(self.elements[1:]):
+            element.parent.has_title |= element.has_title or element.tag == "h1"
+            if element.tag == "main" or (element.tag == "article" and element.has_title):
+                wrappers.add(element)
+            elif element.has_title and element.tag in ("div", "form"):
+                if 4 * (sums[element.stop] - sums[element.first]) > 3 * sums[-1]:
+                    wrappers.add(element)
+            if element in wrappers:
+                wrappers.add(element.parent)
+        articles = []
+        for element in self.elements[1:]:
+            element.is_furniture = element not in wrappers and (
+                element.is_furniture or element.parent.is_furniture
+            )
+            articles += [element] if element.tag == "article" and not element.is_furniture else []
+        for element in self.elements[1:]:
+            around = element.article = element.parent.article
+            if around and around.tag == "article":
+                is_comment = element.tag == "article" and not element.has_title
+                is_title = element.tag == "h1" and element.first <= around.first + TITLE_REACH
+                element.is_furniture = not is_title and (
+                    is_comment or element.is_furniture or element.parent.is_furniture
+                )
+            elif element.tag == "main" or (
+                element.tag == "article" and element.has_title
+            ) or [element] == articles:
+                element.article = element
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...]>`` for a comment, where the base class may raise."""
@@ -147,6 +193,8 @@ class Page(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._tags, self._link_chars > 0.7 * len(text), self._open_blocks[-1]))
+            self.lines.append(
+                Line(text, self._tags, self._link_chars > 0.7 * len(text), self._open_blocks[-1])
+            )
             self._tags = 0
         self._pieces, self._link_chars = [], 0

@@ -9,17 +9,22 @@ drop headings and one-word paragraphs.
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfrank.llm.html_lines import CONTAINERS, PARAGRAPHS, Element, Page
+from shelfrank.llm.html_lines import CONTAINERS, PARAGRAPHS, TITLE_REACH, Element, Page
 from shelfrank.llm.words import text_of
 
 # What text counts for outside the part that a page itself declares to be its article.
 _UNDECLARED_WEIGHT = 0.1
+# What a container counts for without a title, so that a long comment does not outweigh a short article.
+_UNTITLED_WEIGHT = 0.25
+_WHOLE_PAGE = ("html", "body")
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -37,69 +42,61 @@ def content_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _mark_surroundings(page: Page) -> set[Element]:
-    """Pass the furniture mark down the tree, and return the elements inside a declared article.
-
-    An element around ``main``, or around an article with a title, is a wrapper whatever its name.
-    """
-    titled, wrappers = set(), set()
-    for element in reversed(page.elements):
-        if element.tag == "h1" or element in titled:
-            titled.add(element.parent)
-        if element.tag == "main" or (element.tag == "article" and element in titled) or element in wrappers:
-            wrappers.add(element.parent)
-    declared = set()
-    for element in page.elements[1:]:
-        element.is_furniture = element not in wrappers and (element.is_furniture or element.parent.is_furniture)
-        if element.tag in ("article", "main") or element.parent in declared:
-            declared.add(element)
-    return declared
-
-
-def _region(page: Page, content: np.ndarray, ratios: np.ndarray) -> Element:
+def _region(page: Page, content: np.ndarray, chars: np.ndarray) -> Element:
     """The container with the most content, widened to its article or to include sections like it."""
     home = {None: page.elements[0]}
     for element in page.elements:
-        is_home = element.tag in CONTAINERS and (element.stop - element.first > 1 or element.tag == "article")
+        is_home = element.tag in CONTAINERS and (
+            element.stop - element.first > 1 or element.article is element
+        )
         home[element] = element if is_home else home[element.parent]
     votes: Counter[Element] = Counter()
     for number in content:
-        line = page.lines[number]
-        votes[home[line.block]] += ratios[number] * max(line.tags, 1)
-    best = region = max(votes, key=votes.get)
+        votes[home[page.lines[number].block]] += chars[number]
+    titled = {
+        own for own in votes if own.tag not in _WHOLE_PAGE and (own.has_title or _title_above(page, own))
+    }
+    best = max(votes, key=lambda own: votes[own] * (1 if own in titled else _UNTITLED_WEIGHT))
+    if best.article and (best.article.tag == "article" or best not in titled):
+        return best.article
     if best.tag == "section" or (best.tag == "div" and best.kind):
-        alike = [other for other in votes if (other.tag, other.kind) == (best.tag, best.kind)]
-        first, stop = min(other.first for other in alike), max(other.stop for other in alike)
-        while region.first > first or region.stop < stop:
-            region = region.parent
-    around = region
-    while around and around.tag not in ("article", "main"):
-        around = around.parent
-    return around or region
+        alike = [
+            own for own in votes if (own.tag, own.kind, own.parent) == (best.tag, best.kind, best.parent)
+        ]
+        return replace(best, first=alike[0].first, stop=alike[-1].stop)
+    return best
+
+
+def _title_above(page: Page, region: Element) -> int:
+    """How many lines above a region that lacks a title one stands, with no links between; else 0."""
+    above = [] if region.has_title else page.lines[max(region.first - TITLE_REACH, 0) : region.first]
+    for distance, line in enumerate(takewhile(lambda line: not line.is_links, reversed(above)), 1):
+        if line.block.tag == "h1" and not line.block.is_furniture:
+            return distance
+    return 0
 
 
 def extract(html: str, sigma: float = 1.0) -> str:
     """The main text of one page; see ``main_text``."""
     page = Page(html)
-    declared, lines = _mark_surroundings(page), page.lines
-    is_prose = [not line.block.is_furniture and (line.block.tag in PARAGRAPHS or not line.is_links) for line in lines]
-    if not any(is_prose):
+    lines = page.lines
+    is_paragraph = np.array([line.block.tag in PARAGRAPHS for line in lines], bool)
+    is_prose = np.array([not line.block.is_furniture for line in lines], bool)
+    is_prose &= is_paragraph | np.array([not line.is_links for line in lines], bool)
+    if not is_prose.any():
         return ""
-    weights = np.array([1.0 if line.block in declared else _UNDECLARED_WEIGHT for line in lines]) * is_prose
-    ratios = weights * [len(line.text) / max(line.tags, 1) for line in lines]
-    smoothed = smooth(ratios, sigma) * is_prose
+    chars = is_prose * [
+        len(line.text) * (1.0 if line.block.article else _UNDECLARED_WEIGHT) for line in lines
+    ]
+    smoothed = smooth(chars / [max(line.tags, 1) for line in lines], sigma) * is_prose
     content = np.flatnonzero(smoothed > content_threshold(smoothed))
-    region = _region(page, content, ratios)
-    first, stop = region.first, region.stop
-    if region.tag in ("html", "body"):
+    region = _region(page, content, chars)
+    first, stop = region.first - _title_above(page, region), region.stop
+    if region.tag in _WHOLE_PAGE:
         # No element holds just the article: it runs as far as paragraphs adjoin the content lines.
-        first, stop = content[0], content[-1] + 1
-        while first > 0 and is_prose[first - 1] and lines[first - 1].block.tag in PARAGRAPHS:
-            first -= 1
-        while stop < len(lines) and is_prose[stop] and lines[stop].block.tag in PARAGRAPHS:
-            stop += 1
-    elif region not in declared and first > 0 and lines[first - 1].block.tag == "h1":
-        first -= 1
+        ends = np.flatnonzero(~(is_prose & is_paragraph))
+        first = ends[ends < content[0]].max(initial=-1) + 1
+        stop = ends[ends > content[-1]].min(initial=len(lines))
     return "\n".join(lines[number].text for number in range(first, stop) if is_prose[number])
 
 

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank.llm import queries
@@ -16,15 +16,29 @@ BLOCKS = ["A title", prose(1, 80), "Yes.", prose(2, 120), "The end."]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 REMARK = f"<div><b>Someone</b><p>{prose(3, 300)}</p></div>"
+FRAGMENTS = """<p> </p> <div> </div> <li> <a> </a> <![x <!-- <script> <article> </article> <main> <section>
+<h1> </h1> <nav> </html> &#x110000;"""
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{REMARK}</aside>",
-    "named": f'<div id="siteHeader">Site</div><div class="post">{STORY}</div><div class="comments">{REMARK}</div>',
-    "nameless": f"<div>{MENU}<div>Welcome!</div></div><div>{STORY}</div><div><p>{prose(4, 20)}<p>(c) Us</div>",
+    "named": f'<div id="siteHeader">Site</div><div class="post">{STORY}</div>'
+    f'<div class="comments">{REMARK}</div>',
+    "nameless": f"<div>{MENU}<div>Welcome!</div></div><div>{STORY}</div>"
+    f"<div><p>{prose(4, 20)}<p>(c) Us</div>",
     "flat": f"<div>Site</div>{MENU}{STORY}{MENU}<div><i>(c)</i> <b>Us</b></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Buy</b><br><i>now</i></table>",
-    "wrapped": f'<form><div class="sidebar-layout"><main>{STORY}<div class="ad">Buy</div></main></div></form>',
-    "sections": MENU + "".join(f"<section>{part}</section>" for part in STORY.replace("<p>Yes", "|<p>Yes").split("|")),
-    "cluttered": f'<article>{STORY}<form>Mail<input></form><p hidden>x<p><button>Like</button>{MENU}</article>',
+    "wrapped": f'<form><div class="sidebar-layout"><main>{STORY}'
+    '<div class="ad">Buy</div></main></div></form>',
+    "sections": MENU + "".join(
+        f"<section>{part}</section>" for part in STORY.replace("<p>Yes", "|<p>Yes").split("|")
+    ),
+    "long comment": f'<main><div class="f3ad9">{STORY}</div><div>{REMARK}{REMARK}</div></main>',
+    "nested comment": f"<article>{STORY}<article>{REMARK}</article></article>",
+    "teasers": f"<div>{STORY}</div>" + f"<article><h2>More</h2><p>{prose(6, 40)}</article>" * 2,
+    "title apart": f"{MENU}<div>{STORY.replace('</h1>', '</h1></div><div>')}</div>{REMARK}",
+    "own header": f"<article><header>{STORY.replace('</h1>', '</h1><p>By us</header>')}</article>",
+    "misnamed": f'<div class="left-sidebar"><div class="menu">{MENU}</div><div>{STORY}</div></div>',
+    "cluttered": f'<article>{STORY}<form>Mail<input></form>'
+    f"<p hidden>x<p><button>Like</button>{MENU}</article>",
 }
 
 
@@ -44,7 +58,8 @@ def test_smoothing_and_clustering():
     assert content_threshold(np.array([0, 1, 2, 90, 110.0])) == 50
 
 
-@given(st.lists(st.sampled_from([*"<>&;/ x", "<p>", "</p>", "<div>", "</div>", "<li>", "<a>", "</a>", "<![x", "<!--", "<script>", "<article>", "</html>", "&#x110000;"])))
+@settings(max_examples=1000)
+@given(st.lists(st.sampled_from([*"<>&;/ x", *FRAGMENTS.split()]), max_size=60))
 def test_broken_markup_never_raises(pieces):
     assert all(line == " ".join(line.split()) for line in extract("".join(pieces)).split("\n"))
 
