@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import string
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,20 +42,27 @@ class DigestIndex:
         folder = Folder(spark, path)
         if not folder.exists(_LAYOUT):
             folder.create_text(_LAYOUT, json.dumps({"buckets": buckets or task_count(spark)}))
-        self._spark = spark
+        self._spark, self._path = spark, folder.address()
         self._buckets = json.loads(folder.read_text(_LAYOUT))["buckets"]
-        self._table = f"digests_{hashlib.sha256(folder.path.encode()).hexdigest()[:24]}_{self._buckets}"
-        location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint, delivery string) "
-            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS "
-            f"LOCATION '{location}'"
+
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """A passing catalog entry, which is how Spark learns of buckets. The files outlive it."""
+        name = f"shelfrank_digests_{uuid.uuid4().hex}"
+        location = self._path.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {name} (digest binary, keep_id bigint, delivery string) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION '{location}'"
         )
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
 
     def entries(self) -> DataFrame:
         """``(digest, keep_id, delivery)`` for every distinct text."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        with self._as_table() as table:
+            return self._spark.table(table)
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose ``digest`` is not in the index. Only they are shuffled."""
@@ -94,7 +103,8 @@ class DigestIndex:
         # The new entries are fixed first, so that a retried append never reads its own output.
         fresh = materialize(self.unknown(groups.selectExpr("digest", "best.id AS keep_id")))
         fresh = fresh.withColumn("delivery", F.lit(delivery)).repartition(self._buckets, "digest")
-        fresh.write.insertInto(self._table)
+        with self._as_table() as table:
+            fresh.write.insertInto(table)
         decided = groups.join(self.entries().hint("merge"), "digest")
         kept = (F.col("delivery") == delivery) & F.expr("serial = best.serial")
         return lookup(rows, decided, "digest", "left").withColumn("kept", kept)

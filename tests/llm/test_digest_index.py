@@ -1,3 +1,5 @@
+import pyarrow.parquet as pq
+
 from shelfrank.llm.digest_index import DigestIndex
 from tests.llm.corpora import documents, physical_plan, prose
 from tests.support import assert_same_rows, frame
@@ -11,19 +13,25 @@ SECOND = [(20, "SAME"), (21, "new"), (22, "New"), (7, "twice")]
 def test_the_largest_id_of_equal_texts_stays(spark, tmp_path, any_limits):
     index, docs = DigestIndex(spark, str(tmp_path)), documents(spark, FIRST)
     expected = [(1, 2, 3, False), (2, 2, 3, True), (3, 3, 1, True), (4, 4, 1, True), (5, 6, 2, False)]
-    expected += [(6, 6, 2, True), (7, 7, 2, True), (7, 7, 2, False), (None, 2, 3, False), (None, None, 1, True)]
+    expected += [
+        (6, 6, 2, True), (7, 7, 2, True), (7, 7, 2, False), (None, 2, 3, False), (None, None, 1, True)
+    ]
     expected += [(8, 8, 1, True), (9, 9, 1, True), (10, 11, 2, False), (11, 11, 2, True)]
     assert_same_rows(index.add(docs, "first").drop("digest"), expected)
     kept = index.deduplicate(docs, "first")
     assert kept.columns == docs.columns and "Python" not in physical_plan(kept)
-    assert_same_rows(kept.select("doc_id", "text"), [row for row, verdict in zip(FIRST, expected) if verdict[3]])
+    assert_same_rows(
+        kept.select("doc_id", "text"), [row for row, verdict in zip(FIRST, expected) if verdict[3]]
+    )
 
 
-def test_the_index_outlives_its_catalog_entry_and_deliveries_can_be_replayed(spark, tmp_path):
+def test_the_index_lives_in_its_files_and_deliveries_can_be_replayed(spark, tmp_path):
     before = {table.name for table in spark.catalog.listTables()}
     DigestIndex(spark, str(tmp_path), buckets=5).add(documents(spark, FIRST), "first")
-    for name in {table.name for table in spark.catalog.listTables()} - before:
-        spark.sql(f"DROP TABLE {name}")
+    assert {table.name for table in spark.catalog.listTables()} == before
+    for file in tmp_path.glob("*.parquet"):
+        digests = pq.read_table(file)["digest"].to_pylist()
+        assert digests == sorted(digests)
     index = DigestIndex(spark, str(tmp_path), buckets=2)
     expected = [(20, 2, 1, False), (21, 22, 2, False), (22, 22, 2, True), (7, 7, 1, False)]
     for _ in range(2):
