@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import html_text, mixing, personal_data, repeats, search, simhash, tokenization, toxicity
+from shelfrank.llm import (
+    chat,
+    html_text,
+    mixing,
+    personal_data,
+    repeats,
+    search,
+    simhash,
+    tokenization,
+    toxicity,
+)
 from shelfrank.llm.digest_index import DigestIndex
 from shelfrank.llm.piece_model import PieceModel
 from shelfrank.llm.tables import read_corpus_table
@@ -63,7 +73,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = toxicity_model(docs, read_corpus_table(spark, data_dir, "labels"))
-    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score"))
+    scored = docs.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
@@ -88,6 +100,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as formatted windows of 2,048 tokens, with the spans to train on."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays for its text, when all enter a new digest index."""
     index = DigestIndex(spark, scratch_path(spark, "digests"))
