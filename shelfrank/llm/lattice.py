@@ -13,23 +13,29 @@ from shelfrank.llm.piece_model import PieceModel
 def _viterbi(model: PieceModel) -> str:
     """SQL for the ids on the cheapest path through ``edges``, which are sorted by end and size.
 
-    The fold's state is the best path to each of the last few positions, the latest first. The first
-    edge into a position is its single character and opens it; longer edges may then improve on it.
+    The fold's state is the ``best`` path so far to the current position, and the ``settled`` paths to
+    the last few, latest first. The first edge into a position is its single character and opens it;
+    longer edges may then improve on it. Inside a lambda, ``concat`` on arrays is slow, so it is avoided.
     """
+    before = "state.settled[e.size - 1]"
     if model.is_bpe:
         # A list of merges ends in a huge number, so that one more merge always makes it smaller.
-        nothing, extended = f"array({2**63 - 1}L)", "sort_array(concat(best[e.size].cost, e.cost))"
-        opened = "best[0].cost"
+        nothing, opened = f"array({2**63 - 1}L)", "state.best.cost"
+        extended = f"sort_array(flatten(array({before}.cost, e.cost)))"
     else:
-        nothing, extended, opened = "0D", "best[e.size].cost + e.cost", "best[0].cost + e.cost"
-    start = f"array(named_struct('cost', {nothing}, 'ids', cast(array() AS array<int>)))"
-    single = f"named_struct('cost', {opened}, 'ids', concat(best[0].ids, array(e.id)))"
-    longer = f"named_struct('cost', {extended}, 'ids', concat(best[e.size].ids, array(e.id)))"
-    step = (
-        f"if(e.size = 1, concat(array({single}), slice(best, 1, {model.longest})), "
-        f"concat(array(least(best[0], {longer})), slice(best, 2, {model.longest})))"
-    )
-    return f"aggregate(edges, {start}, (best, e) -> {step}, best -> best[0].ids)"
+        nothing, opened, extended = "0D", "state.best.cost + e.cost", f"{before}.cost + e.cost"
+    in_reach = f"if(e.stop > {model.longest}, slice(state.settled, 1, {model.longest}), state.settled)"
+    empty = f"named_struct('cost', {nothing}, 'ids', cast(array() AS array<int>))"
+    single = f"named_struct('cost', {opened}, 'ids', array_append(state.best.ids, e.id))"
+    longer = f"named_struct('cost', {extended}, 'ids', array_append({before}.ids, e.id))"
+    return f"""aggregate(
+        edges,
+        named_struct('best', {empty}, 'settled', array_repeat({empty}, 0)),
+        (state, e) -> if(
+            e.size = 1,
+            named_struct('best', {single}, 'settled', array_prepend({in_reach}, state.best)),
+            named_struct('best', least(state.best, {longer}), 'settled', state.settled)),
+        state -> state.best.ids)"""
 
 
 def segment_words(
