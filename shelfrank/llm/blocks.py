@@ -66,4 +66,6 @@ class Blocks:
 
 
 def _labelled(result: pa.Table, rows: pa.Table) -> pa.Table:
+    # Arrow would keep the block's working memory for itself, where NumPy cannot reuse it.
+    pa.default_memory_pool().release_unused()
     return result.append_column("block", pa.repeat(rows["block"][0], len(result)))

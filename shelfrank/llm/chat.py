@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from sentencepiece import SentencePieceProcessor
 
 from shelfrank.llm import chat_template
-from shelfrank.llm.piece_model import read_model
+from shelfrank.llm.piece_model import load_processor
 from shelfrank.llm.words import text_of
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import large_group_positions
@@ -109,7 +108,7 @@ def format_conversations(
     """
     if budget < 1 or history < 0 or section_turns < 1:
         raise ValueError("budget and section_turns must be positive, and history not negative")
-    tokenizer = turns.sparkSession.sparkContext.broadcast(SentencePieceProcessor(model_proto=read_model(model_path)))
+    tokenizer = turns.sparkSession.sparkContext.broadcast(load_processor(model_path))
 
     def format_section(section: Iterable[dict]) -> Iterator[tuple]:
         rows = list(section)

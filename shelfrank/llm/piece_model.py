@@ -20,9 +20,10 @@ POSITION_BITS = 24
 _UNKNOWN_PENALTY = 10.0
 
 
-def read_model(path: str | None = None) -> bytes:
-    """The bytes of a model file; by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+def load_processor(path: str | None = None) -> SentencePieceProcessor:
+    """Read a model file on this machine; by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    return SentencePieceProcessor(model_proto=file.read_bytes())
 
 
 def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
@@ -48,8 +49,8 @@ class PieceModel:
     """
 
     def __init__(self, path: str | None = None):
-        self._file = read_model(path)
-        model = sentencepiece_model_pb2.ModelProto.FromString(self._file)
+        self._processor = load_processor(path)
+        model = sentencepiece_model_pb2.ModelProto.FromString(self._processor.serialized_model_proto())
         trainer, kind = model.trainer_spec, model.SentencePiece
         if trainer.model_type not in (trainer.BPE, trainer.UNIGRAM) or trainer.treat_whitespace_as_suffix:
             raise ValueError("Only BPE and unigram models that put spaces before words are supported")
@@ -81,8 +82,7 @@ class PieceModel:
 
     def normalise(self, texts: Sequence[bytes]) -> list[bytes]:
         """The texts after the model's own normalisation, which may put a space in front."""
-        processor, mark = SentencePieceProcessor(model_proto=self._file), SPACE_MARK.encode()
-        return [processor.normalize(text).replace(mark, b" ") for text in texts]
+        return [self._processor.normalize(text).replace(SPACE_MARK.encode(), b" ") for text in texts]
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The text of each list of ids. Control ids are silent; null and foreign ids are unknown."""

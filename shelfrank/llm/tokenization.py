@@ -44,23 +44,21 @@ class _Vocabulary:
     """The distinct ``words`` of a block in the order of their ``lots``, and its texts as word numbers."""
 
     def __init__(self, rows: pa.Table, model: PieceModel, max_chars: int):
-        texts = model.normalise(as_bytes(rows["text"]))
         chunks, self._first_words = [], []
-        for portion in portions(texts):
-            data, text_borders = b"".join(texts[portion]), np.cumsum([0, *map(len, texts[portion])])
+        for portion in portions(rows["text"]):
+            texts = model.normalise(as_bytes(rows["text"][portion]))
+            data, text_borders = b"".join(texts), np.cumsum([0, *map(len, texts)])
             borders = _word_borders(data, text_borders, model, max_chars)
             buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
-            words = pa.Array.from_buffers(pa.string(), len(borders) - 1, buffers)
-            # An empty word leads every chunk, because Arrow would leave out a chunk without words.
-            chunks.append(pa.concat_arrays([pa.array([""]), words]))
+            chunks.append(pa.Array.from_buffers(pa.string(), len(borders) - 1, buffers).dictionary_encode())
             self._first_words.append(np.searchsorted(borders, text_borders))
-        coded = pa.chunked_array(chunks).dictionary_encode().chunks
-        words = coded[-1].dictionary
-        sizes = pc.binary_length(words).to_numpy().astype(np.int64)[1:]
+        chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
+        words = chunks[0].dictionary
+        sizes = pc.binary_length(words).to_numpy().astype(np.int64)
         lots = slice_hashes(words.buffers()[2].to_pybytes(), np.cumsum(sizes) - sizes, sizes) % _LOTS
         order = np.argsort(lots.astype(np.uint16), kind="stable")
-        self.words, self.lots = words[1:].take(order), lots[order].astype(np.int64)
-        self._places, self._codes = np.argsort(order), [chunk.indices.to_numpy()[1:] for chunk in coded]
+        self.words, self.lots = words.take(order), lots[order].astype(np.int64)
+        self._places, self._codes = np.argsort(order), [chunk.indices.to_numpy() for chunk in chunks]
 
     def requests(self) -> pa.Table:
         """One row per lot, with its words in one string."""
@@ -72,7 +70,7 @@ class _Vocabulary:
         """The ids of each text, in chunks, given those of each word."""
         chunks = []
         for codes, first_words in zip(self._codes, self._first_words):
-            by_word = word_ids.take(self._places[codes - 1])
+            by_word = word_ids.take(self._places[codes])
             chunks.append(pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values))
         return chunks
 
@@ -144,8 +142,8 @@ def encode(
         chunks = _Vocabulary(block, model, max_word_chars).spell(_word_ids(answers, model))
         if not model.byte_ids:
             chunks = [_merge_unknown(chunk, model.unknown_id) for chunk in chunks]
-        decoded = pa.chunked_array([pa.array(model.decode(chunk), pa.string()) for chunk in chunks])
-        round_trip = pc.equal(decoded, block["text"])
+        decoded = (text for chunk in chunks for text in model.decode(chunk))
+        round_trip = [text == source.as_py() for text, source in zip(decoded, block["text"])]
         return pa.table({"id": block["id"], "ids": pa.chunked_array(chunks), "round_trip": round_trip})
 
     answers = _answers(blocks.map(ask, "lot bigint, words string"), model)

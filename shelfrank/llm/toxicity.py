@@ -38,9 +38,9 @@ _WEIGHT_COST = 0.1
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct pairs of feature and text number, portion by portion, sorted by feature."""
-    plain = as_bytes(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")))
-    for portion in portions(plain):
-        words = Words(plain[portion], _SEPARATORS)
+    for portion in portions(texts):
+        plain = pc.utf8_lower(pc.replace_substring_regex(texts[portion], _WIDE_PUNCTUATION, " "))
+        words = Words(as_bytes(plain), _SEPARATORS)
         owners = np.repeat(np.arange(len(words.counts), dtype=np.uint64), words.counts)
         heads = leading_bytes(words.data, words.starts, words.sizes)
         keys = [words.hashes() << _TEXT_BITS | owners]

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,9 +32,9 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def portions(texts: Sequence[bytes], limit: int = 2**19) -> Iterator[slice]:
+def portions(texts: pa.Array | pa.ChunkedArray, limit: int = 2**19) -> Iterator[slice]:
     """Cut ``texts`` into runs of about ``limit`` bytes and of at most ``limit / 16`` texts."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 16
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 16
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
     return (slice(*ends) for ends in pairwise([*starts.tolist(), len(texts)]))
 
