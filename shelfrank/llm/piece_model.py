@@ -84,6 +84,16 @@ class PieceModel:
         """The texts after the model's own normalisation, which may put a space in front."""
         return [self._processor.normalize(text).replace(SPACE_MARK.encode(), b" ") for text in texts]
 
+    def encode_whole(self, words: Sequence[str]) -> list[list[int]]:
+        """The ids of normalised words that are too long for a lattice, by the library's own encoder."""
+        if not words:
+            return []
+        model = sentencepiece_model_pb2.ModelProto.FromString(self._processor.serialized_model_proto())
+        verbatim = {"add_dummy_prefix": False, "remove_extra_whitespaces": False}
+        model.normalizer_spec.CopyFrom(sentencepiece_model_pb2.NormalizerSpec(**verbatim))
+        processor = SentencePieceProcessor(model_proto=model.SerializeToString())
+        return [processor.encode(word) for word in words]
+
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The text of each list of ids. Control ids are silent; null and foreign ids are unknown."""
         ids = id_lists.flatten().fill_null(self.unknown_id).to_numpy()

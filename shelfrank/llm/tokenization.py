@@ -26,29 +26,25 @@ _REGION_BITS = 7
 _LOTS = 512
 
 
-def _word_borders(data: bytes, text_borders: np.ndarray, model: PieceModel, max_chars: int) -> np.ndarray:
+def _word_borders(data: bytes, text_borders: np.ndarray, model: PieceModel) -> np.ndarray:
     """The offsets at which the words of the texts in ``data`` start, and the end of the last."""
     values = np.frombuffer(data, np.uint8)
     starts_char = (values & 0xC0) != 0x80
     is_border = np.zeros(len(data) + 1, bool)
     is_border[1:-1] = starts_char[1:] & ~model.joinable[(values[:-1].astype(np.uint16) << 8) | values[1:]]
     is_border[text_borders] = True
-    borders = np.flatnonzero(is_border)
-    for word in np.flatnonzero(np.diff(borders) > max_chars):
-        start, stop = borders[word], borders[word + 1]
-        is_border[start + np.flatnonzero(starts_char[start:stop])[::max_chars]] = True
     return np.flatnonzero(is_border).astype(np.int32)
 
 
 class _Vocabulary:
-    """The distinct ``words`` of a block in the order of their ``lots``, and its texts as word numbers."""
+    """A block's distinct ``words`` by their ``lots``, then its ``endless`` ones, and its texts as numbers."""
 
-    def __init__(self, rows: pa.Table, model: PieceModel, max_chars: int):
+    def __init__(self, rows: pa.Table, model: PieceModel, max_word_bytes: int):
         chunks, self._first_words = [], []
         for portion in portions(rows["text"]):
             texts = model.normalise(as_bytes(rows["text"][portion]))
             data, text_borders = b"".join(texts), np.cumsum([0, *map(len, texts)])
-            borders = _word_borders(data, text_borders, model, max_chars)
+            borders = _word_borders(data, text_borders, model)
             buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
             chunks.append(pa.Array.from_buffers(pa.string(), len(borders) - 1, buffers).dictionary_encode())
             self._first_words.append(np.searchsorted(borders, text_borders))
@@ -56,8 +52,11 @@ class _Vocabulary:
         words = chunks[0].dictionary
         sizes = pc.binary_length(words).to_numpy().astype(np.int64)
         lots = slice_hashes(words.buffers()[2].to_pybytes(), np.cumsum(sizes) - sizes, sizes) % _LOTS
+        lots[sizes > max_word_bytes] = _LOTS
         order = np.argsort(lots.astype(np.uint16), kind="stable")
-        self.words, self.lots = words.take(order), lots[order].astype(np.int64)
+        asked, endless = np.split(order, [np.count_nonzero(lots < _LOTS)])
+        self.words, self.lots = words.take(asked), lots[asked].astype(np.int64)
+        self.endless = words.take(endless).to_pylist()
         self._places, self._codes = np.argsort(order), [chunk.indices.to_numpy() for chunk in chunks]
 
     def requests(self) -> pa.Table:
@@ -106,7 +105,9 @@ def _answers(requests: DataFrame, model: PieceModel) -> DataFrame:
     lots = spread(requests.selectExpr("block", f"{region} * {_LOTS} + lot AS lot", "words"), "lot")
     asked = lots.selectExpr("block", "lot", f"posexplode(split(words, '{SPACE_MARK}')) AS (place, word)")
     words = asked.groupBy("lot", "word").agg(F.expr("collect_list(struct(block, place)) AS askers"))
-    answered = segment_words(words, model, ["lot"], ["askers"]).selectExpr("lot", "ids", "inline_outer(askers)")
+    answered = segment_words(words, model, ["lot"], ["askers"]).selectExpr(
+        "lot", "ids", "inline_outer(askers)"
+    )
     gathered = answered.groupBy("block", "lot").agg(
         F.expr("sort_array(collect_list(struct(place, size(ids) AS count, ids))) AS words")
     )
@@ -118,7 +119,7 @@ def encode(
     model: PieceModel,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_word_chars: int = 2048,
+    max_word_bytes: int = 512,
     block_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """For every row its id, the piece ``ids`` of its whole text, ``n_tokens`` and ``round_trip``.
@@ -127,19 +128,20 @@ def encode(
     normalises the text, lacks a character, or the text holds U+2581, which is read as a space. A null
     text is empty and has no ids. Strings such as ``<s>`` are ordinary text.
 
-    The ids are those of the SentencePiece library, with one exception. The fold's cost grows with the
-    square of a word's length, so a run without any possible border, such as one letter repeated, is
-    segmented ``max_word_chars`` at a time. Nothing is lost, but pieces do not span these seams.
-    ``block_bytes`` is how much text a task holds at once; it does not affect the result.
+    The ids are those of the SentencePiece library. A lattice costs the square of its word's length, so
+    a run of over ``max_word_bytes`` without any possible border, such as one letter repeated, is left
+    to that library. ``block_bytes`` is how much text a task holds at once. Neither affects the result.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     blocks = Blocks(rows, block_bytes)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _Vocabulary(block, model, max_word_chars).requests()
+        return _Vocabulary(block, model, max_word_bytes).requests()
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        chunks = _Vocabulary(block, model, max_word_chars).spell(_word_ids(answers, model))
+        vocabulary = _Vocabulary(block, model, max_word_bytes)
+        endless = pa.array(model.encode_whole(vocabulary.endless), pa.list_(pa.int32()))
+        chunks = vocabulary.spell(pa.concat_arrays([_word_ids(answers, model), endless]))
         if not model.byte_ids:
             chunks = [_merge_unknown(chunk, model.unknown_id) for chunk in chunks]
         decoded = (text for chunk in chunks for text in model.decode(chunk))
