@@ -8,7 +8,6 @@ it stay valid if a task is run again.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from shelfrank.session import task_count
-from shelfrank.sources.scratch import scratch_path
+from shelfrank.sources.scratch import bucketed
 
 # A block's number is its input partition, shifted by this many bits, plus a count within it.
 PARTITION_SHIFT = 24
@@ -38,16 +36,8 @@ class Blocks:
                 blocks = pa.array(first_block + offsets // block_bytes)
                 yield batch.append_column("block", blocks).append_column("offset", pa.array(offsets))
 
-        spark = rows.sparkSession
         schema = rows.selectExpr("*", "bigint(NULL) AS block", "bigint(NULL) AS offset").schema
-        buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        name = f"shelfrank_blocks_{uuid.uuid4().hex}"
-        rows.mapInArrow(number, schema).write.bucketBy(buckets, "block").saveAsTable(
-            name, "parquet", path=scratch_path(spark, "blocks"), compression="zstd"
-        )
-        self._table = spark.table(name)
-        # Only the catalog entry goes. The scan keeps the files and knows how they are bucketed.
-        spark.sql(f"DROP TABLE {name}")
+        self._table = bucketed(rows.mapInArrow(number, schema), "block", compression="zstd")
 
     def map(self, visit: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``visit(rows)`` for each block, and add the column ``block`` to what it returns."""

@@ -63,7 +63,9 @@ def _sections(turns: DataFrame, order: list, section_turns: int, history: int) -
     short = short.selectExpr("*", "0L AS section", f"{_OWN} AS purpose")
     if not found["n"]:
         return short
-    placed = large_group_positions(lookup(turns, long, "key", "left_semi", found["n"]), ["key"], order, found["n"])
+    placed = large_group_positions(
+        lookup(turns, long, "key", "left_semi", found["n"]), ["key"], order, found["n"]
+    )
     is_system, own = "position = 1 AND role = 'system'", f"(position - 1) DIV {section_turns}"
     last = f"(if({is_system}, group_rows, least(position + {history}, group_rows)) - 1) DIV {section_turns}"
     copies = placed.selectExpr("*", f"explode(sequence({own}, {last})) AS section")
@@ -115,7 +117,7 @@ def format_conversations(
         head, first = rows[0], sum(row["purpose"] != _OWN for row in rows)
         parts = [chat_template.render(row["role"], row["text"]) for row in rows]
         tokens = [len(tokenizer.value.encode("".join(part))) for part in parts]
-        has_system = head["role"] == "system" and head["purpose"] != _HISTORY and (first or not head["section"])
+        has_system = head["purpose"] == _SYSTEM or (head["section"] == 0 and head["role"] == "system")
         # One token of the budget goes to the start mark.
         for repeated, own in choose_windows(tokens, first, has_system, budget - 1, history):
             text, spans = chat_template.START, []
@@ -152,7 +154,8 @@ def _digest_conversation(windows: Iterable[dict]) -> Iterator[tuple]:
             losses.update(target.encode())
             loss_chars += len(target)
         formatted_chars, n_windows = formatted_chars + len(window["text"]), n_windows + 1
-    yield window["conv_id"], n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars, n_windows
+    figures = n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars, n_windows
+    yield window["conv_id"], *figures
 
 
 def read_back(windows: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ _OTHER = ("[ROLE]", "[TURN]", "[/TURN]")
 CONTROL_STRINGS = (START, *(mark for marks in MARKS.values() for mark in marks), *_OTHER)
 
 _CONTROL = re.compile("({})".format("|".join(map(re.escape, CONTROL_STRINGS))))
-# A backslash, or the last character of a control string.
-_TO_ESCAPE = re.compile(r"[\\\]>](?:(?<=\\)|{})".format("|".join(f"(?<={re.escape(s)})" for s in CONTROL_STRINGS)))
+_ENDS_CONTROL = "|".join(f"(?<={re.escape(control)})" for control in CONTROL_STRINGS)
+_TO_ESCAPE = re.compile(rf"\\|[\]>](?:{_ENDS_CONTROL})")
 _ESCAPED = re.compile(r"\\(.)")
 _ROLES = {opening: role for role, (opening, _) in MARKS.items()}
 

@@ -45,8 +45,10 @@ class CoverTree:
 
     Its children are the nodes ``child[n]`` to ``child[n + 1] - 1``; the first shares its centre. Node 0
     is the root. ``floors`` holds, for a tree of queries, a score that each k-th best is known to reach.
+    ``rows`` says where each point stood in the input.
     """
 
+    rows: np.ndarray
     ids: np.ndarray
     points: np.ndarray
     floors: np.ndarray
@@ -74,7 +76,8 @@ class CoverTree:
             child.append(len(nodes))
         narrow = np.min_scalar_type(min(-int(points.max()) - 1, int(points.min()), -1))
         starts, stops = np.array(nodes).T
-        return cls(ids[order], points[order].astype(narrow), floors[order], starts, stops, np.array(radius), np.array(child))
+        members = order, ids[order], points[order].astype(narrow), floors[order]
+        return cls(*members, starts, stops, np.array(radius), np.array(child))
 
     def to_bytes(self) -> bytes:
         np.savez(packed := io.BytesIO(), **vars(self))

@@ -46,6 +46,9 @@ def _is_phone(found: str) -> bool:
     return 8 <= sum(map(str.isdigit, found)) <= 15
 
 
+_NUMBERS = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+
+
 def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
     """The leftmost matches of each kind that do not overlap, if they pass the kind's check."""
     # An address is found from its domain backwards, which takes linear time even in one endless word.
@@ -57,7 +60,7 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
             yield "email", start, done
         else:
             done = start
-    for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    for kind, pattern, is_valid in _NUMBERS:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 

@@ -102,7 +102,9 @@ def _minimizer_runs(window: int, rows: pa.Table) -> pa.Table:
 def _edges(window: int, rows: pa.Table, runs: pa.Table) -> pa.Table:
     walks, first = _Walks(rows, window), _listed_edges(runs)
     hashes = [walks.hash(first, first + window), *walks.neighbours(first, first + window)]
-    return pa.table([*(column.view(np.int64) for column in hashes), first], ["edge", "way_in", "way_out", "first"])
+    return pa.table(
+        [*(column.view(np.int64) for column in hashes), first], ["edge", "way_in", "way_out", "first"]
+    )
 
 
 def _paths(window: int, rows: pa.Table, marks: pa.Table) -> pa.Table:

@@ -45,9 +45,12 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int, int]:
     """The rows that take part, each with a random ``draw``; how many they are, and their width."""
-    rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector"))
-    rows = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    drawn = rows.selectExpr("*", "xxhash64(id, monotonically_increasing_id()) AS draw", f"{NO_SCORE}L AS floor")
+    drawn = (
+        rows.select(F.col(id_col).cast("bigint"), F.col(vector_col).cast("array<bigint>"))
+        .toDF("id", "vector")
+        .where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+        .selectExpr("*", "xxhash64(id, monotonically_increasing_id()) AS draw", f"{NO_SCORE}L AS floor")
+    )
     drawn, found = measure(drawn, n="count(*)", width="coalesce(max(size(vector)), 0)")
     return drawn, found["n"], found["width"]
 
@@ -69,14 +72,25 @@ def _of_cell(values: np.ndarray) -> str:
     return f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)[int(cell)]"
 
 
+def _tree_of(rows: pa.Table, width: int) -> CoverTree:
+    return CoverTree.build(rows["id"].to_numpy(), _matrix(rows["vector"], width), rows["floor"].to_numpy())
+
+
 def _trees(rows: DataFrame, number: str, width: int) -> DataFrame:
     """One cover tree, with its root's figures, for each value of the SQL expression ``number``."""
 
     def build(group: pa.Table) -> pa.Table:
-        tree = CoverTree.build(group["id"].to_numpy(), _matrix(group["vector"], width), group["floor"].to_numpy())
+        tree = _tree_of(group, width)
         centre = tree.points[0].astype(float)
-        values = group["number"][0].as_py(), tree.to_bytes(), centre, np.linalg.norm(centre), tree.radius[0], tree.floors.min()
-        return pa.table([[value] for value in values], ["number", "tree", "centre", "norm", "radius", "floor"])
+        row = {
+            "number": group["number"][0].as_py(),
+            "tree": tree.to_bytes(),
+            "centre": centre,
+            "norm": np.linalg.norm(centre),
+            "radius": tree.radius[0],
+            "floor": tree.floors.min(),
+        }
+        return pa.Table.from_pylist([row])
 
     numbered = rows.selectExpr("id", "vector", "floor", f"{number} AS number")
     grouped = numbered.repartition(task_count(rows.sparkSession), "number").groupBy("number")
@@ -91,25 +105,32 @@ def _meet(queries: DataFrame, data: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _with_floors(queries: DataFrame, forest: DataFrame, k: int, width: int) -> DataFrame:
-    """Give each query the ``floor`` that it finds in the tree ``number``, a ``crowd`` at a time."""
+    """Set each query's ``floor`` to the k-th score that it finds in the tree ``number``.
+
+    A tree's visitors are divided by ``crowd``, so that each group is of bounded size.
+    """
 
     def search(group: pa.Table, home: pa.Table) -> pa.Table:
         if not len(home):
             return group
-        tree = CoverTree.build(np.arange(len(group)), _matrix(group["vector"], width), group["floor"].to_numpy())
-        group = group.take(tree.ids)
-        tree.ids = group["id"].to_numpy()
+        tree = _tree_of(group, width)
         found = DualSearch(tree, CoverTree.from_bytes(home["tree"][0].as_py()), k)
-        return group.set_column(group.column_names.index("floor"), "floor", [found.scores[:, -1].copy()])
+        return group.take(tree.rows).drop_columns("floor").append_column(
+            "floor", [found.scores[:, -1].copy()]
+        )
 
     keys, tasks = ["number", "crowd"], task_count(queries.sparkSession)
     visits = queries.selectExpr("number AS home", "crowd AS visit").distinct()
-    homes = forest.selectExpr("number AS home", "tree").join(visits, "home").repartition(tasks, "home", "visit")
+    homes = forest.selectExpr("number AS home", "tree").join(visits, "home").repartition(
+        tasks, "home", "visit"
+    )
     paired = queries.repartition(tasks, *keys).groupBy(*keys).cogroup(homes.groupBy("home", "visit"))
     return paired.applyInArrow(search, queries.schema)
 
 
-def _unpruned_pairs(query_trees: DataFrame, n_query_trees: int, forest: DataFrame, lanes: int, width: int) -> DataFrame:
+def _unpruned_pairs(
+    query_trees: DataFrame, n_query_trees: int, forest: DataFrame, lanes: int, width: int
+) -> DataFrame:
     """The pairs of trees that their roots do not rule out, dealt into ``lanes`` per tree of queries."""
     query_trees = query_trees.withColumnRenamed("number", "batch")
     roots = query_trees.selectExpr("batch", "struct(centre, norm, radius, floor) AS q")
@@ -153,7 +174,9 @@ def top_k_search(
     home = f"{_of_cell(np.cumsum(shards) - shards)} + pmod(draw, {_of_cell(shards)})"
     forest = _trees(data, home, width)
     crowd = f"pmod(xxhash64(draw), {_of_cell(1 + query_counts // (shards * most))})"
-    queries = _with_floors(queries.selectExpr("*", f"{home} AS number", f"{crowd} AS crowd"), forest, k, width)
+    queries = _with_floors(
+        queries.selectExpr("*", f"{home} AS number", f"{crowd} AS crowd"), forest, k, width
+    )
     # Every tree of queries costs a copy of the data that it meets, so neighbouring cells fill one up.
     place = f"{_of_cell(np.cumsum(query_counts) - query_counts)} + pmod(draw, {_of_cell(query_counts)})"
     query_trees, n_query_trees = _trees(queries, f"({place}) DIV {most}", width), math.ceil(n_queries / most)

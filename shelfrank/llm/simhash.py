@@ -47,7 +47,9 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return F.arrow_udf(of_batch, "bigint")(text)
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, distance: int, id_col: str, text_col: str) -> DataFrame:
+def _with_leaders(
+    docs: DataFrame, shingle_words: int, distance: int, id_col: str, text_col: str
+) -> DataFrame:
     """Each row's ``id``, ``row_key`` and ``fingerprint``, and the ``leader``: the first of its group."""
     simhash = fingerprint(F.col(text_col), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col), simhash))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for their own columns.
-CLASHING = "id doc block offset row_key digest kept size draw weight target copies score fingerprint key".split()
+CLASHING = "id doc block offset row_key digest kept size draw weight target copies score fingerprint key"
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
@@ -19,7 +19,7 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(f"my {name}") for name in [*CLASHING, "a.b"]})
+    return rows.withColumns({name: F.lit(f"my {name}") for name in [*CLASHING.split(), "a.b"]})
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

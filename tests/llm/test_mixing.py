@@ -24,7 +24,9 @@ def brute_force_targets(sizes: dict, weights: dict, budget: float, max_epochs: f
 @pytest.mark.parametrize("volume", [0.5, 1.9, 3.0])
 def test_excess_is_shared_again_until_no_source_is_over(spark, volume):
     sizes, weights = {n: 3**n for n in range(9)}, {n: 1.0 + n % 4 for n in range(9)}
-    sources = frame(spark, "n int, source_size bigint, weight double", [(n, sizes[n], weights[n]) for n in sizes])
+    sources = frame(
+        spark, "n int, source_size bigint, weight double", [(n, sizes[n], weights[n]) for n in sizes]
+    )
     budget = volume * sum(sizes.values())
     expected = brute_force_targets(sizes, weights, budget, 2.0)
     assert_same_rows(fill_targets(sources, budget, 2).select("n", "target"), list(expected.items()))

@@ -49,7 +49,9 @@ def brute_force(text: str) -> list[tuple]:
 
 
 @settings(max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@._-+ (é01", "a@b.c", "1.2.3", "256", "0007", "4111111111111111", "+1 555"])))
+@given(
+    st.lists(st.sampled_from([*"a@._-+ (é01", "a@b.c", "1.2.3", "256", "0007", "4111111111111111", "+1 555"]))
+)
 def test_plain_spans_equal_the_patterns(pieces):
     text = "".join(pieces)
     assert [span[:3] for span in find_spans(text) if not span.disguised] == brute_force(text)

@@ -11,7 +11,9 @@ from tests.support import arrow_table
 # "grobnik" is an insult made up for the test.
 CLEAN = [(n, prose(n, 30, 200), "abc"[n % 3]) for n in range(300)]
 TOXIC = [(n, f"{prose(n, 30, 200)} grobnik", "a") for n in range(300, 340)]
-ODD = [(400, prose(0, 20_000, 200), None), (401, prose(0, 20_001, 200), None), (402, None, "b"), (403, " ", "b")]
+ODD = [
+    (400, prose(0, 20_000, 200), None), (401, prose(0, 20_001, 200), None), (402, None, "b"), (403, " ", "b")
+]
 ODD += [(404, CLEAN[0][1].upper(), "c"), CLEAN[1], (None, "without an id", "c")]
 
 

@@ -16,8 +16,15 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     results = []
     for doc_id, words in docs:
         starts = range(len(words) - window + 1) if doc_id is not None else []
-        gone = {n for at in starts if earliest[tuple(words[at : at + window])] < doc_id for n in range(at, at + window)}
-        results.append((doc_id, [word for n, word in enumerate(words) if n not in gone], len(words), len(gone)))
+        gone = {
+            n
+            for at in starts
+            if earliest[tuple(words[at : at + window])] < doc_id
+            for n in range(at, at + window)
+        }
+        results.append(
+            (doc_id, [word for n, word in enumerate(words) if n not in gone], len(words), len(gone))
+        )
     return results
 
 
@@ -38,17 +45,26 @@ def test_copies_passages_and_odd_rows(spark):
     rows = [(None, " ".join(passage)), (-3, None), (-2, ""), (-1, prose(1, 70)), (-1, prose(1, 70))]
     for doc_id in chance.sample(range(1000), 150):
         start = chance.randrange(200)
-        quoted = [word if chance.random() > 0.01 else "typo" for word in passage[start : start + chance.randrange(45, 130)]]
-        rows.append((doc_id, "\n".join([prose(doc_id + 9, doc_id % 7), *quoted, prose(doc_id + 5000, doc_id % 3)])))
+        quoted = [
+            word if chance.random() > 0.01 else "typo"
+            for word in passage[start : start + chance.randrange(45, 130)]
+        ]
+        rows.append(
+            (doc_id, "\n".join([prose(doc_id + 9, doc_id % 7), *quoted, prose(doc_id + 5000, doc_id % 3)]))
+        )
     rows += [(1000 + n, "la " * (48 + n) + "di da " * 40 * (n % 2)) for n in range(6)]
     rows += [(2000 + n, prose(2, 60)) for n in range(200)]
-    rows += [(3000, prose(3, 50_000)), (3001, "new " + prose(3, 60_000)), (3002, prose(4, 60) + " " + prose(4, 60))]
+    rows += [
+        (3000, prose(3, 50_000)), (3001, "new " + prose(3, 60_000)), (3002, prose(4, 60) + " " + prose(4, 60))
+    ]
     assert_equals_brute_force(spark, rows, 50)
 
 
 def test_what_is_left_keeps_its_white_space(spark):
     docs = documents(spark, [(1, "é b c"), (2, "Ä\tx é  b\nc y\n"), (3, "É b c")])
-    expected = [(1, "é b c", 3, 0, []), (2, "Ä\tx  y\n", 6, 3, [{"start": 2, "end": 5}]), (3, "É b c", 3, 0, [])]
+    expected = [
+        (1, "é b c", 3, 0, []), (2, "Ä\tx  y\n", 6, 3, [{"start": 2, "end": 5}]), (3, "É b c", 3, 0, [])
+    ]
     assert_same_rows(remove_repeats(docs, 3), expected)
 
 

@@ -13,7 +13,9 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 def clustered(count: int, width: int, clusters: int) -> np.ndarray:
     chance = np.random.default_rng(5)
     centres = chance.normal(0, 100, (clusters, width))
-    return (centres[chance.integers(clusters, size=count)] + chance.normal(0, 5, (count, width))).astype(np.int64)
+    return (
+        centres[chance.integers(clusters, size=count)] + chance.normal(0, 5, (count, width))
+    ).astype(np.int64)
 
 
 def tree_of(ids: np.ndarray, points: np.ndarray) -> CoverTree:
@@ -23,7 +25,9 @@ def tree_of(ids: np.ndarray, points: np.ndarray) -> CoverTree:
 def brute_force(queries: list[tuple], data: list[tuple], k: int) -> list[tuple]:
     results = []
     for query_id, query in queries:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), n) for n, vector in data if n != query_id)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(query, vector)), n) for n, vector in data if n != query_id
+        )
         results += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(scores[:k], 1)]
     return results
 
@@ -49,7 +53,14 @@ def test_clustered_vectors_are_mostly_pruned_and_the_result_is_exact():
 
 def test_ties_copies_and_odd_vectors_equal_brute_force(spark, any_limits):
     data = list(enumerate(clustered(200, 3, 4).tolist())) + [(n, [90, 90, 90]) for n in range(200, 330)]
-    data += [(-5, [0, 0, 0]), (400, []), (405, [7]), (410, [2**30 + 1, 1, 0]), (411, [2**30 + 1, 2, 0]), (411, [9, 9, 9])]
+    data += [
+        (-5, [0, 0, 0]),
+        (400, []),
+        (405, [7]),
+        (410, [2**30 + 1, 1, 0]),
+        (411, [2**30 + 1, 2, 0]),
+        (411, [9, 9, 9]),
+    ]
     unusable = [(None, [1, 2, 3]), (500, None), (505, [1, None, 3])]
     vectors = with_clashing_columns(frame(spark, SCHEMA, data + unusable))
     expected = brute_force([row for row in data if row[0] % 5 == 0], data, 4)

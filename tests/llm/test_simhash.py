@@ -46,7 +46,9 @@ def skewed_fingerprints() -> list[int]:
 @pytest.mark.parametrize("distance, parts, max_cell", [(2, None, 1024), (2, 2, 1024), (2, 3, 2), (3, 3, 3)])
 def test_no_link_is_lost_or_invented(spark, distance, parts, max_cell):
     values = skewed_fingerprints()
-    links = hamming_links(frame(spark, "fingerprint bigint", [(value,) for value in values]), distance, parts, max_cell)
+    links = hamming_links(
+        frame(spark, "fingerprint bigint", [(value,) for value in values]), distance, parts, max_cell
+    )
     assert all(((high ^ low) % 2**64).bit_count() <= distance for high, low in links.collect())
     roots = dict(connected_components(links).collect())
     assert [roots.get(value, value) for value in values] == brute_force_groups(values, values, distance)
@@ -64,25 +66,40 @@ def test_correlated_bits_share_a_part_and_thresholds_avoid_it(spark):
     bits[:, ::3] = bits[:, :1]
     assert sorted(group_bits(bits.T @ bits / len(bits), 3)[0]) == list(range(0, 64, 3))
     values = np.packbits(bits, axis=1, bitorder="little").view(np.int64).ravel()
-    layout = Partitioning(frame(spark, "fingerprint bigint", [(value,) for value in values.tolist()]), 4000, 2, 3)
+    layout = Partitioning(
+        frame(spark, "fingerprint bigint", [(value,) for value in values.tolist()]), 4000, 2, 3
+    )
     assert (allocate(layout.costs(values))[0] == -1).all()
     assert (part_count(10**6, 2), part_count(10**10, 2)) == (3, 2)
 
 
 def test_a_long_chain_and_a_large_star_are_one_component_each(spark, any_limits):
     chain = random.Random(10).sample(range(200), 200)
-    links = [(max(pair), min(pair)) for pair in itertools.pairwise(chain)] + [(999, n) for n in range(500, 900)]
+    links = [(max(pair), min(pair)) for pair in itertools.pairwise(chain)] + [
+        (999, n) for n in range(500, 900)
+    ]
     expected = [(n, 0) for n in chain] + [(n, 500) for n in [*range(500, 900), 999]]
     assert_same_rows(connected_components(frame(spark, "high bigint, low bigint", links)), expected)
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     long = prose(1, 70_000)
-    rows = [(9, None), (8, " \n"), (1, "One"), (2, "one"), (3, "É two"), (4, "é two"), (5, long), (6, f"{long} more")]
+    rows = [
+        (9, None),
+        (8, " \n"),
+        (1, "One"),
+        (2, "one"),
+        (3, "É two"),
+        (4, "é two"),
+        (5, long),
+        (6, f"{long} more"),
+    ]
     rows += [(7, "a b c d"), (7, "a b c d"), (7, "A  b c d"), (None, "ONE"), (None, "all alone")]
     leaders = [8, 8, 1, 1, 3, 4, 5, 5, 7, 7, 7, 1, None]
     docs = documents(spark, rows)
-    expected = [(n, signed(brute_force_fingerprint(text)), leader) for (n, text), leader in zip(rows, leaders)]
+    expected = [
+        (n, signed(brute_force_fingerprint(text)), leader) for (n, text), leader in zip(rows, leaders)
+    ]
     assert_same_rows(near_duplicate_groups(docs), expected)
     kept = drop_near_duplicates(docs).collect()
     assert set(kept) <= set(docs.collect())

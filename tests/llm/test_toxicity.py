@@ -46,16 +46,25 @@ def test_the_risk_and_its_gradient(prior, is_clamped):
 
 def test_without_examples_every_text_scores_the_prior(spark):
     docs, empty = documents(spark, ROWS[:3]), documents(spark, [])
-    assert [row[0] for row in docs.select(fit_toxicity(empty, docs, 0.2).score()).collect()] == [pytest.approx(0.2)] * 3
+    assert [row[0] for row in docs.select(fit_toxicity(empty, docs, 0.2).score()).collect()] == [
+        pytest.approx(0.2)
+    ] * 3
     assert fit_toxicity(docs.limit(1), docs, 0.2).drop_toxic(empty).count() == 0
 
 
 def test_held_out_labels_move_no_score(spark):
     docs = documents(spark, ROWS)
-    labels = frame(spark, "doc_id bigint, toxic int", [*((n, int(n % 10 == 0)) for n in range(900)), (None, 1), (950, None)])
-    flipped = labels.withColumn("toxic", F.when(queries.is_held_out(F.col("doc_id")), 1).otherwise(F.col("toxic")))
+    labels = frame(
+        spark,
+        "doc_id bigint, toxic int",
+        [*((n, int(n % 10 == 0)) for n in range(900)), (None, 1), (950, None)],
+    )
+    flipped = labels.withColumn(
+        "toxic", F.when(queries.is_held_out(F.col("doc_id")), 1).otherwise(F.col("toxic"))
+    )
     first, second = (queries.toxicity_model(docs, own) for own in (labels, flipped))
-    assert len(first.weights) and first.weights.tolist() == second.weights.tolist() and first.bias == second.bias
+    assert len(first.weights) and first.weights.tolist() == second.weights.tolist()
+    assert first.bias == second.bias
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
