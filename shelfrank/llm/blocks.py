@@ -42,7 +42,7 @@ class Blocks:
     def map(self, visit: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``visit(rows)`` for each block, and add the column ``block`` to what it returns."""
         return self._table.groupBy("block").applyInArrow(
-            lambda rows: _labelled(visit(rows.sort_by("offset")), rows), f"{schema}, block bigint"
+            lambda rows: _labelled(visit(_in_order(rows)), rows), f"{schema}, block bigint"
         )
 
     def map_with(
@@ -51,10 +51,14 @@ class Blocks:
         """Like ``map``, but as ``visit(rows, notes)``, with the ``notes`` that name the block."""
         paired = self._table.groupBy("block").cogroup(notes.groupBy("block"))
         return paired.applyInArrow(
-            lambda rows, own: _labelled(visit(rows.sort_by("offset"), own), rows), f"{schema}, block bigint"
+            lambda rows, own: _labelled(visit(_in_order(rows), own), rows), f"{schema}, block bigint"
         )
 
 
+def _in_order(rows: pa.Table) -> pa.Table:
+    return rows.sort_by("offset") if (np.diff(rows["offset"]) < 0).any() else rows
+
+
 def _labelled(result: pa.Table, rows: pa.Table) -> pa.Table:
     # Arrow would keep the block's working memory for itself, where NumPy cannot reuse it.
     pa.default_memory_pool().release_unused()

@@ -79,6 +79,7 @@ class PieceModel:
         surfaces = dict(zip(ids, spelled)) | {n: bytes([byte]) for byte, n in self.byte_ids.items()}
         surfaces[self.unknown_id] = trainer.unk_surface.encode()
         self._surfaces = pa.array([surfaces.get(n, b"") for n in range(len(model.pieces))], pa.binary())
+        self.sizes = pc.binary_length(self._surfaces).to_numpy()
 
     def normalise(self, texts: Sequence[bytes]) -> list[bytes]:
         """The texts after the model's own normalisation, which may put a space in front."""

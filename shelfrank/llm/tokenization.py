@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.blocks import PARTITION_SHIFT, Blocks
 from shelfrank.llm.lattice import segment_words
 from shelfrank.llm.piece_model import SPACE_MARK, PieceModel
-from shelfrank.llm.words import as_bytes, portions, slice_hashes, text_of
+from shelfrank.llm.words import as_bytes, leading_bytes, portions, slice_hashes, text_of
 from shelfrank.session import spread
 
 # The blocks of 2^7 input partitions share their words, in this many lots. So the requests for one
@@ -51,9 +51,10 @@ class _Vocabulary:
         chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
         words = chunks[0].dictionary
         sizes = pc.binary_length(words).to_numpy().astype(np.int64)
-        lots = slice_hashes(words.buffers()[2].to_pybytes(), np.cumsum(sizes) - sizes, sizes) % _LOTS
-        lots[sizes > max_word_bytes] = _LOTS
-        order = np.argsort(lots.astype(np.uint16), kind="stable")
+        slices = words.buffers()[2].to_pybytes(), np.cumsum(sizes) - sizes, sizes
+        lots = np.where(sizes > max_word_bytes, _LOTS, slice_hashes(*slices) % _LOTS).astype(np.uint16)
+        # Within a lot the order is roughly alphabetical, which compresses well in the shuffles.
+        order = np.lexsort((leading_bytes(*slices).byteswap(), lots))
         asked, endless = np.split(order, [np.count_nonzero(lots < _LOTS)])
         self.words, self.lots = words.take(asked), lots[asked].astype(np.int64)
         self.endless = words.take(endless).to_pylist()
@@ -74,21 +75,21 @@ class _Vocabulary:
         return chunks
 
 
-def _word_ids(answers: pa.Table, model: PieceModel) -> pa.ListArray:
+def _word_ids(words: pa.Array, answers: pa.Table, model: PieceModel) -> pa.ListArray:
     """The ids of each requested word, with the model's fallback for characters that are no piece."""
-    answers = answers.sort_by("lot")
-    ids, counts = (pc.list_flatten(answers[name]).to_numpy() for name in ("ids", "counts"))
+    ids = pc.list_flatten(answers.sort_by("lot")["ids"]).to_numpy()
     missing = np.flatnonzero(ids < 0)
-    fallbacks = [
-        [model.byte_ids[byte] for byte in chr(-1 - code).encode()] if model.byte_ids else [model.unknown_id]
-        for code in ids[missing].tolist()
-    ]
-    widths = np.ones(len(ids), np.int32)
-    widths[missing] = list(map(len, fallbacks))
-    ids = np.repeat(ids, widths)
-    ids[ids < 0] = [piece for fallback in fallbacks for piece in fallback]
-    offsets = np.append(0, np.cumsum(widths))[np.append(0, np.cumsum(counts))]
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+    chars = [chr(-1 - code).encode() for code in ids[missing].tolist()]
+    sizes = model.sizes[np.maximum(ids, 0)]
+    sizes[missing] = list(map(len, chars))
+    if model.byte_ids:
+        ids = np.repeat(ids, np.where(ids < 0, sizes, 1))
+        ids[ids < 0] = [model.byte_ids[byte] for byte in b"".join(chars)]
+        sizes = model.sizes[ids]
+    else:
+        ids = np.where(ids < 0, model.unknown_id, ids)
+    ends = np.searchsorted(np.cumsum(sizes), np.cumsum(pc.binary_length(words)), "right")
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
 
 
 def _merge_unknown(id_lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
@@ -100,7 +101,7 @@ def _merge_unknown(id_lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
 
 
 def _answers(requests: DataFrame, model: PieceModel) -> DataFrame:
-    """Per request, the ``ids`` of all its words and their ``counts``. One shuffle serves every step."""
+    """Per request, the ``ids`` of all its words in one list. One shuffle serves every step."""
     region = f"shiftright(block, {PARTITION_SHIFT + _REGION_BITS})"
     lots = spread(requests.selectExpr("block", f"{region} * {_LOTS} + lot AS lot", "words"), "lot")
     asked = lots.selectExpr("block", "lot", f"posexplode(split(words, '{SPACE_MARK}')) AS (place, word)")
@@ -109,9 +110,9 @@ def _answers(requests: DataFrame, model: PieceModel) -> DataFrame:
         "lot", "ids", "inline_outer(askers)"
     )
     gathered = answered.groupBy("block", "lot").agg(
-        F.expr("sort_array(collect_list(struct(place, size(ids) AS count, ids))) AS words")
+        F.expr("sort_array(collect_list(struct(place, ids))) AS words")
     )
-    return gathered.selectExpr("block", "lot", "words.count AS counts", "flatten(words.ids) AS ids")
+    return gathered.selectExpr("block", "lot", "flatten(words.ids) AS ids")
 
 
 def encode(
@@ -120,7 +121,7 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_word_bytes: int = 512,
-    block_bytes: int = 16 * 2**20,
+    block_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """For every row its id, the piece ``ids`` of its whole text, ``n_tokens`` and ``round_trip``.
 
@@ -141,7 +142,7 @@ def encode(
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         vocabulary = _Vocabulary(block, model, max_word_bytes)
         endless = pa.array(model.encode_whole(vocabulary.endless), pa.list_(pa.int32()))
-        chunks = vocabulary.spell(pa.concat_arrays([_word_ids(answers, model), endless]))
+        chunks = vocabulary.spell(pa.concat_arrays([_word_ids(vocabulary.words, answers, model), endless]))
         if not model.byte_ids:
             chunks = [_merge_unknown(chunk, model.unknown_id) for chunk in chunks]
         decoded = (text for chunk in chunks for text in model.decode(chunk))
