@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,12 +24,12 @@ from shelfrank.sources.scratch import measure
 # Why a turn is in a section, in the order in which they come.
 _SYSTEM, _HISTORY, _OWN = range(3)
 _WINDOWS = (
-    "conv_id bigint, first_turn bigint, n_turns int, n_repeated int, text string, "
+    "conv_id bigint, first_turn bigint, n_turns int, n_repeated int, is_last boolean, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>, n_tokens bigint"
 )
 _DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_windows bigint"
+    "digests struct<n_turns: bigint, turns_sha256: string, loss_chars: bigint, loss_sha256: string, "
+    "formatted_chars: bigint, n_windows: bigint>"
 )
 _ROWS_PER_BATCH = 512
 
@@ -56,11 +56,11 @@ def choose_windows(
 
 
 def _sections(turns: DataFrame, order: list, section_turns: int, history: int) -> DataFrame:
-    """Add ``section`` and ``purpose``. Each later section gets copies of the turns it may repeat."""
+    """Add ``section``, ``purpose`` and ``is_last``. Later sections get copies of turns they may repeat."""
     lengths = turns.groupBy("key").count().where(F.col("count") > section_turns)
     long, found = measure(lengths.select("key"), n="count(*)")
     short = lookup(turns, long, "key", "left_anti", found["n"])
-    short = short.selectExpr("*", "0L AS section", f"{_OWN} AS purpose")
+    short = short.selectExpr("*", "0L AS section", f"{_OWN} AS purpose", "true AS is_last")
     if not found["n"]:
         return short
     placed = large_group_positions(
@@ -70,23 +70,25 @@ def _sections(turns: DataFrame, order: list, section_turns: int, history: int) -
     last = f"(if({is_system}, group_rows, least(position + {history}, group_rows)) - 1) DIV {section_turns}"
     copies = placed.selectExpr("*", f"explode(sequence({own}, {last})) AS section")
     purpose = f"CASE WHEN section = {own} THEN {_OWN} WHEN {is_system} THEN {_SYSTEM} ELSE {_HISTORY} END"
-    return short.unionByName(copies.withColumn("purpose", F.expr(purpose)).drop("position", "group_rows"))
+    is_last = f"section = (group_rows - 1) DIV {section_turns} AS is_last"
+    return short.unionByName(
+        copies.selectExpr("* EXCEPT (position, group_rows)", f"{purpose} AS purpose", is_last)
+    )
 
 
-def _map_groups(rows: DataFrame, keys: list[str], order: list, visit, schema: str) -> DataFrame:
-    """Stream each group's rows, in order and as dicts, through ``visit``, which yields tuples."""
+def _map_runs(
+    rows: DataFrame, keys: list[str], visit: Callable[[Iterator[dict]], Iterable], schema: str
+) -> DataFrame:
+    """Stream each run of rows with equal ``keys``, as dicts, through ``visit``, which yields rows."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = []
-        for _, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys)):
-            results += visit(group)
-            if len(results) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
-                results = []
-        yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+        runs = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+        results = (result for _, own in runs for result in visit(own))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def format_conversations(
@@ -99,7 +101,7 @@ def format_conversations(
     """Turn rows ``(conv_id, turn, role, text)`` into windows of whole turns; see ``choose_windows``.
 
     A window has ``conv_id``; ``first_turn`` and ``n_turns``, the place (from 0) and number of its own
-    turns; ``n_repeated``, the turns before them; the formatted ``text``; ``n_tokens``; and
+    turns; ``n_repeated``, the turns before them; ``is_last``; the formatted ``text``; ``n_tokens``; and
     ``loss_spans``, the code points of its own assistant texts. Repeated turns are never under the
     loss. Turns are measured one by one, marks included, with the SentencePiece model at ``model_path``.
     No turn is cut: one that is too long gets a window of its own, whose ``n_tokens`` exceeds the budget.
@@ -128,7 +130,8 @@ def format_conversations(
                 text += opening + body + closing
             place = head["section"] * section_turns + own.start - first
             n_tokens = 1 + sum(tokens[number] for number in [*repeated, *own])
-            yield head["conv_id"], place, len(own), len(repeated), text, spans, n_tokens
+            is_last = head["is_last"] and own.stop == len(rows)
+            yield head["conv_id"], place, len(own), len(repeated), is_last, text, spans, n_tokens
 
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
@@ -139,10 +142,16 @@ def format_conversations(
     )
     order = [F.asc_nulls_last("turn"), "role", "text"]
     sections = _sections(rows, order, section_turns, history).drop("key")
-    return _map_groups(sections, ["conv_id", "section"], ["purpose", *order], format_section, _WINDOWS)
+    keys = ["conv_id", "section"]
+    return _map_runs(
+        sections.repartition(*keys).sortWithinPartitions(*keys, "purpose", *order),
+        keys,
+        format_section,
+        _WINDOWS,
+    )
 
 
-def _digest_conversation(windows: Iterable[dict]) -> Iterator[tuple]:
+def _digests(windows: Iterable[dict]) -> tuple:
     turns, losses = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_windows = 0
     for window in windows:
@@ -154,16 +163,33 @@ def _digest_conversation(windows: Iterable[dict]) -> Iterator[tuple]:
             losses.update(target.encode())
             loss_chars += len(target)
         formatted_chars, n_windows = formatted_chars + len(window["text"]), n_windows + 1
-    figures = n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars, n_windows
-    yield window["conv_id"], *figures
+    return n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars, n_windows
+
+
+def _digest_if_whole(windows: Iterator[dict]) -> Iterator[dict]:
+    """Replace windows that happen to be a whole, short conversation in order by their digests."""
+    some = list(islice(windows, _ROWS_PER_BATCH))
+    starts = accumulate((window["n_turns"] for window in some), initial=0)
+    if some[-1]["is_last"] and all(window["first_turn"] == start for window, start in zip(some, starts)):
+        some = [{"conv_id": some[0]["conv_id"], "digests": _digests(some)}]
+    return chain(some, windows)
+
+
+def _digest_the_rest(rows: Iterator[dict]) -> Iterator[tuple]:
+    head = next(rows)
+    done = head["digests"]
+    yield head["conv_id"], tuple(done.values()) if done else _digests(chain([head], rows))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
     """Audit formatted windows: parse them again and digest, per conversation, what a trainer would see.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn once, and ``loss_sha256``
-    the unescaped text under the loss. A digest cannot be made in parts, so a conversation's windows
-    stream through one task, which holds only a batch of them at a time.
+    the unescaped text under the loss. Conversations that lie together are digested before the shuffle.
+    A digest cannot be made in parts, so each of the others streams through one task, a batch at a time.
     """
-    needed = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
-    return _map_groups(needed, ["conv_id"], ["first_turn"], _digest_conversation, _DIGESTS)
+    needed = windows.select(*StructType.fromDDL(_WINDOWS).names)
+    combined = _map_runs(needed, ["conv_id"], _digest_if_whole, f"{_WINDOWS}, {_DIGESTS}")
+    gathered = combined.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    digested = _map_runs(gathered, ["conv_id"], _digest_the_rest, f"conv_id bigint, {_DIGESTS}")
+    return digested.select("conv_id", "digests.*")
