@@ -18,7 +18,7 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
 
     No source gets more than ``max_epochs`` times its ``source_size``. What the clamped ones cannot
     take is shared again among the others, until none is above its limit. If all reach it, the rest
-    of the budget stays unused. Each pass brings three sums to the driver, however many sources.
+    of the budget stays unused. Each pass collects three sums, however many sources there are.
     """
     limit, weight = F.col("source_size") * float(max_epochs), F.col("weight")
     level, clamped = 0.0, -1
@@ -36,8 +36,7 @@ def _cuts(units: DataFrame, quotas: DataFrame, n_sources: int) -> DataFrame:
     """Find the ``draw`` at which each source's sizes, added in that order, pass its quota ``rest``.
 
     Histograms narrow the place down one byte of the draw at a time, until few enough rows are left
-    to sort, so a hot source never reaches one task. ``inclusive`` says whether the total comes
-    nearer to the quota with the document at the cut than without it.
+    to sort, so a hot source never reaches one task. ``rest`` becomes what is missing before the cut.
     """
     inside, shift = lookup(units, quotas, "source_key", table_rows=n_sources), 64 - _DIGIT_BITS
     while True:
@@ -48,13 +47,21 @@ def _cuts(units: DataFrame, quotas: DataFrame, n_sources: int) -> DataFrame:
         edges = bins.withColumn("rest", F.expr(f"rest - {before}")).where("rest >= 0 AND rest < words")
         edges, found = measure(edges, largest="coalesce(max(rows), 0)")
         if not shift:
-            return edges.selectExpr("source_key", "cut", "2 * rest > words AS inclusive")
+            return edges.select("source_key", "cut", "rest")
         binned = units.withColumn("cut", F.shiftright("draw", shift))
         keys = ["source_key", "cut"]
         inside = lookup(binned, edges.select(*keys, "rest"), keys, table_rows=n_sources)
         shift = 0 if found["largest"] <= max_group_rows(units.sparkSession) else shift - _DIGIT_BITS
 
 
+def _fillers(units: DataFrame, cuts: DataFrame, n_sources: int) -> DataFrame:
+    """Per source, the draw of the one further document that best fills what is missing, if any helps."""
+    later = lookup(units, cuts, "source_key", table_rows=n_sources).where("draw >= cut AND size < 2 * rest")
+    misses = later.groupBy("source_key", "rest", "draw").agg(F.expr("abs(sum(size) - rest) AS miss"))
+    best = F.expr("min_by(draw, struct(miss, draw)) AS filler")
+    return misses.where("miss < rest").groupBy("source_key").agg(best)
+
+
 def _source_key(source_col: str) -> Column:
     """A join key under which the null source equals itself."""
     return F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("source_key")
@@ -74,8 +81,9 @@ def plan_mix(
 
     The sources share ``volume`` times all words by ``weights``, a table of ``(source, weight)``; see
     ``fill_targets``. Every document is taken once per whole epoch of its source. For the fraction
-    that is left, documents are taken in seeded random order, so that the source misses its target by
-    half a document at most. Rows with the same id and text share one draw and count as one document.
+    that is left, documents are taken in seeded random order while they fit, and then the one that best
+    fills the gap. So a source misses its target by half a document at most, and mostly by far less.
+    Rows with the same id and text share one draw and count as one document.
 
     Returns per row ``doc`` (the row itself), ``size`` (its words), ``source_size``, ``target`` and
     ``copies``. A null text has no words. Null is a source like any other. A source without words, or
@@ -104,8 +112,10 @@ def plan_mix(
         "source_key", "source_size", "target", f"{goal} DIV {size} AS epochs", f"{goal} % {size} AS rest"
     )
     cuts = _cuts(units, quotas.where("rest > 0").select("source_key", "rest"), found["n"])
-    rules = lookup(quotas, cuts, "source_key", "left", found["n"])
-    copies = "epochs + if(draw < cut OR draw = cut AND inclusive, 1, 0) AS copies"
+    rules = quotas
+    for more in (cuts.drop("rest"), _fillers(units, cuts, found["n"])):
+        rules = lookup(rules, more, "source_key", "left", found["n"])
+    copies = "epochs + if(draw < cut OR draw = filler, 1, 0) AS copies"
     planned = lookup(sized, rules, "source_key", "left", found["n"])
     return planned.selectExpr("doc", "size", "source_size", "target", copies)
 
