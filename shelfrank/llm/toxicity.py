@@ -116,13 +116,15 @@ def pu_risk(
     return missed + false_alarms, all_slope - 2 * prior * toxic_slope
 
 
-def minimise_risk(toxic: Sample, unlabelled: Sample, prior: float, n_features: int) -> np.ndarray:
-    """Weights and bias by projected Adam steps on the risk plus a cost on the sum of the weights.
+def _highest_bias(prior: float) -> float:
+    """Finding no sign of abuse is no sign of it: such a text scores the prior at most, and is kept."""
+    score = min(prior, THRESHOLD / 2)
+    return float(np.log(score / (1 - score)))
 
-    The bias stays at or below the prior's log-odds: finding no sign of abuse is no sign of it.
-    """
-    log_odds = np.log(prior / (1 - prior))
-    parameters = np.append(np.zeros(n_features), log_odds)
+
+def minimise_risk(toxic: Sample, unlabelled: Sample, prior: float, n_features: int) -> np.ndarray:
+    """Weights and bias by projected Adam steps on the risk plus a cost on the sum of the weights."""
+    parameters = np.append(np.zeros(n_features), _highest_bias(prior))
     cost = np.append(np.full(n_features, _WEIGHT_COST * prior / toxic.size), 0)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
@@ -130,7 +132,7 @@ def minimise_risk(toxic: Sample, unlabelled: Sample, prior: float, n_features: i
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.9 * energy + 0.1 * slope**2
         unbias = 1 - 0.9**step
         parameters -= _RATE * (1 - step / _STEPS) * momentum / unbias / (np.sqrt(energy / unbias) + 1e-12)
-        parameters = np.append(np.maximum(parameters[:-1], 0), min(parameters[-1], log_odds))
+        parameters = np.append(np.maximum(parameters[:-1], 0), min(parameters[-1], _highest_bias(prior)))
     return parameters
 
 
@@ -163,13 +165,16 @@ def _text_counts(texts: DataFrame, features: np.ndarray) -> np.ndarray:
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(features))
 
 
-def telling_features(among_toxic: np.ndarray, expected: np.ndarray, prior: float) -> np.ndarray:
-    """Which features the examples have far more often than the ``expected`` count of random texts.
+def telling_features(
+    toxic_share: np.ndarray, usual_share: np.ndarray, n_toxic: int, prior: float
+) -> np.ndarray:
+    """Which features a far larger share of the ``n_toxic`` examples has than texts usually do.
 
     The surplus must be beyond chance, and imply that over a third of the texts with it are toxic.
     """
-    lift = among_toxic / expected
-    return (lift > max(1, 1 / (3 * prior))) & (among_toxic * (np.log(lift) - 1) + expected >= _EVIDENCE)
+    seen, usual = (np.stack([share, 1 - share]).clip(1e-12) for share in (toxic_share, usual_share))
+    evidence = n_toxic * (seen * np.log(seen / usual)).sum(axis=0)
+    return (toxic_share > usual_share * max(1, 1 / (3 * prior))) & (evidence >= _EVIDENCE)
 
 
 def _sample(texts: DataFrame, total: int, most: int, features: np.ndarray, seed: int) -> Sample:
@@ -205,7 +210,7 @@ def fit_toxicity(
     of at most ``max_toxic`` and ``max_unlabelled`` rows. Ids only serve to draw these samples.
 
     Null texts are empty and repeated rows count again. If either table is empty, nothing can be
-    learnt and every text scores the prior.
+    learnt and every text scores the prior, or 0.25 if that is less.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
@@ -213,12 +218,12 @@ def fit_toxicity(
     columns = [F.col(id_col).alias("id"), text_of(text_col).alias("text")]
     (toxic, found), unlabelled = measure(toxic.select(*columns), n="count(*)"), unlabelled.select(*columns)
     n_toxic, n_unlabelled = found["n"], unlabelled.count()
-    uninformed = ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(prior / (1 - prior))))
+    uninformed = ToxicityModel(np.empty(0, np.int64), np.empty(0), _highest_bias(prior))
     if not n_toxic or not n_unlabelled:
         return uninformed
     features, among_toxic = _common_features(toxic.select("text"), max_features)
     among_all = np.maximum(_text_counts(unlabelled.select("text"), features), 1)
-    features = features[telling_features(among_toxic, among_all * n_toxic / n_unlabelled, prior)]
+    features = features[telling_features(among_toxic / n_toxic, among_all / n_unlabelled, n_toxic, prior)]
     examples = _sample(toxic, n_toxic, max_toxic, features, seed)
     others = _sample(unlabelled, n_unlabelled, max_unlabelled, features, seed)
     if not examples.size or not others.size:

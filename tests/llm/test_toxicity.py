@@ -52,6 +52,13 @@ def test_without_examples_every_text_scores_the_prior(spark):
     assert fit_toxicity(docs.limit(1), docs, 0.2).drop_toxic(empty).count() == 0
 
 
+def test_a_handful_of_examples_and_a_high_prior_still_spare_clean_text(spark):
+    rows = [(n, prose(n, 20) + " grobnik" * (n < 18)) for n in range(30)]
+    docs = documents(spark, rows)
+    kept = fit_toxicity(docs.where("doc_id < 15"), docs, prior=0.6).drop_toxic(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(18, 30))
+
+
 def test_held_out_labels_move_no_score(spark):
     docs = documents(spark, ROWS)
     labels = frame(
