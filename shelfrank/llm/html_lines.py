@@ -58,6 +58,10 @@ class Element:
     has_title: bool = False
     article: Element | None = field(default=None, repr=False)
 
+    @property
+    def declares_article(self) -> bool:
+        return self.tag == "main" or (self.tag == "article" and self.has_title)
+
 
 @dataclass(slots=True)
 class Line:
@@ -97,42 +101,46 @@ class Page(HTMLParser):
         self._end_line()
         for element in self._open:
             element.stop = len(self.lines)
-        self._spread_marks()
+        self._mark_furniture()
+        self._mark_article()
 
-    def _spread_marks(self) -> None:
-        """Pass titles up the tree, and furniture and the declared article down.
+    def _wrappers(self) -> set[Element]:
+        """Pass titles up the tree, and find the elements that hold the content whatever their name.
 
-        An element around ``main``, around an article with a title, or around a title and most of the
-        text is a wrapper, whatever its name. An article within another is a reader's comment. Of several
-        articles without a title, such as teasers, none counts as declared.
+        These are ``main``, an article with a title, a division with a title and three quarters of the
+        text, and all that is around them.
         """
         sums, wrappers = list(accumulate((len(line.text) for line in self.lines), initial=0)), set()
         for element in reversed(self.elements[1:]):
             element.parent.has_title |= element.has_title or element.tag == "h1"
-            if element.tag == "main" or (element.tag == "article" and element.has_title):
-                wrappers.add(element)
-            elif element.has_title and element.tag in ("div", "form"):
-                if 4 * (sums[element.stop] - sums[element.first]) > 3 * sums[-1]:
-                    wrappers.add(element)
-            if element in wrappers:
-                wrappers.add(element.parent)
-        articles = []
+            has_most = element.has_title and sums[element.stop] - sums[element.first] > 0.75 * sums[-1]
+            if element in wrappers or element.declares_article or (
+                has_most and element.tag in ("div", "form")
+            ):
+                wrappers |= {element, element.parent}
+        return wrappers
+
+    def _mark_furniture(self) -> None:
+        wrappers = self._wrappers()
         for element in self.elements[1:]:
-            element.is_furniture = element not in wrappers and (
-                element.is_furniture or element.parent.is_furniture
-            )
-            articles += [element] if element.tag == "article" and not element.is_furniture else []
+            element.is_furniture |= element.parent.is_furniture
+            element.is_furniture &= element not in wrappers
+
+    def _mark_article(self) -> None:
+        """An article without a title counts if it is the only one; within another it is a comment.
+
+        An article's title belongs to it even inside a header.
+        """
+        articles = [
+            element for element in self.elements if element.tag == "article" and not element.is_furniture
+        ]
         for element in self.elements[1:]:
             around = element.article = element.parent.article
             if around and around.tag == "article":
                 is_comment = element.tag == "article" and not element.has_title
-                is_title = element.tag == "h1" and element.first <= around.first + TITLE_REACH
-                element.is_furniture = not is_title and (
-                    is_comment or element.is_furniture or element.parent.is_furniture
-                )
-            elif element.tag == "main" or (
-                element.tag == "article" and element.has_title
-            ) or [element] == articles:
+                element.is_furniture |= is_comment or element.parent.is_furniture
+                element.is_furniture &= element.tag != "h1" or element.first > around.first + TITLE_REACH
+            elif element.declares_article or [element] == articles:
                 element.article = element
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

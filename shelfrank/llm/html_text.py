@@ -1,7 +1,7 @@
 """The main text of web pages, by text-to-tag ratios (after Weninger, Hsu and Han, 2010).
 
 Prose has many characters per tag, and what surrounds it has few. Each line's ratio is smoothed with
-its neighbours', two-means clustering finds the threshold between content and the rest, and the
+its neighbours', k-means clustering finds the threshold between content and the rest, and the
 content lines decide which element is the article. Its short lines are kept too: a ratio alone would
 drop headings and one-word paragraphs.
 """
@@ -9,21 +9,24 @@ drop headings and one-word paragraphs.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import replace
 from itertools import takewhile
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfrank.llm.html_lines import CONTAINERS, PARAGRAPHS, TITLE_REACH, Element, Page
+from shelfrank.llm.html_lines import CONTAINERS, PARAGRAPHS, TITLE_REACH, Element, Line, Page
 from shelfrank.llm.words import text_of
 
 # What text counts for outside the part that a page itself declares to be its article.
 _UNDECLARED_WEIGHT = 0.1
 # What a container counts for without a title, so that a long comment does not outweigh a short article.
-_UNTITLED_WEIGHT = 0.25
+_UNTITLED_WEIGHT = 0.2
+_CLUSTERING_PASSES = 50
 _WHOLE_PAGE = ("html", "body")
 
 
@@ -35,45 +38,61 @@ def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def content_threshold(values: np.ndarray) -> float:
-    """The border between two clusters of ``values``, of which the lower has its centre fixed at 0."""
-    threshold = 0.0
-    while (higher := values[values > threshold].mean() / 2) > threshold:
-        threshold = higher
-    return threshold
-
-
-def _region(page: Page, content: np.ndarray, chars: np.ndarray) -> Element:
-    """The container with the most content, widened to its article or to include sections like it."""
+    """The upper border of the lowest of three k-means clusters of ``values``, whose centre stays at 0."""
+    centres = np.array([0.0, np.median(values[values > 0]), values.max()])
+    for _ in range(_CLUSTERING_PASSES):
+        clusters = np.searchsorted((centres[:-1] + centres[1:]) / 2, values)
+        sizes, sums = np.bincount(clusters, minlength=3), np.bincount(clusters, values * (clusters > 0), 3)
+        centres, before = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0), centres
+        if (centres == before).all():
+            break
+    return centres[1] / 2
+
+
+def _votes(page: Page, content: np.ndarray, chars: np.ndarray) -> Counter[Element]:
+    """How much content each container has. One that holds a single line votes for the one around it."""
     home = {None: page.elements[0]}
     for element in page.elements:
-        is_home = element.tag in CONTAINERS and (
-            element.stop - element.first > 1 or element.article is element
+        is_home = element.article is element or (
+            element.tag in CONTAINERS and element.stop > element.first + 1
         )
         home[element] = element if is_home else home[element.parent]
     votes: Counter[Element] = Counter()
     for number in content:
         votes[home[page.lines[number].block]] += chars[number]
-    titled = {
-        own for own in votes if own.tag not in _WHOLE_PAGE and (own.has_title or _title_above(page, own))
-    }
-    best = max(votes, key=lambda own: votes[own] * (1 if own in titled else _UNTITLED_WEIGHT))
-    if best.article and (best.article.tag == "article" or best not in titled):
+    return votes
+
+
+def _region(page: Page, votes: Counter[Element]) -> Element:
+    """The container with the most content, widened to its article or to include sections like it."""
+
+    def is_titled(element: Element) -> bool:
+        top = page.lines[element.first : min(element.first + TITLE_REACH, element.stop)]
+        return element.tag not in _WHOLE_PAGE and bool(_distance_to_title(top) or _title_above(page, element))
+
+    best = max(votes, key=lambda element: votes[element] * (1 if is_titled(element) else _UNTITLED_WEIGHT))
+    if best.article and (best.article.tag == "article" or not is_titled(best)):
         return best.article
     if best.tag == "section" or (best.tag == "div" and best.kind):
-        alike = [
-            own for own in votes if (own.tag, own.kind, own.parent) == (best.tag, best.kind, best.parent)
-        ]
+        look = attrgetter("tag", "kind", "parent")
+        alike = [element for element in votes if look(element) == look(best)]
         return replace(best, first=alike[0].first, stop=alike[-1].stop)
     return best
 
 
+def _distance_to_title(lines: Iterable[Line]) -> int:
+    """Which of the lines, from 1, is a title with no links before it; else 0."""
+    unlinked = takewhile(lambda line: line.block.tag == "h1" or not line.is_links, lines)
+    titles = (
+        n for n, line in enumerate(unlinked, 1) if line.block.tag == "h1" and not line.block.is_furniture
+    )
+    return next(titles, 0)
+
+
 def _title_above(page: Page, region: Element) -> int:
-    """How many lines above a region that lacks a title one stands, with no links between; else 0."""
-    above = [] if region.has_title else page.lines[max(region.first - TITLE_REACH, 0) : region.first]
-    for distance, line in enumerate(takewhile(lambda line: not line.is_links, reversed(above)), 1):
-        if line.block.tag == "h1" and not line.block.is_furniture:
-            return distance
-    return 0
+    """How many lines above a region that lacks a title one stands; else 0."""
+    above = page.lines[max(region.first - TITLE_REACH, 0) : region.first]
+    return 0 if region.has_title else _distance_to_title(reversed(above))
 
 
 def extract(html: str, sigma: float = 1.0) -> str:
@@ -85,12 +104,11 @@ def extract(html: str, sigma: float = 1.0) -> str:
     is_prose &= is_paragraph | np.array([not line.is_links for line in lines], bool)
     if not is_prose.any():
         return ""
-    chars = is_prose * [
-        len(line.text) * (1.0 if line.block.article else _UNDECLARED_WEIGHT) for line in lines
-    ]
+    weights = is_prose * [1.0 if line.block.article else _UNDECLARED_WEIGHT for line in lines]
+    chars = weights * [len(line.text) for line in lines]
     smoothed = smooth(chars / [max(line.tags, 1) for line in lines], sigma) * is_prose
     content = np.flatnonzero(smoothed > content_threshold(smoothed))
-    region = _region(page, content, chars)
+    region = _region(page, _votes(page, content, chars))
     first, stop = region.first - _title_above(page, region), region.stop
     if region.tag in _WHOLE_PAGE:
         # No element holds just the article: it runs as far as paragraphs adjoin the content lines.

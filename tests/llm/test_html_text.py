@@ -55,7 +55,7 @@ def test_references_white_space_and_inline_markup():
 
 def test_smoothing_and_clustering():
     assert np.allclose(smooth(np.array([0, 0, 0, 1.0, 0, 0, 0]), 1.0)[2:5], [0.242, 0.399, 0.242], atol=1e-3)
-    assert content_threshold(np.array([0, 1, 2, 90, 110.0])) == 50
+    assert content_threshold(np.array([0, 1, 2, 90, 110, 2000.0])) == 50
 
 
 @settings(max_examples=1000)
