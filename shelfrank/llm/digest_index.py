@@ -22,8 +22,8 @@ _LAYOUT = "_layout.json"
 
 def text_digest(text: Column) -> Column:
     """The 32 bytes of the SHA-256 of a text with A to Z in lower case; null counts as empty."""
-    folded = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.unhex(F.sha2(folded, 256))
+    folded = F.translate(text.cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    return F.unhex(F.sha2(F.coalesce(folded, F.lit("")), 256))
 
 
 class DigestIndex:
@@ -77,8 +77,8 @@ class DigestIndex:
         The columns are the id, ``keep_id`` (the document that stays for this text, maybe an earlier
         one), ``group_size`` (the delivery's rows with this text), ``kept`` and ``digest``.
         """
-        verdicts = self._enter(docs, delivery, id_col, text_col)
-        return verdicts.select(F.col("id").alias(id_col), "keep_id", "group_size", "kept", "digest")
+        decisions = self._enter(docs, delivery, id_col, text_col)
+        return decisions.select(F.col("id").alias(id_col), "keep_id", "group_size", "kept", "digest")
 
     def deduplicate(
         self, docs: DataFrame, delivery: str, id_col: str = "doc_id", text_col: str = "text"

@@ -14,13 +14,13 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.concat_ws(":", F.col(id_col).cast("string"), F.xxhash64(text_col)).alias("row_key")
 
 
-def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` that is kept. ``verdicts`` has ``(row_key, kept)`` per row.
+def keep_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is kept. ``decisions`` has ``(row_key, kept)`` per row.
 
     Only the exceptions are joined to the documents: by a broadcast if they are counted to be few, so
     that no text moves, and by a shuffle otherwise.
     """
-    per_key = verdicts.groupBy("row_key").agg(F.expr("count(*) AS rows"), F.expr("max(kept) AS kept"))
+    per_key = decisions.groupBy("row_key").agg(F.expr("count(*) AS rows"), F.expr("max(kept) AS kept"))
     exceptions, found = measure(per_key.where("rows > 1 OR NOT kept"), n="count(*)", kept="count_if(kept)")
     keyed = docs.select(F.struct("*").alias("doc"), key)
     staying = lookup(keyed, exceptions.select("row_key"), "row_key", "left_anti", found["n"])

@@ -44,7 +44,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def of_batch(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text, shingle_words) for text in as_bytes(texts)], pa.int64())
 
-    return F.arrow_udf(of_batch, "bigint")(text)
+    return F.arrow_udf(of_batch, "bigint")(text.cast("string"))
 
 
 def _with_leaders(
@@ -87,5 +87,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: one with the smallest id."""
     grouped = _with_leaders(docs, shingle_words, max_distance, id_col, text_col)
-    verdicts = grouped.selectExpr("row_key", "row_key = leader.row_key AS kept")
-    return keep_rows(docs, row_key(id_col, text_col), verdicts)
+    decisions = grouped.selectExpr("row_key", "row_key = leader.row_key AS kept")
+    return keep_rows(docs, row_key(id_col, text_col), decisions)

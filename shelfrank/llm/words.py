@@ -24,7 +24,7 @@ def text_of(column: str) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.coalesce(text.cast("string"), F.lit("")), F.lit(WORD), 0)
 
 
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:

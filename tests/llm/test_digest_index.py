@@ -21,7 +21,7 @@ def test_the_largest_id_of_equal_texts_stays(spark, tmp_path, any_limits):
     kept = index.deduplicate(docs, "first")
     assert kept.columns == docs.columns and "Python" not in physical_plan(kept)
     assert_same_rows(
-        kept.select("doc_id", "text"), [row for row, verdict in zip(FIRST, expected) if verdict[3]]
+        kept.select("doc_id", "text"), [row for row, decision in zip(FIRST, expected) if decision[3]]
     )
 
 
