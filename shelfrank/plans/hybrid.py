@@ -1,6 +1,6 @@
 """The hybrid recommender: the whole way from raw reviews, or serving from supplied models.
 
-Every job serves all reviewers, or just the ``user_id`` values of a table ``users``.
+Every job serves everyone with a review, or just the ``user_id`` values of a table ``users``.
 """
 
 from __future__ import annotations

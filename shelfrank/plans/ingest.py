@@ -43,7 +43,7 @@ def append_folder_files(folder: str, arrived: DataFrame, store: Store) -> None:
     spark, name = store.spark, "url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS file_name"
     empty = empty_files(spark, folder).selectExpr("xxhash64(file) AS file_id", name)
     new = _unloaded(materialize(arrived.selectExpr("xxhash64(file) AS file_id", name, "file"), spark), store)
-    # The stream has listed these names on the driver already.
+    # No more than the stream's own listing of the batch.
     addresses = [row.file for row in new.select("file").collect()]
     records = materialize(read_records(spark, folder, addresses).withColumn("file_id", F.xxhash64("file")))
     first_records = records.where("record_no = 0").selectExpr("file_id", "record AS csv_text")

@@ -80,8 +80,9 @@ def stage_width(rows: DataFrame) -> int:
     spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = (leaves.apply(number) for number in range(leaves.size()))
     relations = [scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation"]
+    files = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    splits = sum(relation.sizeInBytes() // split_bytes for relation in relations) + len(rows.inputFiles())
+    splits = sum(len(table.inputFiles()) + table.sizeInBytes() // split_bytes for table in files)
     return max(task_count(spark), splits)
 
 

@@ -18,7 +18,7 @@ from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.ordering import ordered_lists
 from shelfrank.operators.rating_model import RatingModel, RatingScale
 from shelfrank.operators.users import ANCHOR
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import measure
 from shelfrank.sources.store import Store
 from shelfrank.streaming.sink import start_commits
 
@@ -66,14 +66,20 @@ def read_user_state(store: Store) -> DataFrame:
 
 
 def _add_to(store: Store, table: str, amounts: DataFrame, key: list[str]) -> None:
-    """Add every other column of ``amounts`` to the running sums that are stored per ``key``."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in amounts.columns if name not in key]
+    """Add every other column of ``amounts`` to the running sums that are stored per ``key``.
+
+    The key ends in a date. The table is partitioned by it, so a batch reads only the days that it has.
+    """
+    sums, day = [F.expr(f"sum({name}) AS {name}") for name in amounts.columns if name not in key], key[-1]
     totals = amounts.groupBy(*key).agg(*sums)
-    if table in store:
-        added = materialize(totals)
-        stored = store.read(table).join(added, key, "left_semi")
-        totals = added.unionByName(stored).groupBy(*key).agg(*sums)
-    store.upsert(table, totals, key)
+    if table not in store:
+        store.replace(table, totals.hint("rebalance", day), partition_by=[day])
+        return
+    added, found = measure(totals, days=f"collect_set(string({day}))")
+    stored = store.read(table).where(F.col(day).cast("string").isin(found["days"])).join(
+        added, key, "left_semi"
+    )
+    store.upsert(table, added.unionByName(stored).groupBy(*key).agg(*sums), key)
 
 
 def start_daily_ratings(
