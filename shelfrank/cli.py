@@ -54,6 +54,11 @@ def _users(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return read_reviews(spark, args.users) if args.users else None
 
 
+def _saved_tables(spark: SparkSession, args: Namespace) -> Callable[[str], DataFrame]:
+    saved = Store(spark, args.models)
+    return saved.read if saved.version else partial(read_table, spark, args.models)
+
+
 def _hybrid_options(args: Namespace) -> HybridOptions:
     weights = BlendWeights(*args.weights)
     return HybridOptions(args.pool_size, args.draw_size, args.top_n, weights, args.seed, args.recall)
@@ -61,7 +66,7 @@ def _hybrid_options(args: Namespace) -> HybridOptions:
 
 def _training_options(args: Namespace) -> TrainingOptions:
     return TrainingOptions(
-        args.epochs, args.learning_rate, args.batch_size, args.embedding_size, seed=args.seed
+        args.epochs, args.learning_rate, args.batch_size, args.embedding_size, args.epsilon, args.seed
     )
 
 
@@ -102,6 +107,12 @@ def _neural(spark: SparkSession, args: Namespace) -> Store:
     return rating.recommend_by_rating_model(raw, args.output, options, args.top_n)
 
 
+def _train(spark: SparkSession, args: Namespace) -> Store:
+    """Train a saved rating model further, keeping its size, and write the loss of each epoch."""
+    raw, start = read_reviews(spark, args.input), RatingModel.from_tables(_saved_tables(spark, args))
+    return rating.train_further(raw, start, args.output, _training_options(args))
+
+
 def _rating_only(spark: SparkSession, args: Namespace) -> Store:
     """Draw candidates from the best-rated products and rank them by rating alone."""
     raw = read_reviews(spark, args.input)
@@ -118,8 +129,7 @@ def _hybrid(spark: SparkSession, args: Namespace) -> Store:
 
 def _serve(spark: SparkSession, args: Namespace) -> Store:
     """Recommend to every user from saved product vectors and model weights."""
-    saved = Store(spark, args.models)
-    read = saved.read if saved.version else partial(read_table, spark, args.models)
+    read = _saved_tables(spark, args)
     vectors, model = read("product_vectors"), RatingModel.from_tables(read)
     size = args.vector_size or vectors.selectExpr("mode(size(embedding))").first()[0] or 0
     raw, options = read_reviews(spark, args.input), _hybrid_options(args)
@@ -225,6 +235,7 @@ def _add_training(job: ArgumentParser) -> None:
     job.add_argument("--epochs", type=_positive, default=TrainingOptions.epochs)
     job.add_argument("--learning-rate", type=float, default=TrainingOptions.learning_rate)
     job.add_argument("--batch-size", type=_positive, help="rows per step; all by default")
+    job.add_argument("--epsilon", type=float, help="of Adam; by default a tenth over the rows of a step")
     job.add_argument("--embedding-size", type=_positive, default=TrainingOptions.embedding_size)
 
 
@@ -287,6 +298,11 @@ def _add_recommenders(commands) -> None:
     _add_users(job)
     _add_recall(job)
 
+    job = _add_job(commands, "train", _train)
+    job.add_argument("--models", required=True, help=f"output of a job that saves the model, or {_TABLES}")
+    _add_training(job)
+    _add_seed(job)
+
     job = _add_job(commands, "neural", _neural)
     _add_training(job)
     _add_seed(job)

@@ -9,10 +9,11 @@ import pandas as pd
 import pytest
 from pyspark import TaskContext
 
+from shelfrank.cli import main
 from shelfrank.operators import training
 from shelfrank.operators.rating_model import Layer, RatingModel, RatingScale
 from shelfrank.operators.training import Examples, TrainingOptions, TrainingState, train
-from shelfrank.plans.rating import recommend_by_rating_model, train_further, tune_rating_model
+from shelfrank.plans.rating import recommend_by_rating_model, tune_rating_model
 from shelfrank.queries import rating_model
 from shelfrank.queries.dataset import Dataset
 from shelfrank.session import MAX_BROADCAST_BYTES
@@ -150,9 +151,10 @@ def test_mini_batches_are_the_same_in_stretches_and_over_many_tasks(
     spark, awkward_dir, tmp_path, batch_size, task_bytes
 ):
     losses, weights = plain_adam(awkward_dir, 2, 0.01, batch_size)
-    data, options = Dataset(spark, awkward_dir), TrainingOptions(2, 0.01, batch_size, epsilon=1e-8)
+    options = f"--epochs 2 --learning-rate 0.01 --epsilon 1e-8 --batch-size {batch_size}".split()
     with settings(spark, {MAX_BROADCAST_BYTES: str(task_bytes)}):
-        store = train_further(data.raw_reviews, data.model, str(tmp_path), options)
+        main(["train", f"{awkward_dir}/reviews.parquet", str(tmp_path), "--models", awkward_dir, *options])
+    store = Store(spark, str(tmp_path))
     assert_same_rows(store.read("epoch_losses").drop("n_batches"), losses)
     assert_same_rows(store.read("user_weights"), [row[1:] for row in weights if row[0] == "user"])
 
