@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import require_path
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 4 MB at a time, unless the session says otherwise.
+
+    Spark's own batch, 10,000 documents, takes hundreds of megabytes outside the heap in each task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with all of its columns."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and ``use_small_batches`` for it."""
+    use_small_batches(spark)
     return spark.read.parquet(require_path(spark, f"{data_dir}/{name}.parquet").path)

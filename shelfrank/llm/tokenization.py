@@ -18,12 +18,14 @@ from shelfrank.llm.blocks import PARTITION_SHIFT, Blocks
 from shelfrank.llm.lattice import segment_words
 from shelfrank.llm.piece_model import SPACE_MARK, PieceModel
 from shelfrank.llm.words import as_bytes, leading_bytes, portions, slice_hashes, text_of
-from shelfrank.session import spread
+from shelfrank.session import task_count
 
 # The blocks of 2^7 input partitions share their words, in this many lots. So the requests for one
 # word, and the size of a lot, are bounded however large the corpus.
 _REGION_BITS = 7
 _LOTS = 512
+# A word's edges take a few hundred times its own bytes, and a task sorts all that it makes.
+_LATTICE_TASKS_PER_PARTITION = 8
 
 
 def _word_borders(data: bytes, text_borders: np.ndarray, model: PieceModel) -> np.ndarray:
@@ -103,7 +105,8 @@ def _merge_unknown(id_lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
 def _answers(requests: DataFrame, model: PieceModel) -> DataFrame:
     """Per request, the ``ids`` of all its words in one list. One shuffle serves every step."""
     region = f"shiftright(block, {PARTITION_SHIFT + _REGION_BITS})"
-    lots = spread(requests.selectExpr("block", f"{region} * {_LOTS} + lot AS lot", "words"), "lot")
+    tasks = _LATTICE_TASKS_PER_PARTITION * task_count(requests.sparkSession)
+    lots = requests.withColumn("lot", F.expr(f"{region} * {_LOTS} + lot")).repartition(tasks, "lot")
     asked = lots.selectExpr("block", "lot", f"posexplode(split(words, '{SPACE_MARK}')) AS (place, word)")
     words = asked.groupBy("lot", "word").agg(F.expr("collect_list(struct(block, place)) AS askers"))
     answered = segment_words(words, model, ["lot"], ["askers"]).selectExpr(
