@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.llm import mixing, queries, simhash, tokenization
 from shelfrank.llm.digest_index import DigestIndex
 from shelfrank.llm.piece_model import PieceModel
-from shelfrank.llm.tables import read_corpus_table
+from shelfrank.llm.tables import read_corpus_table, use_small_batches
 from shelfrank.sources.scratch import materialize, scratch_path
 
 
@@ -27,6 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each SimHash group. Texts without words are one group."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -37,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, repeats included, and check it by decoding. A null text has no ids."""
+    use_small_batches(spark)
     return tokenization.encode(docs, PieceModel())
 
 
