@@ -108,7 +108,8 @@ def format_conversations(
 
     A new window also starts after every ``section_turns`` turns, which lets many tasks share an endless
     conversation. Null roles and texts are empty, null turns come last, and ties go by role and text.
-    Repeated rows are separate turns. Rows with a null ``conv_id`` are one conversation.
+    Repeated rows are separate turns. Rows with a null ``conv_id`` are one conversation. Further
+    columns are ignored, and an empty table gives no windows.
     """
     if budget < 1 or history < 0 or section_turns < 1:
         raise ValueError("budget and section_turns must be positive, and history not negative")

@@ -33,7 +33,8 @@ class DigestIndex:
     anti-joined with the index, which is read in place, and the new ones are appended. So the first
     delivery that brings a text keeps it; within a delivery the largest id does, a null id being the
     smallest. Of identical rows one stays. Null and empty texts are equal. Running a delivery again
-    under its name, also after a crash, gives the same answer and adds no digest twice.
+    under its name, also after a crash, gives the same answer and adds no digest twice. Texts are
+    digested whole, further columns play no part, and an empty delivery adds nothing.
 
     ``buckets`` (default: the shuffle width) counts only when the index is created.
     """

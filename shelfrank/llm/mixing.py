@@ -87,7 +87,8 @@ def plan_mix(
 
     Returns per row ``doc`` (the row itself), ``size`` (its words), ``source_size``, ``target`` and
     ``copies``. A null text has no words. Null is a source like any other. A source without words, or
-    without a positive weight, is left out; repeated weights of a source add up.
+    without a positive weight, is left out; repeated weights of a source add up. No document is cut,
+    however long. Further columns stay inside ``doc``, and an empty table gives no rows.
     """
     if volume < 0 or max_epochs < 0:
         raise ValueError("volume and max_epochs must not be negative")

@@ -85,7 +85,8 @@ def personal_data(text_col: str = "text") -> Column:
 
     Identifiers are sought in the text as it is and again after deobfuscation. What only the second
     search finds is ``disguised``; it may overlap a plain span but never replaces one. Offsets count the
-    source's code points, the end excluded. A null or empty text has no spans. Needs no shuffle.
+    source's code points, the end excluded. A null or empty text has no spans. Only this column of each
+    row is read, so repeated rows get the same spans.
     """
 
     def of_batch(texts: pa.Array) -> pa.Array:

@@ -189,8 +189,9 @@ def remove_repeats(
     ``n_words``, ``n_removed`` and the ``removed`` ranges of words, counted from 0, the end excluded.
 
     A null text is empty. Repeats within a document, or between rows with the same id, stay. A row with
-    a null id is neither earlier nor later than any other. ``block_bytes`` is how much text a task
-    holds at once; it does not affect the result.
+    a null id is neither earlier nor later than any other. Further columns are ignored, and an empty
+    table gives no rows. ``block_bytes`` is how much text a task holds at once, or more for one longer
+    text; it does not affect the result.
     """
     if window < 2:
         raise ValueError("window must be at least 2 words")

@@ -151,7 +151,8 @@ def top_k_search(
     Vectors hold whole numbers; see ``quantised``. Ties go to the smaller id, ``rank`` counts from 1,
     and a query never finds a row with its own id. Rows with a null id, vector or component take no part.
     Shorter vectors are filled up with zeros. Repeated data rows are separate candidates, and queries
-    that share an id share one list. Scores beyond 64 bits saturate.
+    that share an id share one list. Scores beyond 64 bits saturate. Further columns are ignored, and
+    an empty table on either side gives no rows.
 
     Pruning needs structure. On vectors that fill many dimensions evenly the bounds rule out little, and
     the arithmetic approaches queries times rows, though at most ``k`` rows per query and tree are made.

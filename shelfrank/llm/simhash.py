@@ -72,7 +72,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group is
     all that links reach. Copies take part as one fingerprint, so they cost nothing. Null and empty
     texts have the fingerprint 0 and are linked like any other. A null id names a group only if the
-    group has no other. Repeated rows each get a row.
+    group has no other. Repeated rows each get a row. Texts are read whole, further columns are
+    ignored, and an empty table gives no rows.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, id_col, text_col)
     return grouped.select(F.col("id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id"))

@@ -130,7 +130,8 @@ def encode(
 
     ``round_trip`` says whether decoding the ids gives the text back. It does unless the model
     normalises the text, lacks a character, or the text holds U+2581, which is read as a space. A null
-    text is empty and has no ids. Strings such as ``<s>`` are ordinary text.
+    text is empty and has no ids. Strings such as ``<s>`` are ordinary text. Rows with null or repeated
+    ids are encoded like any other, further columns are ignored, and an empty table gives no rows.
 
     The ids are those of the SentencePiece library. A lattice costs the square of its word's length, so
     a run of over ``max_word_bytes`` without any possible border, such as one letter repeated, is left

@@ -84,7 +84,7 @@ class ToxicityModel:
         return F.arrow_udf(of_batch, "double")(text_of(text_col))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
-        """The rows, unchanged, that score under ``threshold``."""
+        """The rows, with all their columns and repeats, that score under ``threshold``."""
         return docs.where(self.score(text_col) < threshold)
 
 
@@ -209,8 +209,8 @@ def fit_toxicity(
     have most often, the telling ones are kept. Their weights are fitted with NumPy on seeded samples
     of at most ``max_toxic`` and ``max_unlabelled`` rows. Ids only serve to draw these samples.
 
-    Null texts are empty and repeated rows count again. If either table is empty, nothing can be
-    learnt and every text scores the prior, or 0.25 if that is less.
+    Texts are read whole, null ones are empty, repeated rows count again, and further columns are
+    ignored. If either table is empty, every text scores the prior, or 0.25 if that is less.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
