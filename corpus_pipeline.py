@@ -1,7 +1,9 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on
-all that the stage before it kept. All but the last return rows of ``docs``, unchanged.
+all that the stage before it kept. All but the last return rows of ``docs``, unchanged and with any
+further columns that they have. Every stage reads whole texts, takes a null text as empty, accepts null
+and repeated ids, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from shelfrank.sources.scratch import materialize, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learnt from ``labels`` finds toxic. Without toxic examples, everything stays."""
+    """Drop what a model learnt from ``labels`` finds toxic. Without examples, everything stays."""
     return queries.toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
