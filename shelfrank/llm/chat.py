@@ -144,12 +144,8 @@ def format_conversations(
     order = [F.asc_nulls_last("turn"), "role", "text"]
     sections = _sections(rows, order, section_turns, history).drop("key")
     keys = ["conv_id", "section"]
-    return _map_runs(
-        sections.repartition(*keys).sortWithinPartitions(*keys, "purpose", *order),
-        keys,
-        format_section,
-        _WINDOWS,
-    )
+    in_order = sections.repartition(*keys).sortWithinPartitions(*keys, "purpose", *order)
+    return _map_runs(in_order, keys, format_section, _WINDOWS)
 
 
 def _digests(windows: Iterable[dict]) -> tuple:

@@ -55,6 +55,13 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, i
     return drawn, found["n"], found["width"]
 
 
+def _pivots(data: DataFrame, wanted: int, width: int) -> np.ndarray:
+    count = max(1, min(wanted, _PIVOT_VALUES // max(width, 64)))
+    sample = data.orderBy("draw").limit(_SAMPLE_PER_PIVOT * count).toArrow()
+    points = _matrix(sample["vector"], width).astype(float)
+    return points[farthest_first(points, count, math.inf)[0]]
+
+
 def _with_cells(rows: DataFrame, pivots: np.ndarray) -> tuple[DataFrame, np.ndarray]:
     """Add ``cell``, the nearest pivot, and count the rows of each cell."""
 
@@ -114,16 +121,13 @@ def _with_floors(queries: DataFrame, forest: DataFrame, k: int, width: int) -> D
         if not len(home):
             return group
         tree = _tree_of(group, width)
-        found = DualSearch(tree, CoverTree.from_bytes(home["tree"][0].as_py()), k)
-        return group.take(tree.rows).drop_columns("floor").append_column(
-            "floor", [found.scores[:, -1].copy()]
-        )
+        floors = DualSearch(tree, CoverTree.from_bytes(home["tree"][0].as_py()), k).scores[:, -1].copy()
+        return group.take(tree.rows).drop_columns("floor").append_column("floor", [floors])
 
     keys, tasks = ["number", "crowd"], task_count(queries.sparkSession)
     visits = queries.selectExpr("number AS home", "crowd AS visit").distinct()
-    homes = forest.selectExpr("number AS home", "tree").join(visits, "home").repartition(
-        tasks, "home", "visit"
-    )
+    visited = forest.selectExpr("number AS home", "tree").join(visits, "home")
+    homes = visited.repartition(tasks, "home", "visit")
     paired = queries.repartition(tasks, *keys).groupBy(*keys).cogroup(homes.groupBy("home", "visit"))
     return paired.applyInArrow(search, queries.schema)
 
@@ -143,6 +147,21 @@ def _unpruned_pairs(
     return _meet(copies, hopeful.selectExpr("*", f"number % {lanes} AS lane"), ["batch", "lane"])
 
 
+def _candidates(pairs: DataFrame, k: int) -> DataFrame:
+    """What the dual-tree search finds in each pair of trees: at most ``k`` rows per query."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in zip(batch["queries"], batch["tree"]):
+                queries, data = (CoverTree.from_bytes(tree.as_py()) for tree in packed)
+                found = DualSearch(queries, data, k)
+                filled = np.nonzero(found.scores > NO_SCORE)
+                columns = [queries.ids[filled[0]], found.ids[filled], found.scores[filled]]
+                yield pa.record_batch(columns, ["query_id", "id", "score"])
+
+    return pairs.mapInArrow(search, "query_id bigint, id bigint, score bigint")
+
+
 def top_k_search(
     queries: DataFrame, data: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "vector"
 ) -> DataFrame:
@@ -157,7 +176,7 @@ def top_k_search(
     Pruning needs structure. On vectors that fill many dimensions evenly the bounds rule out little, and
     the arithmetic approaches queries times rows, though at most ``k`` rows per query and tree are made.
     """
-    spark, schema = data.sparkSession, "query_id bigint, id bigint, score bigint"
+    spark = data.sparkSession
     data, n_data, data_width = _usable(data, id_col, vector_col)
     queries, n_queries, query_width = _usable(queries, id_col, vector_col)
     if min(n_data, n_queries, k) < 1:
@@ -165,12 +184,11 @@ def top_k_search(
     width = max(data_width, query_width, 1)
     most = max(1, min(max_block_vectors(spark), _TREE_VALUES // width))
     per_tree = min(most, max(_FEWEST_PER_TREE, n_data // task_count(spark)))
-    n_pivots = max(1, min(n_data // per_tree, _PIVOT_VALUES // width, 2**11))
-    sample = _matrix(data.orderBy("draw").limit(_SAMPLE_PER_PIVOT * n_pivots).toArrow()["vector"], width)
-    pivots = sample[farthest_first(sample.astype(float), n_pivots, math.inf)[0]].astype(float)
+    pivots = _pivots(data, n_data // per_tree, width)
 
     data, data_counts = _with_cells(data, pivots)
     queries, query_counts = _with_cells(queries, pivots)
+    # A cell's rows are dealt at random to as many trees as they fill, so copies of one vector spread too.
     shards = np.maximum(-(-data_counts // per_tree), 1)
     home = f"{_of_cell(np.cumsum(shards) - shards)} + pmod(draw, {_of_cell(shards)})"
     forest = _trees(data, home, width)
@@ -183,15 +201,6 @@ def top_k_search(
     query_trees, n_query_trees = _trees(queries, f"({place}) DIV {most}", width), math.ceil(n_queries / most)
     lanes = min(shards.sum(), math.ceil(4 * task_count(spark) / n_query_trees))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed_queries, packed_data in zip(batch["queries"], batch["tree"]):
-                tree = CoverTree.from_bytes(packed_queries.as_py())
-                found = DualSearch(tree, CoverTree.from_bytes(packed_data.as_py()), k)
-                filled = np.nonzero(found.scores > NO_SCORE)
-                columns = [tree.ids[filled[0]], found.ids[filled], found.scores[filled]]
-                yield pa.record_batch(columns, ["query_id", "id", "score"])
-
     pairs = _unpruned_pairs(query_trees, n_query_trees, forest, lanes, width)
-    best = top_rows(pairs.mapInArrow(candidates, schema), ["query_id"], [F.desc("score"), "id"], k)
+    best = top_rows(_candidates(pairs, k), ["query_id"], [F.desc("score"), "id"], k)
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -109,9 +109,8 @@ def _answers(requests: DataFrame, model: PieceModel) -> DataFrame:
     lots = requests.withColumn("lot", F.expr(f"{region} * {_LOTS} + lot")).repartition(tasks, "lot")
     asked = lots.selectExpr("block", "lot", f"posexplode(split(words, '{SPACE_MARK}')) AS (place, word)")
     words = asked.groupBy("lot", "word").agg(F.expr("collect_list(struct(block, place)) AS askers"))
-    answered = segment_words(words, model, ["lot"], ["askers"]).selectExpr(
-        "lot", "ids", "inline_outer(askers)"
-    )
+    segmented = segment_words(words, model, ["lot"], ["askers"])
+    answered = segmented.selectExpr("lot", "ids", "inline_outer(askers)")
     gathered = answered.groupBy("block", "lot").agg(
         F.expr("sort_array(collect_list(struct(place, ids))) AS words")
     )
