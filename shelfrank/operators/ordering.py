@@ -126,9 +126,8 @@ def group_offsets(rows: DataFrame, key: str, order: Order, size: str) -> list[Da
     earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     tables = [ordinary.withColumn("offset", F.sum(size).over(earlier) - F.col(size))]
     if n_hot:
-        totals = running_total(hot, [key, *order], size)[0].withColumn(
-            "offset", F.expr(f"running_total - {size}")
-        )
+        totals, _ = running_total(hot, [key, *order], size)
+        totals = totals.withColumn("offset", F.expr(f"running_total - {size}"))
         starts = totals.groupBy(key).agg(F.expr("min(offset) AS _start"))
         placed = lookup(totals, starts, key, table_rows=n_hot).withColumn("offset", F.expr("offset - _start"))
         tables.append(placed.select(*tables[0].columns))

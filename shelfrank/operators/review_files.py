@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.csv_text import csv_fields, csv_header, csv_records, has_unclosed_quote
+from shelfrank.functions.csv_text import (
+    csv_fields,
+    csv_header,
+    csv_records,
+    has_runaway_quote,
+    has_unclosed_quote,
+)
 from shelfrank.operators.cleaning import REQUIRED_COLUMNS, clean_reviews, rejection_reason
 from shelfrank.operators.joins import lookup
 from shelfrank.session import spread
@@ -53,7 +59,7 @@ def _judged(records: DataFrame) -> DataFrame:
         for name in REVIEW_COLUMNS
     ]
     reason = (
-        F.when(has_unclosed_quote("record"), "unclosed_quote")
+        F.when(has_unclosed_quote("record") | has_runaway_quote("record"), "unclosed_quote")
         .when(F.expr("size(fields) <> size(header)"), "field_count")
         .when(F.col("is_refused"), "missing_columns")
         .otherwise(rejection_reason())

@@ -76,9 +76,8 @@ def _add_to(store: Store, table: str, amounts: DataFrame, key: list[str]) -> Non
         store.replace(table, totals.hint("rebalance", day), partition_by=[day])
         return
     added, found = measure(totals, days=f"collect_set(string({day}))")
-    stored = store.read(table).where(F.col(day).cast("string").isin(found["days"])).join(
-        added, key, "left_semi"
-    )
+    of_those_days = store.read(table).where(F.col(day).cast("string").isin(found["days"]))
+    stored = of_those_days.join(added, key, "left_semi")
     store.upsert(table, added.unionByName(stored).groupBy(*key).agg(*sums), key)
 
 

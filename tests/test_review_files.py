@@ -67,6 +67,13 @@ def test_each_file_is_read_by_its_own_header_and_only_once(files, tmp_path):
     )
 
 
+def test_a_quote_that_swallows_the_next_record_is_set_aside(spark, tmp_path):
+    text = f'{HEADER}\nu1,p1,4,"open,b,c\nu2,p2,5,"fine",b,c\nu3,p3,3,a,b,c\n'
+    store = load_review_files(frame(spark, SCHEMAS["review_files"], [(1, "a.csv", text)]), str(tmp_path))
+    assert_same_rows(store.read("reviews").select("user_id"), [("u3",)])
+    assert_same_rows(store.read("skipped_records").select("reason"), [("unclosed_quote",)])
+
+
 def test_a_folder_is_loaded_as_it_grows(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
