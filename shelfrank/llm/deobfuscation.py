@@ -23,15 +23,14 @@ _DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
 _INVISIBLE = "".join(map(chr, [0xAD, *range(0x200B, 0x2010), 0x2060, 0xFEFF]))
 
 _DIGIT = f"(?:{'|'.join(_DIGIT_NAMES)})"
-_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
+_DIGITS = rf"\b{_DIGIT}(?:[ -]{_DIGIT})*\b"
+_PLUS = r"\bplus ?"
+_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |(?-i: AT )"
 _DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |_dot_|-dot-"
 _LABEL = r"[a-z0-9-]{1,63}"
 
 # An RE2 pattern found in every text that a transducer would change.
-CUES = (
-    r"[^\x00-\x7F\xC0-\x{17E}]|(?i:"
-    rf"\b(?:{_DIGIT}|dot|plus)\b|[\[({{<] ?(?:at|@|\.) ?[\])}}>]|_dot_|_at_|-at-)| AT | @ "
-)
+CUES = rf"[^\x00-\x7F\xC0-\x{{17E}}]|(?i:{_DIGITS}|{_PLUS}[0-9]|{_AT}|{_DOT})"
 
 
 def _glyphs() -> dict[int, str]:
@@ -55,9 +54,9 @@ _RULES: list[tuple[re.Pattern, Callable[[str], str]]] = [
     (re.compile(pattern, re.ASCII | re.IGNORECASE), rewrite)
     for pattern, rewrite in [
         (f"[{_INVISIBLE}]+", lambda _: ""),
-        (rf"\b{_DIGIT}(?:[ -]{_DIGIT})*\b", _digits),
-        (r"\bplus ?(?=[0-9])", lambda _: "+"),
-        (rf"{_AT}| @ |(?-i: AT )|[ _-]at[ _-](?=(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_DOT}))", lambda _: "@"),
+        (_DIGITS, _digits),
+        (f"{_PLUS}(?=[0-9])", lambda _: "+"),
+        (rf"{_AT}|[ _-]at[ _-](?=(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_DOT}))", lambda _: "@"),
         (_DOT, lambda _: "."),
     ]
 ]

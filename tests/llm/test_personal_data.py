@@ -22,6 +22,7 @@ DISGUISES = [
     ("ip", "one nine two dot zero dot two dot 7"),
     ("ip", "192[.]0[.]2[.]７"),
     ("card", "four one one one 1111 1111 one-one-one-ONE"),
+    ("phone", "plus1 555 0100 123"),
     ("phone", "plus one 555 zero one ٠٠ 123"),
 ]
 PATTERNS = [
