@@ -5,8 +5,8 @@ text, the class prior, the loss on clean text is that on unlabelled text minus t
 that on the examples. Keeping this estimate from going below zero stops the model from learning the
 examples by heart (non-negative PU learning; Kiryo et al., 2017).
 
-The model is linear in which words and word beginnings a text has. Its weights are not negative, so
-abuse cannot be hidden by adding harmless text.
+The model is linear in which words and word beginnings a text has, and which it has more than once.
+Its weights are not negative, so abuse cannot be hidden by adding harmless text.
 """
 
 from __future__ import annotations
@@ -29,15 +29,17 @@ _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _STEM_BYTES = range(4, 9)
 # A feature is a hash of 48 bits. The other 16 number the texts of a portion.
 _TEXT_BITS = 16
+# Flipping this bit turns a feature into the one for its second occurrence in a text.
+_AGAIN = np.uint64(1 << _TEXT_BITS)
 # Least log-likelihood ratio at which a feature's surplus among the examples counts as more than chance.
-_EVIDENCE = 7.0
+_EVIDENCE = 5.0
 _STEPS, _RATE = 400, 0.1
-# A unit of weight costs as much as this many misjudged examples.
-_WEIGHT_COST = 0.1
+# A unit of squared weight costs as much as this many misjudged examples.
+_WEIGHT_COST = 0.075
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct pairs of feature and text number, portion by portion, sorted by feature."""
+    """The distinct pairs of feature and text number, portion by portion."""
     for portion in portions(texts):
         plain = pc.utf8_lower(pc.replace_substring_regex(texts[portion], _WIDE_PUNCTUATION, " "))
         words = Words(as_bytes(plain), _SEPARATORS)
@@ -48,7 +50,8 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             long = np.flatnonzero(words.sizes >= size)
             keys.append(scramble(heads[long] & BYTE_MASKS[size]) << _TEXT_BITS | owners[long])
         keys = np.sort(np.concatenate(keys))
-        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+        is_first = np.diff(keys, prepend=~keys[:1]) != 0
+        keys = np.append(keys[is_first], keys[1:][is_first[:-1] & ~is_first[1:]] ^ _AGAIN)
         yield (keys >> _TEXT_BITS).astype(np.int64), keys.astype(np.uint16).astype(np.int64) + portion.start
 
 
@@ -123,12 +126,16 @@ def _highest_bias(prior: float) -> float:
 
 
 def minimise_risk(toxic: Sample, unlabelled: Sample, prior: float, n_features: int) -> np.ndarray:
-    """Weights and bias by projected Adam steps on the risk plus a cost on the sum of the weights."""
+    """Weights and bias by projected Adam steps on the risk plus a cost on the squared weights.
+
+    Insults come in company, so a few of them explain all the examples. Squares make them share the
+    weight, where a cost on the weights themselves would leave the others with none.
+    """
     parameters = np.append(np.zeros(n_features), _highest_bias(prior))
     cost = np.append(np.full(n_features, _WEIGHT_COST * prior / toxic.size), 0)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        slope = pu_risk(parameters, toxic, unlabelled, prior)[1] + cost
+        slope = pu_risk(parameters, toxic, unlabelled, prior)[1] + 2 * cost * parameters
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.9 * energy + 0.1 * slope**2
         unbias = 1 - 0.9**step
         parameters -= _RATE * (1 - step / _STEPS) * momentum / unbias / (np.sqrt(energy / unbias) + 1e-12)

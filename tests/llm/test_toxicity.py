@@ -59,6 +59,21 @@ def test_a_handful_of_examples_and_a_high_prior_still_spare_clean_text(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(18, 30))
 
 
+def test_an_insult_counts_though_the_examples_never_have_it_alone(spark):
+    rows = [(n, prose(n, 20, 300) + " grobnik" * (n < 100) + " snarfle" * (n < 97)) for n in range(1000)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs.where("doc_id < 100"), docs, prior=0.1)
+    scores = dict(documents(spark, [(0, "w1"), (1, "w1 snarfle")]).select("doc_id", model.score()).collect())
+    assert scores[1] > 5 * scores[0]
+
+
+def test_a_word_that_offends_only_when_repeated(spark):
+    rows = [(n, prose(n, 20, 300) + " grobnik" * (3 if n < 100 else n % 2)) for n in range(1000)]
+    docs = documents(spark, rows)
+    kept = fit_toxicity(docs.where("doc_id < 50"), docs, prior=0.1).drop_toxic(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100, 1000))
+
+
 def test_held_out_labels_move_no_score(spark):
     docs = documents(spark, ROWS)
     labels = frame(
