@@ -10,7 +10,8 @@ from html.parser import HTMLParser
 from itertools import accumulate
 
 # Kinds of HTML element.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = _HEADINGS | {"p"}
 CONTAINERS = frozenset("article body div html main section td".split())
 _BLOCKS = PARAGRAPHS | CONTAINERS | frozenset(
     "address aside blockquote br caption center dd details dialog dl dt fieldset figcaption figure footer "
@@ -39,6 +40,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 # A title may follow a few lines, such as a category and a date, and precede as many.
 TITLE_REACH = 3
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+# Python refuses numbers of thousands of digits. Eight are enough to lie beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -78,9 +82,13 @@ def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+    anchor, marks = attributes.get("id") or "", _FURNITURE_WORDS
+    if tag in _HEADINGS:
+        # A heading's id repeats its own words, and "header" only says what it is.
+        anchor, marks = "", marks - {"header"}
+    for name in f"{attributes.get('class') or ''} {anchor}".split():
         words = [word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _QUALIFIERS and not _FURNITURE_WORDS.isdisjoint(words):
+        if words and words[0] not in _QUALIFIERS and not marks.isdisjoint(words):
             return True
     return False
 
@@ -96,8 +104,10 @@ class Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags = self._link_chars = 0
-        self.feed(html)
-        self.close()
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
+        # On markup that never ends, closing would try again from every later "<", in quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_line()
         for element in self._open:
             element.stop = len(self.lines)

@@ -123,8 +123,10 @@ def main_text(html_col: str = "html", sigma: float = 1.0) -> Column:
 
     Character references are decoded, and ``<br>`` ends a block. Scripts, styles, hidden text and lists
     of links go, and so does all that is marked as a menu, header, footer, sidebar, notice, advert, form
-    or comment. A null or empty page, or one without prose, gives an empty text. Of containers that
-    tie, the first wins. Only this column of each row is read, so repeated rows get the same text.
+    or comment. A tag or markup comment that never ends takes the rest of the page, as in a browser.
+
+    A null or empty page, or one without prose, gives an empty text. Of containers that tie, the first
+    wins. Only this column of each row is read, so repeated rows get the same text.
     """
 
     def of_batch(pages: pa.Array) -> pa.Array:

@@ -53,6 +53,25 @@ def test_references_white_space_and_inline_markup():
     assert extract(page) == "a&b <c> bold linké\nnext\nopen"
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<!--", "</", "<?"])
+def test_markup_that_never_ends_is_dropped_at_once(opening):
+    assert extract(f"<article>{STORY}" + opening * 100_000) == "\n".join(BLOCKS)
+
+
+def test_a_page_may_end_in_a_reference_or_a_lone_bracket():
+    assert [extract(page) for page in ("<p>this &amp", "<p>1 <", "<p>1 <2")] == ["this &", "1 <", "1 <2"]
+
+
+def test_references_with_thousands_of_digits():
+    page = f"<p title='&#{'0' * 5000};'>&#{'0' * 5000}65;&#{'1' * 5000};"
+    assert extract(page) == "A\N{REPLACEMENT CHARACTER}"
+
+
+def test_subheadings_stay_unless_their_class_says_otherwise():
+    more = '<h2 id="cookie-recipes">One</h2><h2 class="section-header">Two</h2><h2 class="promo">Buy</h2>'
+    assert extract(f"<article>{STORY}{more}</article>") == "\n".join([*BLOCKS, "One", "Two"])
+
+
 def test_smoothing_and_clustering():
     assert np.allclose(smooth(np.array([0, 0, 0, 1.0, 0, 0, 0]), 1.0)[2:5], [0.242, 0.399, 0.242], atol=1e-3)
     assert content_threshold(np.array([0, 1, 2, 90, 110, 2000.0])) == 50
