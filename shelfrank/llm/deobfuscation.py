@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -18,19 +19,30 @@ _LOOKALIKES = {
 }
 # The Unicode blocks with other scripts' digits and with wide, circled or mathematical forms of ASCII.
 _VARIANT_BLOCKS = (range(0xA0, 0x3001), range(0xFE50, 0xFF66), range(0x1D400, 0x1D800))
-_DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
+# How digits are read out.
+_DIGIT_NAMES = dict(zip("oh zero one two three four five six seven eight nine".split(), "00123456789"))
+_TIMES = {"": 1, "double": 2, "triple": 3}
 # Soft hyphen, zero-width spaces and joiners, direction marks and the byte-order mark.
 _INVISIBLE = "".join(map(chr, [0xAD, *range(0x200B, 0x2010), 0x2060, 0xFEFF]))
 
-_DIGIT = f"(?:{'|'.join(_DIGIT_NAMES)})"
-_DIGITS = rf"\b{_DIGIT}(?:[ -]{_DIGIT})*\b"
+_REFERENCE = r"&(?:#[0-9]{2,3}|#x[0-9a-f]{2}|commat|period);"
+_DIGIT = f"(?:(double|triple)[ -])?({'|'.join(_DIGIT_NAMES)})"
+_DIGITS = rf"\b{_DIGIT}(?:(?:, |[ -]){_DIGIT})*\b"
+# A number with the letters O, I or l in the place of some of its digits.
+_LETTERED_NUMBER = r"(?-i:\b(?=[0-9]*+[OoIl])(?=[OoIl]*+[0-9])[0-9OoIl]++\b)"
 _PLUS = r"\bplus ?"
-_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |(?-i: AT )"
-_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |_dot_|-dot-"
+_GAP = r"[ \t\r\n]{0,3}"
+_OPEN, _CLOSE = _GAP + r"[\[({<]" + _GAP, _GAP + r"[\])}>]" + _GAP
+# In brackets, the Spanish, French and German words count too.
+_AT = rf"{_OPEN}(?:at|@|arroba|arobase|ät){_CLOSE}| @ |%40|(?-i: AT )"
+_DOT = rf"{_OPEN}(?:dot|\.|punto|point|punkt){_CLOSE}| dot |_dot_|-dot-"
 _LABEL = r"[a-z0-9-]{1,63}"
 
 # An RE2 pattern found in every text that a transducer would change.
-CUES = rf"[^\x00-\x7F\xC0-\x{{17E}}]|(?i:{_DIGITS}|{_PLUS}[0-9]|{_AT}|{_DOT})"
+CUES = (
+    r"[^\x00-\x7F\xC0-\x{17E}]|[0-9][OoIl]|[OoIl][0-9]"
+    f"|(?i:{_REFERENCE}|{_DIGITS}|{_PLUS}[0-9]|{_AT}|{_DOT})"
+)
 
 
 def _glyphs() -> dict[int, str]:
@@ -45,7 +57,7 @@ def _glyphs() -> dict[int, str]:
 
 
 def _digits(names: str) -> str:
-    return "".join(str(_DIGIT_NAMES.index(name)) for name in re.findall("[a-z]+", names.lower()))
+    return "".join(_TIMES[times] * _DIGIT_NAMES[name] for times, name in re.findall(_DIGIT, names.lower()))
 
 
 _GLYPHS = _glyphs()
@@ -53,8 +65,10 @@ _GLYPHS = _glyphs()
 _RULES: list[tuple[re.Pattern, Callable[[str], str]]] = [
     (re.compile(pattern, re.ASCII | re.IGNORECASE), rewrite)
     for pattern, rewrite in [
+        (_REFERENCE, html.unescape),
         (f"[{_INVISIBLE}]+", lambda _: ""),
         (_DIGITS, _digits),
+        (_LETTERED_NUMBER, lambda number: number.translate(str.maketrans("OoIl", "0011"))),
         (f"{_PLUS}(?=[0-9])", lambda _: "+"),
         (rf"{_AT}|[ _-]at[ _-](?=(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_DOT}))", lambda _: "@"),
         (_DOT, lambda _: "."),
@@ -63,7 +77,7 @@ _RULES: list[tuple[re.Pattern, Callable[[str], str]]] = [
 
 
 class Deobfuscated:
-    """A ``text`` with homoglyphs, invisible characters, spelled digits and "at" and "dot" undone."""
+    """A ``text`` with homoglyphs, escapes, invisible characters, spelled digits, "at" and "dot" undone."""
 
     def __init__(self, source: str):
         self.text = source.translate(_GLYPHS)

@@ -19,12 +19,20 @@ DISGUISES = [
     ("email", "jo.ann at mail.example dot org"),
     ("email", "jo(AT)example.com"),
     ("email", "j\N{CYRILLIC SMALL LETTER O}\N{ZERO WIDTH SPACE}e＠example．com"),
+    ("email", "&#106;o&#x40;example&period;co&#109;"),
+    ("email", "jo%40example.com"),
+    ("email", "jo\n[at]  example  [ dot ]  com"),
+    ("email", "jo [arroba] example (Punkt) org"),
     ("ip", "one nine two dot zero dot two dot 7"),
     ("ip", "192[.]0[.]2[.]７"),
     ("card", "four one one one 1111 1111 one-one-one-ONE"),
+    ("card", "four triple one, one one one one, double one double one 1l1l"),
+    ("phone", "+1 555 O1OO 123"),
+    ("phone", "+one triple-five oh one double oh one two"),
     ("phone", "plus1 555 0100 123"),
     ("phone", "plus one 555 zero one ٠٠ 123"),
 ]
+CUE_WORDS = "at AT ät dot Dot one oh double plus &#64; %4 0"
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -68,8 +76,8 @@ def test_ordinary_prose_is_left_alone():
     assert not find_spans("Meet at noon. We are at example.com, one or two of us, plus 3 on the dot. Привет!")
 
 
-@settings(max_examples=500)
-@given(st.lists(st.sampled_from([*" _-[]()@.1aéſı＠", "at", "AT", "dot", "Dot", "one", "plus"])).map("".join))
+@settings(max_examples=1000)
+@given(st.lists(st.sampled_from([*" \n_-[]()@.1aOléſı＠", *CUE_WORDS.split()])).map("".join))
 def test_a_text_without_cues_has_nothing_to_undo(text):
     assert pc.match_substring_regex(pa.scalar(text), CUES).as_py() or Deobfuscated(text).text == text
 
