@@ -29,6 +29,10 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._at(name))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all that a folder holds."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def has_match(self, pattern: str) -> bool:
         return bool(self._fs.globStatus(self._at(pattern)))
 

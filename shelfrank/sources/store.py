@@ -13,6 +13,7 @@ are kept under ``<root>/_history``.
 from __future__ import annotations
 
 import json
+import time
 from bisect import bisect_left
 from collections.abc import Sequence
 from functools import partial
@@ -28,7 +29,7 @@ from shelfrank.sources.files import Folder, OwnFolder
 COMMITS = "_commits"
 HISTORY = "_history"
 _VERSIONS = "[0-9]" * 6 + "*-" + "[0-9a-f]" * 12 + "*"
-# Upserts are merged in on reading; after this many the table is written out afresh.
+# Upserts are merged in on reading; this many are written out as one.
 MAX_PENDING_UPSERTS = 16
 
 
@@ -48,6 +49,7 @@ class Store:
         self.notes: dict[str, Any] = state.get("notes", {})
         self._committed = self._state()
         self._written: dict[str, OwnFolder] = {}
+        self._superseded_at: dict[str, float] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -62,15 +64,12 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
-        schema = StructType.fromJson(table["schema"])
-        rows = self._scan(table["folders"], schema, table["format"])
+        rows = self._scan(table["folders"], StructType.fromJson(table["schema"]), table["format"])
         if not table["upserts"]:
             return rows
-        upserts = self._scan(table["upserts"], schema.add("_turn", "integer").add("_gone", "boolean"))
-        newest = F.col("_turn") == F.max("_turn").over(Window.partitionBy(*table["key"]))
-        current = upserts.withColumn("_newest", newest).where("_newest AND NOT _gone")
-        untouched = rows.join(upserts.select(*table["key"]), table["key"], "left_anti")
-        return current.drop("_turn", "_gone", "_newest").unionByName(untouched)
+        upserts, key = self._upserts(table), table["key"]
+        untouched = rows.join(upserts.select(*key), key, "left_anti")
+        return _newest(upserts, key).where("NOT _gone").drop("_gone").unionByName(untouched)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet"
@@ -112,11 +111,10 @@ class Store:
             change = change.unionByName(
                 delete.selectExpr(*key, "true AS _gone"), allowMissingColumns=True
             )
-        folder = self._write(name, change.withColumn("_turn", F.lit(len(table["upserts"]))))
         table["key"] = list(key)
-        table["upserts"].append(folder)
+        table["upserts"].append(self._write(name, change.withColumn("_turn", F.lit(len(table["upserts"])))))
         if len(table["upserts"]) >= MAX_PENDING_UPSERTS:
-            self.compact(name)
+            self._merge_upserts(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one subfolder, without changing its rows."""
@@ -142,6 +140,29 @@ class Store:
                 else:
                     self._folder.move(folder, f"{HISTORY}/{folder}")
 
+    def free_superseded(self, grace_seconds: float) -> None:
+        """After a commit, remove what this object wrote and first saw superseded that long ago."""
+        now = time.monotonic()
+        current = {name for table in self._tables.values() for name in table["folders"] + table["upserts"]}
+        for folder in self._written.keys() - current:
+            if now - self._superseded_at.setdefault(folder, now) >= grace_seconds:
+                self._written.pop(folder).remove()
+                del self._superseded_at[folder]
+
+    def _upserts(self, table: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(table["schema"]).add("_turn", "integer").add("_gone", "boolean")
+        return self._scan(table["upserts"], schema)
+
+    def _merge_upserts(self, name: str) -> None:
+        """Merge the upserts with each other, until doing so has cost as much as rewriting the table."""
+        table = self._tables[name]
+        table["merged_bytes"] = table.get("merged_bytes", 0) + self._size(table["upserts"])
+        if table["merged_bytes"] >= self._size(table["folders"]):
+            self.compact(name)
+        else:
+            merged = _newest(self._upserts(table), table["key"])
+            table["upserts"] = [self._write(name, merged.withColumn("_turn", F.lit(0)))]
+
     def _state(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes})
 
@@ -167,11 +188,22 @@ class Store:
         rows.write.save(folder.path, form, "append", partitionBy=list(partition_by) or None)
         return f"{name}/{folder.name}"
 
+    def _places(self, folders: list[str]) -> list[str]:
+        return [folder if self._folder.exists(folder) else f"{HISTORY}/{folder}" for folder in folders]
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(map(self._folder.size, self._places(folders)))
+
     def _scan(self, folders: list[str], schema: StructType, form: str = "parquet") -> DataFrame:
         # Each subfolder is a partition root of its own, which Spark accepts only when told to.
         reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        places = [folder if self._folder.exists(folder) else f"{HISTORY}/{folder}" for folder in folders]
-        return reader.load([f"{self.root}/{place}" for place in places], form)
+        return reader.load([f"{self.root}/{place}" for place in self._places(folders)], form)
+
+
+def _newest(upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows in the last upsert that names it."""
+    is_newest = F.col("_turn") == F.max("_turn").over(Window.partitionBy(*key))
+    return upserts.withColumn("_newest", is_newest).where("_newest").drop("_turn", "_newest")
 
 
 def _commit_file(version: int) -> str:

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.store import Store
 
+# How long readers may go on scanning a version of a table after a stream has replaced it.
+GRACE_SECONDS = "spark.shelfrank.graceSeconds"
+
 
 def start_commits(
     stream: DataFrame,
@@ -24,17 +27,20 @@ def start_commits(
     not written again. Without an ``interval``, such as '1 minute', the stream takes all that has
     arrived and ends, and the next start goes on from there. A stream that keeps state gives its
     output mode as ``state_mode``.
+
+    Versions that this run wrote are removed ``GRACE_SECONDS``, by default an hour, after it replaced them.
     """
     spark = stream.sparkSession
+    store, grace_seconds = Store(spark, output), float(spark.conf.get(GRACE_SECONDS, "3600"))
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # State moves forward when a batch is computed, so that happens once, even in a replay.
             rows = materialize(batch, reader=spark) if state_mode else batch
-            store = Store(spark, output)
             if batch_id > store.notes.get("batch_id", -1):
                 write(rows, store)
                 store.commit(batch_id=batch_id)
+                store.free_superseded(grace_seconds)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)

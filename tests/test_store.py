@@ -58,6 +58,33 @@ def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, table, monkeypat
     assert_same_rows(store.read("t"), [("a", 5), ("b", 4), ("d", 1), ("d", 1)])
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    store, rows = Store(spark, str(tmp_path)), {f"k{n}": n for n in range(5000)}
+    store.replace("t", table(*rows.items()))
+    (written,) = store.folders("t")
+    store.upsert("t", table(("k0", -1), ("k1", -1)), ["key"], delete=table(("k2", 0), ("k3", 0)))
+    store.upsert("t", table(("k0", -2)), ["key"])
+    store.upsert("t", table(("k2", -3)), ["key"], delete=table(("k1", 0)))
+    assert store.folders("t")[:-1] == [written]
+    del rows["k1"], rows["k3"]
+    assert_same_rows(store.read("t"), list((rows | {"k0": -2, "k2": -3}).items()))
+
+
+def test_only_a_writers_own_versions_are_freed_and_not_before_their_time(spark, tmp_path, table):
+    versions = []
+    for values in ([1], [2, 3]):
+        store = Store(spark, str(tmp_path))
+        for value in values:
+            store.replace("t", table(("a", value)))
+            store.commit()
+            versions += store.folders("t")
+    store.free_superseded(3600)
+    assert all(map(os.path.exists, versions))
+    store.free_superseded(0)
+    assert list(map(os.path.exists, versions)) == [True, False, True]
+
+
 def test_partitions_are_pruned_across_appends(spark, tmp_path, table, capsys):
     store = Store(spark, str(tmp_path))
     for rows in ([], [("a", 1), ("b", 2)], [("c", 1)]):
