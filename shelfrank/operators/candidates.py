@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED, random_places
-from shelfrank.functions.scores import best_first
+from shelfrank.functions.scores import best_first, rank_key
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import first_rows
 from shelfrank.operators.users import ANCHOR, named_users
@@ -42,6 +42,20 @@ def best_rated(catalogue: DataFrame, count: int = POOL_SIZE) -> DataFrame:
     return best.withColumn("rank", F.expr("int(position)")).drop("position")
 
 
+def still_leading(leaders: DataFrame, changed: DataFrame) -> DataFrame:
+    """The products that are sure to head the catalogue once the ``changed`` rows are in it.
+
+    ``leaders`` is what ``best_rated`` gave before. Every other unchanged product lies behind its last
+    row, so whatever now does not is ahead of them all.
+    """
+    level = rank_key("avg_rating")
+    last = leaders.orderBy(F.desc("rank")).select(level, "product_id").first()
+    if last is None:
+        return changed.limit(0)
+    is_ahead = (level > last[0]) | ((level == last[0]) & (F.col("product_id") <= last[1]))
+    return leaders.drop("rank").join(changed, "product_id", "left_anti").unionByName(changed.where(is_ahead))
+
+
 def popular_pool(catalogue: DataFrame, size: int = POOL_SIZE) -> Pool:
     best = best_rated(catalogue, size).withColumnRenamed("rank", "place")
     products, found = measure(best, size="count(*)")

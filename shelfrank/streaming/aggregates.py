@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.parsing import days_in_micros, utc_date
-from shelfrank.operators.candidates import POOL_SIZE, best_rated
+from shelfrank.operators.candidates import POOL_SIZE, best_rated, still_leading
 from shelfrank.operators.catalogue import product_catalogue
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.ordering import ordered_lists
@@ -23,17 +23,31 @@ from shelfrank.sources.store import Store
 from shelfrank.streaming.sink import start_commits
 
 MAX_DAYS_LATE = 7
+# This many times the pool's size are kept ranked, to move up when others fall.
+_RESERVE = 4
 
 
 def start_catalogue(
     raw: DataFrame, output: str, pool_size: int = POOL_SIZE, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert changed products into ``catalogue`` and republish the best-rated ``pool`` with it."""
+    """Upsert changed products into ``catalogue`` and republish the best-rated ``pool`` with it.
+
+    The pool is the top of a longer list of ``leaders``, which a batch brings up to date from its own
+    rows. The whole catalogue is read only when too few of them are left to fill the pool.
+    """
+    rated = ["product_id", "avg_rating"]
+
+    def contenders(changed: DataFrame, store: Store) -> DataFrame:
+        if "leaders" in store:
+            known, found = measure(still_leading(store.read("leaders"), changed.select(rated)), n="count(*)")
+            if found["n"] >= pool_size:
+                return known
+        return store.read("catalogue").select(rated)
 
     def write(changed: DataFrame, store: Store) -> None:
         store.upsert("catalogue", changed, ["product_id"])
-        rated = store.read("catalogue").select("product_id", "avg_rating")
-        store.replace("pool", best_rated(rated, pool_size))
+        leaders = store.replace("leaders", best_rated(contenders(changed, store), _RESERVE * pool_size))
+        store.replace("pool", leaders.where(F.col("rank") <= pool_size))
 
     return start_commits(product_catalogue(clean_reviews(raw)), output, write, interval, "update")
 

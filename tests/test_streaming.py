@@ -1,5 +1,7 @@
 """Streams give the batch answer for any arrival order, also when a batch has to be replayed."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,9 +12,23 @@ from shelfrank.queries import candidates_sql, features_sql, preparation_sql, str
 from shelfrank.queries.dataset import Dataset
 from shelfrank.sources.inputs import SCHEMAS
 from shelfrank.sources.store import Store
-from shelfrank.streaming.aggregates import read_daily_ratings, read_model_error, read_user_state
+from shelfrank.streaming.aggregates import (
+    read_daily_ratings,
+    read_model_error,
+    read_user_state,
+    start_catalogue,
+)
+from shelfrank.streaming.sink import GRACE_SECONDS
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_same_rows, run_sql, valid_reviews, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    raw_review,
+    run_sql,
+    settings,
+    valid_reviews,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -68,6 +84,34 @@ def test_catalogue_and_pool(run_with_stops, awkward_dir):
     assert_matches(store.read("pool"), pool, awkward_dir)
 
 
+def test_the_catalogue_is_read_only_when_the_pool_runs_out_of_leaders(spark, tmp_path, monkeypatch):
+    # The leaders are a to d. Then a falls and f stays level with d. Then b to d fall as well.
+    batches = [dict.fromkeys("abcdef", 4), {"a": 1, "f": 4}, dict.fromkeys("bcd", 1), {"z": 5}]
+    (inputs := tmp_path / "inputs").mkdir()
+    for number, batch in enumerate(batches):
+        rows = [raw_review(10 * number + n, "u", *review) for n, review in enumerate(batch.items())]
+        pq.write_table(arrow_table(SCHEMAS["reviews"], rows), inputs / f"{number}.parquet")
+        os.utime(inputs / f"{number}.parquet", (number + 1, number + 1))
+    read, commit, scanned, pools = Store.read, Store.commit, set(), []
+
+    def noting_read(store, name):
+        if name == "catalogue":
+            scanned.add(store.version)
+        return read(store, name)
+
+    def noting_commit(store, **notes):
+        pools.extend(row.product_id for row in store.read("pool").collect())
+        commit(store, **notes)
+
+    monkeypatch.setattr(Store, "read", noting_read)
+    monkeypatch.setattr(Store, "commit", noting_commit)
+    raw = spark.readStream.schema(SCHEMAS["reviews"]).option("maxFilesPerTrigger", 1).parquet(str(inputs))
+    with settings(spark, {GRACE_SECONDS: "0"}):
+        start_catalogue(raw, str(tmp_path / "output"), pool_size=1).awaitTermination()
+    assert (pools, scanned) == (["a", "b", "e", "z"], {0, 2})
+    assert len(list((tmp_path / "output" / "pool").iterdir())) == 1
+
+
 def test_user_state(run_with_stops, awkward_dir):
     assert_matches(read_user_state(run_with_stops("users")), streams_sql.USER_STATE, awkward_dir)
 
