@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -45,6 +46,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Once the block ends: the bytes that its stages ``shuffled``, and those that they ``wrote``."""
+    context, group, found = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds}
+    stages = [history.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    found["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    found["wrote"] = sum(stage.outputBytes() for stage in stages)
+
+
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows are tuples, or dicts in which absent columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

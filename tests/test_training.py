@@ -27,6 +27,7 @@ from tests.support import (
     ratings,
     rows_of,
     settings,
+    traffic,
     valid_reviews,
 )
 
@@ -236,3 +237,26 @@ def test_the_job_and_the_tuning_learn_from_the_sample(spark):
     assert lists.train_mse.max() < 0.8 * (reviews.rating / np.ptp(reviews.rating)).var()
     trials = rating_model.ncf_tune(spark, data_dir("sf0.01")).toPandas()
     assert len(trials) == 6 and (trials.test_mse < trials.baseline_mse).all()
+
+
+def test_an_epoch_and_its_checkpoint_write_far_less_than_the_embeddings(spark, tmp_path):
+    rows = spark.range(6000).selectExpr(
+        "string(id % 2000) AS user_id", "string(id % 997) AS product_id", "id % 5 / 4 AS target"
+    )
+    examples, written = Examples.of(rows), []
+    for epochs in (1, 3):
+        with traffic(spark) as moved:
+            train(examples, TrainingOptions(epochs), checkpoints=Store(spark, str(tmp_path / str(epochs))))
+        written.append(moved["wrote"] + moved["shuffled"])
+    assert 0 < written[1] - written[0] < 2997 * 64 * 8 / 2
+
+
+def test_a_run_that_writes_its_embeddings_out_resumes_at_any_epoch(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "_MAX_MOVES", 2)
+    data = Dataset(spark, awkward_dir)
+    covered = Examples.of(data.model.covered(RatingScale.of(data.reviews).with_targets(data.reviews)))
+    for epochs in (1, 2, 5):
+        train(covered, TrainingOptions(epochs, 0.001, epsilon=1e-8), data.model, Store(spark, str(tmp_path)))
+    _, weights = plain_adam(awkward_dir, 5, 0.001)
+    saved = TrainingState.load(Store(spark, str(tmp_path)))
+    assert_same_rows(saved.model().users, [row[1:] for row in weights if row[0] == "user"])
