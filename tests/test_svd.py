@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from shelfrank.functions.hashing import random_vector
 from shelfrank.functions.matrices import unit_rows
+from shelfrank.operators import svd, tiled_basis
 from shelfrank.operators.svd import truncated_svd
 from shelfrank.operators.tiled_basis import TiledBasis
 from shelfrank.plans.collaborative import fold_in_users, write_factor_space
@@ -19,6 +21,7 @@ from tests.support import (
     rows_of,
     run_sql,
     settings,
+    traffic,
     valid_reviews,
 )
 
@@ -141,3 +144,29 @@ def test_folding_in_leaves_the_other_users_alone(spark, tmp_path):
     assert fold_in_users(store, later).count() == 0
     added = [("twin", *old[0][1:]), ("stranger", [0.0, 0.0], 0.0)]
     assert_same_rows(Store(spark, str(tmp_path)).read("user_factors"), old + added)
+
+
+def test_a_pass_moves_only_the_fresh_columns_of_a_wide_basis(spark):
+    cells = spark.range(8000).selectExpr(
+        "string(id % 701) AS user_id", "string(id % 2000) AS product_id", "double(1 + id % 5) AS rating"
+    )
+    start = cells.select("product_id").distinct().withColumn("vector", random_vector(1, 60, 1, "product_id"))
+    basis = TiledBasis.start(cells, 8000, start, (2000, 60)).with_images(60)
+    with traffic(spark) as moved:
+        gram = basis.with_images(2).gram()
+    assert gram.shape == (122, 122)
+    assert 0 < moved["wrote"] + moved["shuffled"] < 2000 * 120 * 8 / 8
+
+
+def test_a_loose_tolerance_holds_for_a_basis_in_tiles(spark, sample, monkeypatch):
+    monkeypatch.setattr(tiled_basis, "_MAX_SLACK", 1)
+    monkeypatch.setattr(tiled_basis, "_TASK_WORK", 200_000)
+    with settings(spark, {MAX_BROADCAST_BYTES: "40000"}):
+        spectrum = collaborative.svd_spectrum(spark, data_dir("sf0.01")).toPandas()
+    assert spectrum.singular_value.to_numpy() == pytest.approx(sample[1][:50], rel=0.005)
+
+
+def test_the_driver_keeps_a_basis_only_if_all_its_blocks_fit(spark, monkeypatch):
+    monkeypatch.delattr(svd._BroadcastBasis, "start")
+    with settings(spark, {MAX_BROADCAST_BYTES: str(2 * 40 * 29 * 8)}):
+        assert truncated_svd(cells_of(spark, np.eye(40)), 5).singular_values == pytest.approx([1] * 5)
