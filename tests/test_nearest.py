@@ -10,7 +10,7 @@ from shelfrank.operators.nearest import BroadcastIndex, CellIndex, build_index
 from shelfrank.queries import collaborative, content
 from shelfrank.queries.dataset import Dataset
 from shelfrank.session import MAX_BROADCAST_BYTES
-from tests.support import TINY_LIMITS, assert_same_rows, data_dir, frame, rows_of, settings
+from tests.support import TINY_LIMITS, assert_same_rows, data_dir, frame, rows_of, settings, traffic
 
 
 def table(spark, vectors):
@@ -153,3 +153,12 @@ def test_fewer_directions_than_clusters(spark):
     a, b, c = sorted(cluster_vectors(few, 20).members.collect())
     assert a.cluster == b.cluster != c.cluster
     assert a.distance == b.distance == c.distance == 0
+
+
+def test_a_query_is_not_copied_to_each_cell_that_it_visits(spark):
+    noise = {f"v{n}": row for n, row in enumerate(np.random.default_rng(5).normal(size=(1500, 48)))}
+    index = CellIndex(table(spark, noise), 1500, 48)
+    with traffic(spark) as moved:
+        found = index.neighbours(3).toArrow()
+    assert_same_rows(found, brute_force(noise, dict.fromkeys(noise, 3)))
+    assert 0 < moved["shuffled"] < 10 * 1500 * 48 * 8
