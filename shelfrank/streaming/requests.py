@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.functions.parsing import days_in_micros, period_number
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.feedback import OUTCOME_DAYS
+from shelfrank.operators.joins import lookup
 from shelfrank.operators.nearest import VectorIndex
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.rerank import (
@@ -22,6 +23,7 @@ from shelfrank.operators.rerank import (
     nearest_signal,
     score_requests,
 )
+from shelfrank.sources.scratch import measure
 from shelfrank.sources.store import Store
 from shelfrank.streaming.sink import start_commits
 
@@ -60,48 +62,34 @@ def start_reranking(
     return start_commits(_first_deliveries(requests, "request_id"), output, write, interval, "append")
 
 
-def start_outcome_matching(
-    requests: DataFrame,
-    raw_reviews: DataFrame,
-    output: str,
-    days: int = OUTCOME_DAYS,
-    interval: str | None = None,
-    salts: int = 4,
-) -> StreamingQuery:
-    """Append to ``matches`` every review of a candidate within ``days`` of the user's request.
+def _unstored(arrived: DataFrame, store: Store, name: str, key: str) -> tuple[DataFrame, dict]:
+    """One copy of each row whose ``key`` is not yet in the table, and their ``first`` and ``last`` time."""
+    rows = arrived.where(f"{key} IS NOT NULL").distinct()
+    if name in store:
+        rows = rows.join(store.read(name).select(key), key, "left_anti")
+    return measure(rows, first="min(micros)", last="max(micros)")
+
 
-    Either side may come first and any time later, so the join keeps both without a watermark. Its
-    key includes the product and a period of ``days``, which keeps even a shared guest account's
-    rows in small groups. A review is filed under its own period and the one before.
+def _stored_for(store: Store, name: str, users: DataFrame, first: int, last: int) -> DataFrame:
+    """The stored rows of ``users`` between two times."""
+    rows = store.read(name).where(f"micros BETWEEN {first} AND {last}")
+    return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
 
-    Adaptive execution cannot split a stream's hot key, such as the guest's week with the best seller.
-    So a key's reviews are dealt to ``salts`` tasks, and its requests are copied to each. The number must
-    stay the same across restarts.
+
+def _outcomes(requests: DataFrame, reviews: DataFrame, days: int) -> DataFrame:
+    """Each review of a candidate within ``days`` of the user's request.
+
+    The join's key includes the product and a period of ``days``, which keeps even a shared guest
+    account's rows in small groups. A review is filed under its own period and the one before.
     """
-    dated = clean_reviews(raw_reviews).where("reviewed_at IS NOT NULL")
-    ratings = dated.select("review_id", "user_id", "product_id", "rating", "reviewed_at")
-    offers = (
-        _first_deliveries(requests.where("user_id <> '' AND requested_at IS NOT NULL"), "request_id")
-        .withColumn("period", period_number("requested_at", days))
-        .selectExpr(
-            "request_id",
-            "user_id",
-            "period",
-            "unix_micros(requested_at) AS asked",
-            "explode(array_distinct(candidates)) AS product_id",
-        )
-        .selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS salt")
+    period = period_number("timestamp_micros(micros)", days)
+    offers = requests.withColumn("period", period).selectExpr(
+        "request_id", "user_id", "period", "micros AS asked", "explode(candidates) AS product_id"
     )
-    reviews = (
-        _first_deliveries(ratings, "review_id")
-        .withColumn("own", period_number("reviewed_at", days))
-        .selectExpr(
-            "*", "explode(array(own, own - 1)) AS period", f"pmod(xxhash64(review_id), {salts}) AS salt"
-        )
-    )
-    matches = (
-        offers.join(reviews, ["user_id", "product_id", "period", "salt"])
-        .withColumn("delay", F.expr("unix_micros(reviewed_at) - asked"))
+    filed = reviews.withColumn("own", period).selectExpr("*", "explode(array(own, own - 1)) AS period")
+    return (
+        offers.join(filed.hint("merge"), ["user_id", "product_id", "period"])
+        .withColumn("delay", F.expr("micros - asked"))
         .where(f"delay BETWEEN 0 AND {days_in_micros(days)}")
         .selectExpr(
             "request_id",
@@ -113,7 +101,46 @@ def start_outcome_matching(
         )
     )
 
-    def write(batch: DataFrame, store: Store) -> None:
-        store.append("matches", batch)
 
-    return start_commits(matches, output, write, interval, "append")
+def start_outcome_matching(
+    requests: DataFrame,
+    raw_reviews: DataFrame,
+    output: str,
+    days: int = OUTCOME_DAYS,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append to ``matches`` every review of a candidate within ``days`` of the user's request.
+
+    Either side may come first and any time later, so both are kept for good: one row each in the tables
+    ``requests`` and ``reviews``, which are committed with the matches. A batch joins its new rows with
+    each other and with the stored ones, so every match is made once, when its later side arrives.
+    """
+    asked = requests.where("user_id <> '' AND requested_at IS NOT NULL").selectExpr(
+        "request_id",
+        "user_id",
+        "array_distinct(candidates) AS candidates",
+        "unix_micros(requested_at) AS micros",
+    )
+    rated = (
+        clean_reviews(raw_reviews)
+        .where("reviewed_at IS NOT NULL")
+        .selectExpr("review_id", "user_id", "product_id", "rating", "unix_micros(reviewed_at) AS micros")
+    )
+    reach = days_in_micros(days)
+
+    def write(batch: DataFrame, store: Store) -> None:
+        new_requests, asked_at = _unstored(batch.select(asked.columns), store, "requests", "request_id")
+        new_reviews, rated_at = _unstored(batch.select(rated.columns), store, "reviews", "review_id")
+        matches = _outcomes(new_requests, new_reviews, days)
+        if "reviews" in store and asked_at["first"] is not None:
+            earlier = _stored_for(store, "reviews", new_requests, asked_at["first"], asked_at["last"] + reach)
+            matches = matches.union(_outcomes(new_requests, earlier, days))
+        if "requests" in store and rated_at["first"] is not None:
+            earlier = _stored_for(store, "requests", new_reviews, rated_at["first"] - reach, rated_at["last"])
+            matches = matches.union(_outcomes(earlier, new_reviews, days))
+        store.append("matches", matches)
+        store.upsert("requests", new_requests, ["request_id"])
+        store.upsert("reviews", new_reviews, ["review_id"])
+
+    arrivals = asked.unionByName(rated, allowMissingColumns=True)
+    return start_commits(arrivals, output, write, interval, "append")

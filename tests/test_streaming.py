@@ -1,6 +1,7 @@
 """Streams give the batch answer for any arrival order, also when a batch has to be replayed."""
 
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,9 +19,11 @@ from shelfrank.streaming.aggregates import (
     read_user_state,
     start_catalogue,
 )
+from shelfrank.streaming.requests import start_outcome_matching
 from shelfrank.streaming.sink import GRACE_SECONDS
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    NEW_YEAR,
     arrow_table,
     assert_same_rows,
     raw_review,
@@ -156,3 +159,21 @@ def test_online_training_adds_new_ids_and_leaves_idle_ones_alone(spark, run_with
 
 def test_online_training_without_a_valid_review(spark, barren_dir):
     assert streams.stream_online_training(spark, barren_dir).isEmpty()
+
+
+def test_outcomes_keep_each_row_once_and_outside_the_state_store(spark, tmp_path):
+    request = {"request_id": 1, "user_id": "u", "candidates": list("abcda"), "requested_at": NEW_YEAR}
+    last, late = (NEW_YEAR + timedelta(days=7, microseconds=n) for n in (0, 1))
+    first = raw_review(1, "u", "a", "5", reviewed_at=last)
+    later = [raw_review(2, "u", "b", "4", reviewed_at=last), raw_review(3, "u", "c", "3", reviewed_at=late)]
+    data, output = Dataset(spark, str(tmp_path)), str(tmp_path / "output")
+    for number, batch in enumerate([([], [first]), ([request] * 2, []), ([request], [first, *later * 2])]):
+        for name, rows in zip(("rec_requests", "reviews"), batch):
+            (folder := tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{number}.parquet")
+        stream = start_outcome_matching(data.stream("rec_requests"), data.stream("reviews"), output)
+        stream.awaitTermination()
+        assert not stream.lastProgress["stateOperators"]
+    store = Store(spark, output)
+    assert_same_rows(store.read("matches"), [(1, 1, "u", "a", 5.0, 604800), (1, 2, "u", "b", 4.0, 604800)])
+    assert (store.read("requests").count(), store.read("reviews").count()) == (1, 3)
