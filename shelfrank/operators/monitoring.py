@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import dot, is_zero, unit
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import can_broadcast, lookup
 from shelfrank.operators.ordering import running_total
 from shelfrank.operators.rerank import IS_SHOWN, SCORE_COLUMNS, with_rank
-from shelfrank.sources.scratch import materialize
+from shelfrank.session import spread
+from shelfrank.sources.scratch import materialize, measure
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
@@ -44,12 +45,20 @@ def list_diversity(lists: DataFrame, vectors: DataFrame, vector_size: int) -> Da
     No pairs are formed. The squared length of a sum of unit vectors is their number plus twice
     the sum of their cosines.
     """
-    units = vectors.select(
+    lists = materialize(lists.select("user_id", "product_id", "category", "cb_score"))
+    listed = vectors.join(lists.select("product_id").distinct(), "product_id", "left_semi")
+    units = listed.select(
         "product_id", unit("embedding").alias("unit"), is_zero("embedding").alias("is_zero")
     )
+    units, found = measure(units, n_units="count(*)")
+    # Lists from one pool name few products. Then their vectors are broadcast, and only the narrow
+    # lists are shuffled. A vector takes the room of one narrow row for every eight values.
+    room = found["n_units"] * (1 + vector_size // 8)
+    if can_broadcast(lists.sparkSession, room):
+        lists = spread(lists, "user_id")
     sums = ", ".join(f"sum(unit[{place}])" for place in range(vector_size))
     users = (
-        lookup(lists, units, "product_id", "left")
+        lookup(lists, units, "product_id", "left", room)
         .groupBy("user_id")
         .agg(
             F.expr("int(count(*)) AS n_products"),
