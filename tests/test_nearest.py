@@ -9,7 +9,7 @@ from shelfrank.operators.clustering import cluster_vectors
 from shelfrank.operators.nearest import BroadcastIndex, CellIndex, build_index
 from shelfrank.queries import collaborative, content
 from shelfrank.queries.dataset import Dataset
-from shelfrank.session import MAX_BROADCAST_BYTES
+from shelfrank.session import MAX_BLOCK_VECTORS, MAX_BROADCAST_BYTES
 from tests.support import TINY_LIMITS, assert_same_rows, data_dir, frame, rows_of, settings, traffic
 
 
@@ -162,3 +162,14 @@ def test_a_query_is_not_copied_to_each_cell_that_it_visits(spark):
         found = index.neighbours(3).toArrow()
     assert_same_rows(found, brute_force(noise, dict.fromkeys(noise, 3)))
     assert 0 < moved["shuffled"] < 10 * 1500 * 48 * 8
+
+
+def test_the_traffic_of_an_exact_search_grows_no_faster_than_the_index(spark):
+    totals = []
+    for size in (600, 2400):
+        noise = {f"v{n}": row for n, row in enumerate(np.random.default_rng(6).normal(size=(size, 48)))}
+        with settings(spark, {MAX_BLOCK_VECTORS: "32"}), traffic(spark) as moved:
+            found = CellIndex(table(spark, noise), size, 48).neighbours(3).toArrow()
+        assert_same_rows(found, brute_force(noise, dict.fromkeys(noise, 3)))
+        totals.append(moved["shuffled"] + moved["wrote"])
+    assert 0 < totals[1] < 4.2 * totals[0]
