@@ -173,3 +173,11 @@ def test_the_traffic_of_an_exact_search_grows_no_faster_than_the_index(spark):
         assert_same_rows(found, brute_force(noise, dict.fromkeys(noise, 3)))
         totals.append(moved["shuffled"] + moved["wrote"])
     assert 0 < totals[1] < 4.2 * totals[0]
+
+
+def test_an_exact_search_stores_no_provisional_lists(spark):
+    noise = {f"v{n}": row for n, row in enumerate(np.random.default_rng(7).normal(size=(800, 4)))}
+    with traffic(spark) as moved:
+        found = CellIndex(table(spark, noise), 800, 4).neighbours(80).toArrow()
+    assert_same_rows(found, brute_force(noise, dict.fromkeys(noise, 80)))
+    assert 0 < moved["wrote"] < 800 * 80 * 8 / 2
