@@ -1,8 +1,9 @@
 """What it takes to turn neighbours into lists."""
 
 from shelfrank.operators.collaborative import recommend_from_neighbours
+from shelfrank.session import MAX_GROUP_ROWS
 from shelfrank.sources.scratch import materialize
-from tests.support import settings, traffic
+from tests.support import assert_same_rows, settings, traffic
 
 
 def test_the_ratings_of_neighbours_are_shuffled_once_and_cut_where_they_land(spark):
@@ -26,3 +27,26 @@ def test_the_ratings_of_neighbours_are_shuffled_once_and_cut_where_they_land(spa
     assert len(found) == 5 * n_users
     assert sorted(own) == [(n + 1, f"{n_rated + n:04}", 0.5) for n in range(5)]
     assert 0 < moved["shuffled"] < 45 * n_users * 10 * n_rated
+
+
+def test_a_hub_costs_only_its_followers_further_shuffles(spark):
+    n_users, n_rated = 500, 20
+    matrix = spark.range(-300, n_users * n_rated).selectExpr(
+        f"md5(string(greatest(id, 0) div {n_rated})) AS user_id",
+        "md5(string(id)) AS product_id",
+        "1D + pmod(id, 5) AS rating",
+    )
+    neighbours = spark.range(n_users * 10).selectExpr(
+        "md5(string(id div 10)) AS user_id",
+        "int(id % 10 + 1) AS rank",
+        f"md5(string((id div 10 + id % 10 + 1) % {n_users})) AS neighbour_id",
+    )
+    matrix, found, shuffled = materialize(matrix), [], []
+    for limit in ("100000", "2000"):
+        with settings(spark, {MAX_GROUP_ROWS: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            lists = recommend_from_neighbours(neighbours, matrix)
+            with traffic(spark) as moved:
+                found.append(lists.toArrow())
+        shuffled.append(moved["shuffled"])
+    assert_same_rows(*found)
+    assert 0 < shuffled[1] < 1.3 * shuffled[0]
