@@ -17,8 +17,10 @@ from shelfrank.functions.vectors import dot, pair_dot
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.matrix import rating_matrix
 from shelfrank.operators.nearest import build_index
+from shelfrank.operators.ordering import first_rows
 from shelfrank.operators.svd import truncated_svd
 from shelfrank.operators.users import best_unseen, seen_pairs
+from shelfrank.session import max_broadcast_bytes
 from shelfrank.sources.scratch import materialize, measure
 
 # These models are judged by their predictions, which stop improving long before the solver does.
@@ -105,12 +107,30 @@ class InteractionModel:
     products: DataFrame
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``prediction``; null for an unknown user or product."""
+        """Add ``prediction``; null for an unknown user or product. ``pairs`` is read several times.
+
+        Only pairs with a rare product take factors through a shuffle. The most frequent products, as
+        many as fit in a broadcast, are joined after it.
+        """
         users = self.users.selectExpr("user_id", "struct(bias, factors) AS _user")
         products = self.products.selectExpr("product_id", "struct(bias, factors) AS _product")
-        both = lookup(lookup(pairs, users, "user_id", "left"), products, "product_id", "left")
+        frequent = F.broadcast(self._most_frequent(pairs))
+        rare = lookup(pairs.join(frequent, "product_id", "left_anti"), products, "product_id", "left")
+        rows = rare.unionByName(pairs.join(frequent, "product_id", "left_semi"), allowMissingColumns=True)
+        shared = products.join(frequent, "product_id", "left_semi").withColumnRenamed("_product", "_shared")
+        both = (
+            lookup(rows, users, "user_id", "left")
+            .join(F.broadcast(shared), "product_id", "left")
+            .withColumn("_product", F.coalesce("_product", "_shared"))
+        )
         prediction = F.expr("_user.bias + _product.bias") + pair_dot("_user.factors", "_product.factors")
-        return both.withColumn("prediction", prediction).drop("_user", "_product")
+        return both.withColumn("prediction", prediction).drop("_user", "_product", "_shared")
+
+    def _most_frequent(self, pairs: DataFrame) -> DataFrame:
+        entry = self.products.selectExpr("array_size(factors)").dropna().first()
+        room = max_broadcast_bytes(pairs.sparkSession) // (256 + 8 * (entry[0] if entry else 0))
+        demand = materialize(pairs.groupBy("product_id").count())
+        return materialize(first_rows(demand, [F.desc("count"), "product_id"], room).select("product_id"))
 
 
 def _remove_bias(cells: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
