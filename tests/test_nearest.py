@@ -181,3 +181,23 @@ def test_an_exact_search_stores_no_provisional_lists(spark):
         found = CellIndex(table(spark, noise), 800, 4).neighbours(80).toArrow()
     assert_same_rows(found, brute_force(noise, dict.fromkeys(noise, 80)))
     assert 0 < moved["wrote"] < 800 * 80 * 8 / 2
+
+
+def test_neighbours_among_chosen_members_keep_their_true_ranks(spark, vectors, any_limits):
+    index, depths = CellIndex(table(spark, vectors), len(vectors), 5), dict(zip(vectors, [1, 7, 30] * 110))
+    wanted, whole = frame(spark, "id string, depth int", list(depths.items())), brute_force(vectors, depths)
+    for names in (sorted(vectors)[::40], ["stranger"]):
+        found = index.neighbours_among(wanted, frame(spark, "id string", list(zip(names))), len(names))
+        assert_same_rows(found, [row for row in whole if row[1] in names])
+
+
+def test_lists_that_cannot_hold_a_chosen_member_are_not_made(spark):
+    noise = {f"v{n}": row for n, row in enumerate(np.random.default_rng(8).normal(size=(2000, 8)))}
+    depths, names = dict.fromkeys(noise, 30), ["v1", "v2", "v3"]
+    wanted = frame(spark, "id string, depth int", list(depths.items()))
+    with settings(spark, {MAX_BROADCAST_BYTES: "64000"}), traffic(spark) as moved:
+        index = build_index(table(spark, noise), "id", "vector")
+        found = index.neighbours_among(wanted, frame(spark, "id string", list(zip(names))), 3).toArrow()
+    assert_same_rows(found, [row for row in brute_force(noise, depths) if row[1] in names])
+    assert 0 < index.pairs_scored.value < 0.15 * 2000**2
+    assert 0 < moved["shuffled"] < 2000 * 30 * 8
