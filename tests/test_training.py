@@ -260,3 +260,19 @@ def test_a_run_that_writes_its_embeddings_out_resumes_at_any_epoch(spark, awkwar
     _, weights = plain_adam(awkward_dir, 5, 0.001)
     saved = TrainingState.load(Store(spark, str(tmp_path)))
     assert_same_rows(saved.model().users, [row[1:] for row in weights if row[0] == "user"])
+
+
+N_IDS = 2997
+
+
+@pytest.fixture
+def many_rows(spark):
+    return spark.range(6000).selectExpr(
+        "string(id % 2000) AS user_id", "string(id % 997) AS product_id", "id % 5 / 4 AS target"
+    )
+
+
+def test_a_checkpoint_stores_a_random_start_by_its_seed(spark, many_rows, tmp_path):
+    state = train(Examples.of(many_rows), TrainingOptions(1, seed=0), checkpoints=Store(spark, str(tmp_path)))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < N_IDS * 64 * 8 / 10
+    assert rows_of(TrainingState.load(Store(spark, str(tmp_path))).embeddings) == rows_of(state.embeddings)
