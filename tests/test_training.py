@@ -276,3 +276,16 @@ def test_a_checkpoint_stores_a_random_start_by_its_seed(spark, many_rows, tmp_pa
     state = train(Examples.of(many_rows), TrainingOptions(1, seed=0), checkpoints=Store(spark, str(tmp_path)))
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < N_IDS * 64 * 8 / 10
     assert rows_of(TrainingState.load(Store(spark, str(tmp_path))).embeddings) == rows_of(state.embeddings)
+
+
+def test_ratings_are_summed_into_cells_by_one_shuffle(many_rows, monkeypatch):
+    plans, measure = [], training.measure
+
+    def recording_measure(rows, **aggregates):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return measure(rows, **aggregates)
+
+    monkeypatch.setattr(training, "measure", recording_measure)
+    examples = Examples.of(many_rows.union(many_rows))
+    assert (examples.n_rows, examples.cells.count(), examples.mean_target) == (12_000, 6000, 0.5)
+    assert [plan.count("Exchange") for plan in plans] == [1]
