@@ -289,3 +289,15 @@ def test_ratings_are_summed_into_cells_by_one_shuffle(many_rows, monkeypatch):
     examples = Examples.of(many_rows.union(many_rows))
     assert (examples.n_rows, examples.cells.count(), examples.mean_target) == (12_000, 6000, 0.5)
     assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_a_late_step_of_a_large_model_moves_no_more_than_an_early_one(spark, many_rows):
+    examples, totals = Examples.of(many_rows), []
+    with settings(spark, {MAX_BROADCAST_BYTES: "2000"}):
+        state = TrainingState.random(examples, QUICK)
+        for _ in range(5):
+            with traffic(spark) as moved:
+                state = training.run_epoch(state, examples, QUICK)
+            totals.append(moved["wrote"] + moved["shuffled"])
+    assert 0 < totals[4] < 1.1 * totals[1]
+    assert rows_of(state.embeddings) == rows_of(train(examples, replace(QUICK, epochs=5)).embeddings)
