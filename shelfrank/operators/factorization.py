@@ -53,26 +53,29 @@ class FactorModel:
         longest = f"{found['longest']!r}D"
         index = build_index(products, "product_id", f"array_append(factors, sqrt({longest} - squared))")
 
+        def offers_to(readers: DataFrame) -> DataFrame:
+            queries = self.users.join(readers, "user_id").selectExpr(
+                "user_id AS query_id", "array_append(factors, 0D) AS vector", "depth"
+            )
+            return index.search(queries, skip_own_id=False).selectExpr(
+                "query_id AS user_id", "id AS product_id", "similarity", "rank AS position"
+            )
+
+        def by_score(best: DataFrame) -> DataFrame:
+            scored = best.join(self.users.select("user_id", squared.alias("squared")), "user_id", "left")
+            return scored.selectExpr(
+                "user_id", "product_id", f"round(similarity * sqrt(squared * {longest}), 9) AS score"
+            ).selectExpr(
+                "user_id",
+                "row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS rank",
+                "product_id",
+                "score",
+            )
+
         seen = materialize(seen_pairs(reviews))
         depths = seen.groupBy("user_id").agg(F.expr(f"count(*) + {top_n} AS depth"))
-        queries = self.users.join(depths, "user_id", "left").selectExpr(
-            "user_id AS query_id",
-            "array_append(factors, 0D) AS vector",
-            f"coalesce(depth, {top_n}) AS depth",
-        )
-        offers = index.search(queries, skip_own_id=False).selectExpr(
-            "query_id AS user_id", "id AS product_id", "similarity", "rank AS position"
-        )
-        best = best_unseen(offers, seen, ["position"], top_n)
-        scored = best.join(self.users.select("user_id", squared.alias("squared")), "user_id")
-        return scored.selectExpr(
-            "user_id", "product_id", f"round(similarity * sqrt(squared * {longest}), 9) AS score"
-        ).selectExpr(
-            "user_id",
-            "row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS rank",
-            "product_id",
-            "score",
-        )
+        users = self.users.select("user_id").join(depths, "user_id", "left").fillna(top_n, ["depth"])
+        return best_unseen(users, offers_to, seen, top_n, by_score)
 
 
 def fit_review_factors(reviews: DataFrame, size: int = 20, seed: int = DEFAULT_SEED) -> FactorModel:
