@@ -301,3 +301,13 @@ def test_a_late_step_of_a_large_model_moves_no_more_than_an_early_one(spark, man
             totals.append(moved["wrote"] + moved["shuffled"])
     assert 0 < totals[4] < 1.1 * totals[1]
     assert rows_of(state.embeddings) == rows_of(train(examples, replace(QUICK, epochs=5)).embeddings)
+
+
+def test_a_checkpoint_is_resumed_without_shuffling_its_embeddings(spark, many_rows, tmp_path):
+    examples, options = Examples.of(many_rows), TrainingOptions(1)
+    start = TrainingState.random(examples, options).model()
+    expected = rows_of(train(examples, options, start, Store(spark, str(tmp_path))).embeddings)
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}), traffic(spark) as moved:
+        found = rows_of(TrainingState.load(Store(spark, str(tmp_path))).embeddings)
+    assert found == expected
+    assert 0 < moved["shuffled"] < N_IDS * 64 * 8 / 10
