@@ -201,3 +201,13 @@ def test_lists_that_cannot_hold_a_chosen_member_are_not_made(spark):
     assert_same_rows(found, [row for row in brute_force(noise, depths) if row[1] in names])
     assert 0 < index.pairs_scored.value < 0.15 * 2000**2
     assert 0 < moved["shuffled"] < 2000 * 30 * 8
+
+
+def test_members_that_are_their_own_queries_are_not_stored_again(spark):
+    noise = {f"v{n}": row for n, row in enumerate(np.random.default_rng(9).normal(size=(1000, 64)))}
+    with traffic(spark) as indexed:
+        stored = build_index(table(spark, noise), "id", "vector").vectors
+    with traffic(spark) as moved:
+        found = CellIndex(stored, 1000, 64).neighbours(1).toArrow()
+    assert_same_rows(found, brute_force(noise, dict.fromkeys(noise, 1)))
+    assert 0 < moved["wrote"] < 3 * indexed["wrote"]
